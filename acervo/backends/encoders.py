@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from acervo.functions.columns import ColumnOrName
-from acervo.matrices import to_vectors, unit_rows
+from acervo.matrices import PACKED_VECTOR, pack, to_vectors, unit_rows
 
 # What a retrieval encoder is told before a question. Passages get no instruction.
 RETRIEVAL_INSTRUCTION = "Represent this sentence for searching relevant passages:"
@@ -22,7 +22,6 @@ RETRIEVAL_INSTRUCTION = "Represent this sentence for searching relevant passages
 DEFAULT_BATCH_SIZE = 256
 
 _TOKEN = re.compile(r"[^\W_]+")
-_NUMPY_TYPES = {"float": np.float32, "double": np.float64}
 
 
 def tokenize(text: str) -> list[str]:
@@ -30,6 +29,27 @@ def tokenize(text: str) -> list[str]:
     return _TOKEN.findall(text.lower())
 
 
+class _WordDigests(dict):
+    """For a word between spaces, the first four bytes of the MD5 of each token in it.
+
+    Splitting at spaces and remembering the words is several times faster than a regular expression.
+    """
+
+    MAX_WORDS, MAX_WORD_CHARS = 1 << 19, 64
+
+    def __missing__(self, word: str) -> bytes:
+        hashers = (hashlib.md5(token.encode(), usedforsecurity=False) for token in _TOKEN.findall(word))
+        digests = b"".join(hasher.digest()[:4] for hasher in hashers)
+        if len(self) >= self.MAX_WORDS:
+            self.clear()
+        if len(word) <= self.MAX_WORD_CHARS:
+            self[word] = digests
+        return digests
+
+
+_WORD_DIGESTS = _WordDigests()
+
+
 class Encoder(ABC):
     """Turns texts into vectors of one width.
 
@@ -60,7 +80,8 @@ class HashingEncoder(Encoder):
     def encode(self, texts: Sequence[str], max_tokens: int | None = None) -> np.ndarray:
         counts = np.zeros((len(texts), self.width))
         for row, text in enumerate(texts):
-            hashes = np.fromiter(map(_token_hash, tokenize(text)[:max_tokens]), np.int64)
+            digests = b"".join(map(_WORD_DIGESTS.__getitem__, text.lower().split()))
+            hashes = np.frombuffer(digests, ">u4")[:max_tokens]
             counts[row] = np.bincount(hashes % self.width, minlength=self.width)
         return unit_rows(counts)
 
@@ -86,23 +107,28 @@ def as_query(question: ColumnOrName) -> Column:
     return F.concat(F.lit(RETRIEVAL_INSTRUCTION), question)
 
 
-def encode(
-    text: ColumnOrName,
-    encoder: Encoder,
-    batch_size: int = DEFAULT_BATCH_SIZE,
-    precision: str = "float",
-) -> Column:
+def encode(text: ColumnOrName, encoder: Encoder, batch_size: int = DEFAULT_BATCH_SIZE) -> Column:
     """The vector of each whole text; null for null. An error of the encoder fails the job."""
 
-    @F.arrow_udf(f"array<{precision}>")
+    @F.arrow_udf("array<float>")
     def encode_texts(texts: pa.Array) -> pa.Array:
-        matrix = _encode_all(encoder, texts.drop_null(), batch_size, _NUMPY_TYPES[precision])
+        matrix = _encode_all(encoder, texts.drop_null(), batch_size)
         return to_vectors(matrix, texts.is_valid().to_numpy(zero_copy_only=False))
 
     # Declared non-deterministic so that a later filter on the vector does not encode again.
     return encode_texts.asNondeterministic()(text)
 
 
+def encode_for_search(text: ColumnOrName, encoder: Encoder) -> Column:
+    """The vector of each text that is not null, packed and in the encoder's full precision."""
+
+    @F.arrow_udf(PACKED_VECTOR)
+    def encode_and_pack(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(map(pack, _encode_batches(encoder, texts, DEFAULT_BATCH_SIZE)))
+
+    return encode_and_pack.asNondeterministic()(text)
+
+
 def try_encode(text: ColumnOrName, encoder: Encoder) -> Column:
     """The vector of each whole text, encoded on its own; null for null and where that fails."""
 
@@ -130,7 +156,7 @@ def encode_lists(texts: ColumnOrName, encoder: Encoder, batch_size: int, max_tok
     @F.arrow_udf("array<struct<vector: array<float>, truncated: boolean>>")
     def encode_text_lists(lists: pa.Array) -> pa.Array:
         flat, model = lists.flatten(), _worker_copy(encoder)
-        vectors = to_vectors(_encode_all(model, flat, batch_size, np.float32, max_tokens))
+        vectors = to_vectors(_encode_all(model, flat, batch_size, max_tokens))
         truncated = pa.array([model.exceeds(text.as_py(), max_tokens) for text in flat], pa.bool_())
         answers = pa.StructArray.from_arrays([vectors, truncated], ["vector", "truncated"])
         offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
@@ -140,29 +166,25 @@ def encode_lists(texts: ColumnOrName, encoder: Encoder, batch_size: int, max_tok
 
 
 def _encode_all(
-    encoder: Encoder, texts: pa.Array, batch_size: int, dtype: type, max_tokens: int | None = None
+    encoder: Encoder, texts: pa.Array, batch_size: int, max_tokens: int | None = None
 ) -> np.ndarray:
+    batches = _encode_batches(encoder, texts, batch_size, max_tokens)
+    return np.concatenate([np.empty((0, encoder.width)), *batches], dtype=np.float32)
+
+
+def _encode_batches(
+    encoder: Encoder, texts: pa.Array, batch_size: int, max_tokens: int | None = None
+) -> Iterator[np.ndarray]:
     model = _worker_copy(encoder)
-    matrix = np.empty((len(texts), model.width), dtype)
-    for start, batch in _batches(texts, batch_size):
+    for start in range(0, len(texts), batch_size):
+        batch = texts.slice(start, batch_size).to_pylist()
         vectors = model.encode(batch, max_tokens)
         if vectors.shape != (len(batch), model.width):
             raise ValueError(f"the encoder gave shape {vectors.shape} for {len(batch)} texts")
-        matrix[start : start + batch_size] = vectors
-    return matrix
-
-
-def _batches(texts: pa.Array, size: int) -> Iterator[tuple[int, list[str]]]:
-    for start in range(0, len(texts), size):
-        yield start, texts.slice(start, size).to_pylist()
+        yield vectors
 
 
 @lru_cache(maxsize=4)
 def _worker_copy(encoder: Encoder) -> Encoder:
     """The first encoder equal to this one that reached this process, with all it has loaded."""
     return encoder
-
-
-@lru_cache(maxsize=1 << 18)
-def _token_hash(token: str) -> int:
-    return int.from_bytes(hashlib.md5(token.encode(), usedforsecurity=False).digest()[:4], "big")

@@ -1,5 +1,6 @@
 """The two models of the enrichment job: hosted, replayed from a log, or local."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from acervo.backends.encoders import Encoder, HashingEncoder, try_encode
 from acervo.backends.http import HttpClient
 from acervo.functions import model_io
-from acervo.operators.replies import latest_answers, latest_vectors
+from acervo.operators.relational import with_computed
+from acervo.operators.replies import CLASSIFY, EMBED, latest_replies
 from acervo.schemas import DOCUMENT_WIDTH
 
 
@@ -53,15 +55,15 @@ class HostedEmbedder:
 
 @dataclass(frozen=True, eq=False)
 class RecordedModel:
-    """Answers from a table with one row per `blob_path`, whose column `result` is the answer."""
+    """Replays a table of `blob_path, status, body` with one row per path, read by `read_reply`."""
 
-    answers: DataFrame
-    result: str
+    replies: DataFrame
+    read_reply: Callable[[str, str], Column]
 
     def ask(self, documents: DataFrame, text: Column, output: str) -> DataFrame:
-        answers = self.answers.select("blob_path", F.col(self.result).alias(output))
-        joined = documents.join(answers, "blob_path", "left")
-        return joined.withColumn(output, F.when(text.isNotNull(), F.col(output)))
+        replies = self.replies.select("blob_path", F.struct("status", "body").alias(output))
+        answer = F.when(text.isNotNull(), self.read_reply(f"{output}.status", f"{output}.body"))
+        return with_computed(documents.join(replies, "blob_path", "left"), **{output: answer})
 
 
 @dataclass(frozen=True)
@@ -101,8 +103,8 @@ class DocumentModels:
     def recorded(cls, replies: DataFrame) -> "DocumentModels":
         """Replay the latest logged reply of each model for each path."""
         return cls(
-            RecordedModel(latest_answers(replies), "answer"),
-            RecordedModel(latest_vectors(replies), "vector"),
+            RecordedModel(latest_replies(replies, CLASSIFY), model_io.reply_answer),
+            RecordedModel(latest_replies(replies, EMBED), model_io.reply_vector),
         )
 
     @classmethod

@@ -4,10 +4,11 @@ Spark's XML functions need well-formed input, so pages are read in Python, one A
 time. No tree is built: the page's text is a flat list, and an element is a range of that list.
 """
 
-from collections import Counter
+import re
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -17,27 +18,39 @@ from pyspark.sql.pandas.types import from_arrow_type
 from acervo.functions.columns import ColumnOrName
 
 # The elements that HTML defines as having no content and no end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 _ASCII_SPACE = " \t\n\r\f"
 _MENU_FIELDS = ("main_cat", "sub_cat", "title", "link")
 
+_ATTRIBUTES = r"""(?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+"""
+_MARKUP = re.compile(
+    rf"""<(?: !-- .*? (?:-->|\Z)
+            | (script|style) (?=[\s/>]) {_ATTRIBUTES} (?<!/)> .*? (?:</\1(?=[\s/>])[^>]*+>?|\Z)
+            | (/?[a-z][^\s/>]*+) ({_ATTRIBUTES}) >?
+            | [!?/] [^>]*+ >? )""",
+    re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
-@dataclass(slots=True)
+
+@dataclass(slots=True, eq=False)
 class _Element:
     tag: str
-    attributes: dict[str, str | None]
+    raw_attributes: str
     parent: "_Element | None"
     start: int
-    end: int | None = None
+    end: int
     first_anchor: "_Element | None" = None
 
+    def attribute(self, wanted: str) -> str | None:
+        for name, *spellings in reversed(_ATTRIBUTE.findall(self.raw_attributes)):
+            if name.lower() == wanted:
+                return unescape("".join(spellings))
+        return None
+
     def ancestor(self, steps: int) -> "_Element | None":
         return self if steps == 0 else self.parent and self.parent.ancestor(steps - 1)
 
-    @property
-    def href(self) -> str | None:
-        return (self.attributes["href"] or "") if "href" in self.attributes else None
-
 
 @dataclass(frozen=True)
 class Selector:
@@ -48,11 +61,8 @@ class Selector:
     class_token: str | None = None
 
     def matches(self, element: _Element) -> bool:
-        attribute = element.attributes.get
-        return (
-            element.tag == self.tag
-            and (self.id is None or attribute("id") == self.id)
-            and (self.class_token is None or self.class_token in (attribute("class") or "").split())
+        return (self.id is None or element.attribute("id") == self.id) and (
+            self.class_token is None or self.class_token in (element.attribute("class") or "").split()
         )
 
 
@@ -62,74 +72,62 @@ RATING_BOX = Selector("div", class_token="rating-box-form")
 MENU_ITEM = Selector("li", class_token="Article")
 
 
-class _Page(HTMLParser):
-    """A page's elements in document order, and its pieces of text.
+class _Page:
+    """The pieces of text between a page's tags, and its elements as ranges of those pieces.
 
     No start tag closes an element. An end tag closes everything back to its nearest opener and is
-    ignored without one.
+    ignored without one. Comments, scripts and styles give neither text nor tags.
     """
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
-        self.elements: list[_Element] = []
-        self.pieces: list[str] = []
-        self._current = _Element("", {}, parent=None, start=0)
-        self._open: Counter[str] = Counter()
-        self._run: list[str] = []
-        self.feed(html)
-        self.close()
-        self._end_piece()
-
-    def text(self, element: _Element | None) -> str | None:
-        return element and "".join(self.pieces[element.start : element.end])
-
-    def handle_starttag(self, tag, attrs):
-        self._end_piece()
-        element = _Element(tag, dict(attrs), self._current, start=len(self.pieces))
-        self.elements.append(element)
-        holder = self._current if tag == "a" else None
-        while holder and not holder.first_anchor:
-            holder.first_anchor, holder = element, holder.parent
-        if tag in _VOID_TAGS:
-            element.end = element.start
-        else:
-            self._current = element
-            self._open[tag] += 1
-
-    def handle_endtag(self, tag):
-        self._end_piece()
-        still_open = self._open[tag] - 1
-        while 0 <= still_open < self._open[tag]:
-            closed = self._current
-            closed.end, self._current = len(self.pieces), closed.parent
-            self._open[closed.tag] -= 1
-
-    def handle_data(self, data):
-        if self._current.tag not in ("script", "style"):
-            self._run.append(data)
-
-    def handle_comment(self, data):
-        self._end_piece()
-
-    handle_decl = handle_pi = unknown_decl = handle_comment
-
-    def parse_marked_section(self, i, report=1):
-        """Read `<![...]>` as a comment, as browsers do. The base class raises on unknown kinds."""
-        return self.parse_bogus_comment(i, report)
-
-    def updatepos(self, i, j):
-        """Skip the counting of lines and columns, which nothing here uses."""
-        return j
-
-    def _end_piece(self) -> None:
-        if not self._run:
-            return
-        piece = "".join(self._run)
-        self._run.clear()
-        keeps_layout = self._open.get("pre") or self._open.get("textarea")
-        if piece and not keeps_layout and not piece.strip(_ASCII_SPACE):
-            piece = "\n" if "\n" in piece else " "
-        self.pieces.append(piece)
+        parts = _MARKUP.split(html)
+        self.pieces = parts[::4]
+        self._by_tag: dict[str, list[_Element]] = defaultdict(list)
+        n_open, page_end = defaultdict(int), len(self.pieces)
+        current = _Element("", "", None, 0, page_end)
+        for place, (name, attributes) in enumerate(zip(parts[2::4], parts[3::4]), start=1):
+            if name is None:
+                continue
+            tag = name.lower()
+            if tag[0] == "/":
+                tag, closed = tag[1:], None
+                while closed != tag and n_open[tag]:
+                    closed, current.end, current = current.tag, place, current.parent
+                    n_open[closed] -= 1
+                continue
+            element = _Element(tag, attributes, current, place, page_end)
+            self._by_tag[tag].append(element)
+            holder = current if tag == "a" else None
+            while holder and not holder.first_anchor:
+                holder.first_anchor, holder = element, holder.parent
+            if tag in _VOID_TAGS or attributes[-1:] == "/" and _closes_itself(attributes):
+                element.end = place
+            else:
+                current = element
+                n_open[tag] += 1
+        self._laid_out = self._places_in(self._by_tag["pre"] + self._by_tag["textarea"])
+
+    def select(self, selector: Selector) -> list[_Element]:
+        """The matching elements in document order."""
+        return list(filter(selector.matches, self._by_tag[selector.tag]))
+
+    def text(self, element: _Element, without: list[_Element] | None = None) -> str:
+        """The element's decoded text. Mere white space shrinks to one character, except in `pre`."""
+        skipped, texts = self._places_in(without) if without else (), []
+        for place, piece in enumerate(self.pieces[element.start : element.end], element.start):
+            if piece and place not in skipped and (piece := unescape(piece)):
+                if not piece.strip(_ASCII_SPACE) and place not in self._laid_out:
+                    piece = "\n" if "\n" in piece else " "
+                texts.append(piece)
+        return "".join(texts)
+
+    @staticmethod
+    def _places_in(elements: list[_Element]) -> set[int]:
+        places = set()
+        for element in elements:
+            if element.start not in places:
+                places.update(range(element.start, element.end))
+        return places
 
 
 def article_text(
@@ -138,20 +136,9 @@ def article_text(
     """All text in the first `container` but outside its `drop` elements; empty if there is none."""
 
     def extract(page: _Page) -> str:
-        elements = iter(page.elements)
-        article = next(filter(container.matches, elements), None)
-        if article is None:
-            return ""
-        kept = {id(article)}
-        for element in elements:
-            if id(element.parent) not in kept:
-                continue
-            if drop.matches(element):
-                span = slice(element.start, element.end)
-                page.pieces[span] = [""] * len(page.pieces[span])
-            else:
-                kept.add(id(element))
-        return page.text(article)
+        for article in page.select(container):
+            return page.text(article, [box for box in page.select(drop) if box.start > article.start])
+        return ""
 
     return _from_pages(html, extract, pa.string())
 
@@ -165,16 +152,16 @@ def menu_items(html: ColumnOrName, item: Selector = MENU_ITEM) -> Column:
 
     def extract(page: _Page) -> list[tuple]:
         def heading(section: _Element | None) -> str | None:
-            return section and page.text(section.first_anchor)
+            return section and section.first_anchor and page.text(section.first_anchor)
 
         return [
             (
                 heading(entry.ancestor(4)),
                 heading(entry.ancestor(2)),
                 page.text(entry),
-                entry.first_anchor and entry.first_anchor.href,
+                entry.first_anchor and entry.first_anchor.attribute("href"),
             )
-            for entry in filter(item.matches, page.elements)
+            for entry in page.select(item)
         ]
 
     entry_type = pa.struct([(name, pa.string()) for name in _MENU_FIELDS])
@@ -185,12 +172,17 @@ def absolute_links(html: ColumnOrName) -> Column:
     """The distinct http and https addresses that the page's anchors point to."""
 
     def extract(page: _Page) -> list[str]:
-        targets = {element.href or "" for element in page.elements if element.tag == "a"}
+        targets = {anchor.attribute("href") or "" for anchor in page.select(Selector("a"))}
         return sorted(target for target in targets if target.startswith(("http://", "https://")))
 
     return _from_pages(html, extract, pa.list_(pa.string()))
 
 
+def _closes_itself(attributes: str) -> bool:
+    """A slash at the end of a tag closes it, unless it belongs to a value without quotes."""
+    return _ATTRIBUTE.sub(" ", attributes).endswith("/")
+
+
 def _from_pages(
     html: ColumnOrName, extract: Callable[[_Page], object], result_type: pa.DataType
 ) -> Column:

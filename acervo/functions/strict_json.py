@@ -5,11 +5,12 @@ parsed as the list `[text, seal]`, the seal being the text's own hash: only if t
 one value does the seal come out as the second item.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from acervo.functions.columns import ColumnOrName, column, let
-from acervo.functions.vectors import is_complete
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_SPACE = " \t\r\n"
@@ -46,14 +47,9 @@ def parse_struct(text: ColumnOrName, fields: str) -> Column:
 
 
 def parse_numbers(text: ColumnOrName) -> Column:
-    """The text as `array<double>` if it is one JSON list of nothing but numbers, else null."""
-    text = column(text)
-    after_list = F.substr(text, F.instr(text, "]") + 1)
-    numbers = F.from_json(text, "array<double>", _STRICT)
-    return F.when(
-        F.btrim(after_list, F.lit(_JSON_SPACE)) == "",
-        let(numbers, lambda values: F.when(is_complete(values), values)),
-    )
+    """The text as `array<double>` if it is one JSON list of only numbers and nulls, else null."""
+    ends_with_the_list = column(text).rlike(rf"\A[^\]]*+][{_JSON_SPACE}]*+\z")
+    return F.when(ends_with_the_list, F.from_json(text, "array<double>", _STRICT))
 
 
 def value_at(document: ColumnOrName, path: str) -> Column:
@@ -76,9 +72,11 @@ def integer_at(document: ColumnOrName, path: str) -> Column:
     return F.when(is_integer, F.try_variant_get(document, path, "bigint"))
 
 
-def compact_member(object_text: ColumnOrName, key: str) -> Column:
-    """An object's non-string member as compact JSON, with its keys in their written order."""
-    return _unescape_surrogates(F.from_json(object_text, f"`{key}` string")[key])
+def compact_member(object_text: ColumnOrName, keys: Sequence[str], place: Column) -> Column:
+    """An object's non-string value under `keys[place]` as compact JSON, in its written order."""
+    members = F.from_json(object_text, ", ".join(f"`{key}` string" for key in keys))
+    chosen = let(members, lambda found: F.get(F.array(*(found[key] for key in keys)), place))
+    return _unescape_surrogates(chosen)
 
 
 def _unescape_surrogates(json_text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Vector expressions. The checks avoid lambdas, which Spark would interpret value by value."""
+"""Checks on vector columns. They avoid lambdas, which Spark would interpret value by value."""
 
 import math
 
@@ -43,13 +43,3 @@ def is_zero(vector: ColumnOrName) -> Column:
 
 def zeros(width: int) -> Column:
     return F.array_repeat(F.lit(0).cast("float"), width)
-
-
-def cosine(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The cosine similarity of two vectors in one row; 0 if either is all zero."""
-
-    def dot(a: ColumnOrName, b: ColumnOrName) -> Column:
-        products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-    return F.zeroifnull(F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right))))

@@ -4,14 +4,18 @@ import numpy as np
 import pyarrow as pa
 
 SCORE_DECIMALS = 6
+PACKED_VECTOR = "struct<width: int, filled: binary, values: binary>"
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally wide, complete vectors as the rows of a double-precision matrix."""
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """A column of equally wide, complete vectors, as lists or packed, as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+    if not len(vectors):
+        return np.zeros((0, 0), dtype)
+    if pa.types.is_struct(vectors.type):
+        return _unpack(vectors, dtype)
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(len(vectors), -1)
 
 
 def to_vectors(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListArray:
@@ -22,6 +26,22 @@ def to_vectors(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.List
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()), mask=pa.array(~present))
 
 
+def pack(matrix: np.ndarray) -> pa.StructArray:
+    """The rows of a matrix as one bit per position, and the bytes of the values that are not zero.
+
+    Spark moves these as two strings instead of value by value, and a hashed question shrinks from
+    thousands of bytes to about two hundred. For vectors on their way from one task to another.
+    """
+    filled = matrix != 0
+    bits = np.packbits(filled, axis=1)
+    columns = {
+        "width": pa.array(np.full(len(matrix), matrix.shape[1], np.int32)),
+        "filled": _split_bytes(bits, np.full(len(matrix), bits.shape[1])),
+        "values": _split_bytes(matrix[filled], filled.sum(axis=1) * matrix.itemsize),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length one. Rows of zeros stay as they are."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
@@ -44,3 +64,22 @@ def sum_by_group(groups: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np
     starts = run_starts(groups[order])
     sums = np.add.reduceat(matrix[order], starts, axis=0)
     return groups[order][starts], np.diff(starts, append=len(groups)), sums
+
+
+def _unpack(vectors: pa.StructArray, dtype: type) -> np.ndarray:
+    widths, bits, values = vectors.flatten()
+    rows_of_bits = _joined_bytes(bits).reshape(len(vectors), -1)
+    filled = np.unpackbits(rows_of_bits, axis=1, count=widths[0].as_py()).view(bool)
+    matrix, raw = np.zeros(filled.shape, dtype), _joined_bytes(values)
+    if len(raw):
+        matrix[filled] = raw.view(f"f{len(raw) // np.count_nonzero(filled)}")
+    return matrix
+
+
+def _split_bytes(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(values.tobytes())])
+
+
+def _joined_bytes(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), np.uint8)

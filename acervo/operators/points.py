@@ -20,39 +20,41 @@ WRITE_ORDER = ["batch_no", "upsert_id"]
 LARGEST_CODE = 127
 
 
-def first_sound_width(rows: DataFrame, vector: str, order_by: Sequence[str]) -> int | None:
-    """The width of the first vector that is non-empty and finite; None if there is none."""
-    sound = rows.where(is_sound(vector)).select(*order_by, F.size(vector).alias("width"))
-    first = sound.orderBy(*order_by).first()
-    return first["width"] if first else None
+def sound_width(vector: str) -> Column:
+    """The width of a vector that is non-empty and finite; null for any other."""
+    return F.when(is_sound(vector), F.size(vector))
 
 
-def rejected_vectors(rows: DataFrame, vector: str, width: int | None) -> DataFrame:
-    """The rows whose vector a collection of that width would refuse, with the `reason`."""
-    reason = (
+def vector_fault(vector: str) -> Column:
+    """Why a collection refuses this vector, given that it does."""
+    return (
         F.when(F.zeroifnull(F.array_size(vector)) == 0, "no_vector")
         .when(~is_sound(vector), "damaged")
         .otherwise("wrong_width")
     )
-    return rows.where(~is_sound(vector, width)).withColumn("reason", reason)
+
+
+def rejected_vectors(rows: DataFrame, vector: str, width: int) -> DataFrame:
+    """The rows whose vector a collection of that width would refuse, with the `reason`."""
+    return rows.where(~is_sound(vector, width)).withColumn("reason", vector_fault(vector))
 
 
 def build_points(
     rows: DataFrame,
-    order_by: Sequence[str],
+    keys: DataFrame,
     vector: str = "embeddings",
     payload: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """`id, vector, payload` and the `order_by` columns, with ids from 0 in that order.
+    """The rows that `keys` names, as points: `id`, the key columns, `vector` and `payload`.
 
-    `payload` maps payload keys to columns; by default it holds the ticket's passage.
+    Ids count from 0 in the order of the key columns; only the keys are sorted for that. `payload`
+    maps payload keys to columns, and by default holds the ticket's passage.
     """
     entries = (payload or {CONTENT_KEY: "texto"}).items()
     pairs = [part for key, name in entries for part in (F.lit(key), F.col(name))]
-    points = rows.select(
-        *order_by, F.col(vector).alias("vector"), F.create_map(*pairs).alias("payload")
+    return rows.join(number_rows(keys, keys.columns), keys.columns).select(
+        "id", *keys.columns, F.col(vector).alias("vector"), F.create_map(*pairs).alias("payload")
     )
-    return number_rows(points, order_by)
 
 
 def latest_writes(writes: DataFrame, apart_by: Sequence[str] = (), **totals: Column) -> DataFrame:

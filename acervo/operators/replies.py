@@ -13,16 +13,16 @@ EMBED = "embed"
 CLASSIFY = "classify"
 
 
+def latest_replies(replies: DataFrame, endpoint: str) -> DataFrame:
+    """`blob_path, status, body` of each path's latest call to one model, even if that failed."""
+    calls = replies.where(F.col("endpoint") == endpoint).drop("endpoint", "replied_at")
+    return last_per_key(calls, ["blob_path"], ["call_id"]).drop("call_id")
+
+
 def latest_vectors(replies: DataFrame) -> DataFrame:
     """`blob_path, vector` from each path's latest embedding call; null if that call failed."""
     vector = model_io.reply_vector("status", "body")
-    return with_computed(_latest(replies, EMBED), vector=vector).select("blob_path", "vector")
-
-
-def latest_answers(replies: DataFrame) -> DataFrame:
-    """`blob_path, answer` from each path's latest labelling call; null if that call failed."""
-    answer = model_io.reply_answer("status", "body")
-    return with_computed(_latest(replies, CLASSIFY), answer=answer).select("blob_path", "answer")
+    return with_computed(latest_replies(replies, EMBED), vector=vector).drop("status", "body")
 
 
 def parse_embedding_replies(replies: DataFrame, width: int = DOCUMENT_WIDTH) -> DataFrame:
@@ -36,7 +36,9 @@ def parse_embedding_replies(replies: DataFrame, width: int = DOCUMENT_WIDTH) ->
 
 def parse_label_replies(replies: DataFrame) -> DataFrame:
     """Each path's `answer` and `classification`; `defaulted` if the answer named no label."""
-    return latest_answers(replies).withColumns(
+    answer = model_io.reply_answer("status", "body")
+    answers = with_computed(latest_replies(replies, CLASSIFY), answer=answer)
+    return answers.select("blob_path", "answer").withColumns(
         {
             "classification": model_io.normalize_label("answer"),
             "defaulted": model_io.recognised_label("answer").isNull(),
@@ -67,8 +69,3 @@ def failure_rates(replies: DataFrame) -> DataFrame:
             (F.count_if("fell_back") / F.count("*")).alias("fallback_rate"),
         )
     )
-
-
-def _latest(replies: DataFrame, endpoint: str) -> DataFrame:
-    calls = replies.where(F.col("endpoint") == endpoint)
-    return last_per_key(calls.select("blob_path", "call_id", "status", "body"), ["blob_path"], ["call_id"])

@@ -111,14 +111,15 @@ def plan_incremental_snapshot(
     """
     files = json_files(files)
     rows = snapshots.select(*ROW_ORDER, F.struct("texto", "embeddings").alias("stored"))
-    previous = last_per_key(rows, ["source_file"], ["snapshot_ts"])
+    previous = snapshots.groupBy("source_file").agg(F.max("snapshot_ts").alias("snapshot_ts"))
     is_reusable = (
         (F.unix_micros("modified_at") <= F.col("snapshot_ts").cast("decimal(20)") * 1_000_000)
         & F.isnotnull("stored.texto")
         & is_sound("stored.embeddings", width)
     )
     action = F.when(F.isnull("snapshot_ts"), "new").when(is_reusable, "reused").otherwise("redone")
-    return files.join(previous, "source_file", "left").select(
+    with_previous = files.join(previous, "source_file", "left").join(rows, ROW_ORDER, "left")
+    return with_previous.select(
         *files.columns, action.alias("action"), F.when(is_reusable, F.col("stored")).alias("stored")
     )
 

@@ -31,6 +31,8 @@ PASSAGE_TEMPLATE = (
 )
 RESOLVED = "resolvido"
 
+_EMPTY_JSON = r"^(null|false|\[]|\{}|-?0(\.0)?)$"
+
 
 def json_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("source_file").endswith(".json"))
@@ -63,13 +65,15 @@ def parse_tool_call_arguments(files: DataFrame) -> DataFrame:
         .withColumn("_arguments", strict_json.string_at("envelope", ARGUMENTS_PATH))
         .withColumn("_summary", strict_json.parse_object("_arguments"))
     )
-    fields = with_computed(
-        calls,
+    values = F.array(*(strict_json.value_at("_summary", f"$.{name}") for name in FIELDS))
+    checked = with_computed(
+        calls.withColumn("_fields", F.transform(values, _read_field)),
         parsed=F.isnotnull("_summary"),
-        **{name: _field_text(name) for name in FIELDS},
+        _texts=F.col("_fields.text"),
         fault=_first_fault(),
     )
-    return fields.drop("_arguments", "_summary")
+    texts = {name: F.expr(f"_texts[{place}]") for place, name in enumerate(FIELDS)}
+    return checked.withColumns(texts).drop("_arguments", "_summary", "_fields", "_texts")
 
 
 def render_ticket_text(tickets: DataFrame, template: str = PASSAGE_TEMPLATE) -> DataFrame:
@@ -138,32 +142,31 @@ def token_usage(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _field_value(name: str) -> Column:
-    return strict_json.value_at("_summary", f"$.{name}")
-
-
-def _field_text(name: str) -> Column:
-    value = _field_value(name)
-    return F.when(strict_json.is_string(value), value.cast("string")).when(
-        value.isNotNull(), strict_json.compact_member("_arguments", name)
+def _read_field(value: Column, place: Column) -> Column:
+    """A field's `text`, and whether it `is_missing` or `is_empty`. "0" and " " are not empty."""
+    is_string, decoded = strict_json.is_string(value), value.cast("string")
+    compact = strict_json.compact_member("_arguments", FIELDS, place)
+    is_empty = F.when(is_string, decoded == "").otherwise(F.to_json(value).rlike(_EMPTY_JSON))
+    return F.struct(
+        F.when(is_string, decoded).when(value.isNotNull(), compact).alias("text"),
+        value.isNull().alias("is_missing"),
+        is_empty.alias("is_empty"),
     )
 
 
-def _is_empty(name: str) -> Column:
-    """Whether the field is one of JSON's empty values. A string such as "0" or " " is not."""
-    return F.to_json(_field_value(name)).isin("null", '""', "false", "[]", "{}", "0", "0.0", "-0.0")
-
-
 def _first_fault() -> Column:
-    checks = [
-        ("bad_file", None, F.isnull("envelope")),
-        ("no_call", None, F.isnull("_arguments")),
-        ("bad_arguments", None, F.isnull("_summary")),
-        *(("missing_field", name, _field_value(name).isNull()) for name in FIELDS),
-        *(("empty_field", name, _is_empty(name)) for name in FIELDS),
-    ]
-    faults = (
-        F.when(applies, F.struct(F.lit(reason).alias("reason"), F.lit(name).alias("field")))
-        for reason, name, applies in checks
+    def first_field(flag: str) -> Column:
+        place = F.array_position(f"_fields.{flag}", True).cast("int") - 1
+        return F.get(F.lit(list(FIELDS)), place)
+
+    missing, empty = first_field("is_missing"), first_field("is_empty")
+    reason = (
+        F.when(F.isnull("envelope"), "bad_file")
+        .when(F.isnull("_arguments"), "no_call")
+        .when(F.isnull("_summary"), "bad_arguments")
+        .when(missing.isNotNull(), "missing_field")
+        .otherwise("empty_field")
     )
-    return F.coalesce(*faults)
+    field = F.coalesce(missing, empty)
+    blamed = F.when(F.isnotnull("_summary"), field)
+    return F.when(field.isNotNull(), F.struct(reason.alias("reason"), blamed.alias("field")))

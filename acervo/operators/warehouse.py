@@ -1,14 +1,15 @@
 """Warehouse rows: making them, reading their vectors back and repairing those."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acervo.functions.columns import let, nulls_last
+from acervo.functions.columns import nulls_last
+from acervo.functions.model_io import reply_vector
 from acervo.functions.strict_json import parse_numbers
 from acervo.functions.text import is_blank
 from acervo.functions.vectors import has_direction
-from acervo.operators.relational import first_per_key, lookup, spread, with_computed
-from acervo.operators.replies import latest_vectors
+from acervo.operators.relational import first_per_key, spread, with_computed
+from acervo.operators.replies import EMBED, latest_replies
 from acervo.schemas import DOCUMENT_WIDTH
 
 PREVIEW_CHARS = 500
@@ -34,35 +35,42 @@ def decode_embeddings(rows: DataFrame) -> DataFrame:
 
 def with_usable_vector(rows: DataFrame, width: int = DOCUMENT_WIDTH) -> DataFrame:
     """Add `vector`: the stored list if it is `width` numbers and not all zero, else null."""
-    usable = let(
-        parse_numbers("embedding_json"), lambda values: F.when(has_direction(values, width), values)
-    )
-    return with_computed(spread(rows), vector=usable)
-
+    return _with_usable(spread(rows), "vector", parse_numbers("embedding_json"), width)
 
-def one_vector_per_document(checked: DataFrame) -> DataFrame:
-    """`blob_path, classification, text_preview, vector` from rows of `with_usable_vector`.
 
-    The warehouse has neither key nor time, so of several usable rows the least is taken.
-    """
+def one_row_per_document(usable: DataFrame) -> DataFrame:
+    """One of each path's rows. The warehouse has neither key nor time, so it is the least."""
     order = [nulls_last("classification"), nulls_last("text_preview"), "embedding_json"]
-    usable = checked.where(F.isnotnull("vector")).drop("file_name")
+    return first_per_key(usable.drop("file_name"), ["blob_path"], order)
+
+
+def document_vectors(rows: DataFrame, width: int = DOCUMENT_WIDTH) -> DataFrame:
+    """`blob_path, classification, text_preview, vector` of each document with a usable vector."""
+    usable = with_usable_vector(rows, width).where(F.isnotnull("vector"))
     narrowed = usable.withColumn("vector", F.col("vector").cast("array<float>"))
-    return first_per_key(narrowed, ["blob_path"], order).drop("embedding_json")
+    return one_row_per_document(narrowed).drop("embedding_json")
 
 
-def plan_vector_repairs(
+def replacement_vectors(
     rows: DataFrame, replies: DataFrame, width: int = DOCUMENT_WIDTH
+) -> DataFrame:
+    """Each path with a row that has text but no usable vector, and the `fresh` one if there is any."""
+    checked = with_usable_vector(rows.where(~is_blank("text_preview")), width)
+    faulty = checked.where(F.isnull("vector")).select("blob_path").distinct()
+    replied = faulty.join(latest_replies(replies, EMBED), "blob_path", "left")
+    fresh = _with_usable(replied, "fresh", reply_vector("status", "body"), width)
+    return fresh.select("blob_path", "fresh")
+
+
+def plan_vector_repairs(
+    rows: DataFrame, replacements: DataFrame, width: int = DOCUMENT_WIDTH
 ) -> DataFrame:
     """Add to every warehouse row an `action` and the `embedding` it ends up with.
 
-    A row is 'kept' if its vector is usable, 'blank' if it has no text to embed, 'repaired' if the
-    latest reply for its path is usable, and otherwise 'broken'.
+    A row is 'kept' if its vector is usable, 'blank' if it has no text to embed, 'repaired' if its
+    path has a replacement, and otherwise 'broken'.
     """
-    fresh = latest_vectors(replies).where(has_direction("vector", width))
-    joined = lookup(
-        with_usable_vector(rows, width), fresh.withColumnRenamed("vector", "fresh"), "blob_path"
-    )
+    joined = with_usable_vector(rows.join(replacements, "blob_path", "left"), width)
     has_text = ~is_blank("text_preview")
     action = (
         F.when(F.isnotnull("vector"), "kept")
@@ -72,3 +80,8 @@ def plan_vector_repairs(
     )
     embedding = F.coalesce(F.col("vector").cast("array<float>"), F.when(has_text, F.col("fresh")))
     return joined.select(*rows.columns, action.alias("action"), embedding.alias("embedding"))
+
+
+def _with_usable(rows: DataFrame, name: str, vector: Column, width: int) -> DataFrame:
+    parsed = with_computed(rows, **{name: vector})
+    return parsed.withColumn(name, F.when(has_direction(name, width), F.col(name)))

@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from acervo.functions.vectors import is_sound
 from acervo.operators.numbering import number_rows
-from acervo.operators.points import build_points, first_sound_width, latest_writes, rejected_vectors
+from acervo.operators.points import (
+    build_points,
+    latest_writes,
+    rejected_vectors,
+    sound_width,
+    vector_fault,
+)
 from acervo.operators.snapshots import ROW_ORDER
-from acervo.operators.warehouse import one_vector_per_document, with_usable_vector
+from acervo.operators.warehouse import one_row_per_document, with_usable_vector
 from acervo.plans.outcome import Outcome, finished
 from acervo.schemas import DOCUMENT_WIDTH
 from acervo.storage.collection import Collection
@@ -34,14 +40,18 @@ def recreate_collection(snapshots: DataFrame, collection: Collection) -> Outcome
     The first sound vector sets the dimension, and rows that do not fit it are quarantined. If no
     row fits, the old collection stays.
     """
-    width = first_sound_width(snapshots, "embeddings", ROW_ORDER)
-    rejects = rejected_vectors(snapshots.select(*ROW_ORDER, "embeddings"), "embeddings", width)
-    rejected = collection.quarantine.replace(rejects)
-    points = build_points(snapshots.where(is_sound("embeddings", width)), ROW_ORDER)
-    written = collection.recreate(points, width)
-    return finished(
-        "rebuild collection", written.rows, points=written.count, dimension=width, rejected=rejected.count
+    shapes = snapshots.select(
+        *ROW_ORDER, sound_width("embeddings").alias("width"), vector_fault("embeddings").alias("reason")
     )
+    shapes = stage(shapes, "vector-shapes").rows
+    first = shapes.where(F.isnotnull("width")).orderBy(*ROW_ORDER).first()
+    width = first and first["width"]
+    fits = F.isnotnull("width") & F.col("width").eqNullSafe(width)
+    rejected = collection.quarantine.replace(shapes.where(~fits))
+    points = build_points(snapshots, shapes.where(fits).select(*ROW_ORDER))
+    written = collection.recreate(points, width)
+    report = {"points": written.count, "dimension": width, "rejected": rejected.count}
+    return finished("rebuild collection", written.rows, **report)
 
 
 def build_document_collection(
@@ -52,11 +62,16 @@ def build_document_collection(
 ) -> Outcome:
     """Publish one point per document, numbered in the order of the paths."""
     collection = Collection(warehouse.sparkSession, collections_path, name)
-    checked = stage(with_usable_vector(warehouse, width), "document-vectors").rows
-    rejected = collection.quarantine.replace(checked.where(F.isnull("vector")).drop("vector"))
-    points = number_rows(one_vector_per_document(checked), ["blob_path"])
+    flagged = with_usable_vector(warehouse, width).withColumn("usable", F.isnotnull("vector"))
+    checked = stage(flagged.drop("vector"), "documents").rows
+    rejected = collection.quarantine.replace(checked.where("NOT usable").drop("usable"))
+    usable = checked.where("usable").drop("usable")
+    ids = number_rows(usable.select("blob_path").distinct(), ["blob_path"])
+    vector = F.from_json("embedding_json", "array<float>").alias("vector")
+    chosen = one_row_per_document(usable).join(ids, "blob_path")
+    points = chosen.select("id", "blob_path", "classification", "text_preview", vector)
     written = collection.recreate(points, width)
-    return finished("document collection", written.rows, points=written.count, rejected=rejected.count)
+    return finished("publish documents", written.rows, points=written.count, rejected=rejected.count)
 
 
 def upsert_points(writes: DataFrame, collection: Collection, delivery: str) -> Outcome:

@@ -1,37 +1,22 @@
 """The scheduled run of the help-centre flow, from index pages to warehouse and ledger."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acervo.backends.models import DocumentModels
 from acervo.backends.transports import Transport
 from acervo.operators.crawl import MAX_DOWNLOADS
-from acervo.plans.enrichment import enrich_to_warehouse
+from acervo.plans.enrichment import EnrichmentJob
 from acervo.plans.ingest import ingest_to_silver
 from acervo.plans.outcome import Outcome
-
-
-@dataclass(frozen=True)
-class Locations:
-    """Where the four tables of the help-centre flow are kept."""
-
-    bronze: str
-    silver: str
-    ledger: str
-    warehouse: str
-
-    @classmethod
-    def under(cls, root: str) -> "Locations":
-        return cls(f"{root}/bronze", f"{root}/silver", f"{root}/ledger", f"{root}/warehouse")
+from acervo.storage.layers import silver_layer
 
 
 def daily_refresh(
     index_pages: DataFrame,
-    at: Locations,
+    bronze_path: str,
+    silver_path: str,
     transport: Transport,
-    models: DocumentModels,
+    enrichment: EnrichmentJob,
     max_downloads: int = MAX_DOWNLOADS,
 ) -> Outcome:
     """Crawl, extract and enrich everything new.
@@ -40,8 +25,8 @@ def daily_refresh(
     a retry goes on from there. The rows are the new warehouse rows with their `origin`: 'crawled'
     or 'extracted' in this run, or 'waiting' in the silver layer from before.
     """
-    ingested = ingest_to_silver(index_pages, at.bronze, at.silver, transport, max_downloads)
-    enriched = enrich_to_warehouse(index_pages.sparkSession, at.silver, at.ledger, at.warehouse, models)
+    ingested = ingest_to_silver(index_pages, bronze_path, silver_path, transport, max_downloads)
+    enriched = enrichment.run(silver_layer(index_pages.sparkSession, silver_path).read())
     origin = F.when(F.isnotnull("url"), "crawled").otherwise("extracted").alias("origin")
     rows = enriched.rows.join(ingested.rows.select("blob_path", origin), "blob_path", "left")
     return Outcome(rows.fillna({"origin": "waiting"}), ingested.report | enriched.report)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acervo.operators.ledger import current_lines
-from acervo.operators.relational import lookup
 from acervo.operators.snapshots import mark_superseded
-from acervo.operators.warehouse import plan_vector_repairs
+from acervo.operators.warehouse import plan_vector_repairs, replacement_vectors
 from acervo.plans.outcome import Outcome, finished
 from acervo.storage import layers
 from acervo.storage.scratch import stage
@@ -32,16 +31,18 @@ def repair_fallback_vectors(replies: DataFrame, warehouse_path: str) -> Outcome:
     spark = replies.sparkSession
     warehouse = layers.warehouse(spark, warehouse_path)
     rows = warehouse.read()
-    planned = plan_vector_repairs(rows, replies)
-    faulty = planned.where(F.col("action").isin("repaired", "broken"))
-    paths = stage(faulty.select("blob_path", "action").distinct(), "faulty-vectors").rows
-    is_repaired = F.col("action") == "repaired"
-    touched = plan_vector_repairs(lookup(rows, paths.where(is_repaired), "blob_path", "left_semi"), replies)
-    new_json = F.when(is_repaired, F.to_json("embedding")).otherwise(F.col("embedding_json"))
-    rewritten = warehouse.upsert(touched.withColumn("embedding_json", new_json))
+    replacements = stage(replacement_vectors(rows, replies), "replacements").rows
+    found = replacements.where(F.isnotnull("fresh"))
+    touched = plan_vector_repairs(rows.join(found, "blob_path", "left_semi"), found)
+    new_json = F.when(F.col("action") == "repaired", F.to_json("embedding"))
+    updated = touched.withColumn("embedding_json", F.coalesce(new_json, "embedding_json"))
     backlog = Table(spark, f"{warehouse_path}/needs_embedding")
-    broken = backlog.replace(paths.where(~is_repaired).select("blob_path"))
-    return finished("repair vectors", planned, rewritten=rewritten.count, still_broken=broken.count)
+    return finished(
+        "repair vectors",
+        plan_vector_repairs(rows, found),
+        rewritten=warehouse.upsert(updated).count,
+        still_broken=backlog.replace(replacements.where(F.isnull("fresh")).drop("fresh")).count,
+    )
 
 
 def prune_snapshots(

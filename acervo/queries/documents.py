@@ -46,11 +46,11 @@ def enrich_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl, extract, label and embed everything new; one row per warehouse row added."""
     work = Workspace(spark, data_dir)
-    at = daily.Locations(
-        work.seed_bronze(), work.seed_silver(), work.seed_ledger(), work.location("warehouse")
-    )
     models = DocumentModels.stand_ins()
-    outcome = daily.daily_refresh(work["index_pages"], at, work.web(), models, max_downloads=0)
+    job = EnrichmentJob(spark, work.seed_ledger(), work.location("warehouse"), models)
+    outcome = daily.daily_refresh(
+        work["index_pages"], work.seed_bronze(), work.seed_silver(), work.web(), job, max_downloads=0
+    )
     return decode_embeddings(outcome.rows)
 
 

@@ -44,8 +44,9 @@ def link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     for feed in replay(work["index_pages"]):
         known = help_centre.discover_links(feed, work.location("links"), work.location("checkpoint"))
     links = known.read()
-    stored = links.join(work["bronze_blobs"], bronze_path("link") == F.col("blob_path"), "left")
-    return stored.select(*links.columns, F.isnotnull("blob_path").alias("stored"))
+    pages = work["bronze_blobs"].select("blob_path", F.lit(True).alias("stored"))
+    matched = links.withColumn("blob_path", bronze_path("link")).join(pages, "blob_path", "left")
+    return matched.drop("blob_path").fillna({"stored": False})
 
 
 def fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:

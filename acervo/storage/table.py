@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from itertools import accumulate, groupby, takewhile
-from operator import itemgetter
+from operator import and_, itemgetter
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,17 +108,7 @@ class Table:
             raise FileNotFoundError(f"no table at {self.folder.path}")
         if not any(part.is_upsert for part in parts[1:]):
             return self._scan(parts, schema)
-        generations = zip(accumulate(int(part.is_upsert) for part in parts), parts)
-        scans, upserts = [], []
-        for generation, members in groupby(generations, itemgetter(0)):
-            group = [part for _, part in members]
-            scans.append(self._scan(group, schema).withColumn("_generation", F.lit(generation)))
-            if group[0].is_upsert and len(scans) > 1:
-                keys = self._scan(group[:1], schema).select(F.struct(*self.key).alias("_key"))
-                upserts.append(keys.withColumn("_latest", F.lit(generation)))
-        latest = _union(upserts).groupBy("_key").agg(F.max("_latest").alias("_latest"))
-        hidden = (F.struct(*self.key) == F.col("_key")) & (F.col("_generation") < F.col("_latest"))
-        return lookup(_union(scans), latest, hidden, "left_anti").drop("_generation")
+        return self._scan_through_upserts(parts, schema)
 
     def has(self, write_id: WriteId | None) -> bool:
         """Whether this write was committed already."""
@@ -216,6 +206,21 @@ class Table:
         reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
         return reader.schema(schema).load([self._resolve(part.location) for part in parts])
 
+    def _scan_through_upserts(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
+        """Each upsert starts a generation. A row is hidden if a later one brought its key."""
+        generations = zip(accumulate(int(part.is_upsert) for part in parts), parts)
+        scans, upserts = [], []
+        for generation, members in groupby(generations, itemgetter(0)):
+            group = [part for _, part in members]
+            if scans:
+                upserts.append(self._scan(group[:1], schema).withColumn("_by", F.lit(generation)))
+            scans.append(self._scan(group, schema).withColumn("_generation", F.lit(generation)))
+        new_keys = [F.col(name).alias(f"_new_{name}") for name in self.key]
+        replaced = _union(upserts).groupBy(*new_keys).agg(F.max("_by").alias("_by"))
+        same_key = [F.equal_null(name, f"_new_{name}") for name in self.key]
+        hidden = reduce(and_, same_key, F.col("_generation") < F.col("_by"))
+        return lookup(_union(scans), replaced, hidden, "left_anti").drop("_generation")
+
     def _resolve(self, location: str) -> str:
         return location if ":/" in location else f"{self.folder.path}/{location}"
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
+@cache
 def run_query(query: Callable, spark: SparkSession, folder: str) -> Result:
     return collect(query(spark, folder))
 
