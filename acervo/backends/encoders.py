@@ -38,7 +38,9 @@ class _WordDigests(dict):
     MAX_WORDS, MAX_WORD_CHARS = 1 << 19, 64
 
     def __missing__(self, word: str) -> bytes:
-        hashers = (hashlib.md5(token.encode(), usedforsecurity=False) for token in _TOKEN.findall(word))
+        hashers = (
+            hashlib.md5(token.encode(), usedforsecurity=False) for token in _TOKEN.findall(word)
+        )
         digests = b"".join(hasher.digest()[:4] for hasher in hashers)
         if len(self) >= self.MAX_WORDS:
             self.clear()

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acervo.backends.http import OK, HttpClient
-from acervo.operators.relational import first_per_key
 
 USER_AGENT = "Mozilla/5.0 (compatible; acervo)"
 
@@ -46,7 +45,9 @@ class RecordedTransport:
         attempt = F.col("attempt")
         ends_the_tries = (F.col("status") == OK) | (attempt == max_attempts)
         endings = self.replies.where(attempt.between(1, max_attempts) & ends_the_tries)
-        last = first_per_key(endings.select("url", "attempt", "status", "body"), ["url"], [attempt])
+        # One aggregate per column, so that a query that needs no bodies does not read them.
+        picks = [F.min_by(name, attempt).alias(name) for name in ("attempt", "status", "body")]
+        last = endings.groupBy("url").agg(*picks)
         return addresses.join(last, "url", "left").withColumns(
             {
                 "attempt": F.coalesce(attempt, F.lit(max_attempts)),

@@ -128,7 +128,9 @@ def daily_refresh(spark: SparkSession, args: Namespace) -> Outcome:
     """Crawl, extract, label and embed everything new."""
     web, enrichment = _transport(spark, args), _enrichment(spark, args)
     visits = _visits(spark, args, web)
-    return daily.daily_refresh(visits, args.bronze, args.silver, web, enrichment, args.max_downloads)
+    return daily.daily_refresh(
+        visits, args.bronze, args.silver, web, enrichment, args.max_downloads
+    )
 
 
 @job("input bronze", "recorded-web")
@@ -138,6 +140,12 @@ def refresh_pages(spark: SparkSession, args: Namespace) -> Outcome:
     return ingest.refresh_changed_pages(addresses, args.bronze, _transport(spark, args))
 
 
+@job("bronze silver")
+def refresh_texts(spark: SparkSession, args: Namespace) -> Outcome:
+    """Extract again the pages written after their text."""
+    return ingest.refresh_stale_texts(spark, args.bronze, args.silver)
+
+
 @job(f"silver ledger warehouse {MODELS}", "secret-header retry-failures")
 def backfill(spark: SparkSession, args: Namespace) -> Outcome:
     """Load the documents that count as done but never reached the warehouse."""
@@ -366,7 +374,9 @@ def _models(spark: SparkSession, args: Namespace) -> DocumentModels:
 
 def _enrichment(spark: SparkSession, args: Namespace) -> EnrichmentJob:
     options = _pairs(args.publish_option)
-    publish = args.publish and partial(layers.sink_warehouse_append, connector=args.publish, **options)
+    publish = args.publish and partial(
+        layers.sink_warehouse_append, connector=args.publish, **options
+    )
     models = _models(spark, args)
     return EnrichmentJob(spark, args.ledger, args.warehouse, models, publish, args.retry_failures)
 

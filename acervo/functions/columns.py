@@ -1,6 +1,7 @@
 """Helpers for building expressions."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def number_at(numbers: Iterable[int], place: ColumnOrName) -> Column:
+    """The entry at `place` of a constant list, which may be far longer than `lit` copes with."""
+    return F.get(F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>"), place)
+
+
 def nulls_last(value: ColumnOrName) -> Column:
     """A key for `min` and `min_by` that orders like `value`, with null after everything else."""
     return F.struct(F.isnull(value).alias("missing"), column(value).alias("value"))

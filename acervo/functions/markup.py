@@ -62,7 +62,9 @@ class Selector:
 
     def matches(self, element: _Element) -> bool:
         return (self.id is None or element.attribute("id") == self.id) and (
-            self.class_token is None or self.class_token in (element.attribute("class") or "").split()
+            self.class_token is None or self.class_token in (
+                element.attribute("class") or ""
+            ).split()
         )
 
 
@@ -112,7 +114,7 @@ class _Page:
         return list(filter(selector.matches, self._by_tag[selector.tag]))
 
     def text(self, element: _Element, without: list[_Element] | None = None) -> str:
-        """The element's decoded text. Mere white space shrinks to one character, except in `pre`."""
+        """The element's decoded text. Outside `pre`, mere white space shrinks to one character."""
         skipped, texts = self._places_in(without) if without else (), []
         for place, piece in enumerate(self.pieces[element.start : element.end], element.start):
             if piece and place not in skipped and (piece := unescape(piece)):
@@ -137,7 +139,9 @@ def article_text(
 
     def extract(page: _Page) -> str:
         for article in page.select(container):
-            return page.text(article, [box for box in page.select(drop) if box.start > article.start])
+            return page.text(
+                article, [box for box in page.select(drop) if box.start > article.start]
+            )
         return ""
 
     return _from_pages(html, extract, pa.string())

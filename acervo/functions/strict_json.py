@@ -5,8 +5,6 @@ parsed as the list `[text, seal]`, the seal being the text's own hash: only if t
 one value does the seal come out as the second item.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from acervo.functions.columns import ColumnOrName, column, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_SPACE = " \t\r\n"
+_OTHER_ESCAPE = r"\\\\|\\(?!uD[89A-F])"
 
 
 def parse_object(text: ColumnOrName) -> Column:
@@ -72,15 +71,12 @@ def integer_at(document: ColumnOrName, path: str) -> Column:
     return F.when(is_integer, F.try_variant_get(document, path, "bigint"))
 
 
-def compact_member(object_text: ColumnOrName, keys: Sequence[str], place: Column) -> Column:
-    """An object's non-string value under `keys[place]` as compact JSON, in its written order."""
-    members = F.from_json(object_text, ", ".join(f"`{key}` string" for key in keys))
-    chosen = let(members, lambda found: F.get(F.array(*(found[key] for key in keys)), place))
-    return _unescape_surrogates(chosen)
-
+def compact_member(object_text: str, key: str) -> Column:
+    """The non-string value under `key` in a column of JSON objects, as compact JSON.
 
-def _unescape_surrogates(json_text: Column) -> Column:
-    """Spark writes emoji as pairs of escapes. Shield all other escapes, then decode those."""
-    shielded = F.regexp_replace(json_text, r"\\\\|\\(?!uD[89A-F])", "$0$0")
-    literal = F.concat(F.lit('"'), F.replace(shielded, F.lit('"'), F.lit(r"\"")), F.lit('"'))
-    return F.try_parse_json(literal).cast("string")
+    Unlike a variant, this keeps the order of keys and the form of numbers. Spark writes emoji as
+    pairs of escapes; to undo that, all other escapes are shielded and the text is decoded once.
+    """
+    compact = f"from_json(`{object_text}`, '`{key}` string').`{key}`"
+    shielded = rf"""replace(regexp_replace({compact}, r'{_OTHER_ESCAPE}', '$0$0'), '"', r'\"')"""
+    return F.expr(f"""string(try_parse_json('"' || {shielded} || '"'))""")

@@ -68,7 +68,9 @@ class CorpusEncoder(Encoder):
 
     def save(self, spark: SparkSession, path: str) -> None:
         words = pa.array(sorted(self.vocabulary, key=self.vocabulary.get), pa.string())
-        rows = spark.createDataFrame(pa.table({"word": words, "vector": to_vectors(self.word_vectors)}))
+        rows = spark.createDataFrame(
+            pa.table({"word": words, "vector": to_vectors(self.word_vectors)})
+        )
         Table(spark, path).replace(rows.coalesce(1), properties={"width": self.width})
 
 
@@ -88,9 +90,13 @@ def _learn_vocabulary(pairs: DataFrame) -> tuple[dict[str, int], np.ndarray]:
 def _as_word_ids(pairs: DataFrame, vocabulary: Mapping[str, int]) -> DataFrame:
     @F.arrow_udf("array<int>")
     def word_ids(texts: pa.Array) -> pa.Array:
-        return pa.array([_word_ids(text.as_py(), vocabulary) for text in texts], pa.list_(pa.int32()))
+        return pa.array(
+            [_word_ids(text.as_py(), vocabulary) for text in texts], pa.list_(pa.int32())
+        )
 
-    return stage(pairs.select(*(word_ids(side).alias(side) for side in ("question", "answer"))), "word-ids").rows
+    return stage(
+        pairs.select(*(word_ids(side).alias(side) for side in ("question", "answer"))), "word-ids"
+    ).rows
 
 
 def _leading_axes(bags: DataFrame, rarity: np.ndarray, width: int) -> np.ndarray:

@@ -18,7 +18,7 @@ UNRESOLVED = "unresolved"
 
 
 def document_labels(silver: DataFrame, ledger: DataFrame) -> DataFrame:
-    """What the hosted labeller is shown of each document, and its label if the ledger is of one mind."""
+    """What a labelling model is shown of each document, and its label if the ledger has one."""
     least, greatest = F.min("classification"), F.max("classification")
     labels = (
         ledger.where(F.col("classification").isin(LEGISLATION, SYSTEM))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from acervo.functions.model_io import LEGISLATION, SYSTEM
 from acervo.functions.text import md5_digit
-from acervo.matrices import directions, sum_by_group
+from acervo.matrices import directions, sum_by_group, to_matrix, unit_rows
 from acervo.operators.array_sums import sum_arrays
 from acervo.storage.scratch import stage
 
@@ -34,7 +34,7 @@ def audit_labels(documents: DataFrame, width: int) -> DataFrame:
 
     @F.arrow_udf("double")
     def probability(vectors: pa.Array, folds: pa.Array) -> pa.Array:
-        log_odds = directions(pa.table({"vector": vectors})) @ weights.T + offsets
+        log_odds = unit_rows(to_matrix(vectors)) @ weights.T + offsets
         own = log_odds[np.arange(len(folds)), np.asarray(folds)]
         return pa.array(0.5 + 0.5 * np.tanh(own / 2))
 

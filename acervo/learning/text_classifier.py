@@ -1,5 +1,6 @@
-"""Naive Bayes over the words of a text. Fitting takes a fixed, small number of passes."""
+"""Naive Bayes over a text's most telling words. Fitting takes a fixed, small number of passes."""
 
+import math
 import uuid
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +16,11 @@ from pyspark.sql import functions as F
 from acervo.functions.text import tokens
 from acervo.storage.table import Table
 
-MAX_LABELS = 4096
-MAX_WORDS = 1 << 18
-MAX_PARAMETERS = 1 << 23
-MIN_DOCUMENTS_PER_WORD = 4
+MAX_LABELS = 1024
+MAX_WORDS = 1 << 16
+MAX_PARAMETERS = 1 << 24
 SMOOTHING = 3.0
 
-# Added to every text, so that even a corpus without a single word has a vocabulary.
-_START_MARK = "^"
-
 
 @dataclass(frozen=True)
 class TextClassifier:
@@ -34,34 +31,36 @@ class TextClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, balanced: bool = False) -> "TextClassifier":
-        """Learn from `text, label`. With `balanced`, rare labels weigh as much as common ones."""
-        sizes = dict(examples.groupBy("label").count().orderBy("label").take(MAX_LABELS + 1))
-        if len(sizes) > MAX_LABELS:
-            raise ValueError(f"a text classifier takes at most {MAX_LABELS} labels")
+        """Learn from `text, label`. With `balanced`, rare labels weigh as much as common ones.
+
+        The model has room for the `MAX_LABELS` most common labels.
+        """
+        by_size = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
+        sizes = dict(sorted(by_size.take(MAX_LABELS)))
         labels, total = list(sizes), sum(sizes.values())
         if len(labels) < 2:
             return cls(labels, None)
         target = F.array_position(F.lit(labels), F.col("label")).cast("int") - 1
-        weights = [total / len(labels) / size if balanced else 1.0 for size in sizes.values()]
-        words = CountVectorizer(
-            inputCol="_words",
-            outputCol="features",
-            binary=True,
-            minDF=min(MIN_DOCUMENTS_PER_WORD, total // 100 + 1),
-            vocabSize=min(MAX_WORDS, MAX_PARAMETERS // len(labels)),
+        share = F.get(F.lit([size / total for size in sizes.values()]), "_target")
+        training = (
+            examples.select(_words().alias("_words"), target.alias("_target"))
+            .where("_target >= 0")
+            .withColumn("_share", share)
+            .withColumn("_weight", 1 / (len(labels) * F.col("_share")) if balanced else F.lit(1.0))
         )
-        bayes = NaiveBayes(smoothing=SMOOTHING, labelCol="_target", weightCol="_weight")
-        training = examples.select(
-            _words().alias("_words"),
-            target.alias("_target"),
-            F.get(F.lit(weights), target).alias("_weight"),
+        n_words = min(len(labels) * math.isqrt(total), MAX_WORDS, MAX_PARAMETERS // len(labels))
+        words = CountVectorizerModel.from_vocabulary(
+            _telling_words(training, total, n_words) or [""], "_words", "features", binary=True
         )
+        bayes = NaiveBayes(smoothing=SMOOTHING, labelCol="_target", weightCol="_weight")
         return cls(labels, Pipeline(stages=[words, bayes]).fit(training))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TextClassifier":
         saved = Table(spark, path).version().properties
-        return cls(saved["labels"], saved["model"] and PipelineModel.load(f"{path}/{saved['model']}"))
+        return cls(
+            saved["labels"], saved["model"] and PipelineModel.load(f"{path}/{saved['model']}")
+        )
 
     def save(self, spark: SparkSession, path: str, quality: dict | None = None) -> None:
         """Store the classifier as the next version at `path`, with a record of its quality."""
@@ -75,14 +74,18 @@ class TextClassifier:
         """Add the `predicted` label and the `probabilities` of all labels, in their order."""
         if self.model:
             scored = self.model.transform(rows.withColumn("_words", _words()))
-            scored = scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
+            scored = scored.select(
+                *rows.columns, vector_to_array("probability").alias("probabilities")
+            )
         else:
             scored = rows.withColumn("probabilities", F.lit([1.0]))
         likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int") - 1
-        return scored.withColumn("predicted", F.get(F.lit(self.labels).cast("array<string>"), likeliest))
+        return scored.withColumn(
+            "predicted", F.get(F.lit(self.labels).cast("array<string>"), likeliest)
+        )
 
     def probability_of(self, label: str) -> Column:
-        """On the output of `predict`: the probability of `label`; one half if nothing was learnt."""
+        """After `predict`: the probability of `label`; one half if nothing was learnt."""
         if label in self.labels:
             return F.get("probabilities", self.labels.index(label))
         return F.lit(0.0 if self.labels else 0.5)
@@ -91,16 +94,17 @@ class TextClassifier:
         """Accuracy and mean recall on labelled examples; for two labels also the area under ROC."""
         confidence = F.round(F.get("probabilities", 1), 3) if len(self.labels) == 2 else F.lit(0.0)
         is_right = F.equal_null("label", "predicted")
+        label = F.when(F.col("label").isin(self.labels), F.col("label"))
         tally = (
             self.predict(examples)
-            .groupBy("label", confidence.alias("confidence"))
+            .groupBy(label.alias("label"), confidence.alias("confidence"))
             .agg(F.count("*").alias("n"), F.count_if(is_right).alias("right"))
             .toArrow()
             .to_pandas()
         )
         if tally.empty:
             return {"test_rows": 0, "accuracy": None, "mean_recall": None, "roc_area": None}
-        by_label = tally.groupby("label")[["n", "right"]].sum()
+        by_label = tally.groupby("label", dropna=False)[["n", "right"]].sum()
         is_binary = len(self.labels) == 2 and set(by_label.index) == set(self.labels)
         return {
             "test_rows": int(tally["n"].sum()),
@@ -111,7 +115,17 @@ class TextClassifier:
 
 
 def _words() -> Column:
-    return F.array_prepend(F.array_distinct(tokens("text")), _START_MARK)
+    return F.array_distinct(tokens("text"))
+
+
+def _telling_words(training: DataFrame, n_texts: int, n_words: int) -> list[str]:
+    """The words whose presence depends most on the label, by Pearson's chi-squared statistic."""
+    counts = training.select("_target", "_share", F.explode("_words").alias("word"))
+    counts = counts.groupBy("word", "_target", "_share").count()
+    seen = F.sum("count")
+    excess = F.sum(F.col("count") ** 2 / F.col("_share")) / seen - seen
+    scored = counts.groupBy("word").agg(F.try_divide(excess, 1 - seen / n_texts).alias("statistic"))
+    return [row.word for row in scored.orderBy(F.desc("statistic"), "word").take(n_words)]
 
 
 def _roc_area(tally: pd.DataFrame, negative: str, positive: str) -> float:

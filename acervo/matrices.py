@@ -58,7 +58,9 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
 
 
-def sum_by_group(groups: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sum_by_group(
+    groups: np.ndarray, matrix: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The groups that occur, the number of rows in each, and the sum of those rows."""
     order = np.argsort(groups, kind="stable")
     starts = run_starts(groups[order])
@@ -78,7 +80,9 @@ def _unpack(vectors: pa.StructArray, dtype: type) -> np.ndarray:
 
 def _split_bytes(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(values.tobytes())])
+    return pa.Array.from_buffers(
+        pa.binary(), len(sizes), [None, offsets, pa.py_buffer(values.tobytes())]
+    )
 
 
 def _joined_bytes(column: pa.Array) -> np.ndarray:

@@ -10,6 +10,7 @@ from acervo.operators.ledger import current_lines
 from acervo.operators.numbering import pair_with_previous
 from acervo.operators.pages import LINK_ORDER, listed_links, successful_visits
 from acervo.operators.relational import first_per_key, lookup
+from acervo.storage.scratch import stage
 
 
 def current_visits(index_pages: DataFrame) -> DataFrame:
@@ -20,8 +21,9 @@ def current_visits(index_pages: DataFrame) -> DataFrame:
 
 def slug_collisions(index_pages: DataFrame) -> DataFrame:
     """Links that share their slug with others. Only the page of the one `kept` is ever stored."""
-    links = first_per_key(listed_links(index_pages).select("link", *LINK_ORDER), ["link"], LINK_ORDER)
-    links = links.withColumn("slug", paths.slug("link"))
+    listed = listed_links(index_pages).select("link", *LINK_ORDER)
+    firsts = first_per_key(listed, ["link"], LINK_ORDER).withColumn("slug", paths.slug("link"))
+    links = stage(firsts, "links").rows
     slugs = links.groupBy("slug").agg(
         F.count("*").alias("n_links"), F.min(F.struct(*LINK_ORDER)).alias("first_place")
     )

@@ -1,6 +1,6 @@
 """Choosing pages to download, downloading them and following their links."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from acervo.storage.scratch import stage
 
 MAX_ATTEMPTS = 5
 MAX_DOWNLOADS = 10
+NO_CAP = 0
 LEVELS_PER_PLAN = 16
 
 
@@ -80,19 +81,40 @@ def fetch_health_by_host(downloads: DataFrame) -> DataFrame:
     return by_host.withColumn("success_rate", F.col("n_fetched") / F.col("n_urls"))
 
 
-def follow_links(seeds: DataFrame, transport: Transport) -> DataFrame:
+def read_links(addresses: DataFrame, transport: Transport) -> DataFrame:
+    """Download each `url`; add whether it was `fetched`, and the absolute `links` on its page."""
+    pages = spread(fetch_pages(addresses, transport), "url")
+    return pages.select(*addresses.columns, "fetched", absolute_links("html").alias("links"))
+
+
+def look_up_links(addresses: DataFrame, known: DataFrame) -> DataFrame:
+    """Like `read_links`, from its stored result. An address that is not in there has failed."""
+    return addresses.join(known, "url", "left").fillna({"fetched": False})
+
+
+def dead_links(pages: DataFrame, transport: Transport) -> DataFrame:
+    """The addresses that stored pages link to but that cannot be fetched, each requested once."""
+    linked = (
+        spread(pages, "blob_path")
+        .select("blob_path", F.explode(absolute_links("html")).alias("url"))
+        .groupBy("url")
+        .agg(F.count("*").alias("n_pages"), F.min("blob_path").alias("first_page"))
+    )
+    return fetch_pages(linked, transport).where("NOT fetched").select(*linked.columns, "status")
+
+
+def follow_links(seeds: DataFrame, visit: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Crawl breadth first from each seed `url` until no new address appears.
 
-    Returns `url, depth, parent, fetched`, the parent being the least address one level up that
-    links there. Each level is staged, so every address is fetched once even if executors are lost.
+    `visit` is `read_links` or `look_up_links`. Returns `url, depth, parent, fetched`, the parent
+    being the least address one level up that links there. Each level is staged, so a lost executor
+    never makes an earlier level run again.
     """
     frontier = seeds.select("url").distinct().withColumn("parent", F.lit(None).cast("string"))
     reached, depth = None, 0
     while True:
-        visits = spread(fetch_pages(frontier, transport)).select(
-            "url", F.lit(depth).alias("depth"), "parent", "fetched", absolute_links("html").alias("links")
-        )
-        level = stage(visits, "crawl-level", links=F.sum(F.size("links")))
+        visits = visit(frontier.select("url", F.lit(depth).alias("depth"), "parent"))
+        level = stage(visits, "crawl-level", links=F.sum(F.array_size("links")))
         addresses = level.rows.drop("links")
         reached = addresses if reached is None else reached.unionByName(addresses)
         if not level.metrics["links"]:

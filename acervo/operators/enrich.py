@@ -14,7 +14,9 @@ from acervo.schemas import DOCUMENT_WIDTH
 
 def readable_documents(silver: DataFrame) -> DataFrame:
     """`blob_path, file_name, text` of the text files that are valid UTF-8 and not blank."""
-    texts = text_files(silver).select("blob_path", "file_name", decode_utf8("content").alias("text"))
+    texts = text_files(silver).select(
+        "blob_path", "file_name", decode_utf8("content").alias("text")
+    )
     return texts.where(~is_blank("text"))
 
 

@@ -29,7 +29,9 @@ def skip_existing_outputs(
     candidates: DataFrame, existing: DataFrame, order_by: Sequence[str], path: str = "blob_path"
 ) -> DataFrame:
     """The first candidate for each target `path` that `existing` does not hold yet."""
-    return first_per_key(candidates, [path], order_by).join(existing.select(path), path, "left_anti")
+    return first_per_key(candidates, [path], order_by).join(
+        existing.select(path), path, "left_anti"
+    )
 
 
 def extraction_candidates(bronze: DataFrame) -> DataFrame:
@@ -68,3 +70,17 @@ def edited_documents(silver: DataFrame, ledger: DataFrame) -> DataFrame:
     files = text_files(silver).select("blob_path", "file_name", "updated_at")
     edited = lookup(files, processed, "file_name", "inner").where("updated_at > processed_at")
     return edited.select("blob_path", "updated_at")
+
+
+def outdated_texts(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """`blob_path, source_path` of the silver objects that are older than their page."""
+    candidates = extraction_candidates(bronze).drop("html")
+    sources = first_per_key(candidates, ["blob_path"], ["source_path"])
+    paired = sources.join(silver.select("blob_path", "updated_at"), "blob_path")
+    return paired.where("source_updated_at > updated_at").select("blob_path", "source_path")
+
+
+def vanished_documents(silver: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """`blob_path, n_rows` of the warehouse's documents that the silver layer does not hold."""
+    loaded = warehouse.groupBy("blob_path").agg(F.count("*").alias("n_rows"))
+    return loaded.join(silver, "blob_path", "left_anti")

@@ -1,12 +1,12 @@
 """Positions in a global order, without a window over the whole table."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acervo.functions.columns import number_at
 from acervo.operators.relational import top_per_key
 from acervo.storage.scratch import stage
 
@@ -25,8 +25,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str = "id") -> D
     placed = stage(ranged.withColumn("_place", F.monotonically_increasing_id()), "numbering").rows
     range_no = F.shiftright("_place", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), range_no)
+    earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    start = number_at(accumulate(earlier, initial=0), range_no)
     place = F.col("_place").bitwiseAND((1 << _PLACE_BITS) - 1)
     return placed.select((start + place).alias(name), *rows.columns)
 
@@ -39,7 +39,9 @@ def rank_rows(rows: DataFrame, order_by: Sequence[str], n: int) -> DataFrame:
     return ranked.where(F.col("rank") <= n) if n > 0 else ranked
 
 
-def pair_with_previous(rows: DataFrame, within: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def pair_with_previous(
+    rows: DataFrame, within: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
     """Every row but the first of its group, with the row before it as the struct `previous`.
 
     Unlike `lag` over a window, this does not bring a whole group into one task.

@@ -65,7 +65,9 @@ def latest_writes(writes: DataFrame, apart_by: Sequence[str] = (), **totals: Col
 
 def payload_content(payload_json: str) -> Column:
     """The passage in a payload that was sent as JSON text; null if it holds none."""
-    return let(parse_object(payload_json), lambda payload: string_at(payload, f"$['{CONTENT_KEY}']"))
+    return let(
+        parse_object(payload_json), lambda payload: string_at(payload, f"$['{CONTENT_KEY}']")
+    )
 
 
 def quantize(rows: DataFrame, vector: str) -> DataFrame:

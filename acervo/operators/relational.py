@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from acervo.functions.columns import ColumnOrName
 
-SMALL_INPUT_BYTES = 128 << 20
+SMALL_INPUT_BYTES = 32 << 20
 MIN_TASK_BYTES = 32 << 10
 
 
@@ -63,11 +63,12 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(values)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, up_to_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
     """Share a small input out among the cores before costly work on each row.
 
-    A file of one row group is read by one task, however much work follows. Large inputs come in
-    enough splits and are left alone.
+    Spark gives a few megabytes to one task, however much work follows. Large inputs come in enough
+    splits and are left alone. Pass `keys` for rows that may differ when they are computed again,
+    such as downloads, so that a retried task sends each row where it went before.
     """
     if rows.isStreaming:
         return rows
@@ -75,7 +76,7 @@ def spread(rows: DataFrame) -> DataFrame:
     sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
     n_bytes = sum(int(str(size)) for size in sizes)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and n_bytes <= SMALL_INPUT_BYTES else rows
+    return rows.repartition(tasks, *keys) if tasks > 1 and n_bytes <= up_to_bytes else rows
 
 
 def _pick_per_key(

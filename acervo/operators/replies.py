@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acervo.functions import model_io
+from acervo.functions.columns import let
 from acervo.functions.dates import utc_day
+from acervo.functions.text import strip
 from acervo.functions.vectors import zeros
 from acervo.operators.relational import last_per_key, with_computed
 from acervo.schemas import DOCUMENT_WIDTH
@@ -46,11 +48,18 @@ def parse_label_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+def answer_wordings(replies: DataFrame) -> DataFrame:
+    """Each stripped, lowercased answer with its label, and how many documents' latest it is."""
+    wording = F.lower(strip("answer")).alias("wording")
+    answers = parse_label_replies(replies).groupBy(wording, "classification", "defaulted")
+    return answers.agg(F.count("*").alias("n_documents"))
+
+
 def failure_rates(replies: DataFrame) -> DataFrame:
     """Per day and model, the calls that ended in an error or in a reply that could not be used."""
-    is_unusable = F.when(
-        F.col("endpoint") == EMBED, model_io.reply_vector("status", "body").isNull()
-    ).otherwise(model_io.recognised_label(model_io.reply_answer("status", "body")).isNull())
+    no_vector = model_io.reply_vector("status", "body").isNull()
+    no_label = let(model_io.reply_answer("status", "body"), model_io.recognised_label).isNull()
+    is_unusable = F.when(F.col("endpoint") == EMBED, no_vector).otherwise(no_label)
     # Bodies are judged before repeats are dropped, so that only flags are shuffled.
     calls = replies.where(F.col("endpoint").isin(EMBED, CLASSIFY)).select(
         "call_id",

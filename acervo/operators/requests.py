@@ -34,7 +34,9 @@ def embed_text_batches(
 
     The encoder gets at most `batch_size` texts at a time and reads `max_tokens` of each.
     """
-    answered = requests.withColumn("_answers", encode_lists("texts", encoder, batch_size, max_tokens))
+    answered = requests.withColumn(
+        "_answers", encode_lists("texts", encoder, batch_size, max_tokens)
+    )
     return answered.select(
         *requests.columns,
         F.col("_answers.vector").alias("dense_vecs"),

@@ -51,7 +51,7 @@ def latest_ticket_versions(snapshots: DataFrame) -> DataFrame:
 def current_ticket_vectors(
     snapshots: DataFrame, keep: Sequence[str] = (), width: int = TICKET_WIDTH
 ) -> DataFrame:
-    """`custom_id, vector` and `keep` of each ticket whose last row has a vector with a direction."""
+    """`custom_id, vector` and `keep` of each ticket whose last row's vector has a direction."""
     rows = snapshots.where(F.isnotnull("custom_id")).select(
         "custom_id", *ROW_ORDER, F.col("embeddings").alias("vector"), *keep
     )
@@ -98,7 +98,9 @@ def mark_superseded(snapshots: DataFrame, among: DataFrame) -> DataFrame:
     """Add `superseded`: whether a later snapshot `among` the given ones holds the same file."""
     latest = among.groupBy("source_file").agg(F.max("snapshot_ts").alias("_latest"))
     superseded = F.col("snapshot_ts") < F.col("_latest")
-    return snapshots.join(latest, "source_file").select(*snapshots.columns, superseded.alias("superseded"))
+    return snapshots.join(latest, "source_file").select(
+        *snapshots.columns, superseded.alias("superseded")
+    )
 
 
 def plan_incremental_snapshot(

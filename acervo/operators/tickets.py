@@ -60,20 +60,15 @@ def parse_tool_call_arguments(files: DataFrame) -> DataFrame:
     Strings are decoded and other values kept as compact JSON. A file that cannot give a passage
     gets a `fault`: a struct of the `reason` and, where one is to blame, the `field`.
     """
-    calls = (
-        parse_envelopes(spread(json_files(files)))
-        .withColumn("_arguments", strict_json.string_at("envelope", ARGUMENTS_PATH))
-        .withColumn("_summary", strict_json.parse_object("_arguments"))
-    )
-    values = F.array(*(strict_json.value_at("_summary", f"$.{name}") for name in FIELDS))
-    checked = with_computed(
-        calls.withColumn("_fields", F.transform(values, _read_field)),
-        parsed=F.isnotnull("_summary"),
-        _texts=F.col("_fields.text"),
-        fault=_first_fault(),
-    )
-    texts = {name: F.expr(f"_texts[{place}]") for place, name in enumerate(FIELDS)}
-    return checked.withColumns(texts).drop("_arguments", "_summary", "_fields", "_texts")
+    arguments = strict_json.string_at("envelope", ARGUMENTS_PATH)
+    envelopes = parse_envelopes(spread(json_files(files), "source_file"))
+    calls = envelopes.withColumn("_arguments", arguments)
+    calls = with_computed(calls, _summary=strict_json.parse_object("_arguments"))
+    values = {name: strict_json.value_at("_summary", f"$.{name}") for name in FIELDS}
+    flawed = calls.withColumn("_flaws", F.transform(F.array(*values.values()), _flaw))
+    checked = with_computed(flawed, parsed=F.isnotnull("_summary"), fault=_first_fault())
+    texts = {name: _field_text(name, value) for name, value in values.items()}
+    return checked.withColumns(texts).drop("_arguments", "_summary", "_flaws")
 
 
 def render_ticket_text(tickets: DataFrame, template: str = PASSAGE_TEMPLATE) -> DataFrame:
@@ -142,24 +137,24 @@ def token_usage(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _read_field(value: Column, place: Column) -> Column:
-    """A field's `text`, and whether it `is_missing` or `is_empty`. "0" and " " are not empty."""
-    is_string, decoded = strict_json.is_string(value), value.cast("string")
-    compact = strict_json.compact_member("_arguments", FIELDS, place)
-    is_empty = F.when(is_string, decoded == "").otherwise(F.to_json(value).rlike(_EMPTY_JSON))
-    return F.struct(
-        F.when(is_string, decoded).when(value.isNotNull(), compact).alias("text"),
-        value.isNull().alias("is_missing"),
-        is_empty.alias("is_empty"),
+def _field_text(name: str, value: Column) -> Column:
+    compact = F.when(value.isNotNull(), strict_json.compact_member("_arguments", name))
+    return F.when(strict_json.is_string(value), value.cast("string")).otherwise(compact)
+
+
+def _flaw(value: Column) -> Column:
+    """'missing', 'empty' for one of JSON's empty values, or null. "0" and " " are not empty."""
+    is_empty = F.when(strict_json.is_string(value), value.cast("string") == "").otherwise(
+        F.to_json(value).rlike(_EMPTY_JSON)
     )
+    return F.when(value.isNull(), "missing").when(is_empty, "empty")
 
 
 def _first_fault() -> Column:
-    def first_field(flag: str) -> Column:
-        place = F.array_position(f"_fields.{flag}", True).cast("int") - 1
-        return F.get(F.lit(list(FIELDS)), place)
+    def first_field(flaw: str) -> Column:
+        return F.get(F.lit(list(FIELDS)), F.array_position("_flaws", flaw).cast("int") - 1)
 
-    missing, empty = first_field("is_missing"), first_field("is_empty")
+    missing, empty = first_field("missing"), first_field("empty")
     reason = (
         F.when(F.isnull("envelope"), "bad_file")
         .when(F.isnull("_arguments"), "no_call")

@@ -54,7 +54,7 @@ def document_vectors(rows: DataFrame, width: int = DOCUMENT_WIDTH) -> DataFrame:
 def replacement_vectors(
     rows: DataFrame, replies: DataFrame, width: int = DOCUMENT_WIDTH
 ) -> DataFrame:
-    """Each path with a row that has text but no usable vector, and the `fresh` one if there is any."""
+    """Each path with a row that has text but no usable vector, and its `fresh` vector if any."""
     checked = with_usable_vector(rows.where(~is_blank("text_preview")), width)
     faulty = checked.where(F.isnull("vector")).select("blob_path").distinct()
     replied = faulty.join(latest_replies(replies, EMBED), "blob_path", "left")

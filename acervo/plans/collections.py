@@ -41,7 +41,9 @@ def recreate_collection(snapshots: DataFrame, collection: Collection) -> Outcome
     row fits, the old collection stays.
     """
     shapes = snapshots.select(
-        *ROW_ORDER, sound_width("embeddings").alias("width"), vector_fault("embeddings").alias("reason")
+        *ROW_ORDER,
+        sound_width("embeddings").alias("width"),
+        vector_fault("embeddings").alias("reason"),
     )
     shapes = stage(shapes, "vector-shapes").rows
     first = shapes.where(F.isnotnull("width")).orderBy(*ROW_ORDER).first()
@@ -71,11 +73,13 @@ def build_document_collection(
     chosen = one_row_per_document(usable).join(ids, "blob_path")
     points = chosen.select("id", "blob_path", "classification", "text_preview", vector)
     written = collection.recreate(points, width)
-    return finished("publish documents", written.rows, points=written.count, rejected=rejected.count)
+    return finished(
+        "publish documents", written.rows, points=written.count, rejected=rejected.count
+    )
 
 
 def upsert_points(writes: DataFrame, collection: Collection, delivery: str) -> Outcome:
-    """Merge a delivery of point writes into an existing collection, the last write of an id winning.
+    """Merge a delivery of point writes into a collection. The last write of an id wins.
 
     Writes that do not fit the collection's dimension are quarantined. Sending the same `delivery`
     again, as after a stop, completes it and changes nothing further.

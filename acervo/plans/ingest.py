@@ -7,7 +7,11 @@ from acervo.backends.http import OK
 from acervo.backends.transports import Transport
 from acervo.functions import markup, paths
 from acervo.operators.crawl import MAX_DOWNLOADS, download_targets, fetch_pages, next_downloads
-from acervo.operators.incremental import extraction_candidates, skip_existing_outputs
+from acervo.operators.incremental import (
+    extraction_candidates,
+    outdated_texts,
+    skip_existing_outputs,
+)
 from acervo.operators.pages import extract_article_links, extract_article_text
 from acervo.operators.relational import spread
 from acervo.plans.outcome import Outcome, finished
@@ -29,6 +33,7 @@ def crawl_to_bronze(
     spark = index_pages.sparkSession
     bronze = layers.bronze_layer(spark, bronze_path)
     before = bronze.read().select("blob_path")
+    bad_visits = index_pages.where(~F.col("status").eqNullSafe(OK)).drop("html")
     links = extract_article_links(index_pages)
     targets = stage(download_targets(links), "targets", links=F.zeroifnull(F.sum("n_links")))
     wanted = next_downloads(targets.rows, before, max_downloads).select("blob_path", "url")
@@ -52,7 +57,7 @@ def crawl_to_bronze(
     return finished(
         "crawl",
         rows.select("blob_path", "url", "outcome", "attempts", "html"),
-        bad_index_pages=index_pages.where(~F.col("status").eqNullSafe(OK)).count(),
+        bad_index_pages=layers.failed_visits(spark, bronze_path).replace(bad_visits).count,
         links=targets.metrics["links"],
         stored=stored.count,
         failed=failed.count,
@@ -68,13 +73,24 @@ def bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str) ->
     silver = layers.silver_layer(spark, silver_path)
     candidates = extraction_candidates(pages).select("blob_path", "source_path")
     chosen = stage(skip_existing_outputs(candidates, silver.read(), ["source_path"]), "sources")
-    sources = chosen.rows.join(pages.selectExpr("blob_path AS source_path", "html"), "source_path")
-    texts = extract_article_text(sources).withColumns(
-        {"content": F.col("text").cast("binary"), "source_updated_at": F.lit(None).cast("timestamp")}
-    )
-    added = layers.sink_layer_blobs(texts, silver, layers.TEXT_TYPE)
-    rows = added.rows.select("blob_path", "source_path", F.col("content").cast("string").alias("text"))
-    return finished("extract", rows, extracted=added.count)
+    added = layers.sink_layer_blobs(_extract(chosen.rows, pages), silver, layers.TEXT_TYPE)
+    return finished("extract", layers.extracted_texts(added.rows), extracted=added.count)
+
+
+def refresh_stale_texts(spark: SparkSession, bronze_path: str, silver_path: str) -> Outcome:
+    """Extract again the pages written after their text, and replace the texts that now differ.
+
+    The extraction never looks at a page twice, so this is how a refreshed page reaches the silver
+    layer. From there the enrichment's `refresh_edited` carries it on to the warehouse.
+    """
+    pages = layers.bronze_layer(spark, bronze_path).read()
+    silver = layers.silver_layer(spark, silver_path)
+    stored = silver.read()
+    texts = _extract(stage(outdated_texts(pages, stored), "sources").rows, pages)
+    compared = texts.join(stored.selectExpr("blob_path", "content AS old_content"), "blob_path")
+    changed = compared.where(~F.equal_null("content", "old_content"))
+    replaced = silver.upsert(layers.as_blobs(changed, layers.TEXT_TYPE))
+    return finished("refresh texts", layers.extracted_texts(replaced.rows), replaced=replaced.count)
 
 
 def ingest_to_silver(
@@ -84,7 +100,7 @@ def ingest_to_silver(
     transport: Transport,
     max_downloads: int = MAX_DOWNLOADS,
 ) -> Outcome:
-    """Crawl, then extract. The rows are the new texts, with a `url` if this run fetched the page."""
+    """Crawl, then extract. The rows are the new texts, with a `url` for pages fetched now."""
     crawled = crawl_to_bronze(index_pages, bronze_path, transport, max_downloads)
     extracted = bronze_to_silver(index_pages.sparkSession, bronze_path, silver_path)
     fetched = crawled.rows.where("outcome = 'stored'").selectExpr("blob_path AS source_path", "url")
@@ -106,7 +122,8 @@ def refresh_changed_pages(addresses: DataFrame, bronze_path: str, transport: Tra
         .agg(F.min("url").alias("url"))
         .join(stored, "blob_path", "left_semi")
     )
-    both = spread(fetch_pages(wanted, transport).join(stored, "blob_path")).withColumns(
+    fetched = fetch_pages(wanted, transport).join(stored, "blob_path")
+    both = spread(fetched, "blob_path").withColumns(
         {"old_text": markup.article_text("old_html"), "new_text": markup.article_text("html")}
     )
     is_usable = F.col("new_text") != ""
@@ -114,10 +131,20 @@ def refresh_changed_pages(addresses: DataFrame, bronze_path: str, transport: Tra
     verdicts = both.select(
         "blob_path",
         "url",
-        F.when(is_changed, "replaced").when(is_usable, "unchanged").otherwise("failed").alias("outcome"),
+        F.when(is_changed, "replaced")
+        .when(is_usable, "unchanged")
+        .otherwise("failed")
+        .alias("outcome"),
         F.when(is_changed, F.col("new_text")).otherwise(F.col("old_text")).alias("text"),
         F.when(is_changed, F.col("html")).alias("html"),
     )
     compared = stage(verdicts, "refetched").rows
     replaced = bronze.upsert(layers.as_blobs(compared.where(F.isnotnull("html")), layers.HTML_TYPE))
     return finished("refresh pages", compared.drop("html"), replaced=replaced.count)
+
+
+def _extract(chosen: DataFrame, pages: DataFrame) -> DataFrame:
+    """Silver objects for the chosen `blob_path, source_path`, which no stream may displace."""
+    sources = chosen.join(pages.selectExpr("blob_path AS source_path", "html"), "source_path")
+    texts = extract_article_text(sources).withColumn("content", F.col("text").cast("binary"))
+    return texts.withColumn("source_updated_at", F.lit(None).cast("timestamp"))

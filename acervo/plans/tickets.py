@@ -107,9 +107,14 @@ def _set_aside_rejects(parsed: DataFrame, snapshots_path: str, *keep: str) -> tu
     return tickets.complete_tickets(staged).drop("fault", "raw_json"), rejected.count
 
 
-def _save(rows: DataFrame, snapshots_path: str, snapshot_ts: int | None, quarantined: int) -> Outcome:
+def _save(
+    rows: DataFrame, snapshots_path: str, snapshot_ts: int | None, quarantined: int
+) -> Outcome:
     saved = SnapshotStore(rows.sparkSession, snapshots_path).save(
-        rows, _or_now(snapshot_ts), mean_chars=mean_length("texto"), width=F.max(F.size("embeddings"))
+        rows,
+        _or_now(snapshot_ts),
+        mean_chars=mean_length("texto"),
+        width=F.max(F.size("embeddings")),
     )
     return finished(
         "snapshot",

@@ -65,6 +65,11 @@ def prune_snapshots(
         before.select("snapshot_ts", F.lit(True).alias("is_before"))
         .union(store.scan().select("snapshot_ts", F.lit(False)))
         .groupBy("snapshot_ts")
-        .agg(F.count_if("is_before").alias("n_before"), F.count_if(~F.col("is_before")).alias("n_after"))
+        .agg(
+            F.count_if("is_before").alias("n_before"),
+            F.count_if(~F.col("is_before")).alias("n_after"),
+        )
+    )
+    return finished(
+        "prune snapshots", sizes, pruned=len(losers), retired=store.table.retired_folders()
     )
-    return finished("prune snapshots", sizes, pruned=len(losers), retired=store.table.retired_folders())

@@ -27,7 +27,11 @@ def ticket_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save today's snapshot, then recreate the collection from it and all earlier ones."""
     work = Workspace(spark, data_dir)
     outcome = refresh_ticket_index(
-        work["ticket_files"], work.seed_snapshots(), work.location("collections"), ENCODER, RUN_SECOND
+        work["ticket_files"],
+        work.seed_snapshots(),
+        work.location("collections"),
+        ENCODER,
+        RUN_SECOND,
     )
     return _with_content(outcome.rows)
 
@@ -35,13 +39,16 @@ def ticket_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_collection_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the warehouse's vectors as a collection with one point per document."""
     work = Workspace(spark, data_dir)
-    return collections.build_document_collection(work["warehouse_rows"], work.location("collections")).rows
+    return collections.build_document_collection(
+        work["warehouse_rows"], work.location("collections")
+    ).rows
 
 
 def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the first batch of writes as a collection, merge the later ones, and return its points."""
+    """Store the first batch of writes, merge the later ones into it, and return the points."""
     work = Workspace(spark, data_dir)
-    collection = Collection(spark, work.location("collections"), "live").create_if_missing(TICKET_WIDTH)
+    collection = Collection(spark, work.location("collections"), "live")
+    collection.create_if_missing(TICKET_WIDTH)
     writes = work["point_upserts"]
     is_first = F.col("batch_no") == writes.agg(F.min("batch_no")).first()[0]
     collections.upsert_points(writes.where(is_first), collection, "first load")

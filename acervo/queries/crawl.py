@@ -1,20 +1,24 @@
 """Finding, downloading and cataloguing help-centre pages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acervo.operators import catalog, crawl, incremental, pages
+from acervo.operators.crawl import NO_CAP
 from acervo.operators.numbering import rank_rows
 from acervo.plans import ingest
 from acervo.queries.workspace import Workspace
-
-NO_CAP = 0
+from acervo.storage.scratch import stage
 
 
 def crawl_to_bronze(spark: SparkSession, data_dir: str, max_downloads: int = NO_CAP) -> DataFrame:
-    """Download every listed page that is not stored yet; one row per page, with what became of it."""
+    """Download every listed page that is not stored yet; one row per page, with its outcome."""
     work = Workspace(spark, data_dir)
-    return ingest.crawl_to_bronze(work["index_pages"], work.seed_bronze(), work.web(), max_downloads).rows
+    return ingest.crawl_to_bronze(
+        work["index_pages"], work.seed_bronze(), work.web(), max_downloads
+    ).rows
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +45,21 @@ def follow_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl from the listed articles along their own links, to find those that no portal lists."""
     work = Workspace(spark, data_dir)
     seeds = pages.distinct_links(work["index_pages"]).select(F.col("link").alias("url"))
-    return crawl.follow_links(seeds, work.web())
+    # Any request to a recording scans all of it, so its pages are read once for all levels.
+    known = stage(crawl.read_links(_addresses(work), work.web()), "links").rows
+    return crawl.follow_links(seeds, partial(crawl.look_up_links, known=known))
+
+
+def dead_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that stored pages link to but that cannot be downloaded, for editors to mend."""
+    work = Workspace(spark, data_dir)
+    return crawl.dead_links(incremental.html_pages(work["bronze_blobs"]), work.web())
+
+
+def refresh_stale_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the texts whose page was written later and now says something else."""
+    work = Workspace(spark, data_dir)
+    return ingest.refresh_stale_texts(spark, work.seed_bronze(), work.seed_silver()).rows
 
 
 def extract_article_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +95,9 @@ def limit_downloads(spark: SparkSession, data_dir: str, n: int = crawl.MAX_DOWNL
     work = Workspace(spark, data_dir)
     targets = crawl.download_targets(pages.listed_links(work["index_pages"]))
     missing = crawl.next_downloads(targets, work["bronze_blobs"], NO_CAP)
-    return rank_rows(missing, pages.LINK_ORDER, n).select("rank", *pages.LINK_ORDER, "url", "blob_path")
+    return rank_rows(missing, pages.LINK_ORDER, n).select(
+        "rank", *pages.LINK_ORDER, "url", "blob_path"
+    )
 
 
 def skip_existing_outputs(spark: SparkSession, data_dir: str) -> DataFrame:

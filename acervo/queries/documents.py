@@ -1,6 +1,8 @@
 """Labelling and embedding documents, and looking after the ledger and the warehouse."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +11,14 @@ from acervo.backends.encoders import HashingEncoder
 from acervo.backends.models import DocumentModels
 from acervo.functions.paths import TEXT_SUFFIX
 from acervo.functions.text import text_or_empty
-from acervo.operators import enrich, incremental, ledger, replies
+from acervo.operators import enrich, incremental, ledger, profile, replies
+from acervo.operators.crawl import NO_CAP
 from acervo.operators.relational import spread
 from acervo.operators.warehouse import decode_embeddings
 from acervo.plans import daily, enrichment, upkeep
 from acervo.plans.enrichment import EnrichmentJob
 from acervo.queries.workspace import Workspace
-from acervo.schemas import TICKET_WIDTH
+from acervo.schemas import TICKET_WIDTH, WAREHOUSE_ROWS
 from acervo.sources import files
 from acervo.storage import layers
 
@@ -26,7 +29,11 @@ def enrich_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and embed the texts that the ledger does not list; one row per warehouse row added."""
     work = Workspace(spark, data_dir)
     outcome = enrichment.enrich_to_warehouse(
-        spark, work.seed_silver(), work.seed_ledger(), work.location("warehouse"), work.recorded_models()
+        spark,
+        work.seed_silver(),
+        work.seed_ledger(),
+        work.location("warehouse"),
+        work.recorded_models(),
     )
     return decode_embeddings(outcome.rows)
 
@@ -49,7 +56,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     models = DocumentModels.stand_ins()
     job = EnrichmentJob(spark, work.seed_ledger(), work.location("warehouse"), models)
     outcome = daily.daily_refresh(
-        work["index_pages"], work.seed_bronze(), work.seed_silver(), work.web(), job, max_downloads=0
+        work["index_pages"], work.seed_bronze(), work.seed_silver(), work.web(), job, NO_CAP
     )
     return decode_embeddings(outcome.rows)
 
@@ -81,6 +88,11 @@ def pending_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.anti_join_processed(listed, work["control_ledger"]).select(*listed.columns)
 
 
+def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first few pending files, for a glance at what a run is about to do."""
+    return profile.preview_rows(pending_documents(spark, data_dir), ["blob_path"], n)
+
+
 def build_model_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelling request and the embedding request of every readable document."""
     documents = enrich.readable_documents(Workspace(spark, data_dir)["silver_blobs"])
@@ -97,6 +109,11 @@ def parse_label_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.parse_label_replies(Workspace(spark, data_dir)["model_replies"])
 
 
+def normalize_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wording that the labelling model has used, with the label it is taken for."""
+    return replies.answer_wordings(Workspace(spark, data_dir)["model_replies"])
+
+
 def model_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day and model, how many calls ended in a fallback."""
     return replies.failure_rates(spread(Workspace(spark, data_dir)["model_replies"]))
@@ -105,7 +122,9 @@ def model_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label that the logged replies give every text file, and whether it is a fallback."""
     work = Workspace(spark, data_dir)
-    return enrich.classify_documents(_silver_texts(work), work.recorded_models().labeller).drop("text")
+    return enrich.classify_documents(
+        _silver_texts(work), work.recorded_models().labeller
+    ).drop("text")
 
 
 def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,15 +135,14 @@ def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and embed a plain table of texts with the stand-in models."""
-    documents = spread(Workspace(spark, data_dir)["documents"])
-    enriched = enrich.enrich_documents(documents, DocumentModels.stand_ins())
+    enriched = enrich.enrich_documents(_corpus(spark, data_dir), DocumentModels.stand_ins())
     return enriched.select("doc_id", "classification", "embedding", "called")
 
 
 def embed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense vector for every text of a corpus, from the hashing encoder."""
-    documents = spread(Workspace(spark, data_dir)["documents"])
-    return enrich.embed_corpus(documents, HashingEncoder(TICKET_WIDTH)).select("doc_id", "embeddings")
+    embedded = enrich.embed_corpus(_corpus(spark, data_dir), HashingEncoder(TICKET_WIDTH))
+    return embedded.select("doc_id", "embeddings")
 
 
 def export_and_scan_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,13 +172,35 @@ def compact_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_ledger_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the ledger against the warehouse for lost, unrecorded, conflicting and repeated loads."""
+    """Check ledger against warehouse for lost, unrecorded, conflicting and repeated loads."""
     work = Workspace(spark, data_dir)
     return ledger.reconcile(work["control_ledger"], work["warehouse_rows"])
 
 
-def _job(work: Workspace) -> EnrichmentJob:
-    return EnrichmentJob(work.spark, work.seed_ledger(), work.seed_warehouse(), work.recorded_models())
+def orphan_warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that searches still find although their text has left the silver layer."""
+    work = Workspace(spark, data_dir)
+    return incremental.vanished_documents(work["silver_blobs"], work["warehouse_rows"])
+
+
+def sink_warehouse_append(spark: SparkSession, data_dir: str, connector: str = "orc") -> DataFrame:
+    """Run the enrichment with an outside warehouse attached, and read back what that received."""
+    work = Workspace(spark, data_dir)
+    outside = work.location("outside")
+    publish = partial(layers.sink_warehouse_append, target=outside, connector=connector)
+    publish(work["warehouse_rows"])
+    _job(work, publish).run(work["silver_blobs"])
+    return spark.read.schema(WAREHOUSE_ROWS).format(connector).load(outside)
+
+
+def _job(work: Workspace, publish: Callable[[DataFrame], None] | None = None) -> EnrichmentJob:
+    ledger_path, warehouse_path = work.seed_ledger(), work.seed_warehouse()
+    return EnrichmentJob(work.spark, ledger_path, warehouse_path, work.recorded_models(), publish)
+
+
+def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpora from other tools often come as one large row group, which one task would read."""
+    return spread(Workspace(spark, data_dir)["documents"], "doc_id", up_to_bytes=1 << 30)
 
 
 def _silver_texts(work: Workspace) -> DataFrame:

@@ -69,7 +69,8 @@ def approximate_ticket_search(spark: SparkSession, data_dir: str, k: int = 10) -
     """Build and store an index of the snapshot rows, and answer the questions from it."""
     work = Workspace(spark, data_dir)
     points = retrieval.ticket_points(work["ticket_snapshots"], *ROW_ORDER)
-    index = VectorIndex.build(points, work.location("index"), TICKET_WIDTH)
+    VectorIndex.build(points, TICKET_WIDTH).save(work.location("index"))
+    index = VectorIndex.load(spark, work.location("index"))
     hits = index.search(retrieval.ticket_queries(work["search_questions"]), Ranking(k, ROW_ORDER))
     return hits.select(F.col("query_id").alias("question_id"), "rank", *ROW_ORDER, "score")
 

@@ -19,7 +19,9 @@ def passage_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The openings of each snapshot's first three passages."""
-    previews = profile.preview_texts(_snapshots(spark, data_dir), "texto", ["source_file"], BY_SNAPSHOT)
+    previews = profile.preview_texts(
+        _snapshots(spark, data_dir), "texto", ["source_file"], BY_SNAPSHOT
+    )
     return previews.select("snapshot_ts", "rank", "source_file", "preview")
 
 

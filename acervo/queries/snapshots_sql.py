@@ -3,7 +3,9 @@
 
 def has_direction(vector: str, width: int = 64) -> str:
     """SQL for whether the vector has that many finite values, not all zero."""
-    finite, non_zero = (f"len([x FOR x IN {vector} IF {test}])" for test in ("isfinite(x)", "x != 0"))
+    finite, non_zero = (
+        f"len([x FOR x IN {vector} IF {test}])" for test in ("isfinite(x)", "x != 0")
+    )
     return f"len({vector}) = {width} AND {finite} = {width} AND {non_zero} > 0"
 
 

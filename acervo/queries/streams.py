@@ -22,7 +22,9 @@ from acervo.streaming.feeds import replay
 def enrich_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and embed text files as they arrive; the warehouse rows that the stream appended."""
     work = Workspace(spark, data_dir)
-    job = EnrichmentJob(spark, work.seed_ledger(), work.location("warehouse"), work.recorded_models())
+    job = EnrichmentJob(
+        spark, work.seed_ledger(), work.location("warehouse"), work.recorded_models()
+    )
     for feed in replay(work["silver_blobs"]):
         help_centre.incremental_enrich(feed, job, work.location("checkpoint"))
     return decode_embeddings(job.warehouse.read())
@@ -34,15 +36,16 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = work.seed_silver()
     for feed in replay(work["bronze_blobs"]):
         help_centre.extract_arriving_pages(feed, silver, work.location("checkpoint"))
-    added = layers.silver_layer(spark, silver).read().where(F.isnotnull("source_path"))
-    return added.select("blob_path", "source_path", F.col("content").cast("string").alias("text"))
+    return layers.extracted_texts(layers.silver_layer(spark, silver).read())
 
 
 def link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the list of known links as index pages arrive, and say which pages are stored."""
     work = Workspace(spark, data_dir)
     for feed in replay(work["index_pages"]):
-        known = help_centre.discover_links(feed, work.location("links"), work.location("checkpoint"))
+        known = help_centre.discover_links(
+            feed, work.location("links"), work.location("checkpoint")
+        )
     links = known.read()
     pages = work["bronze_blobs"].select("blob_path", F.lit(True).alias("stored"))
     matched = links.withColumn("blob_path", bronze_path("link")).join(pages, "blob_path", "left")
@@ -53,7 +56,9 @@ def fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor a running crawl: replies, throttling and connection failures by hour and host."""
     work = Workspace(spark, data_dir)
     for feed in replay(work["fetch_replies"].drop("body")):
-        counts = help_centre.monitor_fetches(feed, work.location("counts"), work.location("checkpoint"))
+        counts = help_centre.monitor_fetches(
+            feed, work.location("counts"), work.location("checkpoint")
+        )
     return counts.read()
 
 
@@ -63,33 +68,44 @@ def ticket_index(spark: SparkSession, data_dir: str) -> DataFrame:
     collection = Collection(spark, work.location("collections"), TICKET_COLLECTION)
     for feed in replay(work["ticket_files"]):
         vectors.index_tickets(feed, collection, ENCODER, work.location("checkpoint"))
-    return collection.points().selectExpr("id AS ticket", "source_file", "modified_at", "content", "vector")
+    return collection.points().selectExpr(
+        "id AS ticket", "source_file", "modified_at", "content", "vector"
+    )
 
 
 def point_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply point writes that arrive late and more than once to a live collection."""
     work = Workspace(spark, data_dir)
-    collection = Collection(spark, work.location("collections"), "live").create_if_missing(TICKET_WIDTH)
+    collection = Collection(spark, work.location("collections"), "live")
+    collection.create_if_missing(TICKET_WIDTH)
     for feed in replay(work["point_upserts"]):
         vectors.apply_point_writes(feed, collection, work.location("checkpoint"))
-    return collection.points().selectExpr("id AS point_id", "upsert_id", "vector", "payload", "n_writes")
+    return collection.points().selectExpr(
+        "id AS point_id", "upsert_id", "vector", "payload", "n_writes"
+    )
 
 
 def embed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve a queue of embedding requests, answering each exactly once; one row per text."""
     work = Workspace(spark, data_dir)
     for feed in replay(work["embed_requests"]):
-        answers = vectors.serve_requests(feed, work.location("answers"), ENCODER, work.location("checkpoint"))
+        answers = vectors.serve_requests(
+            feed, work.location("answers"), ENCODER, work.location("checkpoint")
+        )
     return answers.read()
 
 
 def question_search(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Answer questions as they arrive with the closest current tickets."""
     work = Workspace(spark, data_dir)
-    tickets = stage(current_ticket_vectors(work["ticket_snapshots"], keep=["texto"]), "tickets").rows
+    tickets = stage(
+        current_ticket_vectors(work["ticket_snapshots"], keep=["texto"]), "tickets"
+    ).rows
     ranking = Ranking(k, ["custom_id"])
     for feed in replay(work["search_questions"]):
         answers = vectors.answer_questions(
             feed, tickets, ranking, work.location("answers"), work.location("checkpoint")
         )
-    return answers.read().selectExpr("question_id", "rank", "custom_id", "score", "texto AS content")
+    return answers.read().selectExpr(
+        "question_id", "rank", "custom_id", "score", "texto AS content"
+    )

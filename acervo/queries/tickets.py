@@ -43,7 +43,8 @@ def text_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the files that give no passage, each with the reason."""
     work = Workspace(spark, data_dir)
-    return jobs.quarantine_bad_tickets(work["ticket_files"], work.location("gold")).rows.drop("raw_json")
+    outcome = jobs.quarantine_bad_tickets(work["ticket_files"], work.location("gold"))
+    return outcome.rows.drop("raw_json")
 
 
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,9 @@ def gold_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a new snapshot, encoding only the files that are new or changed."""
     work = Workspace(spark, data_dir)
-    outcome = jobs.incremental_snapshot(work["ticket_files"], work.seed_snapshots(), ENCODER, RUN_SECOND)
+    outcome = jobs.incremental_snapshot(
+        work["ticket_files"], work.seed_snapshots(), ENCODER, RUN_SECOND
+    )
     return outcome.rows.select("source_file", "action", "texto", "embeddings")
 
 

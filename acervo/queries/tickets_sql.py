@@ -21,7 +21,9 @@ WITH envelopes AS (
     FROM ticket_files WHERE source_file LIKE '%.json'
 ),
 calls AS (SELECT *, {_typed("envelope", ARGUMENTS_PATH, "VARCHAR")} AS arguments FROM envelopes),
-summaries AS (SELECT *, {_typed("try_cast(arguments AS JSON)", "$", "OBJECT")} AS summary FROM calls)
+summaries AS (
+    SELECT *, {_typed("try_cast(arguments AS JSON)", "$", "OBJECT")} AS summary FROM calls
+)
 SELECT
     *,
     make_timestamp(epoch_us(modified_at))::DATE AS day,
@@ -67,7 +69,8 @@ SELECT *, n_files / sum(n_files) OVER (PARTITION BY week_start) AS share FROM (
     SELECT
         date_trunc('week', day)::DATE AS week_start,
         nullif(
-            lower(regexp_replace(status_resolucao, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')), ''
+            lower(regexp_replace(status_resolucao, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')),
+            ''
         ) AS status,
         count(*) AS n_files,
         count(DISTINCT {_typed("envelope", "$.custom_id", "VARCHAR")}) AS n_tickets

@@ -39,7 +39,8 @@ class _CloseMatches:
     def combine(self, results: pa.Table) -> pa.Table:
         grouped = results.group_by(["query_id", "group"], use_threads=False)
         totals = grouped.aggregate([("n", "sum"), ("best", "max")])
-        return totals.rename_columns({"n_sum": "n", "best_max": "best"}).select(results.column_names)
+        renamed = totals.rename_columns({"n_sum": "n", "best_max": "best"})
+        return renamed.select(results.column_names)
 
 
 class _BetterPoints:
@@ -66,7 +67,7 @@ def count_close_matches(
     width: int,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Per query: `n_points` scoring at least `min_score`, their `n_groups`, and the `best_score`."""
+    """Per query: `n_points` scoring at least `min_score`, their `n_groups`, and `best_score`."""
     partial = scan_all(queries, points, _CloseMatches(group, min_score), width, broadcast_bytes)
     return partial.groupBy("query_id").agg(
         F.sum("n").alias("n_points"),

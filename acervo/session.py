@@ -1,6 +1,7 @@
 """Spark sessions with the settings that the jobs rely on."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Mapping
@@ -10,7 +11,7 @@ from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from acervo.storage.folder import Folder
-from acervo.storage.scratch import scratch_path
+from acervo.storage.scratch import is_local, scratch_path
 
 REQUIRED_SETTINGS = {
     # Of a repeated JSON key the last value counts. Without this the whole document is refused.
@@ -28,6 +29,7 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -41,6 +43,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Make a session that was started elsewhere fit for this library. Safe to call repeatedly."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        # Streams keep state files for every partition, and the default is 200 of them.
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     if spark.sparkContext not in _shipped_to:
         _ship_package(spark)
         _shipped_to.add(spark.sparkContext)
@@ -56,6 +61,6 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(buffer, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, scratch_path(spark, "code"))
-    folder.create("acervo.zip", buffer.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/acervo.zip")
+    folder, name = Folder(spark, scratch_path(spark, "code")), f"acervo-{uuid.uuid4().hex}.zip"
+    folder.create(name, buffer.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.uri}/{name}")

@@ -46,7 +46,9 @@ def export_files(objects: DataFrame, root: str, flat: bool = False) -> DataFrame
     """
     uri = Folder(objects.sparkSession, root).uri
     content = F.coalesce(F.col("content").cast("binary"), F.lit(b""))
-    checked = objects.select("blob_path", content.alias("content"), _fault(uri, flat).alias("reason"))
+    checked = objects.select(
+        "blob_path", content.alias("content"), _fault(uri, flat).alias("reason")
+    )
     if not flat:
         folders = _parent_folders(checked.where(F.isnull("reason")))
         checked = checked.join(folders.withColumn("clash", F.lit("is_folder")), "blob_path", "left")
@@ -161,7 +163,9 @@ def _open_folders(entries: DataFrame, uri: str, to_any_depth: bool) -> DataFrame
             is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
             yield batch.filter(~is_folder).cast(pa.schema(_ENTRY_TYPE))
             for folder in batch["blob_path"].filter(is_folder).to_pylist():
-                inside = fs.FileSelector(base + folder, allow_not_found=True, recursive=to_any_depth)
+                inside = fs.FileSelector(
+                    base + folder, allow_not_found=True, recursive=to_any_depth
+                )
                 found = pa.array(map(describe, filesystem.get_file_info(inside)), _ENTRY_TYPE)
                 yield from pa.Table.from_struct_array(found).to_batches(max_chunksize=10_000)
 

@@ -44,6 +44,11 @@ def failed_downloads(spark: SparkSession, bronze_path: str) -> Table:
     return Table(spark, path, schemas.FAILED_DOWNLOADS, key=["blob_path"])
 
 
+def failed_visits(spark: SparkSession, bronze_path: str) -> Table:
+    """The index pages that the latest crawl could not use, with their status."""
+    return Table(spark, f"{bronze_path}/failed_visits")
+
+
 def silver_layer(spark: SparkSession, path: str) -> Table:
     """Article texts and hand uploads, one row per object."""
     return Table(spark, path, schemas.SILVER_LAYER, key=["blob_path"])
@@ -59,6 +64,12 @@ def warehouse(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.WAREHOUSE_ROWS, key=["blob_path"])
 
 
+def extracted_texts(silver: DataFrame) -> DataFrame:
+    """`blob_path, source_path, text` of the silver objects that name the page they come from."""
+    text = F.col("content").cast("string").alias("text")
+    return silver.where(F.isnotnull("source_path")).select("blob_path", "source_path", text)
+
+
 def as_blobs(rows: DataFrame, content_type: str) -> DataFrame:
     """Stamp rows with the content type and the time of writing."""
     return rows.withColumns(

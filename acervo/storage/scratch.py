@@ -26,6 +26,11 @@ class Written:
         return self.metrics["rows"]
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh path that all executors can reach. It lasts as long as the application."""
     context = spark.sparkContext
@@ -59,6 +64,6 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.gettempdir()

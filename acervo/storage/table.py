@@ -47,6 +47,7 @@ class Version:
     number: int = 0
     parts: list[Part] = field(default_factory=list)
     fields: list[dict] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
     last_writes: dict[str, str] = field(default_factory=dict)
 
@@ -108,7 +109,7 @@ class Table:
             raise FileNotFoundError(f"no table at {self.folder.path}")
         if not any(part.is_upsert for part in parts[1:]):
             return self._scan(parts, schema)
-        return self._scan_through_upserts(parts, schema)
+        return self._scan_through_upserts(parts, schema, version.key)
 
     def has(self, write_id: WriteId | None) -> bool:
         """Whether this write was committed already."""
@@ -169,6 +170,7 @@ class Table:
             number=old.number + 1,
             parts=list(parts),
             fields=list(fields.values()),
+            key=self.key or old.key,
             properties=old.properties | dict(properties or {}),
             last_writes=old.last_writes | dict([write_id] if write_id else []),
         )
@@ -206,7 +208,9 @@ class Table:
         reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
         return reader.schema(schema).load([self._resolve(part.location) for part in parts])
 
-    def _scan_through_upserts(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
+    def _scan_through_upserts(
+        self, parts: Sequence[Part], schema: StructType, key: Sequence[str]
+    ) -> DataFrame:
         """Each upsert starts a generation. A row is hidden if a later one brought its key."""
         generations = zip(accumulate(int(part.is_upsert) for part in parts), parts)
         scans, upserts = [], []
@@ -215,9 +219,9 @@ class Table:
             if scans:
                 upserts.append(self._scan(group[:1], schema).withColumn("_by", F.lit(generation)))
             scans.append(self._scan(group, schema).withColumn("_generation", F.lit(generation)))
-        new_keys = [F.col(name).alias(f"_new_{name}") for name in self.key]
+        new_keys = [F.col(name).alias(f"_new_{name}") for name in key]
         replaced = _union(upserts).groupBy(*new_keys).agg(F.max("_by").alias("_by"))
-        same_key = [F.equal_null(name, f"_new_{name}") for name in self.key]
+        same_key = [F.equal_null(name, f"_new_{name}") for name in key]
         hidden = reduce(and_, same_key, F.col("_generation") < F.col("_by"))
         return lookup(_union(scans), replaced, hidden, "left_anti").drop("_generation")
 

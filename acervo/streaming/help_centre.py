@@ -54,11 +54,10 @@ def extract_arriving_pages(blobs: DataFrame, silver_path: str, checkpoint: str)
     def merge(batch: DataFrame, write_id: WriteId) -> None:
         stored = silver.read().select("blob_path", F.struct(*order).alias("stored"))
         is_earlier = F.isnotnull("stored.source_updated_at") & (F.struct(*order) < F.col("stored"))
-        winners = (
-            first_per_key(batch, ["blob_path"], order)
-            .join(stored.join(batch, "blob_path", "left_semi"), "blob_path", "left")
-            .where(F.isnull("stored") | is_earlier)
-        )
+        earliest = first_per_key(batch, ["blob_path"], order)
+        # An inner join first, so that a small batch is broadcast and the layer is not shuffled.
+        rivals = stored.join(earliest.select("blob_path"), "blob_path")
+        winners = earliest.join(rivals, "blob_path", "left").where(F.isnull("stored") | is_earlier)
         texts = extract_article_text(winners).withColumn("content", F.col("text").cast("binary"))
         silver.upsert(layers.as_blobs(texts, layers.TEXT_TYPE), write_id)
 

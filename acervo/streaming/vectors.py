@@ -17,7 +17,9 @@ from acervo.storage.table import Table, WriteId
 from acervo.streaming.feeds import run_available
 
 
-def index_tickets(files: DataFrame, collection: Collection, encoder: Encoder, checkpoint: str) -> None:
+def index_tickets(
+    files: DataFrame, collection: Collection, encoder: Encoder, checkpoint: str
+) -> None:
     """Keep one point per ticket, from its newest file that gives a passage.
 
     Only files that beat the stored point are encoded; bad files go to the quarantine.
@@ -65,15 +67,19 @@ def apply_point_writes(writes: DataFrame, collection: Collection, checkpoint: st
     run_available(winners, checkpoint, merge, "update")
 
 
-def serve_requests(requests: DataFrame, answers_path: str, encoder: Encoder, checkpoint: str) -> Table:
-    """Append one row per text of each new request. Refused ones go to `rejected` below the table."""
+def serve_requests(
+    requests: DataFrame, answers_path: str, encoder: Encoder, checkpoint: str
+) -> Table:
+    """Append one row per text of each new request. Refused ones go to the subtable `rejected`."""
     answers = Table(requests.sparkSession, answers_path)
     rejected = Table(requests.sparkSession, f"{answers_path}/rejected")
 
     def answer(batch: DataFrame, write_id: WriteId) -> None:
         rejected.append(rejected_requests(batch), write_id)
         replies = embed_text_batches(batch.select("request_id", "texts"), encoder)
-        texts = replies.select("request_id", "truncated", F.posexplode("dense_vecs").alias("pos", "vector"))
+        texts = replies.select(
+            "request_id", "truncated", F.posexplode("dense_vecs").alias("pos", "vector")
+        )
         truncated = F.get("truncated", "pos").alias("truncated")
         answers.append(texts.select("request_id", "pos", "vector", truncated), write_id)
 

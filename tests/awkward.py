@@ -157,11 +157,15 @@ def _bronze_blobs() -> list[tuple]:
         "bronze/a/index.HTML": article("least path"),
         "bronze/c/index.html": article("third"),
         "bronze/a/httpha12.html": article("competes with a download"),
-        "bronze/spaces.html": article("a<b> \t</b>\r\n <!-- c --> <pre> \n <i>  </i></pre>&#32;&#32;"),
-        "bronze/refs.html": article("&amp;lt; &#xE9; &nbsp;<script>a<b</script><style>p{}</style>1 < 2"),
+        "bronze/spaces.html": article(
+            "a<b> \t</b>\r\n <!-- c --> <pre> \n <i>  </i></pre>&#32;&#32;"
+        ),
+        "bronze/refs.html": article(
+            "&amp;lt; &#xE9; &nbsp;<script>a<b</script><style>p{}</style>1 < 2"
+        ),
         "bronze/stray.html": "<div><ARTICLE ID=kb-article></b>a<br>b<hr/><p/>c</div>outside",
-        "bronze/two.html": "<article id='KB-article'>no</article>" + article("one") + article("two"),
-        "bronze/cut.html": f'<div class="rating-box-form"><article id="kb-article">x<p>y{rating[:-6]}',
+        "bronze/two.html": f"<article id='KB-article'>no</article>{article('one')}{article('two')}",
+        "bronze/cut.html": f"<div class=rating-box-form><article id=kb-article>x<p>y{rating[:-6]}",
         "bronze/null.html": None,
         "bronze/.html": article("😀"),
         "bronze/done.html": article("has a text already"),
@@ -196,7 +200,18 @@ def _silver_blobs() -> list[tuple]:
 
 
 def _control_ledger() -> list[tuple]:
-    odd_names = [" a ", 'q"uo,te', "a\r\nb", "a\rb", "\n", "#x", "\\", 'x\\"', "\ufeffx", "file_name"]
+    odd_names = [
+        " a ",
+        'q"uo,te',
+        "a\r\nb",
+        "a\rb",
+        "\n",
+        "#x",
+        "\\",
+        'x\\"',
+        "\ufeffx",
+        "file_name",
+    ]
     return [
         ("leia-me.txt", "sistema", at(1)),
         ("leia-me.txt", "sistema", at(1)),
@@ -217,7 +232,15 @@ def _control_ledger() -> list[tuple]:
 def _warehouse_rows() -> list[tuple]:
     good = json.dumps(vector(1, 768))
     damaged = [json.dumps(values) for values in bad_vectors(768)]
-    damaged += [None, "", good[:-1], good + "]", good + " x", f"[{good}]", good.replace("1.29", '"1"')]
+    damaged += [
+        None,
+        "",
+        good[:-1],
+        good + "]",
+        good + " x",
+        f"[{good}]",
+        good.replace("1.29", '"1"'),
+    ]
     rows = [
         ("leia-me.txt", "silver/a/leia-me.txt", None, good, "first"),
         ("leia-me.txt", "silver/a/leia-me.txt", "sistema", json.dumps(vector(2, 768)), None),
@@ -228,7 +251,9 @@ def _warehouse_rows() -> list[tuple]:
         ("whole.txt", "silver/whole.txt", "Sistema", json.dumps([1, -2] * 384), "integers"),
         ("blank.txt", "silver/blank.txt", "sistema", "[]", "\u00a0"),
     ]
-    rows += [(f"{n}.txt", f"silver/{n}.txt", "sistema", text, "bad") for n, text in enumerate(damaged)]
+    rows += [
+        (f"{n}.txt", f"silver/{n}.txt", "sistema", text, "bad") for n, text in enumerate(damaged)
+    ]
     return rows + rows[1:4]
 
 
@@ -241,7 +266,9 @@ def _model_replies() -> list[tuple]:
 
     good, label = embedding(vector(5, 768)), answer(" LEGISLAÇÃO ou sistema\n")
     bodies = [None, "", "null", "[]", "{}"]
-    embeds = [embedding(v) for v in ([], [1, 2.5e-3], [1, None], [1, "2"], [True], [[1]], 1, [math.nan])]
+    embeds = [
+        embedding(v) for v in ([], [1, 2.5e-3], [1, None], [1, "2"], [True], [[1]], 1, [math.nan])
+    ]
     embeds += [good[:-1], good + "}", f"{good},{good}", f"[{good}]", good.replace('"', "'")]
     embeds += ['{"embedding":{"values":[1],"values":[2]}}', '{"embedding":{"values":[1]},"x":tru}']
     labels = [answer(text) for text in ("Sistema.", "outro", "", 7, None, ["legisla"])]
@@ -260,14 +287,27 @@ def _model_replies() -> list[tuple]:
         *((f"silver/{n}.txt", "embed", 200, body) for n, body in enumerate(bodies + embeds)),
         *((f"silver/{n}.txt", "classify", 200, body) for n, body in enumerate(bodies + labels)),
     ]
-    rows = [(n, path, kind, at(n / 9), status, body) for n, (path, kind, status, body) in enumerate(calls)]
+    rows = [
+        (n, path, kind, at(n / 9), status, body)
+        for n, (path, kind, status, body) in enumerate(calls)
+    ]
     return rows + rows[::4]
 
 
 def _ticket_files() -> list[tuple]:
     good = envelope(summary())
     empty_values = [None, "", 0, 0.0, -0.0, False, [], {}]
-    odd_values = [" ", "0", "[]", "null", 12.5, 3.0, True, ["😀 é", '\\uD83D "\t'], {"z": 1, "a": [None]}]
+    odd_values = [
+        " ",
+        "0",
+        "[]",
+        "null",
+        12.5,
+        3.0,
+        True,
+        ["😀 é", '\\uD83D "\t'],
+        {"z": 1, "a": [None]},
+    ]
     texts = [
         good,
         json.dumps(json.loads(good), indent=2) + "\r\n",
@@ -278,11 +318,17 @@ def _ticket_files() -> list[tuple]:
         envelope(summary()[:-1] + ', "status_resolucao": "last wins"}', "t-3"),
         good[:-1] + ', "custom_id": "t-4"}',
         envelope(json.dumps({"pergunta_principal": "", "Analise_Pergunta": "wrong case"})),
-        *(envelope(text) for text in (SUMMARY, None, "[]", summary()[:-1], summary() + "}", str(SUMMARY))),
+        *(
+            envelope(text)
+            for text in (SUMMARY, None, "[]", summary()[:-1], summary() + "}", str(SUMMARY))
+        ),
         *("", "null", "{}", f"[{good}]", good[:-1], good + good, f"{good},1", "\ufeff" + good),
         '{"response": "text", "custom_id": "t-5", "é": 1, "Z": 2, "😀": 3, "\\uffff": 4}',
         *(envelope(summary(roteiro_resolucao=value), "t-6") for value in empty_values),
-        *(envelope(summary(status_resolucao=value), f"o-{n}") for n, value in enumerate(odd_values)),
+        *(
+            envelope(summary(status_resolucao=value), f"o-{n}")
+            for n, value in enumerate(odd_values)
+        ),
     ]
     rows = [(f"f{n}.json", at(n % 7 * 0.49), text) for n, text in enumerate(texts)]
     odd_names = ["cópia de 100%25.json", "_under.json", ".json", "a:b.json", "x.JSON", "x.json.tmp"]
@@ -312,7 +358,14 @@ def _ticket_snapshots() -> list[tuple]:
         rows += [(name, f"bad{n}.json", f"b-{n}", None, "bad", values) for name in names[3:5]]
         rows.append((names[2], f"bad{n}.json", f"b-{n}", None, "was good", vector(n, near=2)))
     return rows + [
-        (names[2 + n % 4], f"g{n}.json", f"g-{n % 25}", None, f"issue{n % 5} text {n}", vector(n + 9, near=n % 5))
+        (
+            names[2 + n % 4],
+            f"g{n}.json",
+            f"g-{n % 25}",
+            None,
+            f"issue{n % 5} text {n}",
+            vector(n + 9, near=n % 5),
+        )
         for n in range(40)
     ]
 
@@ -344,7 +397,9 @@ def _search_questions() -> list[tuple]:
         ("½", "legislacao", [-value for value in vector(1)], vector(3, 768)),
         ("?! 😀", "unknown", vector(8), vector(4, 768)),
     ]
-    questions += [(None, None, *pair) for pair in zip(bad_vectors(), [vector(9, 768), *bad_vectors(768)])]
+    questions += [
+        (None, None, *pair) for pair in zip(bad_vectors(), [vector(9, 768), *bad_vectors(768)])
+    ]
     return [(n, at(n), *question) for n, question in enumerate(questions)]
 
 

@@ -72,7 +72,9 @@ def is_defaulted(answer):
 
 def replayed(data, blob):
     path, text = blob.blob_path, decode(blob.content)
-    answer, vector = (text.strip() and latest(data, kind).get(path) for kind in ("classify", "embed"))
+    answer, vector = (
+        text.strip() and latest(data, kind).get(path) for kind in ("classify", "embed")
+    )
     return name_of(path), path, label(answer), vector or ZEROS, text[:500]
 
 
@@ -91,7 +93,9 @@ def loaded(data):
 def labelled(data):
     texts = readable(data)
     for blob in text_blobs(data):
-        failed = blob.blob_path in texts and is_defaulted(latest(data, "classify").get(blob.blob_path))
+        failed = blob.blob_path in texts and is_defaulted(
+            latest(data, "classify").get(blob.blob_path)
+        )
         yield blob.blob_path, replayed(data, blob)[2], failed
 
 
@@ -184,7 +188,9 @@ def label_replies(data):
 
 def failure_rates(data):
     calls = {r.call_id: r for r in data.model_replies if r.endpoint in ("embed", "classify")}
-    for key, replies in grouped(calls.values(), lambda r: (r.replied_at.date(), r.endpoint)).items():
+    for key, replies in grouped(
+        calls.values(), lambda r: (r.replied_at.date(), r.endpoint)
+    ).items():
         errors = sum(reply.status is None or reply.status >= 400 for reply in replies)
         values = [reply_value(reply) for reply in replies]
         fallbacks = values.count(None) if key[1] == "embed" else sum(map(is_defaulted, values))
@@ -192,7 +198,9 @@ def failure_rates(data):
 
 
 def enriched_corpus(data):
-    return [(d.doc_id, *stand_ins(d.text or ""), bool((d.text or "").strip())) for d in data.documents]
+    return [
+        (d.doc_id, *stand_ins(d.text or ""), bool((d.text or "").strip())) for d in data.documents
+    ]
 
 
 def embedded_corpus(data):
@@ -215,6 +223,20 @@ def ledger_lines(data):
     return [tuple(vars(line).values()) for line in data.control_ledger]
 
 
+def vanished(data):
+    stored = {blob.blob_path for blob in data.silver_blobs}
+    return Counter(r.blob_path for r in data.warehouse_rows if r.blob_path not in stored).items()
+
+
+def wordings(data):
+    answers = Counter(text and text.strip().lower() for text in latest(data, "classify").values())
+    return [(text, label(text), is_defaulted(text), n) for text, n in answers.items()]
+
+
+def first_pending(data):
+    return sorted(pending(data))[:5]
+
+
 def reconciled(data):
     loads = grouped(data.warehouse_rows, lambda row: row.file_name)
     for name in (ledgered(data).keys() | loads.keys()) - {None}:

@@ -42,7 +42,9 @@ class Node:
 def parse(page: str | None) -> Node:
     stack, done = [Node()], 0
     for match in MARKUP.finditer(page or ""):
-        tags, piece = [node.tag for node in stack], html.unescape(match.string[done : match.start()])
+        tags, piece = [node.tag for node in stack], html.unescape(
+            match.string[done : match.start()]
+        )
         if piece and not piece.strip(" \t\r\n\f") and not {"pre", "textarea"} & set(tags):
             piece = "\n" if "\n" in piece else " "
         stack[-1].children.append(piece)
@@ -147,7 +149,9 @@ def article_texts(data):
 
 
 def layer_keys(data):
-    return [(url, slug(url), bronze_path(url), f"silver/{slug(url)}.txt") for url in addresses(data)]
+    return [
+        (url, slug(url), bronze_path(url), f"silver/{slug(url)}.txt") for url in addresses(data)
+    ]
 
 
 def downloads(data):
@@ -238,9 +242,31 @@ def followed(data):
         level, depth = below, depth + 1
 
 
+def dead_links(data):
+    links = {
+        (anchor.attributes.get("href", ""), page.blob_path)
+        for page in stored_pages(data)
+        for anchor in parse(page.html).find("a")
+    }
+    for url, found in grouped(links, lambda link: link[0]).items():
+        if re.match("https?://", url) and not fetch(data, url).ok:
+            yield url, len(found), min(found)[1], fetch(data, url).status
+
+
+def stale_texts(data):
+    sources = grouped(stored_pages(data), lambda page: target(page.blob_path))
+    for blob in data.silver_blobs:
+        for page in sorted(sources.get(blob.blob_path, []), key=lambda page: page.blob_path)[:1]:
+            text = article_text(page.html)
+            if page.updated_at > blob.updated_at and text.encode() != blob.content:
+                yield blob.blob_path, page.blob_path, text
+
+
 def collisions(data):
     groups = grouped(links_in_order(data), slug).items()
-    return [(url, key, len(urls), url == urls[0]) for key, urls in groups if urls[1:] for url in urls]
+    return [
+        (url, key, len(urls), url == urls[0]) for key, urls in groups if urls[1:] for url in urls
+    ]
 
 
 def link_changes(data):
@@ -284,7 +310,8 @@ def catalog(data):
     for page in current_pages(data):
         for link, entry in listing(page).items():
             name = f"{slug(link)}.txt"
-            flags = bronze_path(link) in bronze, f"silver/{name}" in silver, f"silver/{name}" in warehouse
+            path = f"silver/{name}"
+            flags = bronze_path(link) in bronze, path in silver, path in warehouse
             yield page.url, link, *entry, *flags, labels.get(name)
 
 

@@ -15,7 +15,9 @@ def ticket_scores(data, rows=None) -> dict:
 
 def document_scores(data) -> dict:
     rows = list(filter(documents.stored_vector, data.warehouse_rows))
-    asking = [question for question in data.search_questions if has_direction(question.doc_vec, 768)]
+    asking = [
+        question for question in data.search_questions if has_direction(question.doc_vec, 768)
+    ]
     scores = score_matrix([q.doc_vec for q in asking], list(map(documents.stored_vector, rows)))
     return {
         question.question_id: [
@@ -67,7 +69,9 @@ def top_passages(data):
     files = tickets.complete(data)
     asking = [question for question in data.search_questions if words(question.question or "")]
     queries = [hashed(INSTRUCTION + question.question, 1024) for question in asking]
-    for question, line in zip(asking, score_matrix(queries, [hashed(f.texto, 1024) for f in files])):
+    for question, line in zip(
+        asking, score_matrix(queries, [hashed(f.texto, 1024) for f in files])
+    ):
         for rank, score, file in best(zip(line.tolist(), files), lambda file: file.source_file, 5):
             yield question.question_id, rank, file.source_file, score
 

@@ -43,7 +43,9 @@ def as_text(value):
 def read_file(file):
     envelope = dig(strict_json(file.raw_json), kind=dict)
     body = dig(envelope, "response", "body")
-    arguments = dig(body, "choices", 0, "message", "tool_calls", 0, "function", "arguments", kind=str)
+    arguments = dig(
+        body, "choices", 0, "message", "tool_calls", 0, "function", "arguments", kind=str
+    )
     summary = dig(strict_json(arguments), kind=dict)
     steps = {"bad_file": envelope, "no_call": arguments, "bad_arguments": summary}
     faults = [(reason, None) for reason, value in steps.items() if value is None]
@@ -114,7 +116,9 @@ def statuses(data):
 def token_usage(data):
     def spent(found):
         kinds = ("prompt_tokens", "completion_tokens")
-        return [sum(dig(file.body, "usage", kind, kind=int) or 0 for file in found) for kind in kinds]
+        return [
+            sum(dig(file.body, "usage", kind, kind=int) or 0 for file in found) for kind in kinds
+        ]
 
     def day_and_model(file):
         return file.modified_at.date(), dig(file.body, "model", kind=str)
@@ -155,7 +159,10 @@ def width(row):
 
 
 def gold(data):
-    return [(RUN_SECOND, f.source_file, f.custom_id, f.texto, hashed(f.texto, 64)) for f in complete(data)]
+    return [
+        (RUN_SECOND, f.source_file, f.custom_id, f.texto, hashed(f.texto, 64))
+        for f in complete(data)
+    ]
 
 
 def incremental(data):
@@ -217,12 +224,18 @@ def latest_versions(data):
         return row.custom_id, row.source_file if row.custom_id is None else None
 
     for rows in grouped(in_order(data), ticket).values():
-        last, history = rows[-1], (rows[0].snapshot_ts, len(rows), len({r.source_file for r in rows}))
+        last, history = rows[-1], (
+            rows[0].snapshot_ts,
+            len(rows),
+            len({r.source_file for r in rows}),
+        )
         yield last.snapshot_ts, last.source_file, last.custom_id, last.texto, width(last), *history
 
 
 def differences(data):
-    by_file = {name: {row.source_file: row for row in rows} for name, rows in snapshots(data).items()}
+    by_file = {
+        name: {row.source_file: row for row in rows} for name, rows in snapshots(data).items()
+    }
     for (before, old), (name, new) in pairwise(by_file.items()):
         for file in old.keys() | new.keys():
             if file not in old or file not in new:
@@ -236,7 +249,10 @@ def differences(data):
 def pruned(data):
     last = Counter({row.source_file: row.snapshot_ts for row in in_order(data)}.values())
     newest = list(snapshots(data))[-3:]
-    return [(ts, len(rows), len(rows) if ts in newest else last[ts]) for ts, rows in snapshots(data).items()]
+    return [
+        (ts, len(rows), len(rows) if ts in newest else last[ts])
+        for ts, rows in snapshots(data).items()
+    ]
 
 
 def drift(data):
@@ -262,8 +278,12 @@ def point_contents(data):
 
 
 def request_texts(data) -> dict:
-    lists = {r.request_id: dig(strict_json(r.body), "texts", kind=list) for r in data.embed_requests}
-    return {n: t if all(isinstance(text, str) for text in t or []) else None for n, t in lists.items()}
+    lists = {
+        r.request_id: dig(strict_json(r.body), "texts", kind=list) for r in data.embed_requests
+    }
+    return {
+        n: t if all(isinstance(text, str) for text in t or []) else None for n, t in lists.items()
+    }
 
 
 def request_replies(data):

@@ -19,6 +19,7 @@ def spark() -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
             # No result may depend on the session's time zone, so the tests use an odd one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

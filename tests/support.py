@@ -2,11 +2,16 @@
 
 import math
 from collections.abc import Callable, Iterable
+from contextlib import contextmanager
 from functools import cache
 from typing import NamedTuple
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from acervo.storage.table import Table
+
 TOLERANCE = 1.5e-6
 
 
@@ -46,6 +51,20 @@ def run_query(query: Callable, spark: SparkSession, folder: str) -> Result:
     return collect(query(spark, folder))
 
 
+@contextmanager
+def stopping(before_commit_to: str):
+    """Expect the job inside to die just before it would commit to the table of that name."""
+    commit = Table.commit
+
+    def commit_or_stop(table: Table, *args, **kwargs) -> None:
+        if table.folder.path.endswith(f"/{before_commit_to}"):
+            raise InterruptedError
+        commit(table, *args, **kwargs)
+
+    with patch.object(Table, "commit", commit_or_stop), pytest.raises(InterruptedError):
+        yield
+
+
 def _sort_key(value) -> tuple:
     if isinstance(value, (list, tuple)):
         return 2, [_sort_key(item) for item in value]

@@ -1,5 +1,8 @@
 """Each query with an exact result, against the same result worked out in plain Python."""
 
+import json
+from collections import Counter
+
 import pytest
 
 from acervo.queries import (
@@ -37,6 +40,8 @@ BY_HAND = {
     crawl.orphan_bronze_pages: hand_pages.orphans,
     crawl.article_catalog: hand_pages.catalog,
     crawl.coverage_by_category: hand_pages.coverage,
+    crawl.dead_links: hand_pages.dead_links,
+    crawl.refresh_stale_texts: hand_pages.stale_texts,
     documents.enrich_to_warehouse: hand_documents.loaded,
     documents.enrich_resume: hand_documents.counts_after_resume,
     documents.daily_refresh: hand_documents.daily,
@@ -57,6 +62,9 @@ BY_HAND = {
     documents.ledger_csv_round_trip: hand_documents.ledger_lines,
     documents.compact_ledger: hand_pages.current_ledger,
     documents.reconcile_ledger_warehouse: hand_documents.reconciled,
+    documents.orphan_warehouse_rows: hand_documents.vanished,
+    documents.normalize_label: hand_documents.wordings,
+    documents.preview_rows: hand_documents.first_pending,
     tickets.scan_ticket_files: hand_tickets.scanned,
     tickets.parse_ticket_fields: hand_tickets.fields,
     tickets.render_ticket_text: hand_tickets.passages,
@@ -102,3 +110,15 @@ BY_HAND = {
 @pytest.mark.parametrize("query", BY_HAND)
 def test_query_matches_plain_python(query, dataset, datasets, result):
     assert_same_rows(result.rows, BY_HAND[query](Data(datasets[dataset])))
+
+
+@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("query", [documents.sink_warehouse_append])
+def test_outside_warehouse_holds_old_and_new_rows(dataset, datasets, result):
+    data = Data(datasets[dataset])
+    old = Counter(tuple(vars(row).values()) for row in data.warehouse_rows)
+    assert old <= Counter(result.rows)
+    new = [
+        (*row[:3], json.loads(row[3]), row[4]) for row in (Counter(result.rows) - old).elements()
+    ]
+    assert_same_rows(new, hand_documents.loaded(data))
