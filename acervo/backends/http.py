@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing
 from dataclasses import dataclass, field
+from itertools import batched
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from acervo.functions.columns import ColumnOrName, column
 
 OK = 200
 THROTTLED = 429
+REPLIES_IN_MEMORY = 512
 
 _REPLY_TYPE = pa.struct(
     [("attempt", pa.int32()), ("status", pa.int32()), ("body", pa.string()), ("error", pa.string())]
@@ -72,7 +74,8 @@ class HttpClient:
 
             with ExitStack() as sessions, ThreadPoolExecutor(self.concurrency) as pool:
                 for requests in batches:
-                    yield pa.array(list(pool.map(send, requests.to_pylist())), _REPLY_TYPE)
+                    for group in batched(requests.to_pylist(), REPLIES_IN_MEMORY):
+                        yield pa.array(list(pool.map(send, group)), _REPLY_TYPE)
 
         # The optimizer may evaluate a deterministic function several times per row.
         return http_request.asNondeterministic()(F.struct(url.alias("url"), body.alias("body")))

@@ -45,6 +45,7 @@ OPTIONS = {
     "warehouse": _path("the table of labels, vectors and previews"),
     "snapshots": _path("the store of ticket snapshots"),
     "collections": _path("the folder of vector collections"),
+    "table": _path("a layer, the warehouse or one collection"),
     "index-pages": _path("Parquet table of visits to the portals"),
     "recorded-web": _path("Parquet table of replies to use instead of the live web"),
     "recorded-models": _path("Parquet table of replies to use instead of the hosted models"),
@@ -171,6 +172,12 @@ def compact_ledger(spark: SparkSession, args: Namespace) -> Outcome:
     return upkeep.compact_ledger(spark, args.ledger)
 
 
+@job("table")
+def compact_table(spark: SparkSession, args: Namespace) -> Outcome:
+    """Rewrite a layer, warehouse or collection as one part."""
+    return upkeep.compact_table(spark, args.table)
+
+
 @job("folder bronze|silver")
 def import_folder(spark: SparkSession, args: Namespace) -> Outcome:
     """Add the files under a folder's bronze/ or silver/ to that layer."""

@@ -18,7 +18,7 @@ _MIN_VARIANCE = 1e-12
 def audit_labels(documents: DataFrame, width: int) -> DataFrame:
     """`blob_path, fold, label, p_legislacao, suspect` for each document with a proper label.
 
-    Each fold is judged by a linear discriminant fitted to the other folds. The models need only
+    Each fold is scored by a linear discriminant fitted to the other folds. The models need only
     sums per fold and label, so all of them come out of the same two passes.
     """
     labelled = documents.where(F.col("classification").isin(LEGISLATION, SYSTEM)).select(
@@ -38,9 +38,9 @@ def audit_labels(documents: DataFrame, width: int) -> DataFrame:
         own = log_odds[np.arange(len(folds)), np.asarray(folds)]
         return pa.array(0.5 + 0.5 * np.tanh(own / 2))
 
-    judged = rows.withColumn("p_legislacao", probability("vector", "fold")).drop("vector")
+    scored = rows.withColumn("p_legislacao", probability("vector", "fold")).drop("vector")
     leaning = F.col("p_legislacao") - 0.5
-    return judged.withColumn("suspect", F.when(is_legislation, leaning < 0).otherwise(leaning > 0))
+    return scored.withColumn("suspect", F.when(is_legislation, leaning < 0).otherwise(leaning > 0))
 
 
 def _fit_discriminants(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:

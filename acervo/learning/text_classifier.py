@@ -67,8 +67,7 @@ class TextClassifier:
         folder = self.model and f"models/{uuid.uuid4().hex}"
         if self.model:
             self.model.save(f"{path}/{folder}")
-        saved = {"labels": self.labels, "model": folder, "quality": quality}
-        Table(spark, path).commit([], properties=saved)
+        Table(spark, path).set_properties(labels=self.labels, model=folder, quality=quality)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the `predicted` label and the `probabilities` of all labels, in their order."""

@@ -60,7 +60,7 @@ def failure_rates(replies: DataFrame) -> DataFrame:
     no_vector = model_io.reply_vector("status", "body").isNull()
     no_label = let(model_io.reply_answer("status", "body"), model_io.recognised_label).isNull()
     is_unusable = F.when(F.col("endpoint") == EMBED, no_vector).otherwise(no_label)
-    # Bodies are judged before repeats are dropped, so that only flags are shuffled.
+    # Bodies are read before repeats are dropped, so that only flags are shuffled.
     calls = replies.where(F.col("endpoint").isin(EMBED, CLASSIFY)).select(
         "call_id",
         utc_day("replied_at").alias("day"),

@@ -5,7 +5,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acervo.functions.vectors import has_direction, is_sound
@@ -137,7 +137,7 @@ def embedding_drift(snapshots: DataFrame, width: int = TICKET_WIDTH) -> DataFram
     )
     step = F.col("mean") - F.lag("mean").over(Window.partitionBy("axis").orderBy("snapshot_ts"))
 
-    def length(name: str):
+    def length(name: str) -> Column:
         return F.round(F.sqrt(F.sum(F.col(name) ** 2)), SCORE_DECIMALS)
 
     return (
@@ -157,10 +157,9 @@ def _sum_directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _neighbouring_snapshots(snapshots: DataFrame) -> DataFrame:
     """`snapshot_ts, previous_ts, next_ts` for each snapshot that has a neighbour."""
     steps = pair_with_previous(snapshots.select("snapshot_ts").distinct(), [], ["snapshot_ts"])
-    both_ends = union_snapshots(
-        steps.selectExpr("snapshot_ts", "previous.snapshot_ts AS previous_ts"),
-        steps.selectExpr("previous.snapshot_ts", "snapshot_ts AS next_ts"),
-    )
+    backward = steps.selectExpr("snapshot_ts", "previous.snapshot_ts AS previous_ts")
+    forward = steps.selectExpr("previous.snapshot_ts", "snapshot_ts AS next_ts")
+    both_ends = backward.unionByName(forward, allowMissingColumns=True)
     neighbours = both_ends.groupBy("snapshot_ts").agg(
         F.max("previous_ts").alias("previous_ts"), F.max("next_ts").alias("next_ts")
     )

@@ -16,6 +16,7 @@ from acervo.operators.incremental import (
     text_files,
 )
 from acervo.operators.profile import stage_counts
+from acervo.operators.relational import spread
 from acervo.operators.warehouse import project_warehouse_rows
 from acervo.plans.outcome import Outcome, finished
 from acervo.storage import layers
@@ -74,11 +75,11 @@ class EnrichmentJob:
 
     def load(self, blobs: DataFrame, write_id: WriteId | None = None) -> Written:
         """Enrich these silver objects and append them to the warehouse as its last load."""
-        draft = self.warehouse.draft(self._enrich(blobs))
+        base, draft = self.warehouse.version(), self.warehouse.draft(self._enrich(blobs))
         if draft.count:
             load = {"location": draft.location, "processed_at": self._clock().isoformat()}
-            parts = [*self.warehouse.version().parts, Part(draft.location)]
-            self.warehouse.commit(parts, draft.rows.schema, write_id, {"last_load": load})
+            parts = [*base.parts, Part(draft.location)]
+            self.warehouse.commit(base, parts, draft.rows.schema, write_id, {"last_load": load})
         return draft
 
     def record_last_load(self) -> None:
@@ -86,7 +87,7 @@ class EnrichmentJob:
         version = self.warehouse.version()
         load = version.properties.get("last_load")
         write_id = load and WriteId("enrichment", load["location"])
-        if not load or self.ledger.has(write_id):
+        if not load or self.ledger.version().has(write_id):
             return
         rows = self.warehouse.read_parts([Part(load["location"])], version)
         if self._publish:
@@ -123,9 +124,8 @@ class EnrichmentJob:
 
     def _enrich(self, blobs: DataFrame) -> DataFrame:
         text = text_or_empty("content").alias("text")
-        enriched = enrich_documents(
-            text_files(blobs).select("blob_path", "file_name", text), self._models
-        )
+        documents = spread(text_files(blobs), "blob_path").select("blob_path", "file_name", text)
+        enriched = enrich_documents(documents, self._models)
         if self._retry_failures:
             enriched = enriched.where(~F.col("label_failed") & ~F.col("embedding_failed"))
         return project_warehouse_rows(enriched)

@@ -9,7 +9,7 @@ from acervo.backends.encoders import Encoder
 from acervo.operators import tickets
 from acervo.operators.enrich import embed_corpus
 from acervo.operators.profile import mean_length
-from acervo.operators.snapshots import plan_incremental_snapshot
+from acervo.operators.snapshots import plan_incremental_snapshot, union_snapshots
 from acervo.plans.collections import TICKET_COLLECTION, rebuild_ticket_collection
 from acervo.plans.outcome import Outcome, finished
 from acervo.storage.scratch import stage
@@ -57,7 +57,7 @@ def incremental_snapshot(
     )
     passages, quarantined = _set_aside_rejects(settled, snapshots_path, "action", "embeddings")
     embedded = embed_corpus(passages.where(~is_reused), encoder, "texto")
-    rows = embedded.unionByName(passages.where(is_reused))
+    rows = union_snapshots(embedded, passages.where(is_reused))
     return _save(rows, snapshots_path, snapshot_ts, quarantined)
 
 
@@ -76,16 +76,16 @@ def refresh_ticket_index(
     """
     spark = files.sparkSession
     store = SnapshotStore(spark, snapshots_path)
-    refresh = store.note("refresh")
+    refresh = store.table.version().properties.get("unfinished_refresh")
     if not refresh or snapshot_ts not in (None, refresh["snapshot_ts"]):
         snapshot_ts = _or_now(snapshot_ts)
         refresh = {"snapshot_ts": snapshot_ts, "replaces": store.location(snapshot_ts)}
-        store.set_note("refresh", refresh)
+        store.table.set_properties(unfinished_refresh=refresh)
     report = {}
     if store.location(refresh["snapshot_ts"]) == refresh["replaces"]:
         report = gold_snapshot(files, snapshots_path, encoder, refresh["snapshot_ts"]).report
     rebuilt = rebuild_ticket_collection(spark, snapshots_path, collections_path, name)
-    store.set_note("refresh", None)
+    store.table.set_properties(unfinished_refresh=None)
     return Outcome(rebuilt.rows, report | rebuilt.report)
 
 

@@ -22,6 +22,15 @@ def compact_ledger(spark: SparkSession, ledger_path: str) -> Outcome:
     return finished("compact ledger", current, lines=ledger.replace(current).count)
 
 
+def compact_table(spark: SparkSession, path: str) -> Outcome:
+    """Rewrite a layer, warehouse or collection as one part, after many appends and upserts."""
+    table = Table(spark, path)
+    written = table.compact()
+    return finished(
+        "compact table", written.rows, n_rows=written.count, retired=table.retired_folders()
+    )
+
+
 def repair_fallback_vectors(replies: DataFrame, warehouse_path: str) -> Outcome:
     """Put the vectors of newer successful calls in place of zero and damaged ones.
 

@@ -48,15 +48,15 @@ class Collection:
     def create_if_missing(self, dimension: int) -> "Collection":
         """Start an empty collection, unless there is one. The first write sets its columns."""
         if self.info() is None:
-            self.table.commit([], properties=self._properties(dimension))
+            self.table.set_properties(**self._properties(dimension))
         return self
 
     def recreate(self, points: DataFrame, dimension: int) -> Written:
         """Replace all points. The old ones stay readable until then, and if there are no new."""
-        draft = self.table.draft(self._checked(points, dimension))
+        base, draft = self.table.version(), self.table.draft(self._checked(points, dimension))
         if draft.count:
-            parts = [Part(draft.location)]
-            self.table.commit(parts, draft.rows.schema, properties=self._properties(dimension))
+            parts, properties = [Part(draft.location)], self._properties(dimension)
+            self.table.commit(base, parts, draft.rows.schema, properties=properties)
         return draft
 
     def upsert(self, points: DataFrame, write_id: WriteId | None = None) -> Written:

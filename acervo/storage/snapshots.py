@@ -27,13 +27,6 @@ class SnapshotStore:
         parts = self.table.version().parts
         return next((part.location for part in parts if _name(part) == snapshot_ts), None)
 
-    def note(self, topic: str) -> dict | None:
-        """What a job left here for its next run."""
-        return self.table.version().properties.get(topic)
-
-    def set_note(self, topic: str, note: dict | None) -> None:
-        self.table.commit(self.table.version().parts, properties={topic: note})
-
     def scan(self, names: Collection[int] | None = None) -> DataFrame:
         """All snapshots, or the named ones, as one table.
 
@@ -76,9 +69,10 @@ class SnapshotStore:
         return {_name(part): part for part in parts}, written
 
     def _commit(self, new: Mapping[int, Part], schema: StructType, drop: Collection[int]) -> None:
-        old = {_name(part): part for part in self.table.version().parts}
+        base = self.table.version()
+        old = {_name(part): part for part in base.parts}
         parts = {name: part for name, part in old.items() if name not in drop} | dict(new)
-        self.table.commit([parts[name] for name in sorted(parts)], schema)
+        self.table.commit(base, [parts[name] for name in sorted(parts)], schema)
 
 
 def _name(part: Part) -> int:

@@ -51,6 +51,10 @@ class Version:
     properties: dict[str, Any] = field(default_factory=dict)
     last_writes: dict[str, str] = field(default_factory=dict)
 
+    def has(self, write_id: WriteId | None) -> bool:
+        """Whether this write was committed already."""
+        return write_id is not None and self.last_writes.get(write_id.writer) == write_id.token
+
 
 @dataclass(frozen=True)
 class Draft(Written):
@@ -111,14 +115,10 @@ class Table:
             return self._scan(parts, schema)
         return self._scan_through_upserts(parts, schema, version.key)
 
-    def has(self, write_id: WriteId | None) -> bool:
-        """Whether this write was committed already."""
-        return bool(write_id) and self.version().last_writes.get(write_id.writer) == write_id.token
-
-    def adopt(self, path: str) -> "Table":
+    def adopt(self, path: str) -> None:
         """Count files that lie elsewhere as rows of this table, without copying them."""
-        self.commit([*self.version().parts, Part(Folder(self.spark, path).path)])
-        return self
+        base = self.version()
+        self.commit(base, [*base.parts, Part(Folder(self.spark, path).path)])
 
     def append(self, rows: DataFrame, write_id: WriteId | None = None) -> Written:
         """Add rows. Without any rows, or for a repeated `write_id`, the table stays as it is."""
@@ -134,10 +134,15 @@ class Table:
 
     def replace(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> Written:
         """Make `rows` the whole content of the table. They may derive from the table itself."""
-        draft = self.draft(rows)
-        self.commit([Part(draft.location)], draft.rows.schema, properties=properties)
+        base, draft = self.version(), self.draft(rows)
+        self.commit(base, [Part(draft.location)], draft.rows.schema, properties=properties)
         return draft
 
+    def set_properties(self, **properties: Any) -> None:
+        """Record small values with the table, leaving its rows as they are."""
+        base = self.version()
+        self.commit(base, base.parts, properties=properties)
+
     def compact(self) -> Written:
         """Rewrite the table as one part, so that reading it needs no join."""
         return self.replace(self.read())
@@ -154,25 +159,28 @@ class Table:
 
     def commit(
         self,
+        base: Version,
         parts: Sequence[Part],
         schema: StructType | None = None,
         write_id: WriteId | None = None,
         properties: Mapping[str, Any] | None = None,
     ) -> None:
-        """Publish `parts` as the next version; `schema` is that of the new ones among them."""
-        old = self.version()
-        kept_fields = old.fields if not schema or set(parts) & set(old.parts) else []
+        """Publish `parts` as the version after `base`; `schema` is that of the new ones.
+
+        Raises `FileExistsError` if another writer has committed since `base` was read.
+        """
+        kept_fields = base.fields if not schema or set(parts) & set(base.parts) else []
         fields = {known["name"]: known for known in kept_fields}
         for new in schema.jsonValue()["fields"] if schema else []:
             if fields.setdefault(new["name"], new)["type"] != new["type"]:
                 raise ValueError(f"column {new['name']} has another type in {self.folder.path}")
         version = Version(
-            number=old.number + 1,
+            number=base.number + 1,
             parts=list(parts),
             fields=list(fields.values()),
-            key=self.key or old.key,
-            properties=old.properties | dict(properties or {}),
-            last_writes=old.last_writes | dict([write_id] if write_id else []),
+            key=self.key or base.key,
+            properties=base.properties | dict(properties or {}),
+            last_writes=base.last_writes | dict([write_id] if write_id else []),
         )
         self.folder.create_json(_version_file(version.number), asdict(version))
 
@@ -186,23 +194,24 @@ class Table:
         return sorted(map(self._resolve, retired))
 
     def _add(self, rows: DataFrame, write_id: WriteId | None, is_upsert: bool) -> Written:
-        if self.has(write_id):
+        base = self.version()
+        if base.has(write_id):
             return Written(rows.limit(0), {"rows": 0})
-        draft, version = self.draft(rows), self.version()
+        draft = self.draft(rows)
         if draft.count:
-            parts = [*version.parts, Part(draft.location, is_upsert)]
-            self.commit(parts, draft.rows.schema, write_id)
-        elif not (self._declared or version.fields):
-            self.commit(version.parts, draft.rows.schema)
+            parts = [*base.parts, Part(draft.location, is_upsert)]
+            self.commit(base, parts, draft.rows.schema, write_id)
+        elif not (self._declared or base.fields):
+            self.commit(base, base.parts, draft.rows.schema)
         return draft
 
     def _fold_upserts(self) -> None:
         """Merge a long run of upserts into one, leaving the bulk of the table untouched."""
-        version = self.version()
-        run = len(list(takewhile(lambda part: part.is_upsert, reversed(version.parts[1:]))))
+        base = self.version()
+        run = len(list(takewhile(lambda part: part.is_upsert, reversed(base.parts[1:]))))
         if run > MAX_OPEN_UPSERTS:
-            folded = self.draft(self.read_parts(version.parts[-run:], version))
-            self.commit([*version.parts[:-run], Part(folded.location, is_upsert=True)])
+            folded = self.draft(self.read_parts(base.parts[-run:], base))
+            self.commit(base, [*base.parts[:-run], Part(folded.location, is_upsert=True)])
 
     def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         reader = self.spark.read.format(self._format.name).options(**self._format.read_options)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +28,20 @@ def read_feed(
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
+def drop_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Let each key through once, however often and however late it is delivered.
+
+    Spark sends all rows of a key to the one task that holds its state. Each task therefore drops
+    the repeats among its own rows first, so that a flood of copies is not shuffled.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+
+
 def run_available(
     stream: DataFrame, checkpoint: str, handle: BatchHandler, output_mode: str = "append"
 ) -> None:

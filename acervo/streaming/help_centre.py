@@ -14,28 +14,25 @@ from acervo.operators.pages import distinct_links, extract_article_text
 from acervo.operators.relational import first_per_key
 from acervo.plans.enrichment import EnrichmentJob
 from acervo.storage import layers
-from acervo.storage.folder import Folder
 from acervo.storage.table import Table, WriteId
-from acervo.streaming.feeds import run_available
-
-_START_FILE = "ledger-at-start.json"
+from acervo.streaming.feeds import drop_repeats, run_available
 
 
 def incremental_enrich(blobs: DataFrame, job: EnrichmentJob, checkpoint: str) -> None:
     """Enrich the text files that arrive, unless the ledger listed them when the stream began.
 
-    The stream keeps to that version of the ledger. Its own lines would otherwise hide a namesake
-    that happens to arrive in a later batch.
+    Those names are kept with the checkpoint. The stream's own ledger lines would otherwise hide a
+    namesake that happens to arrive in a later batch.
     """
-    folder = Folder(blobs.sparkSession, checkpoint)
-    if not folder.exists(_START_FILE):
+    names = Table(blobs.sparkSession, f"{checkpoint}/ledger_at_start")
+    if not names.version().parts:
         job.record_last_load()
-        folder.create_json(_START_FILE, job.ledger.version().number)
-    ledger_at_start = job.ledger.read(folder.read_json(_START_FILE))
+        names.replace(job.ledger.read().select("file_name"))
+    ledger_at_start = names.read()
 
     def load(batch: DataFrame, write_id: WriteId) -> None:
         job.record_last_load()
-        if not job.warehouse.has(write_id):
+        if not job.warehouse.version().has(write_id):
             job.load(anti_join_processed(batch, ledger_at_start), write_id)
             job.record_last_load()
 
@@ -84,8 +81,7 @@ def monitor_fetches(replies: DataFrame, counts_path: str, checkpoint: str) -> Ta
     """Keep a table of replies, throttling and connection failures by hour and host."""
     counts = Table(replies.sparkSession, counts_path, key=["window_start", "host"])
     hourly = (
-        replies.drop("body")
-        .dropDuplicates(["url", "attempt"])
+        drop_repeats(replies.drop("body"), ["url", "attempt"])
         .groupBy(F.window("replied_at", "1 hour"), paths.host("url").alias("host"))
         .agg(
             F.count("*").alias("n_replies"),

@@ -14,7 +14,7 @@ from acervo.search.ranking import Ranking, cosine_top_k
 from acervo.search.retrieval import ticket_queries
 from acervo.storage.collection import Collection
 from acervo.storage.table import Table, WriteId
-from acervo.streaming.feeds import run_available
+from acervo.streaming.feeds import drop_repeats, run_available
 
 
 def index_tickets(
@@ -56,7 +56,7 @@ def apply_point_writes(writes: DataFrame, collection: Collection, checkpoint: st
     """
     width = collection.dimension()
     refused = F.when(~is_sound("vector", width), F.col("upsert_id"))
-    distinct = writes.dropDuplicates(["upsert_id"]).withColumn("refused", refused)
+    distinct = drop_repeats(writes, ["upsert_id"]).withColumn("refused", refused)
     winners = latest_writes(distinct, apart_by=["refused"], n_writes=F.count("*")).drop("refused")
 
     def merge(batch: DataFrame, write_id: WriteId) -> None:
@@ -83,7 +83,7 @@ def serve_requests(
         truncated = F.get("truncated", "pos").alias("truncated")
         answers.append(texts.select("request_id", "pos", "vector", truncated), write_id)
 
-    run_available(validate_requests(requests.dropDuplicates(["request_id"])), checkpoint, answer)
+    run_available(validate_requests(drop_repeats(requests, ["request_id"])), checkpoint, answer)
     return answers
 
 

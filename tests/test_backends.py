@@ -52,6 +52,12 @@ def test_live_transport_retries_until_status_200(spark, log):
     assert "made-up-secret" not in plan_of(downloads)
 
 
+def test_each_of_many_addresses_gets_its_own_page(spark, log):
+    addresses = spark.range(1300).selectExpr("concat('http://h/', id, '/200') AS url")
+    downloads = fetch_pages(addresses, HttpTransport(client(ScriptedWeb, log), tasks=1))
+    assert downloads.where("html = concat('página ', url)").count() == 1300
+
+
 def test_portals_get_one_attempt(spark, log):
     portals = column_of(spark, "url", "http://h/500-200", "http://h/200", "http://h/200")
     visits = visit_portals(portals, HttpTransport(client(ScriptedWeb, log)))

@@ -39,6 +39,8 @@ def test_help_centre_flow(run, tmp_path):
     assert report["bad_index_pages"] == 1
     assert run(f"refresh-pages --input %fetch_replies.parquet {web}") == {"replaced": 0}
     assert run(f"backfill {tables}") == run(f"refresh-edited {tables}") == {"written": 0}
+    assert run("refresh-texts --bronze @bronze --silver @silver") == {"replaced": 0}
+    assert run("compact-table --table @warehouse")["n_rows"] == 4
     assert run("compact-ledger --ledger @ledger") == {"lines": 4}
     assert run("repair-vectors --warehouse @warehouse --recorded-models %model_replies.parquet")
     assert run("publish-documents --warehouse @warehouse --collections @c --name d")["points"] == 2
@@ -80,3 +82,25 @@ def test_live_collection_and_reports(run, spark, datasets, tmp_path):
 def test_models_are_never_chosen_silently(run):
     with pytest.raises(SystemExit):
         run("enrich --silver @silver --ledger @ledger --warehouse @warehouse")
+
+
+@pytest.mark.parametrize(
+    ("table", "command"),
+    [
+        ("silver_blobs", "stream-enrich --ledger @ledger --warehouse @out --stand-in-models"),
+        ("bronze_blobs", "stream-extract --silver @out"),
+        ("index_pages", "stream-links --output @out"),
+        ("fetch_replies", "stream-fetch-errors --output @out"),
+        ("ticket_files", "stream-tickets --collections @ --name out --encoder hashing:8"),
+        ("point_upserts", "stream-points --collections @ --name out"),
+        (
+            "embed_requests",
+            "stream-requests --output @out --encoder acervo.queries.tickets:ENCODER",
+        ),
+    ],
+)
+def test_stream_takes_what_has_arrived_and_exits(run, spark, datasets, tmp_path, table, command):
+    (tmp_path / "feed").mkdir()
+    shutil.copy(f"{datasets['awkward']}/{table}.parquet", tmp_path / "feed")
+    run(f"{command} --feed @feed --checkpoint @progress")
+    assert Table(spark, tmp_path / "out").read().count() > 0

@@ -99,7 +99,7 @@ def test_slug_of_a_slug_is_itself(spark):
 
 
 def test_strip_knows_all_white_space_and_takes_linear_time(spark):
-    values = ["  \x85 a b\t　\n", "﻿", "​", " ", "a" + " " * 500_000 + "b"]
+    values = ["\u00a0\u2028\x85 a b\t\u3000\n", "\ufeff", "\u200b", " ", "a" + " " * 500_000 + "b"]
     assert evaluate(spark, values, text.strip("value")) == [value.strip() for value in values]
 
 
