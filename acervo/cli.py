@@ -15,6 +15,7 @@ from acervo import schemas
 from acervo.backends.encoders import Encoder, HashingEncoder
 from acervo.backends.http import HttpClient
 from acervo.backends.models import DocumentModels
+from acervo.backends.onnx_encoder import OnnxEncoder
 from acervo.backends.transports import HttpTransport, RecordedTransport, Transport
 from acervo.learning.corpus_encoder import CorpusEncoder
 from acervo.operators.crawl import MAX_DOWNLOADS, visit_portals
@@ -27,6 +28,7 @@ from acervo.session import get_session
 from acervo.sources.files import scan_json_documents
 from acervo.storage import layers
 from acervo.storage.collection import Collection
+from acervo.storage.snapshots import SnapshotStore
 from acervo.storage.table import Table
 from acervo.streaming import help_centre, vectors
 from acervo.streaming.feeds import read_feed
@@ -65,7 +67,7 @@ OPTIONS = {
     "portal": {"action": "append", "metavar": "URL", "help": "a portal to visit; may be repeated"},
     "max-downloads": {"type": int, "default": MAX_DOWNLOADS, "help": "zero or less means all"},
     "at": {"type": int, "metavar": "SECOND", "help": "the snapshot's name; by default now"},
-    "encoder": {"help": "hashing:WIDTH, learnt:PATH, or MODULE:OBJECT for an encoder of your own"},
+    "encoder": {"help": "onnx:WIDTH:FOLDER, learnt:PATH, hashing:WIDTH or your own MODULE:OBJECT"},
     "hosted-models": {"nargs": 2, "metavar": ("LABEL_URL", "EMBED_URL"), "help": "two endpoints"},
     "stand-in-models": {"action": "store_true", "help": "use a keyword rule and feature hashing"},
     "retry-failures": {"action": "store_true", "help": "leave documents pending if a model fails"},
@@ -83,6 +85,7 @@ CRAWLING = "recorded-web max-downloads"
 MODELS = "hosted-models|recorded-models|stand-in-models"
 ENRICHING = "secret-header retry-failures publish publish-option"
 TICKETS = "ticket-folder|ticket-table"
+SNAPSHOT_TYPES = {"snapshot_ts": "bigint", "embeddings": "array<float>"}
 
 _jobs: list[tuple[Job, str, str]] = []
 
@@ -205,6 +208,14 @@ def snapshot_changes(spark: SparkSession, args: Namespace) -> Outcome:
     return tickets.incremental_snapshot(files, args.snapshots, encoder, args.at)
 
 
+@job("input snapshots")
+def import_snapshots(spark: SparkSession, args: Namespace) -> None:
+    """Add the snapshots in a Parquet table with the column snapshot_ts to the store."""
+    rows = spark.read.option("mergeSchema", "true").parquet(args.input)
+    typed = rows.withColumns({name: rows[name].cast(kind) for name, kind in SNAPSHOT_TYPES.items()})
+    SnapshotStore(spark, args.snapshots).save_all(typed)
+
+
 @job("snapshots collections name")
 def rebuild_collection(spark: SparkSession, args: Namespace) -> Outcome:
     """Recreate a collection from all snapshots."""
@@ -398,6 +409,9 @@ def _encoder(spark: SparkSession, args: Namespace) -> Encoder:
     kind, _, detail = args.encoder.partition(":")
     if kind == "hashing":
         return HashingEncoder(int(detail))
+    if kind == "onnx":
+        width, _, folder = detail.partition(":")
+        return OnnxEncoder(folder, int(width))
     if kind == "learnt":
         return CorpusEncoder.load(spark, detail)
     return pkgutil.resolve_name(args.encoder)

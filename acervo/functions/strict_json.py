@@ -45,10 +45,10 @@ def parse_struct(text: ColumnOrName, fields: str) -> Column:
     return let(parsed, first_item)
 
 
-def parse_numbers(text: ColumnOrName) -> Column:
-    """The text as `array<double>` if it is one JSON list of only numbers and nulls, else null."""
+def parse_numbers(text: ColumnOrName, precision: str = "double") -> Column:
+    """The text as an array if it is one JSON list of only numbers and nulls, else null."""
     ends_with_the_list = column(text).rlike(rf"\A[^\]]*+][{_JSON_SPACE}]*+\z")
-    return F.when(ends_with_the_list, F.from_json(text, "array<double>", _STRICT))
+    return F.when(ends_with_the_list, F.from_json(text, f"array<{precision}>", _STRICT))
 
 
 def value_at(document: ColumnOrName, path: str) -> Column:

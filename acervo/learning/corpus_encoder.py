@@ -4,6 +4,9 @@ A text is the sum of its words' vectors. These are the leading eigenvectors of t
 between the words of questions and the words of their answers. That matrix is never formed: subspace
 iteration (Halko, Martinsson and Tropp, SIAM Review 2011) needs only its product with a thin
 matrix, which is one pass over the pairs.
+
+Those few axes capture the broad topics. To tell the many rare issues apart, each word also gets a
+random signature, the stronger the more often an answer repeats that word from its question.
 """
 
 import uuid
@@ -24,6 +27,7 @@ from acervo.storage.table import Table
 
 MAX_WORDS = 1 << 15
 MIN_PAIRS_PER_WORD = 2
+ECHO_SMOOTHING = 3
 PASSES = 4
 OVERSAMPLING = 3
 # How much words count that merely share a text, against words that link a question to its answer.
@@ -52,12 +56,13 @@ class CorpusEncoder(Encoder):
     @classmethod
     def fit(cls, pairs: DataFrame, width: int) -> "CorpusEncoder":
         """Learn from stored rows of `question, answer`."""
-        vocabulary, rarity = _learn_vocabulary(pairs)
-        word_vectors = np.zeros((len(vocabulary), width), np.float32)
+        vocabulary, rarity, echo = _learn_vocabulary(pairs)
+        signatures = unit_rows(np.random.default_rng(0).standard_normal((len(vocabulary), width)))
+        word_vectors = signatures * echo[:, None]
         if vocabulary:
             axes = _leading_axes(_as_word_ids(pairs, vocabulary), rarity, width)
-            word_vectors[:, : axes.shape[1]] = axes * rarity[:, None]
-        return cls(vocabulary, word_vectors)
+            word_vectors[:, : axes.shape[1]] += axes
+        return cls(vocabulary, (word_vectors * rarity[:, None]).astype(np.float32))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CorpusEncoder":
@@ -78,13 +83,22 @@ def _word_ids(text: str, vocabulary: Mapping[str, int], max_tokens: int | None =
     return sorted(vocabulary[word] for word in vocabulary.keys() & tokenize(text)[:max_tokens])
 
 
-def _learn_vocabulary(pairs: DataFrame) -> tuple[dict[str, int], np.ndarray]:
-    """The most widespread words, and the inverse document frequency of each."""
-    words = F.explode(F.array_union(tokens("question"), tokens("answer"))).alias("word")
-    counts = pairs.select(words).groupBy("word").count().where(F.col("count") >= MIN_PAIRS_PER_WORD)
-    common = counts.orderBy(F.desc("count"), "word").limit(MAX_WORDS).toArrow()
-    rarity = np.log((pairs.count() + 1) / common["count"].to_numpy())
-    return {word: number for number, word in enumerate(common["word"].to_pylist())}, rarity
+def _learn_vocabulary(pairs: DataFrame) -> tuple[dict[str, int], np.ndarray, np.ndarray]:
+    """The most widespread words, how rare each is, and how often it is on both sides of a pair."""
+    sides = pairs.select(tokens("question").alias("asked"), tokens("answer").alias("answered"))
+    words = sides.select(
+        F.array_intersect("asked", "answered").alias("shared"),
+        F.array_union("asked", "answered").alias("words"),
+    ).select("shared", F.explode("words").alias("word"))
+    counts = words.groupBy("word").agg(
+        F.count("*").alias("n_pairs"),
+        F.count_if(F.array_contains("shared", F.col("word"))).alias("n_shared"),
+    )
+    frequent = counts.where(F.col("n_pairs") >= MIN_PAIRS_PER_WORD)
+    common = frequent.orderBy(F.desc("n_pairs"), "word").limit(MAX_WORDS).toArrow()
+    n_pairs, n_shared = common["n_pairs"].to_numpy(), common["n_shared"].to_numpy()
+    vocabulary = {word: number for number, word in enumerate(common["word"].to_pylist())}
+    return vocabulary, np.log((pairs.count() + 1) / n_pairs), n_shared / (n_pairs + ECHO_SMOOTHING)
 
 
 def _as_word_ids(pairs: DataFrame, vocabulary: Mapping[str, int]) -> DataFrame:

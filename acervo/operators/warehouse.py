@@ -33,9 +33,12 @@ def decode_embeddings(rows: DataFrame) -> DataFrame:
     return decoded.select(*leading, *decoded.drop("embedding_json", *leading).columns)
 
 
-def with_usable_vector(rows: DataFrame, width: int = DOCUMENT_WIDTH) -> DataFrame:
-    """Add `vector`: the stored list if it is `width` numbers and not all zero, else null."""
-    return _with_usable(spread(rows), "vector", parse_numbers("embedding_json"), width)
+def with_usable_vector(
+    rows: DataFrame, width: int = DOCUMENT_WIDTH, precision: str = "float"
+) -> DataFrame:
+    """Add `vector`: the stored list if it is `width` finite numbers, not all zero; else null."""
+    values = parse_numbers("embedding_json", precision)
+    return _with_usable(spread(rows), "vector", values, width)
 
 
 def one_row_per_document(usable: DataFrame) -> DataFrame:
@@ -47,8 +50,7 @@ def one_row_per_document(usable: DataFrame) -> DataFrame:
 def document_vectors(rows: DataFrame, width: int = DOCUMENT_WIDTH) -> DataFrame:
     """`blob_path, classification, text_preview, vector` of each document with a usable vector."""
     usable = with_usable_vector(rows, width).where(F.isnotnull("vector"))
-    narrowed = usable.withColumn("vector", F.col("vector").cast("array<float>"))
-    return one_row_per_document(narrowed).drop("embedding_json")
+    return one_row_per_document(usable).drop("embedding_json")
 
 
 def replacement_vectors(
@@ -78,7 +80,7 @@ def plan_vector_repairs(
         .when(F.isnotnull("fresh"), "repaired")
         .otherwise("broken")
     )
-    embedding = F.coalesce(F.col("vector").cast("array<float>"), F.when(has_text, F.col("fresh")))
+    embedding = F.coalesce("vector", F.when(has_text, F.col("fresh")))
     return joined.select(*rows.columns, action.alias("action"), embedding.alias("embedding"))
 
 

@@ -69,9 +69,8 @@ class EnrichmentJob:
             loaded = self.load(silver.join(pending.rows, "blob_path", "left_semi"))
         else:
             loaded = Written(self.warehouse.read().limit(0), {"rows": 0})
-        return finished(
-            "enrich", loaded.rows, **counts, pending=pending.count, written=loaded.count
-        )
+        counts |= {"pending": pending.count, "written": loaded.count}
+        return finished("enrich", loaded.rows, **counts)
 
     def load(self, blobs: DataFrame, write_id: WriteId | None = None) -> Written:
         """Enrich these silver objects and append them to the warehouse as its last load."""
@@ -97,15 +96,10 @@ class EnrichmentJob:
 
     def backfill(self, silver: DataFrame) -> Outcome:
         """Load the documents that count as done but are not in the warehouse, with the `reason`."""
-        missed = stage(
-            missed_documents(silver, self.ledger.read(), self.warehouse.read()), "missed"
-        )
-        loaded = self.warehouse.append(
-            self._enrich(silver.join(missed.rows, "blob_path", "left_semi"))
-        )
-        return finished(
-            "backfill", loaded.rows.join(missed.rows, "blob_path"), written=loaded.count
-        )
+        unloaded = missed_documents(silver, self.ledger.read(), self.warehouse.read())
+        missed = stage(unloaded, "missed").rows
+        loaded = self.warehouse.append(self._enrich(silver.join(missed, "blob_path", "left_semi")))
+        return finished("backfill", loaded.rows.join(missed, "blob_path"), written=loaded.count)
 
     def refresh_edited(self, silver: DataFrame) -> Outcome:
         """Replace the warehouse rows of the files edited since they were processed.

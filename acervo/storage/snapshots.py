@@ -54,10 +54,8 @@ class SnapshotStore:
         the same columns are written by one job.
         """
         parts: dict[int, Part] = {}
-        if not optional:
-            parts, _ = self._write(rows)
-        for absent, names in _group_by_absent_columns(rows, optional).items():
-            parts |= self._write(rows.where(F.col("snapshot_ts").isin(names)).drop(*absent))[0]
+        for alike in _split_by_columns(rows, optional) if optional else [rows]:
+            parts |= self._write(alike)[0]
         self._commit(parts, rows.schema.toNullable(), drop)
 
     def _write(self, rows: DataFrame, **metrics: Column) -> tuple[dict[int, Part], Written]:
@@ -79,13 +77,11 @@ def _name(part: Part) -> int:
     return int(part.location.rpartition("=")[2])
 
 
-def _group_by_absent_columns(
-    rows: DataFrame, optional: Sequence[str]
-) -> dict[tuple[str, ...], list[int]]:
+def _split_by_columns(rows: DataFrame, optional: Sequence[str]) -> list[DataFrame]:
+    """One frame for each set of snapshots that lack the same optional columns, without those."""
+    filled = rows.groupBy("snapshot_ts").agg(*(F.count(name).alias(name) for name in optional))
     groups = defaultdict(list)
-    if optional:
-        filled = rows.groupBy("snapshot_ts").agg(*(F.count(name).alias(name) for name in optional))
-        for snapshot in filled.collect():
-            absent = tuple(name for name in optional if not snapshot[name])
-            groups[absent].append(snapshot["snapshot_ts"])
-    return groups
+    for snapshot in filled.collect():
+        groups[tuple(name for name in optional if not snapshot[name])].append(snapshot.snapshot_ts)
+    in_group = F.col("snapshot_ts").isin
+    return [rows.where(in_group(names)).drop(*absent) for absent, names in groups.items()]

@@ -10,6 +10,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from fnmatch import fnmatch
 from functools import reduce
 from itertools import accumulate, groupby, takewhile
 from operator import and_, itemgetter
@@ -145,6 +146,8 @@ class Table:
 
     def compact(self) -> Written:
         """Rewrite the table as one part, so that reading it needs no join."""
+        if any(fnmatch(part.location, "data/*/*=*") for part in self.version().parts):
+            raise ValueError(f"{self.folder.path} keeps its parts apart and cannot be compacted")
         return self.replace(self.read())
 
     def draft(self, rows: DataFrame, split_by: Sequence[str] = (), **metrics: Column) -> Draft:

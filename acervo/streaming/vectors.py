@@ -33,7 +33,7 @@ def index_tickets(
         newest = last_per_key(passages, ["id"], order)
         if not collection.is_empty():
             stored = collection.points().select("id", F.struct(*order).alias("stored"))
-            compared = newest.join(stored.join(newest, "id", "left_semi"), "id", "left")
+            compared = newest.join(stored.join(newest.select("id"), "id"), "id", "left")
             is_newer = F.isnull("stored") | (F.struct(*order) > F.col("stored"))
             newest = compared.where(is_newer).drop("stored")
         collection.upsert(newest.withColumn("vector", encode("content", encoder)), write_id)
@@ -77,11 +77,9 @@ def serve_requests(
     def answer(batch: DataFrame, write_id: WriteId) -> None:
         rejected.append(rejected_requests(batch), write_id)
         replies = embed_text_batches(batch.select("request_id", "texts"), encoder)
-        texts = replies.select(
-            "request_id", "truncated", F.posexplode("dense_vecs").alias("pos", "vector")
-        )
-        truncated = F.get("truncated", "pos").alias("truncated")
-        answers.append(texts.select("request_id", "pos", "vector", truncated), write_id)
+        pairs = F.arrays_zip(F.col("dense_vecs").alias("vector"), "truncated")
+        texts = replies.select("request_id", F.posexplode(pairs).alias("pos", "answer"))
+        answers.append(texts.select("request_id", "pos", "answer.*"), write_id)
 
     run_available(validate_requests(drop_repeats(requests, ["request_id"])), checkpoint, answer)
     return answers

@@ -76,6 +76,10 @@ def test_live_collection_and_reports(run, spark, datasets, tmp_path):
     )
     assert Table(spark, tmp_path / "answers").read().count() == 8
     assert run("answer-requests --input %embed_requests.parquet --output @r --encoder hashing:8")
+    run("import-snapshots --input %ticket_snapshots.parquet --snapshots @gold")
+    assert run("rebuild-collection --snapshots @gold --collections @c --name t")["dimension"] == 64
+    with pytest.raises(ValueError, match="cannot be compacted"):
+        run("compact-table --table @gold")
     assert "n_texts" in run("report --query snapshots.passage_length_stats --data %")
 
 
