@@ -68,7 +68,7 @@ class EnrichmentJob:
         if pending.count:
             loaded = self.load(silver.join(pending.rows, "blob_path", "left_semi"))
         else:
-            loaded = Written(self.warehouse.read().limit(0), {"rows": 0})
+            loaded = Written.nothing(self.warehouse.read())
         counts |= {"pending": pending.count, "written": loaded.count}
         return finished("enrich", loaded.rows, **counts)
 

@@ -16,7 +16,7 @@ from acervo.operators.pages import extract_article_links, extract_article_text
 from acervo.operators.relational import spread
 from acervo.plans.outcome import Outcome, finished
 from acervo.storage import layers
-from acervo.storage.scratch import stage
+from acervo.storage.scratch import Written, stage
 
 
 def crawl_to_bronze(
@@ -37,10 +37,12 @@ def crawl_to_bronze(
     links = extract_article_links(index_pages)
     targets = stage(download_targets(links), "targets", links=F.zeroifnull(F.sum("n_links")))
     wanted = next_downloads(targets.rows, before, max_downloads).select("blob_path", "url")
-    downloads = stage(fetch_pages(wanted, transport), "downloads").rows
+    tried = stage(fetch_pages(wanted, transport), "downloads", fetched=F.count_if("fetched"))
+    downloads, stored = tried.rows, Written.nothing(tried.rows)
     failures = downloads.where(~F.col("fetched")).withColumn("failed_at", F.current_timestamp())
     failed = layers.failed_downloads(spark, bronze_path).upsert(failures)
-    stored = layers.sink_layer_blobs(downloads.where("fetched"), bronze, layers.HTML_TYPE)
+    if tried.metrics["fetched"]:
+        stored = layers.sink_layer_blobs(downloads.where("fetched"), bronze, layers.HTML_TYPE)
 
     outcome = (
         F.when(F.col("exists"), "exists")
@@ -73,7 +75,10 @@ def bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str) ->
     silver = layers.silver_layer(spark, silver_path)
     candidates = extraction_candidates(pages).select("blob_path", "source_path")
     chosen = stage(skip_existing_outputs(candidates, silver.read(), ["source_path"]), "sources")
-    added = layers.sink_layer_blobs(_extract(chosen.rows, pages), silver, layers.TEXT_TYPE)
+    if chosen.count:
+        added = layers.sink_layer_blobs(_extract(chosen.rows, pages), silver, layers.TEXT_TYPE)
+    else:
+        added = Written.nothing(silver.read())
     return finished("extract", layers.extracted_texts(added.rows), extracted=added.count)
 
 

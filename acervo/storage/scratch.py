@@ -21,6 +21,11 @@ class Written:
     rows: DataFrame
     metrics: dict[str, object]
 
+    @staticmethod
+    def nothing(like: DataFrame) -> "Written":
+        """What stands for a write that was not needed."""
+        return Written(like.limit(0), {"rows": 0})
+
     @property
     def count(self) -> int:
         return self.metrics["rows"]

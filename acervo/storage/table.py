@@ -199,7 +199,7 @@ class Table:
     def _add(self, rows: DataFrame, write_id: WriteId | None, is_upsert: bool) -> Written:
         base = self.version()
         if base.has(write_id):
-            return Written(rows.limit(0), {"rows": 0})
+            return Written.nothing(rows)
         draft = self.draft(rows)
         if draft.count:
             parts = [*base.parts, Part(draft.location, is_upsert)]

@@ -76,6 +76,7 @@ def has_direction(vector, width=64) -> bool:
     return is_sound(vector, width) and any(vector)
 
 
+@cache
 def is_letter_or_number(character: str) -> bool:
     return unicodedata.category(character)[0] in "LN"
 
@@ -84,6 +85,7 @@ def words(text: str) -> list[str]:
     return ["".join(run) for keep, run in groupby(text.lower(), is_letter_or_number) if keep]
 
 
+@cache
 def hashed(text: str, width: int, limit: int | None = None) -> list[float]:
     counts = np.zeros(width)
     for word in words(text)[:limit]:

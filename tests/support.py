@@ -74,9 +74,11 @@ def _sort_key(value) -> tuple:
 
 
 def _is_close(a, b) -> bool:
+    if a == b:
+        return True
     if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
         return len(a) == len(b) and all(map(_is_close, a, b))
     if isinstance(a, float) and isinstance(b, (int, float)):
         both_nan = math.isnan(a) and math.isnan(b)
         return both_nan or math.isclose(a, b, rel_tol=TOLERANCE, abs_tol=TOLERANCE)
-    return a == b
+    return False
