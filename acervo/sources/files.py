@@ -6,7 +6,10 @@ through Arrow's file systems, which cover local and mounted disks, HDFS, S3 and
 """
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,7 +25,8 @@ from acervo.storage.scratch import stage
 MAX_NAME_BYTES = 255
 MAX_PATH_BYTES = 4095
 FAN_OUT_LEVELS = 2
-READ_BATCH_BYTES = 32 << 20
+FILES_IN_MEMORY = 256
+REMOTE_THREADS = 16
 
 _ENTRY_DDL = "blob_path string, is_folder boolean, n_bytes bigint, modified_at timestamp"
 _ENTRY_TYPE = pa.struct(
@@ -56,14 +60,17 @@ def export_files(objects: DataFrame, root: str, flat: bool = False) -> DataFrame
 
     def write(batches: Batches) -> Batches:
         filesystem, base = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            refused = batch["reason"].is_valid()
-            for row in batch.filter(batch["reason"].is_null()).to_pylist():
-                target = f"{base}/{row['blob_path']}"
-                filesystem.create_dir(posixpath.dirname(target))
-                with filesystem.open_output_stream(target, compression=None) as stream:
-                    stream.write(row["content"])
-            yield batch.filter(refused).select(["blob_path", "reason"])
+
+        def write_file(row: dict) -> None:
+            target = f"{base}/{row['blob_path']}"
+            filesystem.create_dir(posixpath.dirname(target))
+            with filesystem.open_output_stream(target, compression=None) as stream:
+                stream.write(row["content"])
+
+        with _file_mapper(filesystem) as for_each:
+            for batch in batches:
+                list(for_each(write_file, batch.filter(batch["reason"].is_null()).to_pylist()))
+                yield batch.filter(batch["reason"].is_valid()).select(["blob_path", "reason"])
 
     return stage(checked.mapInArrow(write, "blob_path string, reason string"), "unexported").rows
 
@@ -103,15 +110,12 @@ def read_files(manifest: DataFrame, root: str) -> DataFrame:
 
     def read(batches: Batches) -> Batches:
         filesystem, base = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            contents, held = [], 0
-            for end, path in enumerate(batch["blob_path"].to_pylist(), start=1):
-                contents.append(_try_read(filesystem, f"{base}/{path}"))
-                held += len(contents[-1] or b"")
-                if held >= READ_BATCH_BYTES or end == len(batch):
-                    done = batch.slice(end - len(contents), len(contents))
-                    yield done.append_column("content", pa.array(contents, pa.binary()))
-                    contents, held = [], 0
+        with _file_mapper(filesystem) as for_each:
+            for batch in batches:
+                for group in pa.table(batch).to_batches(FILES_IN_MEMORY):
+                    paths = [f"{base}/{path}" for path in group["blob_path"].to_pylist()]
+                    contents = list(for_each(partial(_try_read, filesystem), paths))
+                    yield group.append_column("content", pa.array(contents, pa.binary()))
 
     schema = StructType([*manifest.schema, StructField("content", BinaryType())])
     return manifest.mapInArrow(read, schema)
@@ -172,6 +176,13 @@ def _open_folders(entries: DataFrame, uri: str, to_any_depth: bool) -> DataFrame
     return entries.mapInArrow(list_entries, _ENTRY_DDL)
 
 
+@contextmanager
+def _file_mapper(filesystem: fs.FileSystem) -> Iterator[Callable]:
+    """A `map` that overlaps the waiting for a remote store, and a plain one for a disk."""
+    with ThreadPoolExecutor(REMOTE_THREADS) as pool:
+        yield map if isinstance(filesystem, fs.LocalFileSystem) else pool.map
+
+
 def _try_read(filesystem: fs.FileSystem, path: str) -> bytes | None:
     try:
         with filesystem.open_input_stream(path, compression=None) as stream:

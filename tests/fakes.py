@@ -39,6 +39,14 @@ class ScriptedWeb:
         pass
 
 
+class RingOfPages(ScriptedWeb):
+    """Five pages, each of which links to itself and to the next."""
+
+    def request(self, method, url, **options):
+        record(self.log, url)
+        return response(200, f"<a href={url}></a><a href=http://h/{(int(url[-1]) + 1) % 5}></a>")
+
+
 class HostedModels(ScriptedWeb):
     """Each model fails for a text that names it after the word 'break'."""
 

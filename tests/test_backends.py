@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -13,11 +14,12 @@ from acervo.backends.encoders import HashingEncoder, ModelEncoder
 from acervo.backends.http import HttpClient
 from acervo.backends.models import DocumentModels, KeywordLabeller, LocalEmbedder
 from acervo.backends.transports import HttpTransport
-from acervo.operators.crawl import fetch_pages, visit_portals
+from acervo.operators import crawl
+from acervo.operators.crawl import fetch_pages, follow_links, read_links, visit_portals
 from acervo.operators.enrich import embed_corpus, enrich_documents
 from acervo.operators.requests import embed_text_batches
 from tests.by_hand.basics import hashed
-from tests.fakes import HostedModels, ScriptedWeb, WatchedEncoder, record, recorded
+from tests.fakes import HostedModels, RingOfPages, ScriptedWeb, WatchedEncoder, record, recorded
 from tests.support import plan_of, rows_of
 
 # This credential is made up for the test.
@@ -58,6 +60,14 @@ def test_each_of_many_addresses_gets_its_own_page(spark, log):
     assert downloads.where("html = concat('página ', url)").count() == 1300
 
 
+def test_live_crawl_requests_each_address_once(spark, log):
+    visit = partial(read_links, transport=HttpTransport(client(RingOfPages, log)))
+    with patch.object(crawl, "LEVELS_PER_PLAN", 2):
+        reached = follow_links(column_of(spark, "url", "http://h/0"), visit)
+    assert rows_of(reached, "url", "depth") == [(f"http://h/{n}", n) for n in range(5)]
+    assert recorded(log) == [f"http://h/{n}" for n in range(5)]
+
+
 def test_portals_get_one_attempt(spark, log):
     portals = column_of(spark, "url", "http://h/500-200", "http://h/200", "http://h/200")
     visits = visit_portals(portals, HttpTransport(client(ScriptedWeb, log)))

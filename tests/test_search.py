@@ -14,7 +14,7 @@ from acervo.search.index import VectorIndex, approximate_top_k
 from acervo.search.ranking import Ranking, cosine_top_k
 from acervo.storage.scratch import stage
 from tests.by_hand.basics import score_matrix
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 WIDTH = 12
 
@@ -96,6 +96,12 @@ def test_calibrated_index_reaches_its_recall(queries, points, scores):
     assert recall(hits, scores, 5) >= 0.93
 
 
+def test_search_without_an_index_forms_no_rows_of_pairs(queries, points, scores):
+    hits = approximate_top_k(queries, points, Ranking(5, ["id"]), WIDTH)
+    assert "Join" not in plan_of(hits) and "Cartesian" not in plan_of(hits)
+    assert recall(hits, scores, 5) >= 0.999
+
+
 def test_stored_index_answers_any_number_of_queries(spark, queries, points, scores, tmp_path):
     VectorIndex.build(points, WIDTH).save(tmp_path)
     index, ranking = VectorIndex.load(spark, tmp_path), Ranking(5, ["id"])
