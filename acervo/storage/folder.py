@@ -22,6 +22,9 @@ class Folder:
         """The path with special characters percent-encoded."""
         return self._root.toUri().toASCIIString()
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._root)
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -97,6 +97,8 @@ class Table:
         """The given version, or the latest. Version 0 is the files that lay in the folder."""
         number = self._latest_number() if number is None else number
         if number == 0:
+            if self.folder.is_file():
+                raise NotADirectoryError(f"{self.folder.path} is a file, not a table's folder")
             pattern = f"*.{self._format.name}"
             return Version(parts=[Part(pattern)] if self.folder.glob(pattern) else [])
         stored = self.folder.read_json(_version_file(number))
