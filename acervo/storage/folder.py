@@ -71,5 +71,9 @@ class Folder:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. Only for folders that this run has made."""
+        self._fs.delete(self._root, True)
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

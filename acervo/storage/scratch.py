@@ -31,6 +31,17 @@ class Written:
         return self.metrics["rows"]
 
 
+@dataclass(frozen=True)
+class Staged(Written):
+    """Rows in a scratch table of their own."""
+
+    _folder: Folder
+
+    def release(self) -> None:
+        """Give the table's space back before the application ends. The rows are then gone."""
+        self._folder.remove()
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -44,7 +55,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_roots[context]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(rows: DataFrame, purpose: str, **metrics: Column) -> Written:
+def stage(rows: DataFrame, purpose: str, **metrics: Column) -> Staged:
     """Compute `rows` once into a scratch table, with the aggregates in `metrics` as a by-product.
 
     This cuts the lineage in a way that survives lost executors, so downloads and model calls are
@@ -54,7 +65,8 @@ def stage(rows: DataFrame, purpose: str, **metrics: Column) -> Written:
     path = scratch_path(spark, purpose)
     observed, observation = observe(rows, **metrics)
     observed.write.parquet(path)
-    return Written(spark.read.schema(rows.schema).parquet(path), observation.get)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return Staged(stored, observation.get, Folder(spark, path))
 
 
 def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
