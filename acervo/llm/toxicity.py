@@ -34,6 +34,7 @@ _STEM_BYTES = (5, 7)
 # The blank positions between texts, which no filter reaches across. Their bucket is 0.
 _MARGIN = max(FILTER_WIDTHS) - 1
 _THRESHOLD_STEPS = 100
+_EXPECTED_MARKERS = 8
 
 
 @dataclass(frozen=True)
@@ -116,8 +117,8 @@ class ToxicityModel:
         sample: LabelledSample,
         dim: int = 8,
         filters_per_width: int = 6,
-        steps: int = 600,
-        embedding_rate: float = 0.02,
+        steps: int = 500,
+        embedding_rate: float = 0.2,
         seed: int = 0,
     ) -> "ToxicityModel":
         """Fit all weights by backpropagation.
@@ -127,9 +128,9 @@ class ToxicityModel:
         as each bucket's evidence for label 1, and the filters start by reading it.
         """
         rng = np.random.default_rng(seed)
-        texts, evidence = _hash_sample(sample)
+        texts, frequencies = _hash_sample(sample)
         embeddings = rng.standard_normal((1 << _BUCKET_BITS, dim), np.float32) * np.float32(0.01)
-        embeddings[:, 0] = evidence / len(texts.buckets)
+        embeddings[:, 0] = 3 * _evidence(frequencies) / len(texts.buckets)
         n_filters = filters_per_width * len(FILTER_WIDTHS)
         filters = rng.normal(0, 0.1, (n_filters, (_MARGIN + 1) * dim))
         filters[:, 0] += 1
@@ -248,16 +249,26 @@ def _reach(filters: np.ndarray) -> np.ndarray:
 
 
 def _hash_sample(sample: LabelledSample) -> tuple[HashedTexts, np.ndarray]:
-    """The hashed texts, and for each bucket a cautious log odds ratio in favour of label 1."""
+    """The hashed texts, and for each label the number of its texts that use each bucket."""
     parts, frequencies = [HashedTexts.of(sample.texts[:0])], np.zeros((2, 1 << _BUCKET_BITS))
     for rows in text_slices(sample.texts):
         parts.append(HashedTexts.of(sample.texts[rows]))
         for label in (0, 1):
             texts = parts[-1].take(np.flatnonzero(sample.labels[rows] == label))
             frequencies[label] += texts.document_frequencies()
-    clean, toxic = frequencies
-    odds = (sample.labels.sum() + 1) / ((1 - sample.labels).sum() + 1)
-    # A bucket's first toxic text does not count: that would only memorise the text.
-    evidence = np.log(np.maximum(toxic, 1) / (1 + clean * max(odds, 0.5)))
-    joined = HashedTexts(np.hstack([p.buckets for p in parts]), np.hstack([p.sizes for p in parts]))
-    return joined, np.clip(evidence, 0, 3)
+    buckets, sizes = zip(*((part.buckets, part.sizes) for part in parts))
+    return HashedTexts(np.hstack(buckets), np.hstack(sizes)), frequencies
+
+
+def _evidence(frequencies: np.ndarray) -> np.ndarray:
+    """From 0 to 1, how surely and how strongly each bucket marks label 1.
+
+    The likelihood ratio has to outweigh the number of buckets tried. Otherwise the rare words that
+    happen to occur only in toxic texts would be taken for insults.
+    """
+    n_texts = frequencies.sum(axis=0)
+    expected = np.outer(frequencies.sum(axis=1) / max(n_texts.sum(), 1), n_texts)
+    log_ratio = (frequencies * np.log((frequencies + 1e-9) / (expected + 1e-9))).sum(axis=0)
+    log_prior = np.log(_EXPECTED_MARKERS / (np.count_nonzero(n_texts > 1) + _EXPECTED_MARKERS))
+    precision = frequencies[1] / np.maximum(n_texts, 1) * (frequencies[1] > expected[1])
+    return sigmoid(log_ratio + log_prior) * precision**2
