@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acervo.llm.corpus import settle, texts_of
-from acervo.operators.relational import top_per_key
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -55,17 +54,22 @@ def labelled_sample(
     texts = texts_of(documents)
     present = usable_labels(labels, column).join(texts.select("doc_id"), "doc_id", "left_semi")
     known = settle(present, "labels", positive=F.count_if(F.col("label") == 1))
-    chosen = top_per_key(known.rows, ["label"], [F.xxhash64("doc_id")], bound.rows_per_label)
-    found = settle(texts.join(F.broadcast(chosen), "doc_id").distinct(), "sample")
-    sizes = found.rows.groupBy("label", "rank").agg(F.sum(F.octet_length("text")).alias("size"))
-    running = F.sum("size").over(Window.partitionBy("label").orderBy("rank"))
+    lot = F.xxhash64("doc_id")
+    negative, positive = (
+        known.rows.where(F.col("label") == label).orderBy(lot).limit(bound.rows_per_label)
+        for label in (0, 1)
+    )
+    found = settle(texts.join(F.broadcast(negative.union(positive)), "doc_id").distinct(), "sample")
+    sizes = found.rows.groupBy("label", "doc_id").agg(F.sum(F.octet_length("text")).alias("size"))
+    running = F.sum("size").over(Window.partitionBy("label").orderBy(lot))
     fitting = sizes.withColumn("size", running).where(F.col("size") <= bound.bytes_per_label)
-    sample = found.rows.join(F.broadcast(fitting), ["label", "rank"], "left_semi").toArrow()
+    sample = found.rows.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow()
     found.release()
 
     sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     sampled = sample["label"].to_numpy()
-    shift = _log_odds(known.metrics["positive"], known.count) - _log_odds(sampled.sum(), len(sample))
+    prior = _log_odds(known.metrics["positive"], known.count)
+    shift = prior - _log_odds(sampled.sum(), len(sample))
     return LabelledSample(sample["text"].combine_chunks(), sampled, shift)
 
 
