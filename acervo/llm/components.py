@@ -43,4 +43,5 @@ def _small_stars(edges: DataFrame) -> DataFrame:
     """Hang every node and its smaller neighbours on the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return lookup(edges, least, "node", "inner").select(moved, "least").toDF("node", "root").distinct()
+    stars = lookup(edges, least, "node", "inner").select(moved, "least")
+    return stars.toDF("node", "root").distinct()

@@ -30,7 +30,7 @@ _LEAKS = "doc_id long, item_id long, similarity double, first_word long, n_words
 
 @dataclass(frozen=True)
 class LeakRule:
-    """What counts as a leak, and how much of the benchmark is broadcast for one pass over the corpus.
+    """What counts as a leak, and how much of the benchmark one pass over the corpus broadcasts.
 
     `similarity` is the weighted share of an item's shingles that lie in a window of its length. A
     shingle weighs less the more items have it, so a common instruction alone is no leak. A word
@@ -65,7 +65,8 @@ class BenchmarkIndex:
         item = owners(np.asarray(pc.list_value_length(items["shingles"])))
         keys = _item_shingle(item, np.asarray(pc.list_flatten(items["shingles"])))
         weights, order = np.asarray(pc.list_flatten(items["weights"])), np.argsort(keys)
-        self._keys, self._weights, self._totals = keys[order], weights[order], np.bincount(item, weights)
+        self._keys, self._weights = keys[order], weights[order]
+        self._totals = np.bincount(item, weights)
 
     def leaks(self, batch: pa.RecordBatch) -> dict:
         """The best window of each text for each item that it holds; of equals the first."""
@@ -92,11 +93,17 @@ class BenchmarkIndex:
             text, item = np.searchsorted(words.offsets, position, "right") - 1, items[window]
             latest = np.maximum(words.counts[text] - self._lengths[item], 0)
             start = np.clip(position - words.offsets[text] - skips[window], 0, latest)
-            found.append(np.stack([text, item, start])[:, position + size <= words.offsets[text + 1]])
+            within_text = position + size <= words.offsets[text + 1]
+            found.append(np.stack([text, item, start])[:, within_text])
         return np.unique(np.hstack(found), axis=1)
 
     def _similarities(
-        self, words: Words, text: np.ndarray, item: np.ndarray, start: np.ndarray, length: np.ndarray
+        self,
+        words: Words,
+        text: np.ndarray,
+        item: np.ndarray,
+        start: np.ndarray,
+        length: np.ndarray,
     ) -> np.ndarray:
         held = np.zeros(len(text))
         if not len(text):
@@ -114,7 +121,9 @@ class BenchmarkIndex:
         return held / self._totals[item]
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """`doc_id, item_id, similarity, first_word, n_words` for each row and each item that it holds.
 
     `benchmark` has `item_id, text`. Items that are null or shorter than one shingle match nothing,
@@ -134,7 +143,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
 def flag_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
-    """`doc_id, contaminated, n_items, similarity, item_id` for each id, the last two of its best leak.
+    """`doc_id, contaminated, n_items` for each id, and `similarity, item_id` of its best leak.
 
     Of equally similar items the least is named. A clean document has similarity 0 and no item.
     """
@@ -178,7 +187,10 @@ def _weighted_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     weighted = lookup(uses, uses.groupBy("shingle").agg(weight), "shingle", "inner")
     lists = weighted.groupBy("item").agg(F.collect_list(F.struct("shingle", "weight")).alias("all"))
     return items.rows.join(lists, "item").select(
-        "item_id", "words", F.col("all.shingle").alias("shingles"), F.col("all.weight").alias("weights")
+        "item_id",
+        "words",
+        F.col("all.shingle").alias("shingles"),
+        F.col("all.weight").alias("weights"),
     )
 
 

@@ -16,22 +16,23 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     passes = F.ceil(F.log2(F.greatest(F.size(values), F.lit(2)))).cast("int")
 
     def widen(totals: Column, level: Column) -> Column:
-        reach = F.pow(2, level).cast("int")
-        return F.transform(totals, lambda x, i: combine(x, F.nvl(F.get(totals, i - reach), F.lit(0))))
+        reach, zero = F.pow(2, level).cast("int"), F.lit(0)
+        return F.transform(totals, lambda x, i: combine(x, F.nvl(F.get(totals, i - reach), zero)))
 
     return F.aggregate(F.sequence(F.lit(0), passes - 1), values, widen)
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """`start, end, value` of the leftmost non-overlapping matches, in code points, end exclusive."""
+    """`start, end, value` of the leftmost non-overlapping matches; code points, end exclusive."""
 
     def locate(found: Column) -> Column:
         before = F.slice(F.split(text, pattern), 1, F.size(found))
-        steps = F.zip_with(before, found, lambda skipped, value: F.length(skipped) + F.length(value))
+        steps = F.zip_with(before, found, lambda gap, value: F.length(gap) + F.length(value))
         return F.zip_with(found, running(steps, lambda a, b: a + b), span)
 
     def span(value: Column, end: Column) -> Column:
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        start = end - F.length(value)
+        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
 
     def locate_any(found: Column) -> Column:
         return F.when(F.size(found) > 0, locate(found)).otherwise(F.array())
@@ -40,7 +41,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def quantile_bounds(rows: DataFrame, value: Column, n_buckets: int) -> list[int]:
-    """Up to `n_buckets` of the integers `value`, the least first, that cut the rows about evenly."""
+    """Up to `n_buckets` of the integers `value`, from the least on, that cut the rows evenly."""
     shares = [n / n_buckets for n in range(n_buckets)]
     cuts = F.percentile_approx(value, shares, max(1000, 4 * n_buckets))
     least, bounds = rows.agg(F.min(value), cuts).first()
@@ -52,6 +53,7 @@ def bucket_of(bounds: Sequence[int], value: Column) -> Column:
     strides = F.lit([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)])
 
     def advance(count: Column, stride: Column) -> Column:
-        return F.when(number_at(bounds, count + stride - 1) <= value, count + stride).otherwise(count)
+        is_passed = number_at(bounds, count + stride - 1) <= value
+        return F.when(is_passed, count + stride).otherwise(count)
 
     return F.aggregate(strides, F.lit(0), advance)

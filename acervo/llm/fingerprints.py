@@ -40,7 +40,8 @@ class Anchors:
         raw = np.frombuffer(base64.b64decode(data), np.uint8)
         values = octets(raw)[:-1:_ANCHOR_BYTES].view(np.int64) & ((1 << 8 * _ANCHOR_BYTES) - 1)
         counts, travelled = np.diff(bounds) // 8, offsets_of(values & 255)
-        return Anchors(values >> 8, travelled[1:] - np.repeat(travelled[bounds[:-1] // 8], counts), counts)
+        ends = travelled[1:] - np.repeat(travelled[bounds[:-1] // 8], counts)
+        return Anchors(values >> 8, ends, counts)
 
     def fingerprints(self) -> pa.Array:
         gaps = np.where(ranges(0, self.counts) == 0, self.ends, np.diff(self.ends, prepend=0))
@@ -73,7 +74,7 @@ class Anchors:
 
 @dataclass(frozen=True)
 class Syncmers:
-    """The choice of anchors: about one in `(k - s + 1) / 2` positions, more in very regular text."""
+    """The choice of anchors: one in about `(k - s + 1) / 2` positions, more in monotonous text."""
 
     k: int = 40
     s: int = 8
@@ -95,7 +96,8 @@ class Syncmers:
         closed &= np.repeat(np.diff(bounds) >= self.k, np.diff(bounds))
         starts = np.flatnonzero(closed)
         counts = np.diff(np.searchsorted(starts, bounds))
-        hashes = hash_spans(data, starts, np.full(len(starts), self.k)) >> np.uint64(64 - _HASH_BITS)
+        hashes = hash_spans(data, starts, np.full(len(starts), self.k))
+        hashes >>= np.uint64(64 - _HASH_BITS)
         return Anchors(hashes.view(np.int64), starts - np.repeat(bounds[:-1], counts) + 1, counts)
 
 

@@ -273,7 +273,9 @@ def _sweep(counts: DataFrame, conditions: Conditions, settings: ModelSettings) -
     return tables
 
 
-def _sum_by_class(blocks: DataFrame, width: int, add: Callable, settings: ModelSettings) -> np.ndarray:
+def _sum_by_class(
+    blocks: DataFrame, width: int, add: Callable, settings: ModelSettings
+) -> np.ndarray:
     """The total of what `add` puts into `width` numbers per class for each block's keys and counts.
 
     The tasks' sums are added up in the cluster, range by range, and only the total is collected.

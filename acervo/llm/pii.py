@@ -36,11 +36,12 @@ def _parts_are_bytes(address: Column) -> Column:
 def _passes_luhn(number: Column) -> Column:
     digits = F.split(F.reverse(_digits(number)), "")
     doubled = F.transform(digits, lambda digit, place: digit.cast("int") * (1 + place % 2))
-    return F.aggregate(doubled, F.lit(0), lambda total, n: total + n - 9 * (n > 9).cast("int")) % 10 == 0
+    checksum = F.aggregate(doubled, F.lit(0), lambda total, n: total + n - 9 * (n > 9).cast("int"))
+    return checksum % 10 == 0
 
 
-# For each kind, its pattern and the test that a match must pass. The patterns start only where a
-# run of their characters starts and never backtrack, so very long runs take linear time and no stack.
+# For each kind, its pattern and the test that a match must pass. The patterns are written so that
+# very long runs of their characters take linear time and no stack.
 ENTITY_KINDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "email": (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -86,9 +87,9 @@ def find_personal_data(documents: DataFrame, rule: DisclosureRule = DisclosureRu
     """`doc_id, spans` for every row; a span has `start, end, kind, replacement`.
 
     Positions are code points, the end excluded. The spans are ordered by kind, as in `ENTITY_KINDS`
-    and then `term`, and by start. Entities of different kinds may overlap. A null or empty text, and
-    any other without an entity, has no spans. Repeated rows each get a row and count as documents,
-    but as one text.
+    and then `term`, and by start. Entities of different kinds may overlap. A null or empty text,
+    and any other without an entity, has no spans. Repeated rows each get a row and count as
+    documents, but as one text.
     """
     found = _with_spans(documents.select("doc_id", "text"), rule)
     return found.select("row.doc_id", "spans")
@@ -120,13 +121,15 @@ def _with_spans(documents: DataFrame, rule: DisclosureRule) -> DataFrame:
 
     spans = F.concat(F.transform("entities", masked), F.coalesce("terms", F.array()))
     found = lookup(exposed, terms, "text_key").select("row", spans.alias("spans"))
-    return found.unionByName(rows.where(F.size("entities") == 0).select("row", F.array().alias("spans")))
+    clean = rows.where(F.size("entities") == 0).select("row", F.array().alias("spans"))
+    return found.unionByName(clean)
 
 
 def _disclosing_terms(exposed: DataFrame, documents: DataFrame, rule: DisclosureRule) -> DataFrame:
     """`text_key, terms`: the spans of the words that disclose one of the text's own entities."""
     mentions = settle(_recurring_entities(exposed, rule), "mentions").rows
-    suspects = exposed.join(mentions, "text_key", "left_semi").select("text_key", "text", "entities")
+    texts = exposed.select("text_key", "text", "entities")
+    suspects = texts.join(mentions, "text_key", "left_semi")
     blanked = _splice(F.col("text"), F.col("entities"), lambda _, size: F.repeat(F.lit(" "), size))
     suspects = with_computed(suspects.distinct(), blanked=blanked)
     words = suspects.select("text_key", F.inline(matches(F.col("blanked"), _WORD)))
@@ -135,7 +138,8 @@ def _disclosing_terms(exposed: DataFrame, documents: DataFrame, rule: Disclosure
     term, general = F.col("value"), rule.generalise(F.col("value"))
     forms = words.select("text_key", F.explode(F.array(term, general)).alias("form")).distinct()
     meetings = forms.join(mentions, "text_key")
-    risky = lookup(meetings, _disclosures(meetings, documents, rule), ["entity", "form"], "left_semi")
+    disclosures = _disclosures(meetings, documents, rule)
+    risky = lookup(meetings, disclosures, ["entity", "form"], "left_semi")
     risky = settle(risky.select("text_key", "form").distinct(), "risky").rows
 
     marked = words.withColumn("form", term).join(risky, ["text_key", "form"], "left_semi")
@@ -168,7 +172,7 @@ def _recurring_entities(exposed: DataFrame, rule: DisclosureRule) -> DataFrame:
 def _disclosures(meetings: DataFrame, documents: DataFrame, rule: DisclosureRule) -> DataFrame:
     """The pairs of `entity` and `form` (a term or its generalisation) that break the rule."""
     terms = F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0))
-    forms = let(terms, lambda own: F.concat(own, F.array_distinct(F.transform(own, rule.generalise))))
+    forms = let(terms, lambda own: F.array_union(own, F.transform(own, rule.generalise)))
     corpus_counts = spread(documents).select(F.explode(forms).alias("form")).groupBy("form").count()
     joint = meetings.groupBy("entity", "entity_documents", "form").agg(
         F.sum("copies").alias("together"), F.count("*").alias("texts")
@@ -179,7 +183,8 @@ def _disclosures(meetings: DataFrame, documents: DataFrame, rule: DisclosureRule
     information = F.log(n_documents / F.col("entity_documents"))
     pmi = information + F.log(F.col("together") / F.greatest("count", "together"))
     beyond_chance = F.col("texts") * pmi > F.log(n_documents)
-    return counted.where((pmi >= rule.threshold * information) & beyond_chance).select("entity", "form")
+    disclosing = counted.where((pmi >= rule.threshold * information) & beyond_chance)
+    return disclosing.select("entity", "form")
 
 
 def _span(place: Column, kind: Column, **more: Column) -> Column:

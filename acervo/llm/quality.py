@@ -39,7 +39,7 @@ _BYTE_GROUPS = [
     bytes(range(128, 256)),
     bytes(range(256)),
 ]
-_GROUP_OF_BYTE = np.array([[byte in group for group in _BYTE_GROUPS] for byte in range(256)]).argmax(1)
+_GROUP_OF_BYTE = np.argmax([[byte in group for group in _BYTE_GROUPS] for byte in range(256)], 1)
 _N_FEATURES = len(_BYTE_GROUPS) + 4 + _WORD_BUCKETS
 
 

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acervo.llm import decontamination, jaccard_join, language_model, packing, pii, quality, toxicity
+from acervo.llm import (
+    decontamination,
+    jaccard_join,
+    language_model,
+    packing,
+    pii,
+    quality,
+    toxicity,
+)
 from acervo.llm.token_counts import CountCache, count_tokens
 from acervo.llm.tokenizer import Tokenizer
 from acervo.llm.training import DEFAULT_THRESHOLD, in_fold
@@ -23,7 +31,7 @@ COUNTING_TOKENIZER = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `CORPUS_TABLES`, in a session that hands long texts to Python a few megabytes at once."""
+    """One of `CORPUS_TABLES`, in a session that hands texts to Python a few megabytes at once."""
     tables = Tables(spark, data_dir)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
     return spark.read.schema(CORPUS_TABLES[name]).parquet(tables.path(name))
@@ -38,7 +46,7 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's bytes and tokens, and whether it exceeds one sequence. The cache starts empty."""
+    """Each document's bytes and tokens, and whether it exceeds a sequence, from an empty cache."""
     documents = read_table(spark, data_dir, "documents")
     cache = CountCache(spark, scratch_path(spark, "token-counts"))
     counts = count_tokens(documents, Tokenizer.load(spark, COUNTING_TOKENIZER), cache).rows

@@ -80,7 +80,8 @@ class Conditions:
 
     def tables(self, context: np.ndarray, dish: np.ndarray, customers: np.ndarray) -> np.ndarray:
         rng = np.random.default_rng([self.seed, *context[:1], *dish[:1]])
-        return draw_tables(customers, self.appetite[context] * self.parent[dish], self.discount, rng)
+        rate = self.appetite[context] * self.parent[dish]
+        return draw_tables(customers, rate, self.discount, rng)
 
 
 @dataclass(frozen=True)
@@ -117,7 +118,8 @@ class Chain:
         total = self._parent_concentration + by_dish.sum()
         concentration = draw_concentration(self._customers, by_context, discount, rng)
         new_table = concentration + discount * by_context
-        seating = Seating(conditions, concentration, np.float32(new_table), np.float32(weights / total))
+        predictions = np.float32(weights / total)
+        seating = Seating(conditions, concentration, np.float32(new_table), predictions)
 
         used = np.flatnonzero(self._customers)
         appetite, parent = np.zeros((2, len(weights)), np.float32)
@@ -131,7 +133,8 @@ class Chain:
         rng, discount = self._rng, self._discount
         appetite = discount * rng.gamma(self._parent_concentration / discount + self._parent_tables)
         served, tables = np.flatnonzero(customers), np.zeros_like(customers)
-        tables[served] = draw_tables(customers[served], appetite * self._base[served], discount, rng)
+        rate = appetite * self._base[served]
+        tables[served] = draw_tables(customers[served], rate, discount, rng)
         self._parent_tables = tables.sum()
         self._parent_concentration = draw_concentration(
             customers.sum(keepdims=True), tables.sum(keepdims=True), discount, rng

@@ -54,8 +54,8 @@ class HammingIndex:
             for part in bounded_slices(sizes, _CANDIDATES_AT_ONCE):
                 query = np.repeat(asking[part], sizes[part])
                 stored = filed[ranges(starts[part], sizes[part])]
-                close = np.bitwise_count(queries[query] ^ self._fingerprints[stored]) <= self._radius
-                found.append(np.stack([query[close], stored[close]]))
+                distance = np.bitwise_count(queries[query] ^ self._fingerprints[stored])
+                found.append(np.stack([query, stored])[:, distance <= self._radius])
         return np.unique(np.hstack(found), axis=1)
 
 

@@ -5,6 +5,7 @@ insult counts as much in a long text as in a short one.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +93,7 @@ class ConvolutionPass:
     def gradients(self, d_logits: np.ndarray) -> tuple[Weights, np.ndarray, np.ndarray]:
         """Gradients of the dense weights; then embedding buckets, with a gradient for each use."""
         filters, bounds = self._weights["filters"], self._bounds
-        peaks = np.array([a + self._responses[:, a:b].argmax(1) for a, b in zip(bounds, bounds[1:])])
+        peaks = np.array([a + self._responses[:, a:b].argmax(1) for a, b in pairwise(bounds)])
         d_pooled = np.outer(d_logits, self._weights["output"]) * (self._pooled > 0)
         dense = {
             "filters": np.einsum("tf,tfw->fw", d_pooled, self._windows[peaks]) * _reach(filters),
@@ -199,7 +200,8 @@ def calibrate_thresholds(
     """
     step = F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step")
     labelled = scored.where(F.col("lang").isNotNull()).join(usable_labels(labels, column), "doc_id")
-    bins = labelled.groupBy("lang", step).agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
+    totals = F.sum("label").alias("toxic"), F.count("*").alias("n")
+    bins = labelled.groupBy("lang", step).agg(*totals)
     cuts = F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))).alias("cut")
     rejected = (F.col("step") >= F.col("cut")).cast("long")
     toxic, n = F.col("toxic"), F.col("n")
@@ -243,7 +245,7 @@ def remove_toxic(documents: DataFrame, labels: DataFrame, column: str = "toxic")
 
 
 def _reach(filters: np.ndarray) -> np.ndarray:
-    """Which weights each filter has. All widths share one matrix, the narrower padded with zeros."""
+    """Which weights each filter has. All widths share one matrix, padded with zeros."""
     widths = np.repeat(FILTER_WIDTHS, len(filters) // len(FILTER_WIDTHS))
     return np.arange(filters.shape[1]) * (_MARGIN + 1) // filters.shape[1] < widths[:, None]
 

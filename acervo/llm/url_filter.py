@@ -17,7 +17,10 @@ from acervo.operators.relational import last_per_key
 # Of entries for one pattern at one instant, the later action here prevails.
 ACTIONS = ["remove", "allow", "block"]
 # Scheme and user are optional. The groups are the host and the path.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -45,7 +48,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     valid_to = F.least("expires_at", "replaced_at")
     return (
         numbered.join(following, ["number", "pattern"], "left")
-        .where((F.col("action") != "remove") & (valid_to.isNull() | (valid_to > F.col("valid_from"))))
+        .where(F.col("action") != "remove")
+        .where(valid_to.isNull() | (valid_to > F.col("valid_from")))
         .select("pattern", "action", "valid_from", valid_to.alias("valid_to"))
     )
 
@@ -57,7 +61,7 @@ def judge_captures(
 
     Of the entries in force at `fetched_at`, the one with the longest domain and then the longest
     path decides; its `pattern, action, valid_from, valid_to` follow. They are null, and the capture
-    is not blocked, if there is none or if `url` or `fetched_at` is null. Other columns are not read.
+    is not blocked, if there is none or `url` or `fetched_at` is null. Other columns are not read.
 
     The as-of join is an equi-join on pattern and epoch, the list's history being cut into
     `n_epochs` periods with about as many entries each. So a capture meets only the intervals of

@@ -64,7 +64,8 @@ def test_convolution_gradients_match_finite_differences(toxicity_model):
     weights = {name: values.astype(float) for name, values in toxicity_model.weights.items()}
     table = toxicity_model.embeddings.astype(float)
     hashed = toxicity.HashedTexts.of(pa.array([texts.prose(1, 30), inserted(2, 30, "zlotch")]))
-    dense, buckets, d_vectors = toxicity.ConvolutionPass(table, weights, hashed).gradients(np.ones(2))
+    forward = toxicity.ConvolutionPass(table, weights, hashed)
+    dense, buckets, d_vectors = forward.gradients(np.ones(2))
     d_table = np.zeros_like(table)
     for used in buckets:
         np.add.at(d_table, used, d_vectors)

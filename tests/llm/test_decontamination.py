@@ -71,8 +71,8 @@ def test_an_instruction_that_all_items_share_is_no_leak(spark):
 def test_odd_documents_against_odd_items(spark, odd):
     last_words = " ".join(texts.prose(0, 12_000).split()[-20:])
     items = [(1, None), (2, ""), (3, "tie of words"), (5, last_words), (4, last_words)] * 2
-    benchmark = texts.with_clashing_columns(texts.frame(spark, items).withColumnRenamed("doc_id", "n"))
-    benchmark = benchmark.withColumn("item_id", benchmark["n"])
+    benchmark = texts.with_clashing_columns(texts.frame(spark, items))
+    benchmark = benchmark.withColumn("item_id", benchmark["doc_id"])
     flags = rows_of(flag_contaminated(odd, benchmark))
     assert len(flags) == len({doc_id for doc_id, _ in texts.odd_documents()})
     assert [flag for flag in flags if flag[1]] == [(8, True, 2, 1.0, 4)]

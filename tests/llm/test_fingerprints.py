@@ -77,7 +77,8 @@ def test_odd_texts_have_equal_fingerprints_only_if_they_are_equal(odd):
 
 def test_anchors_locate_a_shared_passage(spark):
     passage = texts.prose(1, 60)
-    rows = [(1, f"{texts.prose(2, 30)} {passage}"), (2, f"{passage} {texts.prose(3, 90)}"), (3, None)]
+    before, after = texts.prose(2, 30), texts.prose(3, 90)
+    rows = [(1, f"{before} {passage}"), (2, f"{passage} {after}"), (3, None)]
     anchors = rows_of(list_anchors(texts.frame(spark, rows)))
     spans = [
         {anchor: text.encode()[start:end] for own, anchor, start, end in anchors if own == doc_id}

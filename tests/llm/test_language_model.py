@@ -39,7 +39,8 @@ def table_probabilities(customers: int, rate: float, discount: float) -> np.ndar
 @pytest.mark.parametrize("discount", [0.2, 0.75])
 @pytest.mark.parametrize(("customers", "rate"), [(1, 5), (2, 0.3), (9, 2), (300, 8), (3000, 40)])
 def test_tables_follow_their_exact_distribution(customers, rate, discount):
-    drawn = draw_tables(np.full(20_000, customers), np.full(20_000, rate), discount, np.random.default_rng(0))
+    dishes = np.full(20_000, customers), np.full(20_000, rate)
+    drawn = draw_tables(*dishes, discount, np.random.default_rng(0))
     seen = np.bincount(drawn, minlength=customers + 1) / len(drawn)
     assert np.abs(np.cumsum(seen - table_probabilities(customers, rate, discount))).max() < 0.03
 
@@ -88,7 +89,8 @@ def test_scores_are_the_averaged_predictions_of_a_proper_distribution(spark, mod
 def test_relays_and_partitions_change_no_score(spark, model):
     documents = texts.frame(spark, [(n, f"the the red {texts.prose(n, n)}") for n in range(30)])
     relayed = replace(model, totals=replace(model.totals, settings=replace(SMALL, fan_out=2)))
-    assert rows_of(score_texts(documents.coalesce(1), relayed)) == rows_of(score_texts(documents, model))
+    expected = rows_of(score_texts(documents, model))
+    assert rows_of(score_texts(documents.coalesce(1), relayed)) == expected
 
 
 def test_odd_rows_are_learnt_and_scored(odd):

@@ -70,7 +70,7 @@ def test_cache_encodes_each_distinct_text_once_per_tokenizer(spark, odd, loaded,
     assert count_tokens(odd, loaded[WORD_BPE], cache, F.lower).n_encoded == n_distinct - 1
 
 
-@given(st.lists(st.integers(1, 12), min_size=1, max_size=30), st.lists(st.integers(1, 12), max_size=30))
+@given(st.lists(st.integers(1, 12), max_size=30), st.lists(st.integers(1, 12), max_size=30))
 def test_sweep_gives_each_piece_the_tightest_gap_left_by_longer_ones(lengths, gaps):
     lengths, free, expected = [12, *lengths], sorted(gaps), []
     for length in sorted(lengths, reverse=True):
@@ -91,7 +91,7 @@ def test_sweep_gives_each_piece_the_tightest_gap_left_by_longer_ones(lengths, ga
 
 
 def test_odd_documents_come_back_from_their_sequences(odd, loaded):
-    packed = pack(cut_into_pieces(odd, loaded[WORD_BPE], end_id=1, capacity=64), capacity=64).cache()
+    packed = pack(cut_into_pieces(odd, loaded[WORD_BPE], end_id=1, capacity=64), 64).cache()
     pieces = packed.select("doc_id", "piece", "start", "length", F.crc32("ids"))
     assert_same_rows(rows_of(pieces), by_hand.pieces(texts.odd_documents(), 64))
     assert_gapless(rows_of(packed, "sequence_id", "offset", "length"), 64)

@@ -32,18 +32,15 @@ def verdict(url: str, fetched_at, entries: list[tuple]) -> tuple:
 
 @pytest.mark.parametrize("n_epochs", [1, 7])
 def test_verdicts_match_a_replay_of_the_list(spark, n_epochs):
-    generator = random.Random(n_epochs)
+    pick = random.Random(n_epochs).choice
     hosts = ["a.example", "www.a.example", "x.www.a.example", "ba.example", "b.example"]
     places = [host + path for host in hosts for path in ("", "/shop", "/shop/cart", "/shopping")]
 
     def day():
-        return at(generator.randrange(30))
+        return at(pick(range(30)))
 
-    entries = [
-        (generator.choice(places), generator.choice(ACTIONS), day(), generator.choice([None, day()]))
-        for _ in range(120)
-    ]
-    urls = [f"https://{generator.choice(places) if n % 3 else places[0]}?q=/shop" for n in range(600)]
+    entries = [(pick(places), pick(ACTIONS), day(), pick([None, day()])) for _ in range(120)]
+    urls = [f"https://{pick(places) if n % 3 else places[0]}?q=/shop" for n in range(600)]
     captures = [(n, url, day()) for n, url in enumerate(urls)]
     judged = judge_captures(
         spark.createDataFrame(captures, CAPTURES),
@@ -56,7 +53,8 @@ def test_verdicts_match_a_replay_of_the_list(spark, n_epochs):
 
 
 def test_odd_entries_and_captures(spark):
-    entries = [("HTTP://Bad.Example./", " Block ", at(1), None), ("bad.example", "remove", at(5), None)]
+    entries = [("HTTP://Bad.Example./", " Block ", at(1), None)]
+    entries += [("bad.example", "remove", at(5), None)]
     entries += [("bad.example", "allow", at(1), None), ("[::1]", "block", at(1), at(3))]
     entries += [(None, "block", at(1), None), ("", "block", at(1), None), ("c", None, at(1), None)]
     entries += [("c", "block", None, None), ("c", "ban", at(1), None), ("c", "block", at(2), at(2))]
