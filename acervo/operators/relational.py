@@ -42,7 +42,7 @@ def top_per_key(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "left"
+    rows: DataFrame, table: DataFrame, on: ColumnOrName | list[ColumnOrName], how: str = "left"
 ) -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a `table` with one row per key.
 
@@ -86,7 +86,7 @@ def _pick_per_key(
     order: Sequence[ColumnOrName],
     totals: dict[str, Column],
 ) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
+    values = F.struct(*(name for name in rows.columns if name not in (*keys, *totals)))
     aggregates = [total.alias(name) for name, total in totals.items()]
     picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row"), *aggregates)
     return picked.select(*keys, "_row.*", *totals)

@@ -55,18 +55,23 @@ def repair_fallback_vectors(replies: DataFrame, warehouse_path: str) -> Outcome:
 
 
 def prune_snapshots(
-    spark: SparkSession, snapshots_path: str, keep_whole: int = WHOLE_SNAPSHOTS
+    spark: SparkSession,
+    snapshots_path: str,
+    keep_whole: int = WHOLE_SNAPSHOTS,
+    expire: bool = False,
 ) -> Outcome:
     """Drop from all but the newest snapshots the rows whose file recurs in a later one.
 
-    Only snapshots that lose rows are rewritten or removed, and all in one commit. The report names
-    the `retired` folders, whose space can then be reclaimed.
+    Only snapshots that lose rows are rewritten or removed, and all in one commit. With `expire`,
+    their old folders are deleted after that commit, if this run wrote them. Those of earlier runs
+    may still have readers; the report names them as `retired`, for the operator to delete.
     """
     store = SnapshotStore(spark, snapshots_path)
     before, names = store.scan(), store.names()
     older = store.scan(names[: max(len(names) - keep_whole, 0)])
     superseded = mark_superseded(older, among=before).where("superseded")
     losers = [row.snapshot_ts for row in superseded.select("snapshot_ts").distinct().collect()]
+    old_folders = [store.location(name) for name in losers]
     if losers:
         marked = mark_superseded(store.scan(losers), among=before)
         store.save_all(marked.where(~F.col("superseded")).drop("superseded"), drop=losers)
@@ -79,6 +84,7 @@ def prune_snapshots(
             F.count_if(~F.col("is_before")).alias("n_after"),
         )
     )
-    return finished(
-        "prune snapshots", sizes, pruned=len(losers), retired=store.table.retired_folders()
-    )
+    counted = stage(sizes, "snapshot-sizes").rows
+    expired = store.table.expire(old_folders) if expire else []
+    report = {"pruned": len(losers), "expired": expired, "retired": store.table.retired_folders()}
+    return finished("prune snapshots", counted, **report)

@@ -57,8 +57,9 @@ def latest_ticket_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop superseded rows from old snapshots; each snapshot's size before and after."""
-    return upkeep.prune_snapshots(spark, Workspace(spark, data_dir).seed_snapshots()).rows
+    """Free the space of superseded rows in old snapshots; each snapshot's size before and after."""
+    store = Workspace(spark, data_dir).seed_snapshots()
+    return upkeep.prune_snapshots(spark, store, expire=True).rows
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

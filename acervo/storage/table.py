@@ -3,17 +3,17 @@
 Spark's own `overwrite` deletes before it writes, and its `append` doubles rows when a job is
 retried. Here every write goes to a new subfolder of `data/` and only counts once a small file in
 `_versions/` names it, so a stop at any moment leaves the last complete version readable. A table
-takes one writer at a time. Stored files are never deleted; see `Table.retired_folders`.
+takes one writer at a time. Files of earlier runs are never deleted; see `Table.retired_folders`.
 """
 
+import json
+import posixpath
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from fnmatch import fnmatch
-from functools import reduce
-from itertools import accumulate, groupby, takewhile
-from operator import and_, itemgetter
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,8 @@ from acervo.storage.scratch import Written, observe
 
 MAX_OPEN_UPSERTS = 16
 
+_drafted_in_this_run: set[str] = set()
+
 
 class WriteId(NamedTuple):
     """Names a write. A table ignores a repeat of the last write it took from that writer."""
@@ -114,13 +116,22 @@ class Table:
         schema = self._declared or StructType.fromJson({"fields": version.fields})
         if not schema.fields:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        if not any(part.is_upsert for part in parts[1:]):
-            return self._scan(parts, schema)
-        return self._scan_through_upserts(parts, schema, version.key)
+        bulk, recent = _split_at_first_upsert(parts)
+        if not recent:
+            return self._scan(bulk, schema)
+        # Each upsert starts a generation. A row is hidden if a later one brought its key.
+        generation = _generation_of_file(recent)
+        old = self._scan(bulk, schema).withColumn("_generation", F.lit(0))
+        rows = old.unionByName(self._scan(recent, schema).withColumn("_generation", generation))
+        replaced, same_key = self._upserted_keys(recent, schema, version.key)
+        hidden = [*same_key, F.col("_generation") < F.col("_by")]
+        return lookup(rows, replaced, hidden, "left_anti").drop("_generation")
 
     def adopt(self, path: str) -> None:
         """Count files that lie elsewhere as rows of this table, without copying them."""
         base = self.version()
+        if any(part.is_upsert for part in base.parts):
+            raise ValueError(f"compact {self.folder.path} before it adopts more files")
         self.commit(base, [*base.parts, Part(Folder(self.spark, path).path)])
 
     def append(self, rows: DataFrame, write_id: WriteId | None = None) -> Written:
@@ -132,9 +143,25 @@ class Table:
         if not self.key:
             raise ValueError("an upsert needs a table with a key")
         written = self._add(rows, write_id, is_upsert=True)
-        self._fold_upserts()
+        self.fold_upserts()
         return written
 
+    def fold_upserts(self) -> None:
+        """Merge the open upserts into one if there are many, leaving the table's bulk untouched.
+
+        Rows appended between them join the bulk, unless an upsert has brought their key.
+        """
+        base = self.version()
+        bulk, recent = _split_at_first_upsert(base.parts)
+        if sum(part.is_upsert for part in recent) <= MAX_OPEN_UPSERTS:
+            return
+        rows = self.read_parts(recent, base)
+        if not all(part.is_upsert for part in recent):
+            replaced, same_key = self._upserted_keys(recent, rows.schema, base.key)
+            bulk.append(Part(self.draft(lookup(rows, replaced, same_key, "left_anti")).location))
+            rows = lookup(rows, replaced, same_key, "left_semi")
+        self.commit(base, [*bulk, Part(self.draft(rows).location, is_upsert=True)])
+
     def replace(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> Written:
         """Make `rows` the whole content of the table. They may derive from the table itself."""
         base, draft = self.version(), self.draft(rows)
@@ -160,6 +187,7 @@ class Table:
         observed, observation = observe(rows, **metrics)
         writer = observed.write.format(self._format.name).options(**self._format.write_options)
         writer.partitionBy(*split_by).save(self._resolve(location))
+        _drafted_in_this_run.add(self._resolve(location))
         return Draft(self._scan([Part(location)], rows.schema), observation.get, location)
 
     def commit(
@@ -198,6 +226,19 @@ class Table:
             retired += children - live if children & live else [folder]
         return sorted(map(self._resolve, retired))
 
+    def expire(self, locations: Iterable[str]) -> list[str]:
+        """Delete those of these parts that are retired and that this very run wrote; name them.
+
+        Frames that read an earlier version stop working. What other runs wrote is left alone.
+        """
+        retired, expired = set(self.retired_folders()), []
+        for path in map(self._resolve, locations):
+            itself_or_parent = {path, posixpath.dirname(path)}
+            if itself_or_parent & retired and itself_or_parent & _drafted_in_this_run:
+                Folder(self.spark, path).remove()
+                expired.append(path)
+        return expired
+
     def _add(self, rows: DataFrame, write_id: WriteId | None, is_upsert: bool) -> Written:
         base = self.version()
         if base.has(write_id):
@@ -210,34 +251,18 @@ class Table:
             self.commit(base, base.parts, draft.rows.schema)
         return draft
 
-    def _fold_upserts(self) -> None:
-        """Merge a long run of upserts into one, leaving the bulk of the table untouched."""
-        base = self.version()
-        run = len(list(takewhile(lambda part: part.is_upsert, reversed(base.parts[1:]))))
-        if run > MAX_OPEN_UPSERTS:
-            folded = self.draft(self.read_parts(base.parts[-run:], base))
-            self.commit(base, [*base.parts[:-run], Part(folded.location, is_upsert=True)])
-
     def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
         return reader.schema(schema).load([self._resolve(part.location) for part in parts])
 
-    def _scan_through_upserts(
-        self, parts: Sequence[Part], schema: StructType, key: Sequence[str]
-    ) -> DataFrame:
-        """Each upsert starts a generation. A row is hidden if a later one brought its key."""
-        generations = zip(accumulate(int(part.is_upsert) for part in parts), parts)
-        scans, upserts = [], []
-        for generation, members in groupby(generations, itemgetter(0)):
-            group = [part for _, part in members]
-            if scans:
-                upserts.append(self._scan(group[:1], schema).withColumn("_by", F.lit(generation)))
-            scans.append(self._scan(group, schema).withColumn("_generation", F.lit(generation)))
-        new_keys = [F.col(name).alias(f"_new_{name}") for name in key]
-        replaced = _union(upserts).groupBy(*new_keys).agg(F.max("_by").alias("_by"))
+    def _upserted_keys(
+        self, recent: Sequence[Part], schema: StructType, key: Sequence[str]
+    ) -> tuple[DataFrame, list[Column]]:
+        """Each upserted key with the last generation `_by` which it came, and how to join it."""
+        upserts = self._scan([part for part in recent if part.is_upsert], schema)
+        by_key = upserts.groupBy(*(F.col(name).alias(f"_new_{name}") for name in key))
         same_key = [F.equal_null(name, f"_new_{name}") for name in key]
-        hidden = reduce(and_, same_key, F.col("_generation") < F.col("_by"))
-        return lookup(_union(scans), replaced, hidden, "left_anti").drop("_generation")
+        return by_key.agg(F.max(_generation_of_file(recent)).alias("_by")), same_key
 
     def _resolve(self, location: str) -> str:
         return location if ":/" in location else f"{self.folder.path}/{location}"
@@ -258,5 +283,15 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def _split_at_first_upsert(parts: Sequence[Part]) -> tuple[list[Part], list[Part]]:
+    """The parts before and from the first upsert that has anything to hide."""
+    first = next((n for n, part in enumerate(parts) if n and part.is_upsert), len(parts))
+    return list(parts[:first]), list(parts[first:])
+
+
+def _generation_of_file(parts: Sequence[Part]) -> Column:
+    """The number of upserts up to a row's part, which the name of its file's folder tells."""
+    names = (posixpath.basename(part.location) for part in parts)
+    numbers = json.dumps(dict(zip(names, accumulate(int(part.is_upsert) for part in parts))))
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return F.from_json(F.lit(numbers), "map<string, int>")[folder]
