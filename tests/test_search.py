@@ -10,7 +10,7 @@ from acervo.operators.array_sums import sum_arrays
 from acervo.search.blocks import scan_tiles
 from acervo.search.counting import count_better_points, count_close_matches
 from acervo.search.grouping import group_under_representatives
-from acervo.search.index import VectorIndex, approximate_top_k
+from acervo.search.index import VectorIndex, approximate_top_k, nearest_neighbours
 from acervo.search.ranking import Ranking, cosine_top_k
 from acervo.storage.scratch import stage
 from tests.by_hand.basics import score_matrix
@@ -91,13 +91,25 @@ def test_counting_without_a_broadcast(queries, points, scores):
     assert rows_of(better) == list(enumerate((scores > 0.5).sum(axis=1)))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_equal_points_all_count_on_either_path(queries, points, broadcast_bytes):
+    copies = points.where("id IN (0, 3, 6)").select("vector", F.lit(1).alias("ticket"))
+    asking = queries.where("query_id = 0")
+    close = count_close_matches(asking, copies, "ticket", 0.75, WIDTH, broadcast_bytes)
+    assert rows_of(close) == [(0, 3, 1, 1.0)]
+
+
+def test_self_search_reaches_its_recall(points, scores):
+    assert recall(nearest_neighbours(points, Ranking(5, ["id"]), WIDTH, 0.0), scores, 5) >= 0.93
+
+
 def test_calibrated_index_reaches_its_recall(queries, points, scores):
-    hits = approximate_top_k(queries, points, Ranking(5, ["id"]), WIDTH, index_from=0)
+    hits = approximate_top_k(queries, points, Ranking(5, ["id"]), WIDTH)
     assert recall(hits, scores, 5) >= 0.93
 
 
-def test_search_without_an_index_forms_no_rows_of_pairs(queries, points, scores):
-    hits = approximate_top_k(queries, points, Ranking(5, ["id"]), WIDTH)
+def test_search_at_full_recall_forms_no_rows_of_pairs(queries, points, scores):
+    hits = approximate_top_k(queries, points, Ranking(5, ["id"]), WIDTH, recall=1.0)
     assert "Join" not in plan_of(hits) and "Cartesian" not in plan_of(hits)
     assert recall(hits, scores, 5) >= 0.999
 
@@ -111,7 +123,7 @@ def test_stored_index_answers_any_number_of_queries(spark, queries, points, scor
 
 
 def test_grouping_through_the_index(points, scores):
-    groups = group_under_representatives(points, "id", 0.9, WIDTH, block_rows=16, index_from=100)
+    groups = group_under_representatives(points, "id", 0.9, WIDTH, block_rows=16)
     members = rows_of(groups, "id", "representative")
     assert [member for member, _ in members] == list(range(len(scores)))
     assert min(scores[pair] for pair in members) >= 0.9
