@@ -52,6 +52,11 @@ class _WordDigests(dict):
 _WORD_DIGESTS = _WordDigests()
 
 
+def token_hashes(text: str) -> np.ndarray:
+    """A 32-bit hash of each of the text's tokens, in order."""
+    return np.frombuffer(b"".join(map(_WORD_DIGESTS.__getitem__, text.lower().split())), ">u4")
+
+
 class Encoder(ABC):
     """Turns texts into vectors of one width.
 
@@ -82,8 +87,7 @@ class HashingEncoder(Encoder):
     def encode(self, texts: Sequence[str], max_tokens: int | None = None) -> np.ndarray:
         counts = np.zeros((len(texts), self.width))
         for row, text in enumerate(texts):
-            digests = b"".join(map(_WORD_DIGESTS.__getitem__, text.lower().split()))
-            hashes = np.frombuffer(digests, ">u4")[:max_tokens]
+            hashes = token_hashes(text)[:max_tokens]
             counts[row] = np.bincount(hashes % self.width, minlength=self.width)
         return unit_rows(counts)
 

@@ -7,10 +7,12 @@ matrix, which is one pass over the pairs.
 
 Those few axes capture the broad topics. To tell the many rare issues apart, each word also gets a
 random signature, the stronger the more often an answer repeats that word from its question.
+
+Words are hashed into a fixed number of buckets, so every word counts and no vocabulary is kept.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,15 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acervo.backends.encoders import Encoder, tokenize
-from acervo.functions.text import tokens
+from acervo.backends.encoders import Encoder, token_hashes
 from acervo.matrices import to_matrix, to_vectors, unit_rows
 from acervo.operators.array_sums import sum_arrays
-from acervo.storage.scratch import stage
+from acervo.storage.scratch import Staged, stage
 from acervo.storage.table import Table
 
-MAX_WORDS = 1 << 15
-MIN_PAIRS_PER_WORD = 2
+WORD_BUCKETS = 1 << 16
 ECHO_SMOOTHING = 3
 PASSES = 4
 OVERSAMPLING = 3
@@ -37,9 +37,8 @@ _BLOCK_ROWS = 128
 
 @dataclass(frozen=True)
 class CorpusEncoder(Encoder):
-    """Row `vocabulary[word]` of `word_vectors` is that word's vector. Other words are ignored."""
+    """`word_vectors` has one row for each bucket of words."""
 
-    vocabulary: Mapping[str, int] = field(compare=False, repr=False)
     word_vectors: np.ndarray = field(compare=False, repr=False)
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
@@ -50,79 +49,78 @@ class CorpusEncoder(Encoder):
     def encode(self, texts: Sequence[str], max_tokens: int | None = None) -> np.ndarray:
         sums = np.zeros((len(texts), self.width))
         for row, text in enumerate(texts):
-            sums[row] = self.word_vectors[_word_ids(text, self.vocabulary, max_tokens)].sum(axis=0)
+            buckets = _buckets(text, len(self.word_vectors), max_tokens)
+            sums[row] = self.word_vectors[buckets].sum(axis=0)
         return unit_rows(sums)
 
     @classmethod
-    def fit(cls, pairs: DataFrame, width: int) -> "CorpusEncoder":
+    def fit(cls, pairs: DataFrame, width: int, n_buckets: int = WORD_BUCKETS) -> "CorpusEncoder":
         """Learn from stored rows of `question, answer`."""
-        vocabulary, rarity, echo = _learn_vocabulary(pairs)
-        signatures = unit_rows(np.random.default_rng(0).standard_normal((len(vocabulary), width)))
-        word_vectors = signatures * echo[:, None]
-        if vocabulary:
-            axes = _leading_axes(_as_word_ids(pairs, vocabulary), rarity, width)
-            word_vectors[:, : axes.shape[1]] += axes
-        return cls(vocabulary, (word_vectors * rarity[:, None]).astype(np.float32))
+        bags = _as_buckets(pairs, n_buckets)
+        n_pairs, n_shared = _count_buckets(bags.rows, n_buckets)
+        rarity = np.log((bags.count + 1) / np.maximum(n_pairs, 1))
+        # A word never seen is expected to be repeated as often as those seen once were.
+        prior = n_shared[n_pairs == 1].sum() / max((n_pairs == 1).sum(), 1)
+        echo = (n_shared + ECHO_SMOOTHING * prior) / (n_pairs + ECHO_SMOOTHING)
+        signatures = unit_rows(np.random.default_rng(0).standard_normal((n_buckets, width)))
+        word_vectors, used = signatures * echo[:, None], np.flatnonzero(n_pairs)
+        if len(used):
+            axes = _leading_axes(bags.rows, used, rarity, width)
+            word_vectors[used, : axes.shape[1]] += axes
+        bags.release()
+        return cls((word_vectors * rarity[:, None]).astype(np.float32))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CorpusEncoder":
-        table = Table(spark, path)
-        rows, width = table.read().toArrow(), table.version().properties["width"]
-        vocabulary = {word: number for number, word in enumerate(rows["word"].to_pylist())}
-        return cls(vocabulary, to_matrix(rows["vector"]).reshape(-1, width).astype(np.float32))
+        rows = Table(spark, path).read().toArrow().sort_by("bucket")
+        return cls(to_matrix(rows["vector"], np.float32))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        words = pa.array(sorted(self.vocabulary, key=self.vocabulary.get), pa.string())
-        rows = spark.createDataFrame(
-            pa.table({"word": words, "vector": to_vectors(self.word_vectors)})
-        )
-        Table(spark, path).replace(rows.coalesce(1), properties={"width": self.width})
-
-
-def _word_ids(text: str, vocabulary: Mapping[str, int], max_tokens: int | None = None) -> list[int]:
-    return sorted(vocabulary[word] for word in vocabulary.keys() & tokenize(text)[:max_tokens])
-
-
-def _learn_vocabulary(pairs: DataFrame) -> tuple[dict[str, int], np.ndarray, np.ndarray]:
-    """The most widespread words, how rare each is, and how often it is on both sides of a pair."""
-    sides = pairs.select(tokens("question").alias("asked"), tokens("answer").alias("answered"))
-    words = sides.select(
-        F.array_intersect("asked", "answered").alias("shared"),
-        F.array_union("asked", "answered").alias("words"),
-    ).select("shared", F.explode("words").alias("word"))
-    counts = words.groupBy("word").agg(
-        F.count("*").alias("n_pairs"),
-        F.count_if(F.array_contains("shared", F.col("word"))).alias("n_shared"),
-    )
-    frequent = counts.where(F.col("n_pairs") >= MIN_PAIRS_PER_WORD)
-    common = frequent.orderBy(F.desc("n_pairs"), "word").limit(MAX_WORDS).toArrow()
-    n_pairs, n_shared = common["n_pairs"].to_numpy(), common["n_shared"].to_numpy()
-    vocabulary = {word: number for number, word in enumerate(common["word"].to_pylist())}
-    return vocabulary, np.log((pairs.count() + 1) / n_pairs), n_shared / (n_pairs + ECHO_SMOOTHING)
-
-
-def _as_word_ids(pairs: DataFrame, vocabulary: Mapping[str, int]) -> DataFrame:
-    @F.arrow_udf("array<int>")
-    def word_ids(texts: pa.Array) -> pa.Array:
-        return pa.array(
-            [_word_ids(text.as_py(), vocabulary) for text in texts], pa.list_(pa.int32())
-        )
+        vectors = to_vectors(self.word_vectors)
+        rows = {"bucket": np.arange(len(vectors)), "vector": vectors}
+        Table(spark, path).replace(spark.createDataFrame(pa.table(rows)).coalesce(1))
 
-    return stage(
-        pairs.select(*(word_ids(side).alias(side) for side in ("question", "answer"))), "word-ids"
-    ).rows
 
+def _buckets(text: str, n_buckets: int, max_tokens: int | None = None) -> np.ndarray:
+    return np.unique(token_hashes(text)[:max_tokens] % n_buckets).astype(np.int32)
 
-def _leading_axes(bags: DataFrame, rarity: np.ndarray, width: int) -> np.ndarray:
-    product = np.random.default_rng(0).standard_normal((len(rarity), OVERSAMPLING * width))
+
+def _as_buckets(pairs: DataFrame, n_buckets: int) -> Staged:
+    @F.arrow_udf("array<int>")
+    def buckets(texts: pa.Array) -> pa.Array:
+        return pa.array([_buckets(text.as_py(), n_buckets) for text in texts], pa.list_(pa.int32()))
+
+    sides = (buckets(side).alias(side) for side in ("question", "answer"))
+    return stage(pairs.select(*sides), "word-buckets")
+
+
+def _count_buckets(bags: DataFrame, n_buckets: int) -> np.ndarray:
+    """For each bucket, the pairs that use it, and those that use it on both sides."""
+    uses = bags.select(
+        F.array_intersect("question", "answer").alias("shared"),
+        F.array_union("question", "answer").alias("buckets"),
+    ).select("shared", F.explode("buckets").alias("bucket"))
+    is_shared = F.array_contains("shared", F.col("bucket"))
+    found = uses.groupBy("bucket").agg(F.count("*"), F.count_if(is_shared)).toArrow()
+    buckets, *columns = (column.to_numpy() for column in found.columns)
+    counts = np.zeros((2, n_buckets))
+    counts[:, buckets] = columns
+    return counts
+
+
+def _leading_axes(bags: DataFrame, used: np.ndarray, rarity: np.ndarray, width: int) -> np.ndarray:
+    """One row for each of the `used` buckets."""
+    product = np.random.default_rng(0).standard_normal((len(used), OVERSAMPLING * width))
     for _ in range(PASSES):
         basis, _ = np.linalg.qr(product)
-        product = _times_covariance(bags, rarity, basis)
+        product = _times_covariance(bags, used, rarity, basis)
     _, rotation = np.linalg.eigh(basis.T @ product)
     return basis @ rotation[:, ::-1][:, :width]
 
 
-def _times_covariance(bags: DataFrame, rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _times_covariance(
+    bags: DataFrame, used: np.ndarray, rarity: np.ndarray, basis: np.ndarray
+) -> np.ndarray:
     shared = bags.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
 
     def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -130,9 +128,10 @@ def _times_covariance(bags: DataFrame, rarity: np.ndarray, basis: np.ndarray) ->
             block = batch.slice(start, _BLOCK_ROWS)
             words = np.unique(np.concatenate([side.flatten() for side in block.columns]))
             questions, answers = (_weighted_bags(side, words, rarity) for side in block.columns)
-            asked, answered = questions @ shared.value[words], answers @ shared.value[words]
-            total[words] += questions.T @ (answered + SAME_TEXT_WEIGHT * asked)
-            total[words] += answers.T @ (asked + SAME_TEXT_WEIGHT * answered)
+            rows = np.searchsorted(used, words)
+            asked, answered = questions @ shared.value[rows], answers @ shared.value[rows]
+            total[rows] += questions.T @ (answered + SAME_TEXT_WEIGHT * asked)
+            total[rows] += answers.T @ (asked + SAME_TEXT_WEIGHT * answered)
 
     product = sum_arrays(bags, basis.shape, add_batch)
     shared.unpersist()

@@ -1,6 +1,9 @@
-"""Naive Bayes over a text's most telling words. Fitting takes a fixed, small number of passes."""
+"""Naive Bayes over a text's hashed words. Fitting takes a fixed, small number of passes.
+
+Every word and every label takes part. A word counts the more, the more clearly its presence depends
+on the label, so that the chance differences of thousands of words do not drown the telling few.
+"""
 
-import math
 import uuid
 from dataclasses import dataclass
 
@@ -8,18 +11,18 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acervo.functions.text import tokens
 from acervo.storage.table import Table
 
-MAX_LABELS = 1024
-MAX_WORDS = 1 << 16
-MAX_PARAMETERS = 1 << 24
-SMOOTHING = 3.0
+WORD_BUCKETS = 1 << 16
+MAX_PARAMETERS = 1 << 27
+SMOOTHING = 1.0
 
 
 @dataclass(frozen=True)
@@ -30,13 +33,18 @@ class TextClassifier:
     model: PipelineModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, balanced: bool = False) -> "TextClassifier":
+    def fit(
+        cls, examples: DataFrame, balanced: bool = False, n_buckets: int = WORD_BUCKETS
+    ) -> "TextClassifier":
         """Learn from `text, label`. With `balanced`, rare labels weigh as much as common ones.
 
-        The model has room for the `MAX_LABELS` most common labels.
+        The model has `n_buckets` numbers per label. If that makes more than `MAX_PARAMETERS`, a
+        `ValueError` asks for fewer buckets; no label is ever left out.
         """
-        by_size = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
-        sizes = dict(sorted(by_size.take(MAX_LABELS)))
+        max_labels = MAX_PARAMETERS // n_buckets
+        sizes = dict(sorted(examples.groupBy("label").count().take(max_labels + 1)))
+        if len(sizes) > max_labels:
+            raise ValueError(f"{n_buckets} buckets leave room for {max_labels} labels; use fewer")
         labels, total = list(sizes), sum(sizes.values())
         if len(labels) < 2:
             return cls(labels, None)
@@ -44,16 +52,14 @@ class TextClassifier:
         share = F.get(F.lit([size / total for size in sizes.values()]), "_target")
         training = (
             examples.select(_words().alias("_words"), target.alias("_target"))
-            .where("_target >= 0")
             .withColumn("_share", share)
             .withColumn("_weight", 1 / (len(labels) * F.col("_share")) if balanced else F.lit(1.0))
         )
-        n_words = min(len(labels) * math.isqrt(total), MAX_WORDS, MAX_PARAMETERS // len(labels))
-        words = CountVectorizerModel.from_vocabulary(
-            _telling_words(training, total, n_words) or [""], "_words", "features", binary=True
-        )
+        hashing = HashingTF(numFeatures=n_buckets, binary=True, inputCol="_words", outputCol="_bag")
+        relevance = Vectors.dense(_relevance(training, hashing, total, len(labels)))
+        weighing = ElementwiseProduct(scalingVec=relevance, inputCol="_bag", outputCol="features")
         bayes = NaiveBayes(smoothing=SMOOTHING, labelCol="_target", weightCol="_weight")
-        return cls(labels, Pipeline(stages=[words, bayes]).fit(training))
+        return cls(labels, Pipeline(stages=[hashing, weighing, bayes]).fit(training))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TextClassifier":
@@ -114,17 +120,25 @@ class TextClassifier:
 
 
 def _words() -> Column:
-    return F.array_distinct(tokens("text"))
+    """The words as numbers, for which `HashingTF` and SQL's `hash` agree on the bucket."""
+    return F.transform(F.array_distinct(tokens("text")), lambda word: F.xxhash64(word))
 
 
-def _telling_words(training: DataFrame, n_texts: int, n_words: int) -> list[str]:
-    """The words whose presence depends most on the label, by Pearson's chi-squared statistic."""
-    counts = training.select("_target", "_share", F.explode("_words").alias("word"))
-    counts = counts.groupBy("word", "_target", "_share").count()
+def _relevance(training: DataFrame, hashing: HashingTF, n_texts: int, n_labels: int) -> np.ndarray:
+    """A weight from 0 to 1 for each bucket, which rises with Pearson's chi-squared statistic."""
+    n_buckets = hashing.getNumFeatures()
+    buckets = F.array_distinct(F.transform("_words", lambda word: F.pmod(F.hash(word), n_buckets)))
+    counts = training.select("_target", "_share", F.explode(buckets).alias("bucket"))
+    counts = counts.groupBy("bucket", "_target", "_share").count()
     seen = F.sum("count")
     excess = F.sum(F.col("count") ** 2 / F.col("_share")) / seen - seen
-    scored = counts.groupBy("word").agg(F.try_divide(excess, 1 - seen / n_texts).alias("statistic"))
-    return [row.word for row in scored.orderBy(F.desc("statistic"), "word").take(n_words)]
+    statistic = F.zeroifnull(F.try_divide(excess, 1 - seen / n_texts))
+    found = counts.groupBy("bucket").agg(statistic.alias("statistic")).toArrow()
+    statistics = np.zeros(n_buckets)
+    statistics[found["bucket"].to_numpy()] = found["statistic"].to_numpy()
+    # The weight is one half at four standard deviations above what chance would give.
+    halfway = n_labels - 1 + 4 * np.sqrt(2 * (n_labels - 1))
+    return statistics**2 / (statistics**2 + halfway**2)
 
 
 def _roc_area(tally: pd.DataFrame, negative: str, positive: str) -> float:

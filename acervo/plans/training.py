@@ -37,7 +37,7 @@ def train_corpus_encoder(pairs: DataFrame, model_path: str, width: int) -> Outco
     encoder = CorpusEncoder.fit(rows.where(F.col("split") == TRAIN), width)
     encoder.save(rows.sparkSession, model_path)
     vectors = {f"{side}_vec": encode(side, encoder) for side in ("question", "answer")}
-    return finished("train encoder", rows.withColumns(vectors), words=len(encoder.vocabulary))
+    return finished("train encoder", rows.withColumns(vectors), width=encoder.width)
 
 
 def train_projection(points: DataFrame, model_path: str, width: int, n_axes: int) -> Outcome:

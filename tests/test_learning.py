@@ -10,6 +10,7 @@ from acervo.learning.text_classifier import TextClassifier
 from acervo.operators.tickets import read_tickets
 from acervo.plans import training
 from acervo.schemas import TICKET_FILES, TICKET_SNAPSHOTS
+from acervo.storage.scratch import stage
 from tests import awkward
 from tests.support import assert_same_rows, rows_of
 
@@ -56,24 +57,46 @@ def test_saved_projection_gives_the_same_coordinates(spark, tmp_path):
     )
 
 
-def test_gap_is_the_unresolved_theme_without_an_article(spark):
-    # Made-up tickets on three equally frequent themes.
-    themes = {"boleto vencido": "pendente", "senha perdida": "resolvido", "nota fiscal": "pendente"}
+def test_every_label_and_every_word_takes_part(spark):
+    words = "concat('common word', id % 1100)"
+    examples = spark.range(3300).selectExpr(f"{words} AS text", "string(id % 1100) AS label")
+    classifier = TextClassifier.fit(examples, n_buckets=1 << 13)
+    assert len(classifier.labels) == 1100
+    assert classifier.predict(examples).where("predicted = label").count() >= 0.9 * 3300
+    with pytest.raises(ValueError, match="room for 1024 labels"):
+        TextClassifier.fit(examples, n_buckets=1 << 17)
+
+
+def test_encoder_keeps_rare_words_among_many_commoner_ones(spark):
+    common = [" ".join(f"w{n}x{k}" for k in range(400)) for n in range(100)] * 3
+    rows = [(words, "answer") for words in common] + [(f"rare{n}",) * 2 for n in range(5)] * 2
+    pairs = stage(spark.createDataFrame(rows, "question string, answer string"), "pairs").rows
+    vectors = CorpusEncoder.fit(pairs, width=16).encode([f"rare{n}" for n in range(5)])
+    assert np.allclose(np.linalg.norm(vectors, axis=1), 1)
+    assert np.abs(vectors @ vectors.T - np.eye(5)).max() < 0.8
+
+
+def backlog_of(spark, themes: list[tuple[str, str, int]], articles: list[str]):
+    """The backlog for made-up tickets: so many on each theme, with its words and its status."""
     past, today = [], []
-    for number, (words, status) in enumerate(themes.items()):
-        for name in (f"{number}-{n}.json" for n in range(4)):
+    for number, (words, status, n_tickets) in enumerate(themes):
+        for name in (f"{number}-{n}.json" for n in range(n_tickets)):
             past.append((1, name, name, None, f"ajuda com {words}", awkward.vector(number)))
             summary = awkward.summary(pergunta_principal=words, status_resolucao=status)
             today.append((name, awkward.at(0), awkward.envelope(summary, name)))
-    backlog = knowledge_gaps(
+    texts = [(f"{n}.txt", text) for n, text in enumerate(articles)]
+    return knowledge_gaps(
         read_tickets(spark.createDataFrame(today, TICKET_FILES)),
         spark.createDataFrame(past, TICKET_SNAPSHOTS),
-        spark.createDataFrame(
-            [("a.txt", "Ajuda com a nota fiscal")], "blob_path string, text string"
-        ),
+        spark.createDataFrame(texts, "blob_path string, text string"),
     )
-    assert rows_of(backlog, "rank", "keywords", "covered", "closest_article") == [
-        (1, "boleto vencido", False, None),
-        (2, "perdida senha", False, None),
-        (3, "fiscal nota", True, "a.txt"),
+
+
+def test_rare_gaps_are_found_behind_hundreds_of_frequent_covered_themes(spark):
+    covered = [f"tema{n} assunto{n}" for n in range(520)]
+    gaps = [("senha perdida", "resolvido", 3), ("boleto vencido", "pendente", 3)]
+    backlog = backlog_of(spark, [(words, "pendente", 4) for words in covered] + gaps, covered)
+    assert rows_of(backlog, "rank", "keywords", "closest_article") == [
+        (1, "boleto vencido", None),
+        (2, "perdida senha", None),
     ]
