@@ -5,11 +5,13 @@ underscore, and they cannot read just the paths that a join has left. So the tas
 through Arrow's file systems, which cover local and mounted disks, HDFS, S3 and GCS.
 """
 
+import os
 import posixpath
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,6 +29,9 @@ MAX_PATH_BYTES = 4095
 FAN_OUT_LEVELS = 2
 FILES_IN_MEMORY = 256
 REMOTE_THREADS = 16
+NAMES_IN_MEMORY = 10_000
+FILES_PER_TASK = 20_000
+BYTES_PER_TASK = 128 << 20
 
 _ENTRY_DDL = "blob_path string, is_folder boolean, n_bytes bigint, modified_at timestamp"
 _ENTRY_TYPE = pa.struct(
@@ -82,7 +87,9 @@ def scan_file_manifest(
 
     `blob_path` is relative to `root`, starts with `prefix` and ends in `suffix`, the latter in
     either case. The upper levels are opened one at a time and their subfolders shared out among
-    the tasks, each of which then walks its own.
+    the tasks, each of which then walks its own. Names stream out of a folder on a disk a page at a
+    time, and all tasks share the look-ups of their sizes, which are most of the work. The result is
+    partitioned for reading, by the number of files and their bytes.
     """
     uri, tasks = Folder(spark, root).uri, spark.sparkContext.defaultParallelism
     entries = spark.range(1, numPartitions=1).select(
@@ -95,8 +102,10 @@ def scan_file_manifest(
         entries = _open_folders(entries, uri, to_any_depth=level == FAN_OUT_LEVELS)
         entries = entries.where(F.col("blob_path").startswith(prefix))
         entries = entries.repartition(tasks, "blob_path")
-    files = entries.where(~F.col("is_folder") & has_suffix("blob_path", suffix))
-    return files.select(
+    files = _describe(entries.where(~F.col("is_folder") & has_suffix("blob_path", suffix)), uri)
+    listed = stage(files, "manifest", n_bytes=F.zeroifnull(F.sum("n_bytes")))
+    needed = max(listed.count // FILES_PER_TASK, listed.metrics["n_bytes"] // BYTES_PER_TASK)
+    return listed.rows.repartition(max(tasks, needed), "blob_path").select(
         "blob_path", file_name("blob_path").alias("file_name"), "n_bytes", "modified_at"
     )
 
@@ -158,29 +167,63 @@ def _open_folders(entries: DataFrame, uri: str, to_any_depth: bool) -> DataFrame
     def list_entries(batches: Batches) -> Batches:
         filesystem, base = fs.FileSystem.from_uri(uri)
         base = base.rstrip("/") + "/"
-
-        def describe(info: fs.FileInfo) -> tuple:
-            is_folder = info.type == fs.FileType.Directory
-            return info.path.removeprefix(base), is_folder, info.size, info.mtime
-
+        walk = _walk_disk if _is_disk(filesystem) else partial(_walk_store, filesystem)
         for batch in batches:
             is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
             yield batch.filter(~is_folder).cast(pa.schema(_ENTRY_TYPE))
             for folder in batch["blob_path"].filter(is_folder).to_pylist():
-                inside = fs.FileSelector(
-                    base + folder, allow_not_found=True, recursive=to_any_depth
-                )
-                found = pa.array(map(describe, filesystem.get_file_info(inside)), _ENTRY_TYPE)
-                yield from pa.Table.from_struct_array(found).to_batches(max_chunksize=10_000)
+                for page in batched(walk(base + folder, to_any_depth), NAMES_IN_MEMORY):
+                    yield _entries([(path.removeprefix(base), *rest) for path, *rest in page])
 
     return entries.mapInArrow(list_entries, _ENTRY_DDL)
 
 
+def _walk_disk(folder: str, to_any_depth: bool) -> Iterator[tuple]:
+    """The entries as the system hands them over, without sizes and times."""
+    with suppress(FileNotFoundError, NotADirectoryError), os.scandir(folder) as entries:
+        for entry in entries:
+            if to_any_depth and entry.is_dir():
+                yield from _walk_disk(entry.path, to_any_depth)
+            else:
+                yield entry.path, entry.is_dir(), None, None
+
+
+def _walk_store(filesystem: fs.FileSystem, folder: str, to_any_depth: bool) -> Iterator[tuple]:
+    """The entries of a remote store, one folder at a time; Arrow offers no smaller pages."""
+    for info in filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+        if to_any_depth and not info.is_file:
+            yield from _walk_store(filesystem, info.path, to_any_depth)
+        else:
+            yield info.path, not info.is_file, info.size, info.mtime
+
+
+def _describe(files: DataFrame, uri: str) -> DataFrame:
+    """Fill in the sizes and times that the listing left out. Files that have gone are dropped."""
+
+    def look_up(batches: Batches) -> Batches:
+        filesystem, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            yield batch.filter(batch["n_bytes"].is_valid()).cast(pa.schema(_ENTRY_TYPE))
+            paths = batch["blob_path"].filter(batch["n_bytes"].is_null()).to_pylist()
+            found = zip(paths, filesystem.get_file_info([f"{base}/{path}" for path in paths]))
+            yield _entries([(path, False, i.size, i.mtime) for path, i in found if i.is_file])
+
+    return files.mapInArrow(look_up, _ENTRY_DDL)
+
+
+def _entries(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, _ENTRY_TYPE))
+
+
+def _is_disk(filesystem: fs.FileSystem) -> bool:
+    return isinstance(filesystem, fs.LocalFileSystem)
+
+
 @contextmanager
 def _file_mapper(filesystem: fs.FileSystem) -> Iterator[Callable]:
     """A `map` that overlaps the waiting for a remote store, and a plain one for a disk."""
     with ThreadPoolExecutor(REMOTE_THREADS) as pool:
-        yield map if isinstance(filesystem, fs.LocalFileSystem) else pool.map
+        yield map if _is_disk(filesystem) else pool.map
 
 
 def _try_read(filesystem: fs.FileSystem, path: str) -> bytes | None:

@@ -41,3 +41,13 @@ def test_prefix_may_end_within_a_name(spark, tmp_path):
 def test_unreadable_file_gives_empty_text(spark, tmp_path):
     manifest = spark.createDataFrame([("vanished.txt",)], "blob_path string")
     assert rows_of(files.scan_whole_text(manifest, tmp_path)) == [("vanished.txt", "")]
+
+
+def test_flat_folder_is_listed_a_page_at_a_time(spark, tmp_path, monkeypatch):
+    names = [".dotted", "_underscored", *(f"{n}.txt" for n in range(files.NAMES_IN_MEMORY + 5))]
+    for name in names:
+        (tmp_path / name).touch()
+    monkeypatch.setattr(files, "FILES_PER_TASK", 500)
+    manifest = files.scan_file_manifest(spark, tmp_path)
+    assert rows_of(manifest, "blob_path", "n_bytes") == [(name, 0) for name in sorted(names)]
+    assert manifest.rdd.getNumPartitions() >= len(names) // 500
