@@ -31,6 +31,7 @@ _MARKUP = re.compile(
     re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_LONG_REFERENCE = re.compile("&#([0-9]{8,})")
 
 
 @dataclass(slots=True, eq=False)
@@ -45,7 +46,7 @@ class _Element:
     def attribute(self, wanted: str) -> str | None:
         for name, *spellings in reversed(_ATTRIBUTE.findall(self.raw_attributes)):
             if name.lower() == wanted:
-                return unescape("".join(spellings))
+                return _unescape("".join(spellings))
         return None
 
     def ancestor(self, steps: int) -> "_Element | None":
@@ -117,7 +118,7 @@ class _Page:
         """The element's decoded text. Outside `pre`, mere white space shrinks to one character."""
         skipped, texts = self._places_in(without) if without else (), []
         for place, piece in enumerate(self.pieces[element.start : element.end], element.start):
-            if piece and place not in skipped and (piece := unescape(piece)):
+            if piece and place not in skipped and (piece := _unescape(piece)):
                 if not piece.strip(_ASCII_SPACE) and place not in self._laid_out:
                     piece = "\n" if "\n" in piece else " "
                 texts.append(piece)
@@ -182,6 +183,14 @@ def absolute_links(html: ColumnOrName) -> Column:
     return _from_pages(html, extract, pa.list_(pa.string()))
 
 
+def _unescape(text: str) -> str:
+    """Decode character references. A number beyond Unicode gives U+FFFD, however long it is."""
+    if "&#" in text:
+        # Python refuses to read a number of thousands of digits; any eight are out of range too.
+        text = _LONG_REFERENCE.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", text)
+    return unescape(text)
+
+
 def _closes_itself(attributes: str) -> bool:
     """A slash at the end of a tag closes it, unless it belongs to a value without quotes."""
     return _ATTRIBUTE.sub(" ", attributes).endswith("/")

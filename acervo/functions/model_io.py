@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from acervo.functions.columns import ColumnOrName, column, let
 from acervo.functions.strict_json import parse_object, parse_struct, string_at
-from acervo.functions.vectors import is_complete
+from acervo.functions.vectors import is_sound
 
 # The two labels, the word stems that announce them in an answer, and the wording of the requests.
 LEGISLATION = "legislacao"
@@ -48,13 +48,13 @@ def is_error(status: ColumnOrName) -> Column:
 
 
 def reply_vector(status: ColumnOrName, body: ColumnOrName) -> Column:
-    """The non-empty list of numbers in an embedding reply, of any width; else null."""
+    """The non-empty list of finite numbers in an embedding reply, of any width; else null."""
 
-    def if_filled(values: Column) -> Column:
-        return F.when(is_complete(values) & (F.size(values) > 0), values)
+    def if_sound(values: Column) -> Column:
+        return F.when(is_sound(values), values)
 
     values = parse_struct(body, "embedding: struct<values: array<float>>")["embedding"]["values"]
-    return F.when(~is_error(status), let(values, if_filled))
+    return F.when(~is_error(status), let(values, if_sound))
 
 
 def reply_answer(status: ColumnOrName, body: ColumnOrName) -> Column:

@@ -120,3 +120,15 @@ def test_menu_of_the_usual_shape(spark):
 )
 def test_packed_vectors_come_back_unchanged(matrix):
     assert np.array_equal(matrices.to_matrix(matrices.pack(matrix)[1:]), matrix[1:])
+
+
+def test_huge_character_reference_does_not_stop_the_job(spark):
+    huge, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"
+    page = awkward.article(huge + padded) + awkward.item(huge)
+    assert evaluate(spark, [page], markup.article_text("value")) == ["\ufffdA"]
+    assert evaluate(spark, [page], markup.menu_items("value")["link"]) == [["\ufffd"]]
+
+
+def test_reply_with_a_value_beyond_single_precision_has_failed(spark):
+    bodies = [json.dumps({"embedding": {"values": [value]}}) for value in (0.5, 1e39)]
+    assert evaluate(spark, bodies, model_io.reply_vector(F.lit(200), "value")) == [[0.5], None]
