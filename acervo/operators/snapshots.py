@@ -27,25 +27,23 @@ def union_snapshots(*snapshots: DataFrame) -> DataFrame:
 def latest_ticket_versions(snapshots: DataFrame) -> DataFrame:
     """Each ticket's last row, with `first_snapshot_ts`, `n_rows` and `n_files`.
 
-    A file without a `custom_id` is a ticket of its own. Rows are first reduced per file, which
-    spreads a ticket that is summarised again and again over all tasks.
+    A file without a `custom_id` is a ticket of its own. The history is worked out on the narrow
+    columns, first per file, which spreads a ticket that is summarised again and again over all
+    tasks. Passages and vectors are then fetched by one join.
     """
-    per_file = last_per_key(
-        snapshots,
-        ["custom_id", "source_file"],
-        ["snapshot_ts"],
-        _first=F.min("snapshot_ts"),
-        _rows=F.count("*"),
+    per_file = snapshots.groupBy("custom_id", "source_file").agg(
+        F.min("snapshot_ts").alias("first"),
+        F.max("snapshot_ts").alias("snapshot_ts"),
+        F.count("*").alias("rows"),
     )
-    per_ticket = last_per_key(
-        per_file.withColumn("_lone_file", F.when(F.isnull("custom_id"), F.col("source_file"))),
-        ["custom_id", "_lone_file"],
-        ROW_ORDER,
-        first_snapshot_ts=F.min("_first"),
-        n_rows=F.sum("_rows"),
-        n_files=F.count("*"),
+    lone_file = F.when(F.isnull("custom_id"), F.col("source_file"))
+    history = dict(first_snapshot_ts=F.min("first"), n_rows=F.sum("rows"), n_files=F.count("*"))
+    per_ticket = per_file.groupBy("custom_id", lone_file).agg(
+        F.max(F.struct(*ROW_ORDER)).alias("last"),
+        *(total.alias(name) for name, total in history.items()),
     )
-    return per_ticket.select(*snapshots.columns, "first_snapshot_ts", "n_rows", "n_files")
+    latest = snapshots.join(per_ticket.select("last.*", *history), ROW_ORDER)
+    return latest.select(*snapshots.columns, *history)
 
 
 def current_ticket_vectors(
