@@ -5,7 +5,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import batched
 from typing import Any, NamedTuple
 
@@ -19,6 +19,7 @@ from acervo.functions.columns import ColumnOrName, column
 OK = 200
 THROTTLED = 429
 REPLIES_IN_MEMORY = 512
+MAX_IN_FLIGHT = 50
 
 _REPLY_TYPE = pa.struct(
     [("attempt", pa.int32()), ("status", pa.int32()), ("body", pa.string()), ("error", pa.string())]
@@ -52,6 +53,13 @@ class HttpClient:
     backoff_seconds: float = 0.5
     open_session: Callable[[], Any] = _requests_session
 
+    def within(self, max_in_flight: int) -> tuple[int, "HttpClient"]:
+        """A number of tasks and a client for each, which together stay within `max_in_flight`."""
+        if max_in_flight < 1:
+            raise ValueError("the bound on requests in flight allows none at all")
+        tasks = -(-max_in_flight // self.concurrency)
+        return tasks, replace(self, concurrency=max_in_flight // tasks)
+
     def get(self, url: ColumnOrName, max_attempts: int) -> Column:
         """The last reply to each address, as a struct of attempt, status, body and error."""
         return self._call("GET", column(url), F.lit(None).cast("string"), max_attempts)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acervo.backends.encoders import Encoder, HashingEncoder, try_encode
-from acervo.backends.http import HttpClient
+from acervo.backends.http import MAX_IN_FLIGHT, HttpClient
 from acervo.functions import model_io
 from acervo.operators.relational import with_computed
 from acervo.operators.replies import CLASSIFY, EMBED, latest_replies
@@ -90,14 +90,20 @@ class LocalEmbedder:
 
 @dataclass(frozen=True)
 class DocumentModels:
-    """The labeller and the embedder of one run."""
+    """The labeller and the embedder of one run, and how many tasks may call them at a time."""
 
     labeller: Model
     embedder: Model
+    max_tasks: int | None = None
+    log: DataFrame | None = None
 
     @classmethod
-    def hosted(cls, label_url: str, embed_url: str, client: HttpClient) -> "DocumentModels":
-        return cls(HostedLabeller(label_url, client), HostedEmbedder(embed_url, client))
+    def hosted(
+        cls, label_url: str, embed_url: str, client: HttpClient, max_in_flight: int = MAX_IN_FLIGHT
+    ) -> "DocumentModels":
+        """Two endpoints. Each gets half of the calls that may be in flight over the whole job."""
+        tasks, client = client.within(max_in_flight // 2)
+        return cls(HostedLabeller(label_url, client), HostedEmbedder(embed_url, client), tasks)
 
     @classmethod
     def recorded(cls, replies: DataFrame) -> "DocumentModels":
@@ -105,9 +111,16 @@ class DocumentModels:
         return cls(
             RecordedModel(latest_replies(replies, CLASSIFY), model_io.reply_answer),
             RecordedModel(latest_replies(replies, EMBED), model_io.reply_vector),
+            log=replies,
         )
 
     @classmethod
-    def stand_ins(cls) -> "DocumentModels":
-        """A keyword rule and feature hashing, for runs without any model."""
-        return cls(KeywordLabeller(), LocalEmbedder())
+    def stand_ins(cls, max_in_flight: int | None = None) -> "DocumentModels":
+        """A keyword rule and feature hashing, for runs without any model. A task is one call."""
+        return cls(KeywordLabeller(), LocalEmbedder(), max_in_flight)
+
+    def asked_only_about(self, paths: DataFrame) -> "DocumentModels":
+        """The same models for a few `blob_path`s, so that not all of a long log is aggregated."""
+        if self.log is None:
+            return self
+        return self.recorded(self.log.join(paths, "blob_path", "left_semi"))

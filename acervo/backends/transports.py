@@ -1,12 +1,13 @@
 """Ways to get the pages behind a table of addresses."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acervo.backends.http import OK, HttpClient
+from acervo.backends.http import MAX_IN_FLIGHT, OK, HttpClient
+from acervo.functions.paths import host
 
 USER_AGENT = "Mozilla/5.0 (compatible; acervo)"
 
@@ -22,16 +23,24 @@ class Transport(Protocol):
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """The live web. `tasks` times the client's concurrency bounds the requests in flight."""
+    """The live web, with bounds on the requests in flight over the whole cluster.
+
+    The bounds need no coordination: there are only so many tasks with so many threads each, and the
+    addresses of one host go to only so many of those tasks.
+    """
 
     client: HttpClient = HttpClient(headers={"User-Agent": USER_AGENT})
-    tasks: int | None = None
+    max_in_flight: int = MAX_IN_FLIGHT
+    max_per_host: int | None = None
 
     def request(self, addresses: DataFrame, max_attempts: int) -> DataFrame:
-        # Addresses are few bytes and much work, so their size must not decide the parallelism.
-        tasks = self.tasks or addresses.sparkSession.sparkContext.defaultParallelism
-        shared_out = addresses.repartition(tasks, "url")
-        replied = shared_out.withColumn("_reply", self.client.get("url", max_attempts))
+        per_host = self.max_per_host or self.max_in_flight
+        polite = replace(self.client, concurrency=min(self.client.concurrency, per_host))
+        tasks, client = polite.within(self.max_in_flight)
+        lane = F.pmod(F.xxhash64("url"), min(per_host // client.concurrency, tasks))
+        task = F.pmod(F.hash(host("url")) + lane, tasks).cast("int")
+        shared_out = addresses.repartitionById(tasks, task)
+        replied = shared_out.withColumn("_reply", client.get("url", max_attempts))
         return replied.select(*addresses.columns, "_reply.*")
 
 
@@ -44,7 +53,8 @@ class RecordedTransport:
     def request(self, addresses: DataFrame, max_attempts: int) -> DataFrame:
         attempt = F.col("attempt")
         ends_the_tries = (F.col("status") == OK) | (attempt == max_attempts)
-        endings = self.replies.where(attempt.between(1, max_attempts) & ends_the_tries)
+        wanted = self.replies.join(addresses.select("url"), "url", "left_semi")
+        endings = wanted.where(attempt.between(1, max_attempts) & ends_the_tries)
         # One aggregate per column, so that a query that needs no bodies does not read them.
         picks = [F.min_by(name, attempt).alias(name) for name in ("attempt", "status", "body")]
         last = endings.groupBy("url").agg(*picks)

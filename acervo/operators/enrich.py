@@ -61,6 +61,8 @@ def embed_documents(
 
 def enrich_documents(documents: DataFrame, models: DocumentModels, text: str = "text") -> DataFrame:
     """Label and embed each text. The models fail independently; `called` is false for blanks."""
+    if models.max_tasks:
+        documents = documents.repartition(models.max_tasks)
     labelled = classify_documents(documents, models.labeller, text)
     return embed_documents(labelled, models.embedder, text).withColumn("called", ~is_blank(text))
 

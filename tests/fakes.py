@@ -1,6 +1,7 @@
 """In-process stand-ins for the web and the models. They log their calls to a file."""
 
 import json
+import time
 from dataclasses import dataclass
 from pathlib import Path
 from types import SimpleNamespace
@@ -47,6 +48,21 @@ class RingOfPages(ScriptedWeb):
         return response(200, f"<a href={url}></a><a href=http://h/{(int(url[-1]) + 1) % 5}></a>")
 
 
+class SlowWeb(ScriptedWeb):
+    """Takes a moment over each request, and logs when it began and ended."""
+
+    def request(self, method, url, **options):
+        began = time.time()
+        time.sleep(0.05)
+        record(self.log, [url, began, time.time()])
+        return response(200, "{}")
+
+
+def most_in_flight(log: Path, part_of_url: str = "") -> int:
+    spans = [span for url, *span in recorded(log) if part_of_url in url]
+    return max(sum(began <= moment < ended for began, ended in spans) for moment, _ in spans)
+
+
 class HostedModels(ScriptedWeb):
     """Each model fails for a text that names it after the word 'break'."""
 

@@ -19,7 +19,16 @@ from acervo.operators.crawl import fetch_pages, follow_links, read_links, visit_
 from acervo.operators.enrich import embed_corpus, enrich_documents
 from acervo.operators.requests import embed_text_batches
 from tests.by_hand.basics import hashed
-from tests.fakes import HostedModels, RingOfPages, ScriptedWeb, WatchedEncoder, record, recorded
+from tests.fakes import (
+    HostedModels,
+    RingOfPages,
+    ScriptedWeb,
+    SlowWeb,
+    WatchedEncoder,
+    most_in_flight,
+    record,
+    recorded,
+)
 from tests.support import plan_of, rows_of
 
 # This credential is made up for the test.
@@ -56,10 +65,25 @@ def test_live_transport_retries_until_status_200(spark, log):
 
 def test_each_of_many_addresses_gets_its_own_page(spark, log):
     addresses = spark.range(1300).selectExpr("concat('http://h/', id, '/200') AS url")
-    downloads = fetch_pages(addresses, HttpTransport(client(ScriptedWeb, log), tasks=1))
+    downloads = fetch_pages(addresses, HttpTransport(client(ScriptedWeb, log), max_in_flight=16))
     assert downloads.where("html = concat('página ', url)").count() == 1300
 
 
+def test_downloads_in_flight_are_bounded_overall_and_per_host(spark, log):
+    host = "if(id % 3 = 0, 'busy', string(id))"
+    addresses = spark.range(150).selectExpr(f"concat('http://', {host}, '/', id) AS url")
+    transport = HttpTransport(client(SlowWeb, log), max_in_flight=10, max_per_host=3)
+    assert len(rows_of(fetch_pages(addresses, transport))) == 150
+    assert most_in_flight(log) <= 10 and 1 < most_in_flight(log, "busy") <= 3
+
+
+def test_model_calls_in_flight_are_bounded(spark, log):
+    documents = spark.range(0, 60, numPartitions=8).selectExpr("string(id) AS text")
+    models = DocumentModels.hosted("label", "embed", client(SlowWeb, log), max_in_flight=6)
+    assert len(rows_of(enrich_documents(documents, models))) == 60
+    assert 1 < most_in_flight(log) <= 6
+
+
 def test_live_crawl_requests_each_address_once(spark, log):
     visit = partial(read_links, transport=HttpTransport(client(RingOfPages, log)))
     with patch.object(crawl, "LEVELS_PER_PLAN", 2):
