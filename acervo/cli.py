@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acervo import schemas
 from acervo.backends.encoders import Encoder, HashingEncoder
-from acervo.backends.http import HttpClient
+from acervo.backends.http import MAX_IN_FLIGHT, HttpClient
 from acervo.backends.models import DocumentModels
 from acervo.backends.onnx_encoder import OnnxEncoder
 from acervo.backends.transports import HttpTransport, RecordedTransport, Transport
 from acervo.learning.corpus_encoder import CorpusEncoder
-from acervo.operators.crawl import MAX_DOWNLOADS, visit_portals
-from acervo.plans import collections, daily, folders, ingest, requests, tickets, upkeep
+from acervo.operators import crawl as crawling
+from acervo.operators.points import usual_width
+from acervo.plans import collections, daily, folders, ingest, migration, requests, tickets, upkeep
 from acervo.plans.enrichment import EnrichmentJob
 from acervo.plans.outcome import Outcome
 from acervo.search.ranking import Ranking
@@ -49,6 +50,7 @@ OPTIONS = {
     "collections": _path("the folder of vector collections"),
     "table": _path("a layer, the warehouse or one collection"),
     "index-pages": _path("Parquet table of visits to the portals"),
+    "visits": _path("the stored visits to the portals, which visit-portals adds to"),
     "recorded-web": _path("Parquet table of replies to use instead of the live web"),
     "recorded-models": _path("Parquet table of replies to use instead of the hosted models"),
     "ticket-folder": _path("folder with one JSON file per ticket summary"),
@@ -65,7 +67,11 @@ OPTIONS = {
     "question": {"action": "append", "help": "a question to search for; may be repeated"},
     "top": {"type": int, "default": 5, "help": "results per question"},
     "portal": {"action": "append", "metavar": "URL", "help": "a portal to visit; may be repeated"},
-    "max-downloads": {"type": int, "default": MAX_DOWNLOADS, "help": "zero or less means all"},
+    "max-downloads": {"type": int, "default": crawling.NO_CAP, "help": "by default no cap"},
+    "max-in-flight": {"type": int, "default": MAX_IN_FLIGHT, "help": "downloads at a time"},
+    "max-per-host": {"type": int, "help": "downloads at a time from one host"},
+    "max-model-calls": {"type": int, "help": f"calls at a time; {MAX_IN_FLIGHT} if hosted"},
+    "width": {"type": int, "help": "of a new collection; by default that of most of its vectors"},
     "at": {"type": int, "metavar": "SECOND", "help": "the snapshot's name; by default now"},
     "encoder": {"help": "onnx:WIDTH:FOLDER, learnt:PATH, hashing:WIDTH or your own MODULE:OBJECT"},
     "hosted-models": {"nargs": 2, "metavar": ("LABEL_URL", "EMBED_URL"), "help": "two endpoints"},
@@ -80,10 +86,11 @@ OPTIONS = {
     },
 }
 
-INDEX = "index-pages|portal"
-CRAWLING = "recorded-web max-downloads"
+INDEX = "visits|index-pages|portal"
+WEB = "recorded-web max-in-flight max-per-host"
+CRAWLING = f"{WEB} max-downloads"
 MODELS = "hosted-models|recorded-models|stand-in-models"
-ENRICHING = "secret-header retry-failures publish publish-option"
+ENRICHING = "secret-header max-model-calls retry-failures publish publish-option"
 TICKETS = "ticket-folder|ticket-table"
 SNAPSHOT_TYPES = {"snapshot_ts": "bigint", "embeddings": "array<float>"}
 
@@ -100,6 +107,13 @@ def job(needs: str, takes: str = "") -> Callable[[Job], Job]:
     return register
 
 
+@job("input|portal visits bronze", WEB)
+def visit_portals(spark: SparkSession, args: Namespace) -> Outcome:
+    """Download the index page of each portal, named or in a table of urls, and keep the visits."""
+    portals = spark.read.parquet(args.input) if args.input else _portals(spark, args)
+    return ingest.record_visits(portals, args.visits, args.bronze, _transport(spark, args))
+
+
 @job(f"{INDEX} bronze", CRAWLING)
 def crawl(spark: SparkSession, args: Namespace) -> Outcome:
     """Download the listed pages that are not stored yet."""
@@ -137,7 +151,7 @@ def daily_refresh(spark: SparkSession, args: Namespace) -> Outcome:
     )
 
 
-@job("input bronze", "recorded-web")
+@job("input bronze", WEB)
 def refresh_pages(spark: SparkSession, args: Namespace) -> Outcome:
     """Download again the stored pages among a table of urls, and replace the changed ones."""
     addresses = spark.read.parquet(args.input).select("url")
@@ -150,18 +164,26 @@ def refresh_texts(spark: SparkSession, args: Namespace) -> Outcome:
     return ingest.refresh_stale_texts(spark, args.bronze, args.silver)
 
 
-@job(f"silver ledger warehouse {MODELS}", "secret-header retry-failures")
+@job(f"silver ledger warehouse {MODELS}", ENRICHING)
 def backfill(spark: SparkSession, args: Namespace) -> Outcome:
     """Load the documents that count as done but never reached the warehouse."""
     return _enrichment(spark, args).backfill(layers.silver_layer(spark, args.silver).read())
 
 
-@job(f"silver ledger warehouse {MODELS}", "secret-header retry-failures")
+@job(f"silver ledger warehouse {MODELS}", ENRICHING)
 def refresh_edited(spark: SparkSession, args: Namespace) -> Outcome:
     """Enrich again the files edited since they were processed."""
     return _enrichment(spark, args).refresh_edited(layers.silver_layer(spark, args.silver).read())
 
 
+@job(f"input bronze silver ledger warehouse {MODELS}", f"{WEB} {ENRICHING}")
+def update_changed(spark: SparkSession, args: Namespace) -> Outcome:
+    """Carry the changed articles among a table of urls from the web into the warehouse."""
+    addresses = spark.read.parquet(args.input).select("url")
+    web, enrichment = _transport(spark, args), _enrichment(spark, args)
+    return daily.update_changed_articles(addresses, args.bronze, args.silver, web, enrichment)
+
+
 @job("warehouse recorded-models")
 def repair_vectors(spark: SparkSession, args: Namespace) -> Outcome:
     """Replace zero and damaged vectors by those of newer successful calls."""
@@ -244,11 +266,19 @@ def publish_documents(spark: SparkSession, args: Namespace) -> Outcome:
     return collections.build_document_collection(rows, args.collections, args.name)
 
 
-@job("input collections name delivery")
+@job("input collections name delivery", "width")
 def upsert_points(spark: SparkSession, args: Namespace) -> Outcome:
     """Merge a table of point writes into a collection."""
     writes = spark.read.schema(schemas.POINT_UPSERTS).parquet(args.input)
-    return collections.upsert_points(writes, _live_collection(spark, args), args.delivery)
+    return collections.upsert_points(writes, _live_collection(args, writes), args.delivery)
+
+
+@job("collections name encoder", "input")
+def migrate_collection(spark: SparkSession, args: Namespace) -> Outcome:
+    """Move a collection to another encoder, together with a table of writes that are waiting."""
+    waiting = args.input and spark.read.schema(schemas.POINT_UPSERTS).parquet(args.input)
+    encoder = _encoder(spark, args)
+    return migration.migrate_collection(spark, args.collections, args.name, encoder, waiting)
 
 
 @job("input output encoder")
@@ -302,11 +332,12 @@ def stream_tickets(spark: SparkSession, args: Namespace) -> None:
     vectors.index_tickets(feed, collection, _encoder(spark, args), args.checkpoint)
 
 
-@job("feed collections name checkpoint")
+@job("feed collections name checkpoint", "width")
 def stream_points(spark: SparkSession, args: Namespace) -> None:
     """Apply the point writes that have arrived."""
     feed = read_feed(spark, args.feed, schemas.POINT_UPSERTS)
-    vectors.apply_point_writes(feed, _live_collection(spark, args), args.checkpoint)
+    arrived = spark.read.schema(feed.schema).parquet(args.feed, recursiveFileLookup=True)
+    vectors.apply_point_writes(feed, _live_collection(args, arrived), args.checkpoint)
 
 
 @job("feed output encoder checkpoint")
@@ -334,7 +365,6 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="acervo", description=__doc__)
-    parser.set_defaults(publish=None, publish_option=None)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for run, needs, takes in _jobs:
         name = run.__name__.replace("_", "-")
@@ -364,14 +394,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _transport(spark: SparkSession, args: Namespace) -> Transport:
     if not args.recorded_web:
-        return HttpTransport()
+        return HttpTransport(max_in_flight=args.max_in_flight, max_per_host=args.max_per_host)
     return RecordedTransport(spark.read.schema(schemas.FETCH_REPLIES).parquet(args.recorded_web))
 
 
 def _visits(spark: SparkSession, args: Namespace, web: Transport) -> DataFrame:
+    if args.visits:
+        return layers.index_pages(spark, args.visits).read()
     if args.index_pages:
         return spark.read.schema(schemas.INDEX_PAGES).parquet(args.index_pages)
-    return visit_portals(spark.createDataFrame([(url,) for url in args.portal], "url string"), web)
+    return crawling.visit_portals(_portals(spark, args), web)
+
+
+def _portals(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.createDataFrame([(url,) for url in args.portal], "url string")
 
 
 def _layer(spark: SparkSession, args: Namespace) -> Table:
@@ -382,12 +418,13 @@ def _layer(spark: SparkSession, args: Namespace) -> Table:
 
 def _models(spark: SparkSession, args: Namespace) -> DocumentModels:
     if args.stand_in_models:
-        return DocumentModels.stand_ins()
+        return DocumentModels.stand_ins(args.max_model_calls)
     if args.recorded_models:
         replies = spark.read.schema(schemas.MODEL_REPLIES).parquet(args.recorded_models)
         return DocumentModels.recorded(replies)
     headers = {name: os.environ[variable] for name, variable in _pairs(args.secret_header).items()}
-    return DocumentModels.hosted(*args.hosted_models, HttpClient(headers))
+    max_in_flight = args.max_model_calls or MAX_IN_FLIGHT
+    return DocumentModels.hosted(*args.hosted_models, HttpClient(headers), max_in_flight)
 
 
 def _enrichment(spark: SparkSession, args: Namespace) -> EnrichmentJob:
@@ -417,8 +454,15 @@ def _encoder(spark: SparkSession, args: Namespace) -> Encoder:
     return pkgutil.resolve_name(args.encoder)
 
 
-def _live_collection(spark: SparkSession, args: Namespace) -> Collection:
-    return Collection(spark, args.collections, args.name).create_if_missing(schemas.TICKET_WIDTH)
+def _live_collection(args: Namespace, writes: DataFrame) -> Collection:
+    """The named collection. A new one takes its width from the writes, unless that is given."""
+    collection = Collection(writes.sparkSession, args.collections, args.name)
+    if collection.info():
+        return collection
+    width = args.width or usual_width(writes)
+    if width is None:
+        raise ValueError(f"no vector tells the width of collection {args.name}; use --width")
+    return collection.create_if_missing(width)
 
 
 def _pairs(settings: Sequence[str] | None) -> dict[str, str]:

@@ -10,8 +10,8 @@ from acervo.backends.transports import Transport
 from acervo.functions import paths
 from acervo.functions.markup import absolute_links
 from acervo.operators.numbering import number_rows
-from acervo.operators.pages import LINK_ORDER
-from acervo.operators.relational import first_per_key, spread
+from acervo.operators.pages import LINK_ORDER, extract_article_links
+from acervo.operators.relational import first_per_key, lookup, spread
 from acervo.storage.scratch import stage
 
 MAX_ATTEMPTS = 5
@@ -39,11 +39,26 @@ def fetch_pages(
     )
 
 
-def visit_portals(portals: DataFrame, transport: Transport) -> DataFrame:
-    """Request each portal's `url` once, and return the visits as a table of index pages."""
+def visit_portals(portals: DataFrame, transport: Transport, first_id: int = 0) -> DataFrame:
+    """Request each portal's `url` once, and return the visits as index pages from `first_id` on."""
     visits = fetch_pages(portals.select("url").distinct(), transport, max_attempts=1)
     pages = visits.select("url", F.current_timestamp().alias("fetched_at"), "status", "html")
-    return number_rows(stage(pages, "portals").rows, ["url"], "index_id")
+    numbered = number_rows(stage(pages, "portals").rows, ["url"], "index_id")
+    return numbered.withColumn("index_id", F.col("index_id") + first_id)
+
+
+def portal_backlog(visits: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Add to each visit its menu's `n_items`, and `n_pending`, its pages that `bronze` lacks."""
+    links = extract_article_links(visits.select("index_id", "status", "html"))
+    targets = links.groupBy("index_id", paths.bronze_path("link").alias("blob_path")).count()
+    stored = bronze.select("blob_path", F.lit(True).alias("stored"))
+    is_pending = F.isnotnull("blob_path") & F.isnull("stored")
+    counts = (
+        lookup(targets, stored, "blob_path")
+        .groupBy("index_id")
+        .agg(F.sum("count").alias("n_items"), F.count_if(is_pending).alias("n_pending"))
+    )
+    return visits.join(counts, "index_id", "left").fillna({"n_items": 0, "n_pending": 0})
 
 
 def download_targets(links: DataFrame) -> DataFrame:
@@ -64,10 +79,22 @@ def limit_downloads(
     return targets.orderBy(*order_by).limit(n) if n > 0 else targets
 
 
-def next_downloads(targets: DataFrame, bronze: DataFrame, n: int = MAX_DOWNLOADS) -> DataFrame:
-    """The targets to download now. Stored pages do not use up the cap, so reruns make progress."""
+def missing_targets(targets: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The targets whose page is not stored."""
     linked = targets.where(F.isnotnull("blob_path"))
-    return limit_downloads(linked.join(bronze.select("blob_path"), "blob_path", "left_anti"), n)
+    return linked.join(bronze.select("blob_path"), "blob_path", "left_anti")
+
+
+def next_downloads(missing: DataFrame, failures: DataFrame, n: int) -> DataFrame:
+    """The `n` missing targets to download now, or all of them if `n` is zero or less.
+
+    Those never tried come first, then those whose last failure is longest ago. So dead links cannot
+    use up the cap on every run, and repeated runs reach every page.
+    """
+    if n <= NO_CAP:
+        return missing
+    queue = missing.join(failures.select("blob_path", "failed_at"), "blob_path", "left")
+    return limit_downloads(queue, n, ["failed_at", *LINK_ORDER]).drop("failed_at")
 
 
 def fetch_health_by_host(downloads: DataFrame) -> DataFrame:
@@ -89,7 +116,8 @@ def read_links(addresses: DataFrame, transport: Transport) -> DataFrame:
 
 def look_up_links(addresses: DataFrame, known: DataFrame) -> DataFrame:
     """Like `read_links`, from its stored result. An address that is not in there has failed."""
-    return addresses.join(known, "url", "left").fillna({"fetched": False})
+    wanted = known.join(addresses.select("url"), "url", "left_semi")
+    return addresses.join(wanted, "url", "left").fillna({"fetched": False})
 
 
 def dead_links(pages: DataFrame, transport: Transport) -> DataFrame:
@@ -108,7 +136,8 @@ def follow_links(seeds: DataFrame, visit: Callable[[DataFrame], DataFrame]) -> D
 
     `visit` is `read_links` or `look_up_links`. Returns `url, depth, parent, fetched`, the parent
     being the least address one level up that links there. Each level is staged, so a lost executor
-    never makes an earlier level run again.
+    never makes an earlier level run again. The few links of a late level are broadcast to what has
+    been reached, which is not shuffled again.
     """
     frontier = seeds.select("url").distinct().withColumn("parent", F.lit(None).cast("string"))
     reached, depth = None, 0
@@ -122,9 +151,7 @@ def follow_links(seeds: DataFrame, visit: Callable[[DataFrame], DataFrame]) -> D
         depth += 1
         if depth % LEVELS_PER_PLAN == 0:
             reached = stage(reached, "crawl-reached").rows
-        frontier = (
-            level.rows.select(F.col("url").alias("parent"), F.explode("links").alias("url"))
-            .groupBy("url")
-            .agg(F.min("parent").alias("parent"))
-            .join(reached.select("url"), "url", "left_anti")
-        )
+        links = level.rows.select(F.col("url").alias("parent"), F.explode("links").alias("url"))
+        linked = stage(links.groupBy("url").agg(F.min("parent").alias("parent")), "linked").rows
+        seen = reached.select("url").join(linked.select("url"), "url", "left_semi")
+        frontier = linked.join(seen, "url", "left_anti")

@@ -1,6 +1,6 @@
 """Shaping rows into the points of a collection."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -57,10 +57,14 @@ def build_points(
     )
 
 
-def latest_writes(writes: DataFrame, apart_by: Sequence[str] = (), **totals: Column) -> DataFrame:
-    """The last write to each point `id`, or to each combination of it and `apart_by`."""
-    points = writes.withColumnRenamed("point_id", "id")
-    return last_per_key(points, ["id", *apart_by], WRITE_ORDER, **totals)
+def latest_writes(writes: DataFrame, **totals: Column) -> DataFrame:
+    """The last write to each point `id`, with the aggregates `totals` over all its writes."""
+    return last_per_key(writes.withColumnRenamed("point_id", "id"), ["id"], WRITE_ORDER, **totals)
+
+
+def usual_width(rows: DataFrame, vector: str = "vector") -> int | None:
+    """The most frequent width among the sound vectors, or None if there is none."""
+    return rows.agg(F.mode(sound_width(vector), deterministic=True)).first()[0]
 
 
 def payload_content(payload_json: str) -> Column:

@@ -1,13 +1,15 @@
-"""The scheduled run of the help-centre flow, from index pages to warehouse and ledger."""
+"""The scheduled runs of the help-centre flow: one for new articles, one for changed ones."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acervo.backends.transports import Transport
-from acervo.operators.crawl import MAX_DOWNLOADS
+from acervo.operators.crawl import NO_CAP
 from acervo.plans.enrichment import EnrichmentJob
-from acervo.plans.ingest import ingest_to_silver
-from acervo.plans.outcome import Outcome
+from acervo.plans.ingest import ingest_to_silver, refresh_changed_pages, refresh_stale_texts
+from acervo.plans.outcome import Outcome, finished
 from acervo.storage.layers import silver_layer
 
 
@@ -17,7 +19,7 @@ def daily_refresh(
     silver_path: str,
     transport: Transport,
     enrichment: EnrichmentJob,
-    max_downloads: int = MAX_DOWNLOADS,
+    max_downloads: int = NO_CAP,
 ) -> Outcome:
     """Crawl, extract and enrich everything new.
 
@@ -30,3 +32,36 @@ def daily_refresh(
     origin = F.when(F.isnotnull("url"), "crawled").otherwise("extracted").alias("origin")
     rows = enriched.rows.join(ingested.rows.select("blob_path", origin), "blob_path", "left")
     return Outcome(rows.fillna({"origin": "waiting"}), ingested.report | enriched.report)
+
+
+def update_changed_articles(
+    addresses: DataFrame,
+    bronze_path: str,
+    silver_path: str,
+    transport: Transport,
+    enrichment: EnrichmentJob,
+    at: datetime | None = None,
+) -> Outcome:
+    """Download the stored pages among `addresses` again, and carry changes on to the warehouse.
+
+    All that is written bears the time `at`. Each stage finds its work by comparing the times in the
+    stored tables, so a run that was stopped is completed by the next. The rows are the warehouse's
+    new rows with their `origin`: 'downloaded' if this run replaced both page and text, 'extracted'
+    if only the text, and 'edited' if the text had been changed before.
+    """
+    spark, at = addresses.sparkSession, at or datetime.now(UTC)
+    pages = refresh_changed_pages(addresses, bronze_path, transport, at)
+    texts = refresh_stale_texts(spark, bronze_path, silver_path, at)
+    enriched = enrichment.refresh_edited(silver_layer(spark, silver_path).read(), at)
+
+    replaced = pages.rows.where("outcome = 'replaced'")
+    new_pages = replaced.selectExpr("blob_path AS source_path", "url")
+    origin = F.when(F.isnotnull("url"), "downloaded").otherwise("extracted").alias("origin")
+    origins = texts.rows.join(new_pages, "source_path", "left").select("blob_path", origin)
+    return finished(
+        "update changed articles",
+        enriched.rows.join(origins, "blob_path", "left").fillna({"origin": "edited"}),
+        pages=pages.report["replaced"],
+        texts=texts.report["replaced"],
+        documents=enriched.report["written"],
+    )

@@ -1,5 +1,6 @@
 """Labelling and embedding the silver layer into the warehouse, with the ledger as its memory."""
 
+import posixpath
 from collections.abc import Callable
 from datetime import UTC, datetime
 
@@ -16,13 +17,18 @@ from acervo.operators.incremental import (
     text_files,
 )
 from acervo.operators.profile import stage_counts
-from acervo.operators.relational import spread
 from acervo.operators.warehouse import project_warehouse_rows
 from acervo.plans.outcome import Outcome, finished
 from acervo.storage import layers
 from acervo.storage.scratch import Written, stage
 from acervo.storage.table import Part, WriteId
 
+Publisher = Callable[[DataFrame, str], None]
+
+# Model calls take far longer than reading, so the number of documents decides the number of tasks.
+MIN_DOCUMENTS_PER_TASK = 32
+MAX_DOCUMENTS_PER_TASK = 10_000
+
 
 class EnrichmentJob:
     """Writes to two tables without a transaction, yet neither loses nor doubles a row.
@@ -31,9 +37,9 @@ class EnrichmentJob:
     also notes them as the last load, and the ledger lines are copied from that load under its own
     name. Every run begins by repeating that copy, which is ignored if it had been completed.
 
-    `publish` hands each load to an outside warehouse before it is ledgered; a restart may hand it
-    over again. With `retry_failures`, documents for which a model failed stay pending instead of
-    being loaded with a fallback.
+    `publish` hands each load, backfills and refreshes too, to an outside warehouse before it is
+    ledgered. A restart may hand it over again, under the same id. With `retry_failures`, documents
+    for which a model failed stay pending instead of being loaded with a fallback.
     """
 
     def __init__(
@@ -42,7 +48,7 @@ class EnrichmentJob:
         ledger_path: str,
         warehouse_path: str,
         models: DocumentModels,
-        publish: Callable[[DataFrame], None] | None = None,
+        publish: Publisher | None = None,
         retry_failures: bool = False,
         clock: Callable[[], datetime] = lambda: datetime.now(UTC),
     ):
@@ -65,61 +71,91 @@ class EnrichmentJob:
         listed, lines = text_files(silver).select("blob_path", "file_name"), self.ledger.read()
         counts = dict(stage_counts({"ledgered": lines, "listed": listed}).collect())
         pending = stage(anti_join_processed(listed, lines).select("blob_path"), "pending")
-        if pending.count:
-            loaded = self.load(silver.join(pending.rows, "blob_path", "left_semi"))
-        else:
-            loaded = Written.nothing(self.warehouse.read())
+        loaded = self.load(silver, pending)
         counts |= {"pending": pending.count, "written": loaded.count}
         return finished("enrich", loaded.rows, **counts)
 
-    def load(self, blobs: DataFrame, write_id: WriteId | None = None) -> Written:
-        """Enrich these silver objects and append them to the warehouse as its last load."""
-        base, draft = self.warehouse.version(), self.warehouse.draft(self._enrich(blobs))
-        if draft.count:
-            load = {"location": draft.location, "processed_at": self._clock().isoformat()}
-            parts = [*base.parts, Part(draft.location)]
-            self.warehouse.commit(base, parts, draft.rows.schema, write_id, {"last_load": load})
-        return draft
+    def load(self, silver: DataFrame, chosen: Written, write_id: WriteId | None = None) -> Written:
+        """Enrich the objects with the `chosen` paths and append them as the last load."""
+        return self._commit_load(silver, chosen, self._clock(), write_id=write_id)
+
+    def record_last_load(self, stamps: DataFrame | None = None) -> None:
+        """The second write: publish the warehouse's last load, and ledger each of its rows.
 
-    def record_last_load(self) -> None:
-        """The second write: one ledger line for each row of the warehouse's last load."""
+        A line is dated no earlier than its path's `updated_at` in `stamps`, so that a file stamped
+        by a clock ahead of ours does not look edited again on the next run.
+        """
         version = self.warehouse.version()
         load = version.properties.get("last_load")
         write_id = load and WriteId("enrichment", load["location"])
-        if not load or self.ledger.version().has(write_id):
+        if not load or (ledger := self.ledger.version()).has(write_id):
             return
         rows = self.warehouse.read_parts([Part(load["location"])], version)
         if self._publish:
-            self._publish(rows)
-        processed_at = datetime.fromisoformat(load["processed_at"])
+            self._publish(rows, posixpath.basename(load["location"]))
+        if not load["processed_at"]:
+            self.ledger.commit(ledger, ledger.parts, write_id=write_id)
+            return
+        processed_at = F.lit(datetime.fromisoformat(load["processed_at"]))
+        if stamps is not None:
+            rows = rows.join(stamps, "blob_path")
+            processed_at = F.greatest(processed_at, "updated_at")
         layers.sink_control_ledger(rows, self.ledger, processed_at, write_id)
 
     def backfill(self, silver: DataFrame) -> Outcome:
-        """Load the documents that count as done but are not in the warehouse, with the `reason`."""
-        unloaded = missed_documents(silver, self.ledger.read(), self.warehouse.read())
-        missed = stage(unloaded, "missed").rows
-        loaded = self.warehouse.append(self._enrich(silver.join(missed, "blob_path", "left_semi")))
-        return finished("backfill", loaded.rows.join(missed, "blob_path"), written=loaded.count)
-
-    def refresh_edited(self, silver: DataFrame) -> Outcome:
-        """Replace the warehouse rows of the files edited since they were processed.
+        """Load the documents that count as done but are not in the warehouse, with the `reason`.
 
-        The ledger is written last, so after a stop the same rows are merely replaced once more.
+        The ledger lists their names already, so it gains no lines.
         """
         self.record_last_load()
-        edited = stage(edited_documents(silver, self.ledger.read()), "edited").rows
+        unloaded = missed_documents(silver, self.ledger.read(), self.warehouse.read())
+        missed = stage(unloaded, "missed")
+        loaded = self._commit_load(silver, missed, processed_at=None)
+        self.record_last_load()
+        rows = loaded.rows.join(missed.rows, "blob_path")
+        return finished("backfill", rows, written=loaded.count)
+
+    def refresh_edited(self, silver: DataFrame, at: datetime | None = None) -> Outcome:
+        """Replace the warehouse rows of the files edited since they were processed, `at` a time."""
+        self.record_last_load()
+        edited = stage(edited_documents(silver, self.ledger.read()), "edited")
         old_rows = self.warehouse.read().groupBy("blob_path").agg(F.count("*").alias("n_replaced"))
-        merged = self.warehouse.upsert(self._enrich(silver.join(edited, "blob_path", "left_semi")))
-        # A file stamped by a clock ahead of ours must not look edited again on the next run.
-        processed_at = F.greatest(F.lit(self._clock()), "updated_at")
-        layers.sink_control_ledger(merged.rows.join(edited, "blob_path"), self.ledger, processed_at)
+        merged = self._commit_load(silver, edited, at or self._clock(), is_upsert=True)
+        self.record_last_load(edited.rows)
+        self.warehouse.fold_upserts()
         rows = merged.rows.join(old_rows, "blob_path", "left").fillna({"n_replaced": 0})
         return finished("refresh edited", rows, written=merged.count)
 
-    def _enrich(self, blobs: DataFrame) -> DataFrame:
-        text = text_or_empty("content").alias("text")
-        documents = spread(text_files(blobs), "blob_path").select("blob_path", "file_name", text)
-        enriched = enrich_documents(documents, self._models)
+    def _commit_load(
+        self,
+        silver: DataFrame,
+        chosen: Written,
+        processed_at: datetime | None,
+        is_upsert: bool = False,
+        write_id: WriteId | None = None,
+    ) -> Written:
+        if not chosen.count:
+            return Written.nothing(self.warehouse.read())
+        base, draft = self.warehouse.version(), self.warehouse.draft(self._enrich(silver, chosen))
+        if draft.count:
+            time = processed_at and processed_at.isoformat()
+            noted = {"last_load": {"location": draft.location, "processed_at": time}}
+            parts = [*base.parts, Part(draft.location, is_upsert)]
+            self.warehouse.commit(base, parts, draft.rows.schema, write_id, noted)
+        return draft
+
+    def _enrich(self, silver: DataFrame, chosen: Written) -> DataFrame:
+        paths = chosen.rows.select("blob_path")
+        cores = silver.sparkSession.sparkContext.defaultParallelism
+        tasks = max(
+            min(cores, chosen.count // MIN_DOCUMENTS_PER_TASK),
+            chosen.count // MAX_DOCUMENTS_PER_TASK + 1,
+        )
+        blobs = text_files(silver).join(paths, "blob_path", "left_semi")
+        documents = blobs.repartition(tasks, "blob_path").select(
+            "blob_path", "file_name", text_or_empty("content").alias("text")
+        )
+        enriched = enrich_documents(documents, self._models.asked_only_about(paths))
         if self._retry_failures:
             enriched = enriched.where(~F.col("label_failed") & ~F.col("embedding_failed"))
         return project_warehouse_rows(enriched)

@@ -1,12 +1,22 @@
 """From the portals' index pages to stored pages (bronze) and their article text (silver)."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acervo.backends.http import OK
 from acervo.backends.transports import Transport
 from acervo.functions import markup, paths
-from acervo.operators.crawl import MAX_DOWNLOADS, download_targets, fetch_pages, next_downloads
+from acervo.operators.crawl import (
+    NO_CAP,
+    download_targets,
+    fetch_pages,
+    missing_targets,
+    next_downloads,
+    portal_backlog,
+    visit_portals,
+)
 from acervo.operators.incremental import (
     extraction_candidates,
     outdated_texts,
@@ -19,16 +29,36 @@ from acervo.storage import layers
 from acervo.storage.scratch import Written, stage
 
 
+def record_visits(
+    portals: DataFrame, visits_path: str, bronze_path: str, transport: Transport
+) -> Outcome:
+    """Request each portal's index page once, and add the visits to those that the crawl reads.
+
+    A portal that fails is stored with its status and without a page, and stops no other. The rows
+    are today's visits, each with its `n_items` and its `n_pending` pages still to download.
+    """
+    spark = portals.sparkSession
+    stored = layers.index_pages(spark, visits_path)
+    next_id = stored.read().agg(F.zeroifnull(F.max("index_id") + 1)).first()[0]
+    visits = stored.append(visit_portals(portals, transport, next_id))
+    return finished(
+        "visit portals",
+        portal_backlog(visits.rows, layers.bronze_layer(spark, bronze_path).read()),
+        portals=visits.count,
+        failed=visits.rows.where(~F.col("status").eqNullSafe(OK)).count(),
+    )
+
+
 def crawl_to_bronze(
     index_pages: DataFrame,
     bronze_path: str,
     transport: Transport,
-    max_downloads: int = MAX_DOWNLOADS,
+    max_downloads: int = NO_CAP,
 ) -> Outcome:
     """Download the listed pages that the bronze layer lacks, and record those that fail.
 
     The rows give each listed page's `outcome`: 'exists', 'stored', 'failed', or 'deferred' for a
-    page beyond `max_downloads`. A cap of zero or less means none.
+    page beyond `max_downloads`, which a later run takes up. A cap of zero or less means none.
     """
     spark = index_pages.sparkSession
     bronze = layers.bronze_layer(spark, bronze_path)
@@ -36,11 +66,13 @@ def crawl_to_bronze(
     bad_visits = index_pages.where(~F.col("status").eqNullSafe(OK)).drop("html")
     links = extract_article_links(index_pages)
     targets = stage(download_targets(links), "targets", links=F.zeroifnull(F.sum("n_links")))
-    wanted = next_downloads(targets.rows, before, max_downloads).select("blob_path", "url")
+    missing = stage(missing_targets(targets.rows, before), "missing")
+    record = layers.failed_downloads(spark, bronze_path)
+    wanted = next_downloads(missing.rows, record.read(), max_downloads).select("blob_path", "url")
     tried = stage(fetch_pages(wanted, transport), "downloads", fetched=F.count_if("fetched"))
     downloads, stored = tried.rows, Written.nothing(tried.rows)
     failures = downloads.where(~F.col("fetched")).withColumn("failed_at", F.current_timestamp())
-    failed = layers.failed_downloads(spark, bronze_path).upsert(failures)
+    failed = record.upsert(failures)
     if tried.metrics["fetched"]:
         stored = layers.sink_layer_blobs(downloads.where("fetched"), bronze, layers.HTML_TYPE)
 
@@ -63,6 +95,7 @@ def crawl_to_bronze(
         links=targets.metrics["links"],
         stored=stored.count,
         failed=failed.count,
+        deferred=missing.count - tried.count,
     )
 
 
@@ -82,7 +115,9 @@ def bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str) ->
     return finished("extract", layers.extracted_texts(added.rows), extracted=added.count)
 
 
-def refresh_stale_texts(spark: SparkSession, bronze_path: str, silver_path: str) -> Outcome:
+def refresh_stale_texts(
+    spark: SparkSession, bronze_path: str, silver_path: str, at: datetime | None = None
+) -> Outcome:
     """Extract again the pages written after their text, and replace the texts that now differ.
 
     The extraction never looks at a page twice, so this is how a refreshed page reaches the silver
@@ -94,7 +129,7 @@ def refresh_stale_texts(spark: SparkSession, bronze_path: str, silver_path: str)
     texts = _extract(stage(outdated_texts(pages, stored), "sources").rows, pages)
     compared = texts.join(stored.selectExpr("blob_path", "content AS old_content"), "blob_path")
     changed = compared.where(~F.equal_null("content", "old_content"))
-    replaced = silver.upsert(layers.as_blobs(changed, layers.TEXT_TYPE))
+    replaced = silver.upsert(layers.as_blobs(changed, layers.TEXT_TYPE, at))
     return finished("refresh texts", layers.extracted_texts(replaced.rows), replaced=replaced.count)
 
 
@@ -103,7 +138,7 @@ def ingest_to_silver(
     bronze_path: str,
     silver_path: str,
     transport: Transport,
-    max_downloads: int = MAX_DOWNLOADS,
+    max_downloads: int = NO_CAP,
 ) -> Outcome:
     """Crawl, then extract. The rows are the new texts, with a `url` for pages fetched now."""
     crawled = crawl_to_bronze(index_pages, bronze_path, transport, max_downloads)
@@ -115,7 +150,9 @@ def ingest_to_silver(
     )
 
 
-def refresh_changed_pages(addresses: DataFrame, bronze_path: str, transport: Transport) -> Outcome:
+def refresh_changed_pages(
+    addresses: DataFrame, bronze_path: str, transport: Transport, at: datetime | None = None
+) -> Outcome:
     """Download again the stored pages among `addresses`, and replace those whose article changed.
 
     A page that cannot be fetched, or that comes back without article text, stays as it is.
@@ -144,7 +181,8 @@ def refresh_changed_pages(addresses: DataFrame, bronze_path: str, transport: Tra
         F.when(is_changed, F.col("html")).alias("html"),
     )
     compared = stage(verdicts, "refetched").rows
-    replaced = bronze.upsert(layers.as_blobs(compared.where(F.isnotnull("html")), layers.HTML_TYPE))
+    changed = compared.where(F.isnotnull("html"))
+    replaced = bronze.upsert(layers.as_blobs(changed, layers.HTML_TYPE, at))
     return finished("refresh pages", compared.drop("html"), replaced=replaced.count)
 
 

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acervo.backends.encoders import Encoder
+from acervo.functions.vectors import has_direction
 from acervo.operators import points
 from acervo.operators.snapshots import ROW_ORDER
 from acervo.plans import collections
+from acervo.plans.migration import migrate_collection
 from acervo.plans.requests import answer_requests
 from acervo.plans.tickets import refresh_ticket_index
+from acervo.queries.search import TEXT_ENCODER
 from acervo.queries.tickets import ENCODER, RUN_SECOND
 from acervo.queries.workspace import Workspace
 from acervo.schemas import TICKET_WIDTH
@@ -57,6 +61,24 @@ def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.points().select(F.col("id").alias("point_id"), "upsert_id", "vector", content)
 
 
+def migrate_collection_encoder(
+    spark: SparkSession, data_dir: str, encoder: Encoder = TEXT_ENCODER
+) -> DataFrame:
+    """Move the live collection to a wider encoder while the last batch of writes arrives."""
+    work = Workspace(spark, data_dir)
+    root, writes = work.location("collections"), work["point_upserts"]
+    live = Collection(spark, root, "live").create_if_missing(TICKET_WIDTH)
+    is_last = F.col("batch_no") == writes.agg(F.max("batch_no")).first()[0]
+    collections.upsert_points(writes.where(~is_last), live, "earlier batches")
+    return migrate_collection(spark, root, live.name, encoder, writes.where(is_last)).rows.select(
+        F.col("id").alias("point_id"),
+        "upsert_id",
+        "vector",
+        points.payload_content("payload").alias("content"),
+        has_direction("vector").alias("searchable"),
+    )
+
+
 def quantize_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ticket vectors in one byte per value."""
     work = Workspace(spark, data_dir)

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acervo.backends.transports import RecordedTransport
 from acervo.operators import catalog, crawl, incremental, pages
 from acervo.operators.crawl import NO_CAP
 from acervo.operators.numbering import rank_rows
@@ -13,6 +14,15 @@ from acervo.queries.workspace import Workspace
 from acervo.storage.scratch import stage
 
 
+def visit_portals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download and keep every portal's index page; count its items and its pages not yet stored."""
+    work = Workspace(spark, data_dir)
+    portals = work["index_pages"].select("url").union(work["portal_replies"].select("url"))
+    web = RecordedTransport(work["portal_replies"])
+    visits = ingest.record_visits(portals, work.seed_visits(), work.seed_bronze(), web).rows
+    return visits.selectExpr("url AS portal", "status", "html", "n_items", "n_pending")
+
+
 def crawl_to_bronze(spark: SparkSession, data_dir: str, max_downloads: int = NO_CAP) -> DataFrame:
     """Download every listed page that is not stored yet; one row per page, with its outcome."""
     work = Workspace(spark, data_dir)
@@ -31,7 +41,7 @@ def ingest_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl and extract in one run; one row per text added."""
     work = Workspace(spark, data_dir)
     bronze, silver = work.seed_bronze(), work.seed_silver()
-    return ingest.ingest_to_silver(work["index_pages"], bronze, silver, work.web(), NO_CAP).rows
+    return ingest.ingest_to_silver(work["index_pages"], bronze, silver, work.web()).rows
 
 
 def refresh_changed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +104,7 @@ def limit_downloads(spark: SparkSession, data_dir: str, n: int = crawl.MAX_DOWNL
     """The next `n` pages that the crawl would download, or all of them if `n` is zero or less."""
     work = Workspace(spark, data_dir)
     targets = crawl.download_targets(pages.listed_links(work["index_pages"]))
-    missing = crawl.next_downloads(targets, work["bronze_blobs"], NO_CAP)
+    missing = crawl.missing_targets(targets, work["bronze_blobs"])
     return rank_rows(missing, pages.LINK_ORDER, n).select(
         "rank", *pages.LINK_ORDER, "url", "blob_path"
     )

@@ -1,6 +1,5 @@
 """Labelling and embedding documents, and looking after the ledger and the warehouse."""
 
-from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
@@ -12,11 +11,10 @@ from acervo.backends.models import DocumentModels
 from acervo.functions.paths import TEXT_SUFFIX
 from acervo.functions.text import text_or_empty
 from acervo.operators import enrich, incremental, ledger, profile, replies
-from acervo.operators.crawl import NO_CAP
 from acervo.operators.relational import spread
 from acervo.operators.warehouse import decode_embeddings
 from acervo.plans import daily, enrichment, upkeep
-from acervo.plans.enrichment import EnrichmentJob
+from acervo.plans.enrichment import EnrichmentJob, Publisher
 from acervo.queries.workspace import Workspace
 from acervo.schemas import TICKET_WIDTH, WAREHOUSE_ROWS
 from acervo.sources import files
@@ -56,7 +54,19 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     models = DocumentModels.stand_ins()
     job = EnrichmentJob(spark, work.seed_ledger(), work.location("warehouse"), models)
     outcome = daily.daily_refresh(
-        work["index_pages"], work.seed_bronze(), work.seed_silver(), work.web(), job, NO_CAP
+        work["index_pages"], work.seed_bronze(), work.seed_silver(), work.web(), job
+    )
+    return decode_embeddings(outcome.rows)
+
+
+def update_changed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry changed articles from the web through both layers; one row per document enriched."""
+    work = Workspace(spark, data_dir)
+    models = DocumentModels.stand_ins()
+    job = EnrichmentJob(spark, work.seed_ledger(), work.seed_warehouse(), models)
+    addresses = work["fetch_replies"].select("url")
+    outcome = daily.update_changed_articles(
+        addresses, work.seed_bronze(), work.seed_silver(), work.web(), job
     )
     return decode_embeddings(outcome.rows)
 
@@ -187,13 +197,13 @@ def sink_warehouse_append(spark: SparkSession, data_dir: str, connector: str = "
     """Run the enrichment with an outside warehouse attached, and read back what that received."""
     work = Workspace(spark, data_dir)
     outside = work.location("outside")
-    publish = partial(layers.sink_warehouse_append, target=outside, connector=connector)
-    publish(work["warehouse_rows"])
+    publish = partial(layers.sink_warehouse_append, path=outside, connector=connector)
+    publish(work["warehouse_rows"], "earlier")
     _job(work, publish).run(work["silver_blobs"])
-    return spark.read.schema(WAREHOUSE_ROWS).format(connector).load(outside)
+    return spark.read.schema(WAREHOUSE_ROWS).format(connector).load(outside).drop("load_id")
 
 
-def _job(work: Workspace, publish: Callable[[DataFrame], None] | None = None) -> EnrichmentJob:
+def _job(work: Workspace, publish: Publisher | None = None) -> EnrichmentJob:
     ledger_path, warehouse_path = work.seed_ledger(), work.seed_warehouse()
     return EnrichmentJob(work.spark, ledger_path, warehouse_path, work.recorded_models(), publish)
 

@@ -9,6 +9,7 @@ from acervo.operators.snapshots import ROW_ORDER, current_ticket_vectors
 from acervo.queries.workspace import Workspace
 from acervo.schemas import TICKET_WIDTH
 from acervo.search import retrieval
+from acervo.search.evaluation import evaluate_graded
 from acervo.search.index import VectorIndex
 from acervo.search.ranking import Ranking
 
@@ -38,6 +39,18 @@ def search_documents_by_label(spark: SparkSession, data_dir: str, k: int = 5) ->
     return hits.select("question_id", "rank", "blob_path", "score")
 
 
+def evaluate_graded_retrieval(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every question, how ticket search and article search fare by the agents' grades."""
+    work = Workspace(spark, data_dir)
+    tickets = search_distinct_tickets(spark, data_dir, k)
+    articles = search_documents_by_label(spark, data_dir, k)
+    results = {
+        "ticket": tickets.selectExpr("question_id", "rank", "custom_id AS item"),
+        "article": articles.selectExpr("question_id", "rank", "blob_path AS item"),
+    }
+    return evaluate_graded(work["search_questions"], results, work["relevance_grades"], k)
+
+
 def search_tickets_by_text(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Encode today's passages and the questions' text, and return the best passages for each."""
     work = Workspace(spark, data_dir)

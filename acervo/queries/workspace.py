@@ -35,6 +35,10 @@ class Workspace(Tables):
     def recorded_models(self) -> DocumentModels:
         return DocumentModels.recorded(self["model_replies"])
 
+    def seed_visits(self) -> str:
+        layers.index_pages(self.spark, self.location("visits")).adopt(self.path("index_pages"))
+        return self.location("visits")
+
     def seed_bronze(self) -> str:
         layers.bronze_layer(self.spark, self.location("bronze")).adopt(self.path("bronze_blobs"))
         return self.location("bronze")

@@ -30,11 +30,15 @@ SEARCH_QUESTIONS = (
     "question_id bigint, asked_at timestamp, question string, wanted_label string, "
     "ticket_vec array<float>, doc_vec array<float>"
 )
+RELEVANCE_GRADES = (
+    "grade_id bigint, question_id bigint, side string, item string, grade int, graded_at timestamp"
+)
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 INPUT_TABLES = {
     "index_pages": INDEX_PAGES,
     "fetch_replies": FETCH_REPLIES,
+    "portal_replies": FETCH_REPLIES,
     "bronze_blobs": BRONZE_BLOBS,
     "silver_blobs": SILVER_BLOBS,
     "control_ledger": CONTROL_LEDGER,
@@ -45,6 +49,7 @@ INPUT_TABLES = {
     "point_upserts": POINT_UPSERTS,
     "embed_requests": EMBED_REQUESTS,
     "search_questions": SEARCH_QUESTIONS,
+    "relevance_grades": RELEVANCE_GRADES,
     "documents": DOCUMENTS,
 }
 

@@ -1,5 +1,6 @@
 """Named sets of points with one dimension and cosine distance."""
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from acervo.functions.vectors import is_sound
 from acervo.storage.scratch import Written
-from acervo.storage.table import Part, Table, WriteId
+from acervo.storage.table import Part, Table, Version, WriteId
 
 
 class CollectionInfo(NamedTuple):
@@ -63,6 +64,21 @@ class Collection:
         """Insert new ids and replace existing ones whole. `points` holds each id once."""
         return self.table.upsert(self._checked(points, self.dimension()), write_id)
 
+    def successor(self) -> "Collection":
+        """A new, empty collection of this name inside this one's folder, hidden from readers."""
+        root = f"{self.table.folder.path}/successors/{uuid.uuid4().hex}"
+        return Collection(self.table.spark, root, self.name)
+
+    def switch_to(self, successor: "Collection", base: Version) -> None:
+        """Take over a successor's points and dimension in one step, without copying them.
+
+        Raises `FileExistsError` if this collection has been written to since `base`.
+        """
+        new = successor.table.version()
+        inside = successor.table.folder.path.removeprefix(f"{self.table.folder.path}/")
+        parts = [Part(f"{inside}/{location}", is_upsert) for location, is_upsert in new.parts]
+        self.table.commit(base, parts, successor.points().schema, properties=new.properties)
+
     def _checked(self, points: DataFrame, dimension: int) -> DataFrame:
         refusal = F.raise_error(f"collection {self.name} takes {dimension} finite values a point")
         vector = F.when(is_sound("vector", dimension), F.col("vector")).otherwise(refusal)

@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acervo import schemas
+from acervo.storage.folder import Folder
 from acervo.storage.scratch import Written
 from acervo.storage.table import FileFormat, Table, WriteId
 
 HTML_TYPE = "text/html"
 TEXT_TYPE = "text/plain; charset=utf-8"
+FILE_CONNECTORS = {"avro", "csv", "json", "orc", "parquet", "xml"}
 
 _CSV_DIALECT = {
     "header": "true",
@@ -33,6 +35,11 @@ LEDGER_CSV = FileFormat(
 )
 
 
+def index_pages(spark: SparkSession, path: str) -> Table:
+    """Every visit to a portal's index page, failed ones included."""
+    return Table(spark, path, schemas.INDEX_PAGES)
+
+
 def bronze_layer(spark: SparkSession, path: str) -> Table:
     """Downloaded pages, one row per object."""
     return Table(spark, path, schemas.BRONZE_LAYER, key=["blob_path"])
@@ -70,11 +77,10 @@ def extracted_texts(silver: DataFrame) -> DataFrame:
     return silver.where(F.isnotnull("source_path")).select("blob_path", "source_path", text)
 
 
-def as_blobs(rows: DataFrame, content_type: str) -> DataFrame:
-    """Stamp rows with the content type and the time of writing."""
-    return rows.withColumns(
-        {"content_type": F.lit(content_type), "updated_at": F.current_timestamp()}
-    )
+def as_blobs(rows: DataFrame, content_type: str, at: datetime | None = None) -> DataFrame:
+    """Stamp rows with the content type and the time of writing, by default the present."""
+    written_at = F.lit(at) if at else F.current_timestamp()
+    return rows.withColumns({"content_type": F.lit(content_type), "updated_at": written_at})
 
 
 def sink_layer_blobs(rows: DataFrame, layer: Table, content_type: str) -> Written:
@@ -98,7 +104,27 @@ def sink_control_ledger(
 
 
 def sink_warehouse_append(
-    rows: DataFrame, target: str | None = None, connector: str = "parquet", **options: str
+    rows: DataFrame,
+    load_id: str,
+    path: str | None = None,
+    connector: str = "parquet",
+    **options: str,
 ) -> None:
-    """Append rows to an outside warehouse through any Spark connector. Errors are raised."""
-    rows.write.format(connector).options(**options).mode("append").save(target)
+    """Append one load to an outside warehouse through any Spark connector. Errors are raised.
+
+    In a folder of files each load becomes the partition `load_id=...` by one rename, and a load
+    that is there already is not written again. Other connectors get `load_id` as a column, by which
+    the warehouse can tell a repeated delivery.
+    """
+    if connector not in FILE_CONNECTORS:
+        named = rows.withColumn("load_id", F.lit(load_id))
+        named.write.format(connector).options(**options).mode("append").save(path)
+        return
+    if path is None:
+        raise ValueError(f"the connector {connector} needs a path")
+    folder, partition = Folder(rows.sparkSession, path), f"load_id={load_id}"
+    if not folder.exists(partition):
+        # Readers skip folders whose name starts with an underscore.
+        draft = f"_draft-{uuid.uuid4().hex}"
+        rows.write.format(connector).options(**options).save(f"{folder.path}/{draft}")
+        folder.rename(draft, partition)

@@ -13,6 +13,14 @@ from acervo.storage.table import WriteId
 
 MAX_BATCH_BYTES = 64 << 30
 DELIVERIES = 3
+# Rows may be days late and must still count, so state is never dropped. It is therefore kept on
+# disk instead of the heap, and each batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 BatchHandler = Callable[[DataFrame, WriteId], None]
 
@@ -60,6 +68,9 @@ def run_available(
         finally:
             batch.unpersist()
 
+    settings = stream.sparkSession.conf
+    for key, value in STATE_SETTINGS.items():
+        settings.set(key, settings.get(key, None) or value)
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
 

@@ -1,7 +1,7 @@
 """Streams of index pages, fetch replies, stored pages and texts.
 
 Rows may be days late and must still count, so the stateful queries set no watermark. Their state
-is one short entry per link or request; give a large crawl the RocksDB state store.
+is one short entry per link or request, in RocksDB.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from acervo.operators.pages import distinct_links, extract_article_text
 from acervo.operators.relational import first_per_key
 from acervo.plans.enrichment import EnrichmentJob
 from acervo.storage import layers
+from acervo.storage.scratch import stage
 from acervo.storage.table import Table, WriteId
 from acervo.streaming.feeds import drop_repeats, run_available
 
@@ -22,19 +23,25 @@ def incremental_enrich(blobs: DataFrame, job: EnrichmentJob, checkpoint: str) ->
     """Enrich the text files that arrive, unless the ledger listed them when the stream began.
 
     Those names are kept with the checkpoint. The stream's own ledger lines would otherwise hide a
-    namesake that happens to arrive in a later batch.
+    namesake that happens to arrive in a later batch. A batch's names are taken to that table, so
+    a small batch shuffles none of it.
     """
     names = Table(blobs.sparkSession, f"{checkpoint}/ledger_at_start")
     if not names.version().parts:
         job.record_last_load()
-        names.replace(job.ledger.read().select("file_name"))
+        names.replace(job.ledger.read().select("file_name").distinct())
     ledger_at_start = names.read()
 
     def load(batch: DataFrame, write_id: WriteId) -> None:
         job.record_last_load()
         if not job.warehouse.version().has(write_id):
-            job.load(anti_join_processed(batch, ledger_at_start), write_id)
+            arrived = stage(batch.select("blob_path", "file_name"), "arrived")
+            known = ledger_at_start.join(arrived.rows, "file_name", "left_semi")
+            pending = stage(anti_join_processed(arrived.rows, known), "pending")
+            job.load(batch, pending, write_id)
             job.record_last_load()
+            arrived.release()
+            pending.release()
 
     run_available(text_files(blobs), checkpoint, load)
 

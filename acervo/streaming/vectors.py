@@ -51,20 +51,21 @@ def index_tickets(
 def apply_point_writes(writes: DataFrame, collection: Collection, checkpoint: str) -> None:
     """Apply writes that arrive late and more than once, counting each point's `n_writes`.
 
-    The stream's state holds the winning write of each point, so a batch costs no scan of the
-    collection. A refused write forms a group of its own and passes through to the quarantine.
+    The stream's state holds only the numbers of the writes seen. A batch's winners compete with the
+    stored points of their ids, so a late older write changes only the count.
     """
     width = collection.dimension()
-    refused = F.when(~is_sound("vector", width), F.col("upsert_id"))
-    distinct = drop_repeats(writes, ["upsert_id"]).withColumn("refused", refused)
-    winners = latest_writes(distinct, apart_by=["refused"], n_writes=F.count("*")).drop("refused")
 
     def merge(batch: DataFrame, write_id: WriteId) -> None:
-        rejects = rejected_vectors(batch, "vector", width).drop("n_writes")
-        collection.quarantine.append(rejects.withColumnRenamed("id", "point_id"), write_id)
-        collection.upsert(batch.where(is_sound("vector", width)), write_id)
+        collection.quarantine.append(rejected_vectors(batch, "vector", width), write_id)
+        accepted = batch.where(is_sound("vector", width)).withColumnRenamed("point_id", "id")
+        rivals = accepted.withColumn("n_writes", F.lit(1).cast("bigint"))
+        if not collection.is_empty():
+            stored = collection.points().join(accepted.select("id"), "id", "left_semi")
+            rivals = rivals.unionByName(stored, allowMissingColumns=True)
+        collection.upsert(latest_writes(rivals, n_writes=F.sum("n_writes")), write_id)
 
-    run_available(winners, checkpoint, merge, "update")
+    run_available(drop_repeats(writes, ["upsert_id"]), checkpoint, merge)
 
 
 def serve_requests(

@@ -31,8 +31,10 @@ SUMMARY = {
 }
 
 
-def write_tables(folder: Path, rows_by_table: dict[str, list[tuple]]) -> str:
-    for name, ddl in INPUT_TABLES.items():
+def write_tables(
+    folder: Path, rows_by_table: dict[str, list[tuple]], schemas: dict[str, str] = INPUT_TABLES
+) -> str:
+    for name, ddl in schemas.items():
         columns = [column.split() for column in ddl.split(", ")]
         schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
         records = [dict(zip(schema.names, row)) for row in rows_by_table.get(name, [])]
@@ -84,6 +86,7 @@ def tables() -> dict[str, list[tuple]]:
     return {
         "index_pages": _index_pages(),
         "fetch_replies": _fetch_replies(),
+        "portal_replies": _portal_replies(),
         "bronze_blobs": _bronze_blobs(),
         "silver_blobs": _silver_blobs(),
         "control_ledger": _control_ledger(),
@@ -94,6 +97,7 @@ def tables() -> dict[str, list[tuple]]:
         "point_upserts": _point_upserts(),
         "embed_requests": _embed_requests(),
         "search_questions": _search_questions(),
+        "relevance_grades": _relevance_grades(),
         "documents": _documents(),
     }
 
@@ -147,6 +151,22 @@ def _fetch_replies() -> list[tuple]:
     return rows + rows[::3]
 
 
+def _portal_replies() -> list[tuple]:
+    links = [item(f"http://h/{name}") for name in ("old", "a/12", "a1/2", "new", "new")]
+    replies = [
+        ("p1", 1, 200, menu(*links, '<li class="Article">no link', item(""))),
+        ("p1", 2, 200, menu(item("http://h/never-seen"))),
+        ("P1", 1, 503, menu(*links)),
+        ("p2", 2, 200, menu(*links)),
+        ("p4", 1, 200, None),
+        ("p5", 1, None, None),
+        ("p6", 1, 200, menu(*links[2:])),
+        ("", 1, 204, ""),
+    ]
+    rows = [(url, n, at(20), status, body) for url, n, status, body in replies]
+    return rows + rows[::2]
+
+
 def _bronze_blobs() -> list[tuple]:
     rating = '<div class="a rating-box-form"><div>x</div>y</div>'
     pages = {
@@ -403,6 +423,16 @@ def _search_questions() -> list[tuple]:
     return [(n, at(n), *question) for n, question in enumerate(questions)]
 
 
+def _relevance_grades() -> list[tuple]:
+    grades = [(1, "ticket", f"g-{n}", n % 3) for n in range(25)]
+    grades += [(1, "ticket", "g-2", 0), (1, "ticket", "g-7", 3), (1, "ticket", "g-17", None)]
+    grades += [(1, "Ticket", "g-12", 2), (1, "ticket", None, 2), (99, "ticket", "g-2", 2)]
+    grades += [(0, "ticket", "deleted", 1), (2, "ticket", "g-1", 0), (5, "ticket", "g-1", 2)]
+    grades += [(0, "article", row[1], n % 3) for n, row in enumerate(_warehouse_rows())]
+    rows = [(n, *grade, at(-n)) for n, grade in enumerate(grades)]
+    return rows + rows[::2]
+
+
 def _documents() -> list[tuple]:
     texts = [None, "", " \u00a0\n", "...", "LICENÇA", "a_b c-d ΟΔΟΣ İx e\u0301 ½ 表格", "b a", "a b"]
     texts += ["😀" * 995 + "licen", "😀" * 996 + "licen", "word " * 30_000 + "last"]

@@ -2,7 +2,9 @@
 
 import json
 from collections import Counter
+from datetime import UTC, datetime
 from functools import cache
+from types import SimpleNamespace
 
 from tests.by_hand import pages
 from tests.by_hand.basics import (
@@ -130,15 +132,41 @@ def backfilled(data):
             yield *replayed(data, blob), "namesake" if name_of(blob.blob_path) in names else "lost"
 
 
+def is_edited(data, blob):
+    lines = ledgered(data).get(name_of(blob.blob_path), [])
+    times = [line.processed_at for line in lines if line.processed_at]
+    return bool(times) and blob.updated_at > max(times)
+
+
 def edited(data):
     old_rows = Counter(row.blob_path for row in data.warehouse_rows)
     for blob in text_blobs(data):
-        lines = ledgered(data).get(name_of(blob.blob_path), [])
-        times = [line.processed_at for line in lines if line.processed_at]
-        if times and blob.updated_at > max(times):
+        if is_edited(data, blob):
             yield *replayed(data, blob), old_rows[blob.blob_path]
 
 
+def updated(data):
+    def rewritten(blobs, column, values):
+        now = datetime.now(UTC)
+        changes = {path: {column: value, "updated_at": now} for path, value in values.items()}
+        return [SimpleNamespace(**vars(blob) | changes.get(blob.blob_path, {})) for blob in blobs]
+
+    fetched = [row[:2] for row in pages.refreshed(data) if row[2] == "replaced"]
+    new_pages = {path: pages.fetch(data, url).html for path, url in fetched}
+    layers = SimpleNamespace(silver_blobs=data.silver_blobs)
+    layers.bronze_blobs = rewritten(data.bronze_blobs, "html", new_pages)
+    stale = list(pages.stale_texts(layers))
+    new_texts = {path: text.encode() for path, _, text in stale}
+    layers.silver_blobs = rewritten(data.silver_blobs, "content", new_texts)
+    origins = {path: "downloaded" if page in new_pages else "extracted" for path, page, _ in stale}
+    old_rows = Counter(row.blob_path for row in data.warehouse_rows)
+    for blob in text_blobs(layers):
+        path, text = blob.blob_path, decode(blob.content)
+        if is_edited(data, blob):
+            row = name_of(path), path, *stand_ins(text), text[:500]
+            yield *row, old_rows[path], origins.get(path, "edited")
+
+
 def stored_vector(row):
     values = numbers(strict_json(row.embedding_json))
     return values if has_direction(values, 768) else None

@@ -1,20 +1,14 @@
 """A small HTML tree, and the crawl and the catalogue on top of it."""
 
-import html
 import re
 from dataclasses import dataclass, field
 from functools import cache
+from html.parser import HTMLParser
 from itertools import pairwise
 from types import SimpleNamespace
 
 from tests.by_hand.basics import grouped, is_letter_or_number, nulls_last
 
-MARKUP = re.compile(
-    r"<!--.*?-->|<![^>]*>|<(script|style)\b.*?(?:</\1>|\Z)"
-    r"""|<(?P<end>/)?(?P<tag>[a-z]\w*)(?P<rest>(?:"[^"]*"|'[^']*'|[^>])*)>|\Z""",
-    re.IGNORECASE | re.DOTALL,
-)
-ATTRIBUTE = re.compile(r"""([\w-]+)=(?:"([^"]*)"|'([^']*)'|(\S+))""")
 
 
 @dataclass(eq=False)
@@ -39,25 +33,52 @@ class Node:
         return "".join(child if isinstance(child, str) else child.text(skip) for child in kept)
 
 
-def parse(page: str | None) -> Node:
-    stack, done = [Node()], 0
-    for match in MARKUP.finditer(page or ""):
-        tags, piece = [node.tag for node in stack], html.unescape(
-            match.string[done : match.start()]
-        )
-        if piece and not piece.strip(" \t\r\n\f") and not {"pre", "textarea"} & set(tags):
+class TreeBuilder(HTMLParser):
+    """Nests what the standard library's parser reports, by the rules of the extraction."""
+
+    CDATA_CONTENT_ELEMENTS, RCDATA_CONTENT_ELEMENTS = ("script", "style"), ()
+
+    def __init__(self):
+        super().__init__()
+        self.stack, self.piece = [Node()], ""
+
+    def handle_data(self, data):
+        if self.stack[-1].tag not in self.CDATA_CONTENT_ELEMENTS:
+            self.piece += data
+
+    def end_piece(self, *_):
+        piece, self.piece = self.piece, ""
+        laid_out = any(node.tag in ("pre", "textarea") for node in self.stack)
+        if piece and not piece.strip(" \t\r\n\f") and not laid_out:
             piece = "\n" if "\n" in piece else " "
-        stack[-1].children.append(piece)
-        done, tag = match.end(), (match["tag"] or "").lower()
-        if tag and not match["end"]:
-            found = ATTRIBUTE.findall(match["rest"])
-            attributes = {name.lower(): html.unescape("".join(value)) for name, *value in found}
-            stack[-1].children.append(Node(tag, attributes, tuple(reversed(stack))))
-            if tag not in ("br", "hr", "img", "input", "meta") and not match["rest"].endswith("/"):
-                stack.append(stack[-1].children[-1])
-        elif tag and tag in tags:
-            del stack[len(tags) - 1 - tags[::-1].index(tag) :]
-    return stack[0]
+        self.stack[-1].children.append(piece)
+
+    handle_comment = handle_decl = handle_pi = end_piece
+
+    def handle_startendtag(self, tag, attrs):
+        self.end_piece()
+        attributes = {name: value or "" for name, value in attrs}
+        self.stack[-1].children.append(Node(tag, attributes, tuple(reversed(self.stack))))
+
+    def handle_starttag(self, tag, attrs):
+        self.handle_startendtag(tag, attrs)
+        if tag not in ("br", "hr", "img", "input", "meta"):
+            self.stack.append(self.stack[-1].children[-1])
+
+    def handle_endtag(self, tag):
+        self.end_piece()
+        openers = [depth for depth, node in enumerate(self.stack) if node.tag == tag]
+        if openers:
+            del self.stack[openers[-1] :]
+
+
+@cache
+def parse(page: str | None) -> Node:
+    builder = TreeBuilder()
+    builder.feed(page or "")
+    builder.close()
+    builder.end_piece()
+    return builder.stack[0]
 
 
 def article_text(page: str | None) -> str:
@@ -174,6 +195,17 @@ def hourly_replies(data):
         yield *key, len(statuses), statuses.count(200), statuses.count(429), statuses.count(None)
 
 
+def portal_visits(data):
+    stored = {blob.blob_path for blob in data.bronze_blobs}
+    first = {reply.url: reply for reply in data.portal_replies if reply.attempt == 1}
+    for url in {row.url for row in data.index_pages + data.portal_replies}:
+        status = first[url].status if url in first else None
+        page = first[url].body or "" if status == 200 else None
+        links = [link for *_, link in menu_items(page)]
+        pending = {bronze_path(link) for link in links if link is not None} - stored
+        yield url, status, page, len(links), len(pending)
+
+
 def crawl(data):
     stored = {blob.blob_path for blob in data.bronze_blobs}
     for path, (url, *_) in grouped(links_in_order(data), bronze_path).items():

@@ -1,5 +1,7 @@
 """Search by scoring every pair."""
 
+import math
+
 from tests.by_hand import documents, tickets
 from tests.by_hand.basics import INSTRUCTION, has_direction, hashed, score_matrix, unit, words
 
@@ -65,6 +67,28 @@ def top_documents(data):
             yield question, rank, row.blob_path, score
 
 
+def graded(data):
+    def gain(grades):
+        return sum(grade / math.log2(rank + 1) for rank, grade in enumerate(grades, 1))
+
+    entries = sorted(data.relevance_grades, key=lambda entry: entry.grade_id)
+    entries = [entry for entry in entries if entry.item is not None and entry.grade in (0, 1, 2)]
+    for side, hits in {"ticket": top_tickets(data), "article": top_documents(data)}.items():
+        hits = list(hits)
+        for question in (row.question_id for row in data.search_questions):
+            own = [e for e in entries if (e.question_id, e.side) == (question, side)]
+            known = {entry.item: entry.grade for entry in own}
+            found = [known.get(hit[2]) for hit in hits if hit[0] == question]
+            ranks = [rank for rank, grade in enumerate(found, 1) if grade]
+            ideal = gain(sorted(known.values(), reverse=True)[:5])
+            counts = sum(map(bool, known.values())), len(found), len(ranks), found.count(None)
+            if ideal:
+                ndcg = gain([grade or 0 for grade in found]) / ideal
+                yield question, side, *counts, 1 / min(ranks, default=math.inf), ndcg
+            else:
+                yield question, side, *counts, None, None
+
+
 def top_passages(data):
     files = tickets.complete(data)
     asking = [question for question in data.search_questions if words(question.question or "")]

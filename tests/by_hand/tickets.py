@@ -277,6 +277,12 @@ def point_contents(data):
         yield *point, dig(strict_json(payload), "Conteúdo", kind=str)
 
 
+def migrated_points(data):
+    for point, upsert_id, _, content in point_contents(data):
+        vector = hashed(content or "", 1024)
+        yield point, upsert_id, vector, content, any(vector)
+
+
 def request_texts(data) -> dict:
     lists = {
         r.request_id: dig(strict_json(r.body), "texts", kind=list) for r in data.embed_requests

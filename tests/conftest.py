@@ -28,16 +28,22 @@ def spark() -> SparkSession:
     return session
 
 
+class Datasets(dict):
+    """Looks for the supplied tables only when a test asks for them."""
+
+    SCALES = {"sample": "sf0.01", "large": "sf0.1"}
+
+    def __missing__(self, name: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"], self.SCALES[name]))
+
+
 @pytest.fixture(scope="session")
-def datasets(tmp_path_factory) -> dict[str, str]:
+def datasets(tmp_path_factory) -> Datasets:
     """Folders of input tables: the supplied ones, small awkward ones, and ones without rows."""
-    supplied = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "sample": str(supplied / "sf0.01"),
-        "large": str(supplied / "sf0.1"),
-        "awkward": awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()),
-        "empty": awkward.write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return Datasets(
+        awkward=awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()),
+        empty=awkward.write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture
@@ -61,8 +67,12 @@ def started_queries(request, spark, datasets):
     tests = [test for test in request.session.items if test.module is request.module]
     cases = [test.callspec.params for test in tests if "result" in test.fixturenames]
     pool, started = ThreadPoolExecutor(4), {}
+
+    def run(query, dataset) -> Result:
+        return run_query(query, spark, datasets[dataset])
+
     for query, dataset in dict.fromkeys((case["query"], case["dataset"]) for case in cases):
-        started[query, dataset] = pool.submit(run_query, query, spark, datasets[dataset])
+        started[query, dataset] = pool.submit(run, query, dataset)
     yield started
     pool.shutdown(cancel_futures=True)
 

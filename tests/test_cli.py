@@ -6,6 +6,7 @@ import shutil
 import pytest
 
 from acervo import cli
+from acervo.schemas import POINT_UPSERTS
 from acervo.storage.table import Table
 from tests import awkward
 from tests.support import rows_of
@@ -37,6 +38,9 @@ def test_help_centre_flow(run, tmp_path):
     assert run(f"daily-refresh --index-pages %index_pages.parquet {web} {tables}")["written"] == 3
     report = run(f"crawl-and-extract --portal http://h/dead {web} --silver @silver")
     assert report["bad_index_pages"] == 1
+    assert run(f"visit-portals --portal http://h/old --visits @visits {web}")["failed"] == 0
+    assert run(f"crawl --visits @visits {web}")["bad_index_pages"] == 0
+    assert run(f"update-changed --input %fetch_replies.parquet {web} {tables}")["documents"] == 0
     assert run(f"refresh-pages --input %fetch_replies.parquet {web}") == {"replaced": 0}
     assert run(f"backfill {tables}") == run(f"refresh-edited {tables}") == {"written": 0}
     assert run("refresh-texts --bronze @bronze --silver @silver") == {"replaced": 0}
@@ -83,6 +87,17 @@ def test_live_collection_and_reports(run, spark, datasets, tmp_path):
     assert "n_texts" in run("report --query snapshots.passage_length_stats --data %")
 
 
+def test_new_collection_takes_any_width_and_can_change_it(run, spark, tmp_path):
+    widths = [32, 1024, 1024]
+    writes = [(n, 0, awkward.at(0), n, awkward.vector(n, w), None) for n, w in enumerate(widths)]
+    spark.createDataFrame(writes, POINT_UPSERTS).write.parquet(f"{tmp_path}/writes")
+    collection = "--collections @c --name live"
+    report = run(f"upsert-points --input @writes {collection} --delivery 1")
+    assert report == {"points": 2, "rejected": 1}
+    report = run(f"migrate-collection {collection} --encoder hashing:16")
+    assert report == {"migrated": 2, "caught_up": 0, "dimension": 16}
+
+
 def test_models_are_never_chosen_silently(run):
     with pytest.raises(SystemExit):
         run("enrich --silver @silver --ledger @ledger --warehouse @warehouse")

@@ -23,6 +23,7 @@ from tests.by_hand.basics import Data
 from tests.support import assert_same_rows
 
 BY_HAND = {
+    crawl.visit_portals: hand_pages.portal_visits,
     crawl.crawl_to_bronze: hand_pages.crawl,
     crawl.bronze_to_silver: hand_pages.extracted,
     crawl.ingest_to_silver: hand_pages.ingested,
@@ -45,6 +46,7 @@ BY_HAND = {
     documents.enrich_to_warehouse: hand_documents.loaded,
     documents.enrich_resume: hand_documents.counts_after_resume,
     documents.daily_refresh: hand_documents.daily,
+    documents.update_changed_articles: hand_documents.updated,
     documents.backfill_missed_documents: hand_documents.backfilled,
     documents.refresh_edited_documents: hand_documents.edited,
     documents.repair_fallback_vectors: hand_documents.repairs,
@@ -86,10 +88,12 @@ BY_HAND = {
     collections.ticket_index_refresh: hand_tickets.refreshed_collection,
     collections.document_collection_build: hand_documents.document_points,
     collections.upsert_points: hand_tickets.point_contents,
+    collections.migrate_collection_encoder: hand_tickets.migrated_points,
     collections.embed_request_batches: hand_tickets.request_replies,
     search.cosine_top_k: hand_search.top_points,
     search.search_distinct_tickets: hand_search.top_tickets,
     search.search_documents_by_label: hand_search.top_documents,
+    search.evaluate_graded_retrieval: hand_search.graded,
     search.search_tickets_by_text: hand_search.top_passages,
     search.build_answer_context: hand_search.contexts,
     search.question_coverage: hand_search.coverage,

@@ -2,20 +2,25 @@
 
 from collections import Counter
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from acervo import schemas
 from acervo.backends.encoders import HashingEncoder
 from acervo.backends.http import HttpClient
 from acervo.backends.models import DocumentModels
+from acervo.backends.transports import RecordedTransport
 from acervo.plans import collections, daily, ingest, requests, tickets, upkeep
 from acervo.plans.enrichment import EnrichmentJob
+from acervo.plans.migration import migrate_collection
 from acervo.queries.workspace import Workspace
 from acervo.storage import layers
 from acervo.storage.collection import Collection
 from acervo.storage.snapshots import SnapshotStore
 from acervo.storage.table import Table
+from tests import awkward
 from tests.by_hand import documents as hand_documents
 from tests.by_hand import pages as hand_pages
 from tests.by_hand import tickets as hand_tickets
@@ -43,10 +48,11 @@ def test_capped_crawls_add_up_to_a_whole_one(spark, work, data):
     bronze, silver, visits = work.seed_bronze(), work.seed_silver(), work["index_pages"]
     first = ingest.crawl_to_bronze(visits, bronze, work.web(), max_downloads=1)
     links = len(hand_pages.article_links(data))
-    assert first.report == {"bad_index_pages": 2, "links": links, "stored": 1, "failed": 0}
-    assert ("deferred",) in rows_of(first.rows, "outcome")
-    rest = ingest.ingest_to_silver(visits, bronze, silver, work.web(), max_downloads=0)
-    again = ingest.ingest_to_silver(visits, bronze, silver, work.web(), max_downloads=0)
+    deferred = rows_of(first.rows, "outcome").count(("deferred",))
+    counts = {"stored": 1, "failed": 0, "deferred": deferred}
+    assert deferred and first.report == {"bad_index_pages": 2, "links": links} | counts
+    rest = ingest.ingest_to_silver(visits, bronze, silver, work.web())
+    again = ingest.ingest_to_silver(visits, bronze, silver, work.web())
     expected = [(path, text) for path, _, _, text in hand_pages.ingested(data)]
     assert_same_rows(rows_of(rest.rows, "blob_path", "text"), expected)
     assert (rest.report["stored"], again.report["stored"], again.report["extracted"]) == (1, 0, 0)
@@ -56,6 +62,44 @@ def test_capped_crawls_add_up_to_a_whole_one(spark, work, data):
     assert kinds == {(None,): len(data.bronze_blobs), ("text/html",): 2}
 
 
+def test_dead_links_do_not_stall_a_capped_crawl(spark, work):
+    dead, alive = [f"http://h/dead{n}" for n in range(10)], [f"http://h/{n}" for n in range(12)]
+    visit = 1, "portal", awkward.at(0), 200, awkward.menu(*map(awkward.item, dead + alive))
+    replies = [(url, 1, awkward.at(0), 200, "page") for url in alive]
+    visits = spark.createDataFrame([visit], schemas.INDEX_PAGES).coalesce(1)
+    web = RecordedTransport(spark.createDataFrame(replies, schemas.FETCH_REPLIES).coalesce(1))
+    runs = [ingest.crawl_to_bronze(visits, work.location("bronze"), web, 10).report for _ in "abc"]
+    assert [(run["stored"], run["deferred"]) for run in runs] == [(0, 12), (10, 12), (2, 2)]
+
+
+def test_visits_are_added_to_the_stored_ones(spark, work, data):
+    visits, web = work.seed_visits(), RecordedTransport(work["portal_replies"])
+    report = ingest.record_visits(work["index_pages"], visits, work.seed_bronze(), web).report
+    assert report == {"portals": 4, "failed": 3}
+    stored = rows_of(layers.index_pages(spark, visits).read())
+    assert stored[:-4] == rows_of(work["index_pages"])
+    assert [row[:2] for row in stored[-4:]] == [(8, "P1"), (9, "p1"), (10, "p2"), (11, "p3")]
+
+
+@pytest.mark.parametrize("table", ["bronze", "silver", "warehouse", "ledger"])
+def test_stopped_update_loses_no_change_and_doubles_no_row(spark, datasets, table):
+    work, data = Workspace(spark, datasets["sample"]), Data(datasets["sample"])
+    models = DocumentModels.stand_ins()
+    job = EnrichmentJob(spark, work.seed_ledger(), work.seed_warehouse(), models)
+    settings = work["fetch_replies"], work.seed_bronze(), work.seed_silver(), work.web(), job
+    with stopping(before_commit_to=table):
+        daily.update_changed_articles(*settings)
+    daily.update_changed_articles(*settings)
+    changed = {row[1]: row[4] for row in hand_documents.updated(data)}
+    old = [(row.blob_path, row.text_preview) for row in data.warehouse_rows]
+    kept = [row for row in old if row[0] not in changed]
+    stored = rows_of(job.warehouse.read(), "blob_path", "text_preview")
+    assert_same_rows(stored, [*kept, *changed.items()])
+    assert job.ledger.read().count() == len(data.control_ledger) + len(changed)
+    if table == "ledger":
+        assert set(daily.update_changed_articles(*settings).report.values()) == {0}
+
+
 def test_changed_pages_are_replaced_once(spark, work, data):
     bronze = work.seed_bronze()
     runs = [ingest.refresh_changed_pages(work["fetch_replies"], bronze, work.web()) for _ in "ab"]
@@ -91,8 +135,8 @@ def test_enrichment_recovers_from_a_failed_write(spark, work, data, tmp_path, ta
 
 
 def test_outside_warehouse_gets_a_load_before_the_ledger_does(spark, work, data):
-    def publish(rows):
-        layers.sink_warehouse_append(rows, work.location("outside"), connectors.pop())
+    def publish(rows, load_id):
+        layers.sink_warehouse_append(rows, load_id, work.location("outside"), connectors.pop())
 
     connectors, job = ["json", "no-such-connector"], enrichment(work, publish=publish)
     with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
@@ -102,6 +146,24 @@ def test_outside_warehouse_gets_a_load_before_the_ledger_does(spark, work, data)
     assert spark.read.json(work.location("outside")).count() == len(hand_documents.pending(data))
 
 
+@pytest.mark.parametrize(
+    ("step", "by_hand"),
+    [
+        (EnrichmentJob.run, hand_documents.loaded),
+        (EnrichmentJob.backfill, hand_documents.backfilled),
+        (EnrichmentJob.refresh_edited, hand_documents.edited),
+    ],
+)
+def test_load_is_published_once_despite_a_stop_before_the_ledger(spark, work, data, step, by_hand):
+    outside = work.location("outside")
+    job = enrichment(work, publish=partial(layers.sink_warehouse_append, path=outside))
+    with stopping(before_commit_to="ledger"):
+        step(job, work["silver_blobs"])
+    step(job, work["silver_blobs"])
+    published = rows_of(spark.read.parquet(outside), "file_name", "blob_path")
+    assert_same_rows(published, [row[:2] for row in by_hand(data)])
+
+
 def test_failures_can_stay_pending(work, data):
     loaded = enrichment(work, retry_failures=True).run(work["silver_blobs"]).rows
     pending = {path for path, *_ in hand_documents.pending(data)}
@@ -207,6 +269,48 @@ def test_pruning_touches_only_the_snapshots_that_lose_rows(spark, work, data):
     assert upkeep.prune_snapshots(spark, gold).report["pruned"] == 0
 
 
+def test_expiring_frees_storage_only_after_the_commit(spark, datasets):
+    work = Workspace(spark, datasets["sample"])
+    gold, inputs = work.seed_snapshots(), Path(work.path("ticket_snapshots"))
+
+    def stored_bytes():
+        files = Path(gold.removeprefix("file:")).rglob("*.parquet")
+        return sum(file.stat().st_size for file in files)
+
+    before, input_bytes = stored_bytes(), inputs.read_bytes()
+    with stopping(before_commit_to="gold"):
+        upkeep.prune_snapshots(spark, gold, expire=True)
+    assert SnapshotStore(spark, gold).scan().count() == work["ticket_snapshots"].count()
+    abandoned = stored_bytes() - before
+    assert upkeep.prune_snapshots(spark, gold, expire=True).report["expired"]
+    assert stored_bytes() - abandoned < 0.8 * before and inputs.read_bytes() == input_bytes
+    latest, given = (
+        rows_of(rows.groupBy("source_file").agg(F.max("snapshot_ts")))
+        for rows in (SnapshotStore(spark, gold).scan(), work["ticket_snapshots"])
+    )
+    assert latest == given
+
+
+def test_migration_switches_only_when_complete_and_catches_up(spark, work, data, monkeypatch):
+    root, writes = work.location("collections"), work["point_upserts"]
+    live = Collection(spark, root, "live").create_if_missing(64)
+    collections.upsert_points(writes.where("batch_no = 2"), live, "first")
+    before = rows_of(live.points())
+    with stopping(before_commit_to="collections/live"):
+        migrate_collection(spark, root, "live", HashingEncoder(8))
+    assert (live.dimension(), rows_of(live.points())) == (64, before)
+
+    def successor_while_writes_arrive(collection, make=Collection.successor):
+        collections.upsert_points(writes.where("batch_no > 2"), collection, "meanwhile")
+        return make(collection)
+
+    monkeypatch.setattr(Collection, "successor", successor_while_writes_arrive)
+    migrate_collection(spark, root, "live", HashingEncoder(1024))
+    assert live.info() == ("live", 1024, "cosine")
+    expected = [point[:3] for point in hand_tickets.migrated_points(data)]
+    assert_same_rows(rows_of(live.points(), "id", "upsert_id", "vector"), expected)
+
+
 def test_point_writes_can_be_sent_again(spark, work, data):
     collection = Collection(spark, work.location("collections"), "live").create_if_missing(64)
     with stopping(before_commit_to="live"):
