@@ -3,7 +3,7 @@
 A text's tokens are its words, with A to Z in lower case, and one end mark, which is also the
 context of the first word. The count of every word and every bigram is kept, in shards by a hash of
 the bigram, so that even the most frequent context is spread over all of them. Texts go to those
-counts to be scored; only totals of fixed size come to the driver.
+counts to be scored; only totals of fixed size are collected.
 
 That size is fixed because restaurants and dishes are hashed classes of words, a million by default:
 P(word | before) = P(class | class before) P(word | class), the latter from the exact word counts.

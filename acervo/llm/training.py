@@ -62,7 +62,8 @@ def labelled_sample(
     found = settle(texts.join(F.broadcast(negative.union(positive)), "doc_id").distinct(), "sample")
     sizes = found.rows.groupBy("label", "doc_id").agg(F.sum(F.octet_length("text")).alias("size"))
     running = F.sum("size").over(Window.partitionBy("label").orderBy(lot))
-    fitting = sizes.withColumn("size", running).where(F.col("size") <= bound.bytes_per_label)
+    fits = F.col("size") <= bound.bytes_per_label
+    fitting = sizes.where(fits).withColumn("size", running).where(fits)
     sample = found.rows.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow()
     found.release()
 
