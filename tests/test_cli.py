@@ -34,7 +34,7 @@ def test_help_centre_flow(run, tmp_path):
     assert run(f"crawl --index-pages %index_pages.parquet {web} --max-downloads 1")["stored"] == 1
     assert run("extract --bronze @bronze --silver @silver") == {"extracted": 1}
     assert run(f"enrich {tables} --publish json --publish-option path=@outside")["written"] == 1
-    assert list((tmp_path / "outside").glob("*.json"))
+    assert list((tmp_path / "outside").glob("load_id=*/*.json"))
     assert run(f"daily-refresh --index-pages %index_pages.parquet {web} {tables}")["written"] == 3
     report = run(f"crawl-and-extract --portal http://h/dead {web} --silver @silver")
     assert report["bad_index_pages"] == 1
