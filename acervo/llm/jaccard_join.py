@@ -3,7 +3,8 @@
 1. Documents with equal sets become one set.
 2. A set with too many shingles that no other set has cannot link, and is not moved any further.
 3. The other sets are put in one global order, rare shingles first. Shingles that occur in exactly
-   the same sets are merged into one weighted token.
+   the same sets are merged into one weighted token. Sets of one size with the same tokens, such as
+   a form filled in with unique values, have one profile and are compared as one.
 4. Two sets can link only if they share a token early in that order. The sets with such a token are
    stored in a trie and traverse it; a large group is cut into blocks and done tile by tile.
 5. Each tile reports its sets' numbers of links and a spanning forest, never the pairs.
@@ -48,7 +49,7 @@ class JoinRule:
         return Fraction(self.similarity).limit_denominator(10_000)
 
     def could_link(self, overlap: Column, size: Column) -> Column:
-        """Whether an overlap this large may be enough for a set of this size."""
+        """Whether an overlap this large is enough for a union of this size, or may be for a set."""
         return overlap * self.threshold.denominator >= size * self.threshold.numerator
 
 
@@ -65,19 +66,20 @@ def link_documents(documents: DataFrame, rule: JoinRule = JoinRule()) -> DataFra
     """
     rows = settle(_summarise(documents, rule), "sets").rows
     classes = settle(_classes(rows.where("set_id is not null"), rule), "classes").rows
-    ordered = _order_globally(documents, classes.where("may_link"), rule)
-    links = settle(_traverse_tiles(ordered, rule), "links").rows
+    sets = _order_globally(documents, classes.where("may_link"), rule)
+    profiles = _link_profiles(sets, rule)
+    linked = lookup(sets.select("set_id", "profile"), profiles, "profile", "inner")
 
-    forest = connected_components(links.select("set_id", "root")).toDF("set_id", "root")
-    degrees = links.groupBy("set_id").agg(F.sum("linked_rows").alias("linked_rows"))
-    classes = classes.join(forest, "set_id", "left").join(degrees, "set_id", "left")
+    classes = classes.join(linked, "set_id", "left")
     classes = classes.withColumn("root", F.coalesce("root", "set_id"))
     names = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return lookup(rows.drop("probes"), lookup(classes.drop("size"), names, "root"), "set_id").select(
+    with_itself = F.coalesce("alike_rows", "copies", F.lit(1))
+    named = lookup(classes.drop("size"), names, "root")
+    return lookup(rows.drop("probes"), named, "set_id").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        (F.nvl(F.col("copies") - 1, F.lit(0)) + F.nvl("linked_rows", F.lit(0))).alias("n_links"),
+        (with_itself - 1 + F.zeroifnull("linked_rows")).alias("n_links"),
     )
 
 
@@ -107,7 +109,7 @@ def _shingle_sets(texts: pa.Array, rule: JoinRule) -> tuple[np.ndarray, np.ndarr
 
 
 def _summarise(documents: DataFrame, rule: JoinRule) -> DataFrame:
-    """Each row's `set_id` and `size`, and as `probes` its shingles in the lowest part of the hashes.
+    """Each row's `set_id` and `size`, and as `probes` its shingles in the low part of the hashes.
 
     That part is large enough for a mostly original text to be proven unable to link. A text for
     which the proof fails is compared in full, so the share affects only the cost.
@@ -138,11 +140,12 @@ def _classes(rows: DataFrame, rule: JoinRule) -> DataFrame:
         F.max("size").alias("size"), F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
     )
     may_link = rule.could_link(F.col("size") - F.nvl("count", F.lit(0)), F.col("size"))
-    return classes.join(private, "set_id", "left").select(*classes.columns, may_link.alias("may_link"))
+    counted = classes.join(private, "set_id", "left")
+    return counted.select(*classes.columns, may_link.alias("may_link"))
 
 
 def _order_globally(documents: DataFrame, classes: DataFrame, rule: JoinRule) -> DataFrame:
-    """`set_id, size, copies, tokens, weights, leads`; a partner must share one of the `leads`."""
+    """`set_id, profile, size, copies, tokens, weights, leads`; any partner shares a lead."""
 
     def shingle(batch: pa.RecordBatch) -> dict:
         shingles, sizes, set_ids = _shingle_sets(batch["text"], rule)
@@ -164,6 +167,7 @@ def _order_globally(documents: DataFrame, classes: DataFrame, rule: JoinRule) ->
     leads = F.filter("entries", lambda entry: rule.could_link(entry["rest"], F.col("size")))
     ordered = ordered.join(classes, "set_id").select(
         "set_id",
+        F.xxhash64("size", "entries").alias("profile"),
         "size",
         "copies",
         F.col("entries.token").alias("tokens"),
@@ -175,40 +179,70 @@ def _order_globally(documents: DataFrame, classes: DataFrame, rule: JoinRule) ->
     return stored
 
 
+def _link_profiles(sets: DataFrame, rule: JoinRule) -> DataFrame:
+    """For each `profile` with any link, its component's `root` and the numbers of rows it links to.
+
+    `linked_rows` are those of other profiles. `alike_rows` are its own, if its sets link with each
+    other, and otherwise null.
+    """
+    profiles = sets.groupBy(sets.drop("set_id", "copies").columns)
+    profiles = settle(profiles.agg(F.sum("copies").alias("copies")), "profiles").rows
+    links = settle(_traverse_tiles(profiles, rule), "links").rows
+    forest = connected_components(links.select("profile", "root")).toDF("profile", "root")
+    degrees = links.groupBy("profile").agg(F.sum("linked_rows").alias("linked_rows"))
+    common = F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)
+    alike_rows = F.when(rule.could_link(common, 2 * F.col("size") - common), F.col("copies"))
+    return (
+        profiles.select("profile", alike_rows.alias("alike_rows"))
+        .join(degrees, "profile", "left")
+        .where("alike_rows is not null or linked_rows is not null")
+        .join(forest, "profile", "left")
+        .withColumn("root", F.coalesce("root", "profile"))
+    )
+
+
 def _traverse_tiles(sets: DataFrame, rule: JoinRule) -> DataFrame:
-    """`set_id, root, linked_rows` from each tile in which a set has links."""
-    members = sets.select("set_id", F.size("tokens").alias("n"), F.explode("leads").alias("lead"))
+    """`profile, root, linked_rows` from each tile in which a set has links.
+
+    Leads whose least set is the same form one group. That is a min-hash, so the many leads of a
+    crowd of near-copies fall together, and the crowd is compared a few times, not once per lead.
+    """
+    members = sets.select("profile", F.size("tokens").alias("n"), F.explode("leads").alias("lead"))
+    groups = members.groupBy("lead").agg(F.when(F.count("*") > 1, F.min("profile")).alias("group"))
+    members = lookup(members, groups.dropna(), "lead", "inner").groupBy("profile", "n", "group")
+    members = settle(members.agg(F.collect_list("lead").alias("leads")), "members").rows
     fill = F.greatest(F.count("*") / rule.block_sets, F.sum("n") / rule.block_tokens)
-    n_blocks = F.when(F.count("*") > 1, F.least(F.ceil(fill), F.count("*"))).alias("n_blocks")
-    members = lookup(members, members.groupBy("lead").agg(n_blocks).dropna(), "lead", "inner")
-    tiles = members.select(
-        "set_id",
-        "lead",
-        F.pmod("set_id", "n_blocks").alias("block"),
+    blocks = members.groupBy("group").agg(F.least(F.ceil(fill), F.count("*")).alias("n_blocks"))
+    tiles = lookup(members, blocks, "group", "inner").select(
+        "profile",
+        "group",
+        "leads",
+        F.pmod("profile", "n_blocks").alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("facing"),
     )
     sides = {"low": F.least("block", "facing"), "high": F.greatest("block", "facing")}
-    grouped = tiles.withColumns(sides).join(sets.drop("leads"), "set_id").groupBy("lead", *sides)
-    schema = "set_id long, root long, linked_rows long"
+    grouped = tiles.withColumns(sides).join(sets.drop("leads"), "profile").groupBy("group", *sides)
+    schema = "profile long, root long, linked_rows long"
     return grouped.applyInArrow(lambda tile: _link_tile(tile, rule), schema)
 
 
 def _link_tile(tile: pa.Table, rule: JoinRule) -> pa.Table:
     """Store one block in a trie and let the other traverse it.
 
-    A pair is found only under the first token that it shares, so every link is counted once.
+    A pair is found only in the group of the first token that it shares, so each link counts once.
     """
-    lead, low, high = (tile[name][0].as_py() for name in ("lead", "low", "high"))
-    ids, copies, block = (tile[name].to_numpy() for name in ("set_id", "copies", "block"))
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    leads = np.unique(pc.list_flatten(tile["leads"]))
+    ids, copies, block = (tile[name].to_numpy() for name in ("profile", "copies", "block"))
     stored, probing = np.flatnonzero(block == low), np.flatnonzero(block == high)
     linked = np.zeros((len(tile), len(tile)), bool)
     if len(stored) and len(probing):
         trie, others = PrefixTree(_sets_of(tile.take(stored))), _sets_of(tile.take(probing))
-        linked[np.ix_(stored, probing)] = trie.similar(others, rule.threshold, lead)
+        linked[np.ix_(stored, probing)] = trie.similar(others, rule.threshold, leads)
     linked |= linked.T
     np.fill_diagonal(linked, False)
     has_links = linked.any(axis=1)
-    columns = {"set_id": ids, "root": _least_reachable(linked, ids), "linked_rows": linked @ copies}
+    columns = {"profile": ids, "root": _least_reachable(linked, ids), "linked_rows": linked @ copies}
     return pa.table({name: values[has_links] for name, values in columns.items()})
 
 

@@ -8,9 +8,6 @@ import numpy as np
 
 from acervo.llm.arrays import find, offsets_of, owners
 
-# A weight that no overlap recovers from.
-_EXCLUDED = -(1 << 34)
-
 
 @dataclass(frozen=True)
 class OrderedSets:
@@ -47,12 +44,13 @@ class _Probes:
         self._holds[place, probe] = True
         self._keys, self._before = probe * len(self._holds) + place, offsets_of(weights)
 
-    def overlap(self, live: np.ndarray, tokens: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return weights @ self._holds[np.ix_(find(self._vocabulary, tokens), live)]
+    def hold(self, live: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        return self._holds.take(find(self._vocabulary, tokens), axis=0).take(live, axis=1)
 
     def beyond(self, live: np.ndarray, token: int) -> np.ndarray:
         start = live * len(self._holds) + np.searchsorted(self._vocabulary, token, "right")
-        first, last = self._before[np.searchsorted(self._keys, [start, (live + 1) * len(self._holds)])]
+        stop = (live + 1) * len(self._holds)
+        first, last = self._before[np.searchsorted(self._keys, [start, stop])]
         return last - first
 
 
@@ -77,13 +75,13 @@ class PrefixTree:
                 branches = groupby(members, lambda m: tokens[m][end : end + 1].tolist() or m)
                 pending.extend((node.children, list(branch), end) for _, branch in branches)
 
-    def similar(self, others: OrderedSets, threshold: Fraction, first_token: int) -> np.ndarray:
+    def similar(self, others: OrderedSets, threshold: Fraction, leads: np.ndarray) -> np.ndarray:
         """Which of the trie's sets (rows) have at least that Jaccard similarity to which others.
 
-        Pairs that share a token before `first_token` are left out. The overlap with an edge is
-        computed once for all sets below it. A subtree is left as soon as even the shorter of the
-        two remaining lengths could not lift the overlap to the threshold, and is accepted whole
-        as soon as the overlap so far suffices for its largest set.
+        Only pairs whose first common token is among the ascending `leads` count. The overlap with
+        an edge is computed once for all sets below it. A subtree is left as soon as even the
+        shorter of the two remaining lengths could not lift the overlap to the threshold, and is
+        accepted whole as soon as the overlap so far suffices for its largest set.
         """
         probes = _Probes(others, self._sets.tokens)
         linked = np.zeros((len(self._sets.sizes), len(others.sizes)), bool)
@@ -92,8 +90,11 @@ class PrefixTree:
         pending = [(root, everyone, 0 * everyone) for root in self._roots]
         while pending:
             node, live, overlap = pending.pop()
-            weights = np.where(node.tokens < first_token, _EXCLUDED, node.weights)
-            overlap = np.maximum(overlap + probes.overlap(live, node.tokens, weights), _EXCLUDED)
+            if len(node.tokens):
+                held = probes.hold(live, node.tokens)
+                gain, first = node.weights @ held, node.tokens[held.argmax(axis=0)]
+                counts = (overlap > 0) | (gain == 0) | (find(leads, first) >= 0)
+                live, overlap = live[counts], (overlap + gain)[counts]
             sizes, other_sizes = self._sets.sizes[node.sets], others.sizes[live]
             enough = (num + den) * overlap >= num * (other_sizes + sizes.max())
             linked[np.ix_(node.sets, live[enough])] = True

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from acervo.llm.components import connected_components
 from acervo.llm.jaccard_join import JoinRule, link_documents, remove_near_duplicates
@@ -28,13 +29,15 @@ def ordered(sets: list[tuple]) -> OrderedSets:
     return OrderedSets(tokens, tokens % 3 + 1, np.array([len(own) for own, _ in sets]), sizes)
 
 
-@given(SETS, SETS, st.sampled_from(["0.3", "0.5", "0.8", "1"]), st.integers(0, 3))
-def test_trie_finds_exactly_the_similar_sets(stored, others, threshold, first_token):
+@given(SETS, SETS, st.sampled_from(["0.3", "0.5", "0.8", "1"]), st.sets(st.integers(0, 7)))
+def test_trie_finds_exactly_the_similar_sets(stored, others, threshold, no_leads):
     def links(one, own_private, other, other_private):
-        similarity = Fraction(weight(one & other), weight(one | other) + own_private + other_private)
-        return similarity >= Fraction(threshold) and min(one & other) >= first_token
+        union = weight(one | other) + own_private + other_private
+        similarity = Fraction(weight(one & other), union)
+        return similarity >= Fraction(threshold) and min(one & other) not in no_leads
 
-    found = PrefixTree(ordered(stored)).similar(ordered(others), Fraction(threshold), first_token)
+    leads = np.setdiff1d(np.arange(8), list(no_leads))
+    found = PrefixTree(ordered(stored)).similar(ordered(others), Fraction(threshold), leads)
     assert found.tolist() == [[links(*one, *other) for other in others] for one in stored]
 
 
@@ -63,6 +66,13 @@ def test_links_match_a_comparison_of_all_pairs(spark, rule):
     assert_same_rows(rows_of(link_documents(texts.frame(spark, rows), rule)), expected)
 
 
+def test_crowd_of_filled_in_forms_needs_no_comparison_of_pairs(spark):
+    n, form = 60_000, texts.prose(1, 30)
+    filled = F.concat_ws(" ", F.lit(form), "id", F.when(F.col("id") % 2 == 0, "more"))
+    linked = link_documents(spark.range(n).select("id", filled).toDF("doc_id", "text"))
+    assert rows_of(linked.groupBy("component_id", "n_links").count()) == [(0, n - 1, n)]
+
+
 def test_odd_rows(odd):
     expected = by_hand.jaccard_components(texts.odd_documents(), 5, "0.8")
     assert_same_rows(rows_of(link_documents(odd)), expected)
