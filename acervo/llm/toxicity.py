@@ -63,10 +63,6 @@ class HashedTexts:
             row[positions] = np.maximum(values.astype(np.int32) & ((1 << _BUCKET_BITS) - 1), 1)
         return HashedTexts(buckets, sizes)
 
-    def take(self, texts: np.ndarray) -> "HashedTexts":
-        positions = ranges(offsets_of(self.sizes)[texts], self.sizes[texts])
-        return HashedTexts(self.buckets.take(positions, axis=1), self.sizes[texts])
-
     def document_frequencies(self) -> np.ndarray:
         """For each bucket, the number of texts that use it."""
         pairs = np.sort(((owners(self.sizes) << _BUCKET_BITS) | self.buckets).ravel())
@@ -129,9 +125,10 @@ class ToxicityModel:
         as each bucket's evidence for label 1, and the filters start by reading it.
         """
         rng = np.random.default_rng(seed)
-        texts, frequencies = _hash_sample(sample)
-        embeddings = rng.standard_normal((1 << _BUCKET_BITS, dim), np.float32) * np.float32(0.01)
-        embeddings[:, 0] = 3 * _evidence(frequencies) / len(texts.buckets)
+        evidence = _evidence(sample)
+        embeddings = rng.standard_normal((len(evidence), dim), np.float32)
+        embeddings *= 0.01
+        embeddings[:, 0] = 3 * evidence / (_WORD_HASHES + len(_STEM_BYTES))
         n_filters = filters_per_width * len(FILTER_WIDTHS)
         filters = rng.normal(0, 0.1, (n_filters, (_MARGIN + 1) * dim))
         filters[:, 0] += 1
@@ -145,7 +142,7 @@ class ToxicityModel:
         optimiser = Adam(weights, rate=0.01)
         embeddings[0] = 0
         for rows in minibatches(rng, len(sample.labels), 32, steps):
-            forward = ConvolutionPass(embeddings, weights, texts.take(rows))
+            forward = ConvolutionPass(embeddings, weights, HashedTexts.of(sample.texts.take(rows)))
             errors = (sigmoid(forward.logits) - sample.labels[rows]) / len(rows)
             dense, buckets, d_vectors = forward.gradients(errors.astype(np.float32))
             optimiser.step(dense)
@@ -250,24 +247,17 @@ def _reach(filters: np.ndarray) -> np.ndarray:
     return np.arange(filters.shape[1]) * (_MARGIN + 1) // filters.shape[1] < widths[:, None]
 
 
-def _hash_sample(sample: LabelledSample) -> tuple[HashedTexts, np.ndarray]:
-    """The hashed texts, and for each label the number of its texts that use each bucket."""
-    parts, frequencies = [HashedTexts.of(sample.texts[:0])], np.zeros((2, 1 << _BUCKET_BITS))
-    for rows in text_slices(sample.texts):
-        parts.append(HashedTexts.of(sample.texts[rows]))
-        for label in (0, 1):
-            texts = parts[-1].take(np.flatnonzero(sample.labels[rows] == label))
-            frequencies[label] += texts.document_frequencies()
-    buckets, sizes = zip(*((part.buckets, part.sizes) for part in parts))
-    return HashedTexts(np.hstack(buckets), np.hstack(sizes)), frequencies
-
-
-def _evidence(frequencies: np.ndarray) -> np.ndarray:
+def _evidence(sample: LabelledSample) -> np.ndarray:
     """From 0 to 1, how surely and how strongly each bucket marks label 1.
 
     The likelihood ratio has to outweigh the number of buckets tried. Otherwise the rare words that
     happen to occur only in toxic texts would be taken for insults.
     """
+    frequencies = np.zeros((2, 1 << _BUCKET_BITS), np.float32)
+    for rows in text_slices(sample.texts):
+        for label in (0, 1):
+            texts = sample.texts[rows].filter(sample.labels[rows] == label)
+            frequencies[label] += HashedTexts.of(texts).document_frequencies()
     n_texts = frequencies.sum(axis=0)
     expected = np.outer(frequencies.sum(axis=1) / max(n_texts.sum(), 1), n_texts)
     log_ratio = (frequencies * np.log((frequencies + 1e-9) / (expected + 1e-9))).sum(axis=0)
