@@ -22,6 +22,7 @@ from acervo.operators.relational import lookup, spread, with_computed
 
 TERM = "term"
 REMOVED_TERM = "[TERM]"
+_SALTS = 256
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 
 
@@ -111,16 +112,19 @@ def _with_spans(documents: DataFrame, rule: DisclosureRule) -> DataFrame:
     text = whole_text("row.text")
     rows = spread(documents).select(F.struct("*").alias("row"))
     rows = with_computed(rows, entities=let(text, entity_spans))
-    exposed = rows.where(F.size("entities") > 0).withColumn("text_key", F.xxhash64(text))
-    exposed = settle(exposed, "exposed").rows
+    keys = {"text_key": F.xxhash64(text), "salt": F.monotonically_increasing_id() % _SALTS}
+    exposed = settle(rows.where(F.size("entities") > 0).withColumns(keys), "exposed").rows
     terms = _disclosing_terms(exposed.withColumn("text", text), documents, rule)
+    # A text's terms go to each salt among its copies, so that the copies need not meet.
+    salts = exposed.select(*keys).distinct()
+    terms = settle(lookup(salts, terms, "text_key", "inner"), "terms").rows
 
     def masked(entity: Column) -> Column:
         mask = F.concat(F.lit("["), F.upper(entity["kind"]), F.lit("]"))
         return _span(entity, entity["kind"], replacement=mask)
 
     spans = F.concat(F.transform("entities", masked), F.coalesce("terms", F.array()))
-    found = lookup(exposed, terms, "text_key").select("row", spans.alias("spans"))
+    found = exposed.join(terms, list(keys), "left").select("row", spans.alias("spans"))
     clean = rows.where(F.size("entities") == 0).select("row", F.array().alias("spans"))
     return found.unionByName(clean)
 
@@ -128,10 +132,10 @@ def _with_spans(documents: DataFrame, rule: DisclosureRule) -> DataFrame:
 def _disclosing_terms(exposed: DataFrame, documents: DataFrame, rule: DisclosureRule) -> DataFrame:
     """`text_key, terms`: the spans of the words that disclose one of the text's own entities."""
     mentions = settle(_recurring_entities(exposed, rule), "mentions").rows
-    texts = exposed.select("text_key", "text", "entities")
+    texts = exposed.select("text_key", "text", "entities").distinct()
     suspects = texts.join(mentions, "text_key", "left_semi")
     blanked = _splice(F.col("text"), F.col("entities"), lambda _, size: F.repeat(F.lit(" "), size))
-    suspects = with_computed(suspects.distinct(), blanked=blanked)
+    suspects = with_computed(suspects, blanked=blanked)
     words = suspects.select("text_key", F.inline(matches(F.col("blanked"), _WORD)))
     words = settle(words.withColumn("value", F.lower("value")), "words").rows
 
