@@ -60,14 +60,26 @@ class DisclosureRule:
     """When a term gives an entity away, and how many letters its generalisation keeps.
 
     Besides disclosing at least `threshold`, the term must meet the entity in `min_texts` different
-    texts, and in so many that chance would explain it less than once in the corpus. Otherwise
-    every rare word would count as disclosing whatever stands beside it.
+    texts, and chance must explain that at most once in the corpus. So a word that occurs nowhere
+    else gives away a private address beside it, but not one that thousands of texts hold.
     """
 
     threshold: float = 0.95
-    min_texts: int = 2
+    min_texts: int = 1
     kept_letters: int = 3
 
+    def is_broken(self, together: Column, texts: Column, n_documents: int) -> Column:
+        """Whether a form discloses an entity, given the documents and texts that hold both."""
+        log_precision = F.log(together / F.greatest("form_documents", together))
+        information = F.log(n_documents / F.col("entity_documents"))
+        surprise = texts * (F.log(n_documents / F.col("entity_texts")) + log_precision)
+        return (
+            (information + log_precision >= self.threshold * information)
+            & (information > 0)
+            & (texts >= self.min_texts)
+            & (surprise >= F.log(F.lit(n_documents)))
+        )
+
     def generalise(self, term: Column) -> Column:
         return F.concat(F.left(term, F.lit(self.kept_letters)), F.lit("*"))
 
@@ -131,7 +143,7 @@ def _with_spans(documents: DataFrame, rule: DisclosureRule) -> DataFrame:
 
 def _disclosing_terms(exposed: DataFrame, documents: DataFrame, rule: DisclosureRule) -> DataFrame:
     """`text_key, terms`: the spans of the words that disclose one of the text's own entities."""
-    mentions = settle(_recurring_entities(exposed, rule), "mentions").rows
+    mentions = settle(_mentions(exposed, rule), "mentions").rows
     texts = exposed.select("text_key", "text", "entities").distinct()
     suspects = texts.join(mentions, "text_key", "left_semi")
     blanked = _splice(F.col("text"), F.col("entities"), lambda _, size: F.repeat(F.lit(" "), size))
@@ -141,10 +153,7 @@ def _disclosing_terms(exposed: DataFrame, documents: DataFrame, rule: Disclosure
 
     term, general = F.col("value"), rule.generalise(F.col("value"))
     forms = words.select("text_key", F.explode(F.array(term, general)).alias("form")).distinct()
-    meetings = forms.join(mentions, "text_key")
-    disclosures = _disclosures(meetings, documents, rule)
-    risky = lookup(meetings, disclosures, ["entity", "form"], "left_semi")
-    risky = settle(risky.select("text_key", "form").distinct(), "risky").rows
+    risky = settle(_risky_forms(forms, mentions, documents, rule), "risky").rows
 
     marked = words.withColumn("form", term).join(risky, ["text_key", "form"], "left_semi")
     still_risky = risky.withColumn("removed", F.lit(REMOVED_TERM))
@@ -155,8 +164,8 @@ def _disclosing_terms(exposed: DataFrame, documents: DataFrame, rule: Disclosure
     return marked.groupBy("text_key").agg(F.sort_array(F.collect_list(span)).alias("terms"))
 
 
-def _recurring_entities(exposed: DataFrame, rule: DisclosureRule) -> DataFrame:
-    """`text_key, copies, entity, entity_documents` for the entities that enough texts hold.
+def _mentions(exposed: DataFrame, rule: DisclosureRule) -> DataFrame:
+    """`text_key, copies, entity, entity_documents, entity_texts` for each entity in each text.
 
     Entities in exactly the same texts have the same statistics and share one `entity` number, so
     that a directory of addresses is not paired with each of its words once per address.
@@ -167,28 +176,30 @@ def _recurring_entities(exposed: DataFrame, rule: DisclosureRule) -> DataFrame:
     entities = held.groupBy("value").agg(
         F.bit_xor("text_key").alias("entity"),
         F.sum("copies").alias("entity_documents"),
-        F.count("*").alias("texts"),
+        F.count("*").alias("entity_texts"),
     )
-    recurring = entities.where(F.col("texts") >= rule.min_texts)
-    return lookup(held, recurring, "value", "inner").drop("value", "texts").distinct()
+    frequent_enough = entities.where(F.col("entity_texts") >= rule.min_texts)
+    return lookup(held, frequent_enough, "value", "inner").drop("value").distinct()
 
 
-def _disclosures(meetings: DataFrame, documents: DataFrame, rule: DisclosureRule) -> DataFrame:
-    """The pairs of `entity` and `form` (a term or its generalisation) that break the rule."""
+def _risky_forms(
+    forms: DataFrame, mentions: DataFrame, documents: DataFrame, rule: DisclosureRule
+) -> DataFrame:
+    """Those `text_key, form` (a term or its generalisation) that disclose an entity of the text."""
+    n_documents = documents.count()
     terms = F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0))
-    forms = let(terms, lambda own: F.array_union(own, F.transform(own, rule.generalise)))
-    corpus_counts = spread(documents).select(F.explode(forms).alias("form")).groupBy("form").count()
-    joint = meetings.groupBy("entity", "entity_documents", "form").agg(
-        F.sum("copies").alias("together"), F.count("*").alias("texts")
-    )
-    counted = lookup(joint.where(F.col("texts") >= rule.min_texts), corpus_counts, "form")
-
-    n_documents = F.lit(documents.count())
-    information = F.log(n_documents / F.col("entity_documents"))
-    pmi = information + F.log(F.col("together") / F.greatest("count", "together"))
-    beyond_chance = F.col("texts") * pmi > F.log(n_documents)
-    disclosing = counted.where((pmi >= rule.threshold * information) & beyond_chance)
-    return disclosing.select("entity", "form")
+    own_forms = let(terms, lambda own: F.array_union(own, F.transform(own, rule.generalise)))
+    everywhere = spread(documents).select(F.explode(own_forms).alias("form"))
+    counts = everywhere.groupBy("form").agg(F.count("*").alias("form_documents"))
+
+    # Most forms are too common to disclose anything, even if all the entity's texts held them.
+    possible = rule.is_broken(F.col("entity_documents"), F.col("entity_texts"), n_documents)
+    meetings = lookup(forms, counts, "form").join(mentions, "text_key").where(possible)
+    meetings = settle(meetings, "meetings").rows
+    pairs = meetings.groupBy(meetings.drop("text_key", "copies").columns)
+    pairs = pairs.agg(rule.is_broken(F.sum("copies"), F.count("*"), n_documents).alias("discloses"))
+    risky = lookup(meetings, pairs.where("discloses"), ["entity", "form"], "left_semi")
+    return risky.select("text_key", "form").distinct()
 
 
 def _span(place: Column, kind: Column, **more: Column) -> Column:
