@@ -9,14 +9,16 @@ That size is fixed because restaurants and dishes are hashed classes of words, a
 P(word | before) = P(class | class before) P(word | class), the latter from the exact word counts.
 """
 
+import pickle
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acervo.functions.columns import number_at
@@ -147,7 +149,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     texts, settings, n_shards = texts_of(documents), model.totals.settings, model.n_shards
     copies = _copies(model)
     first_copy, n_results = offsets_of(copies), settings.shards_for(texts)
-    shared = texts.sparkSession.sparkContext.broadcast(model.totals)
+    shared = _CompressedBroadcast(texts.sparkSession, model.totals)
 
     def copy_of(records: np.ndarray) -> np.ndarray:
         shard = spread_keys(records[0], n_shards)
@@ -192,6 +194,18 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
+class _CompressedBroadcast:
+    """Spark keeps a Python broadcast as a plain file on each machine, and totals compress well."""
+
+    def __init__(self, spark: SparkSession, totals: Totals):
+        content = pa.compress(pickle.dumps(totals), "zstd", asbytes=True)
+        self._content = spark.sparkContext.broadcast(content)
+
+    @cached_property
+    def value(self) -> Totals:
+        return pickle.load(pa.input_stream(pa.py_buffer(self._content.value), "zstd"))
+
+
 class _Shard:
     """One shard's counts, with the tables of each sampled seating drawn again."""
 
