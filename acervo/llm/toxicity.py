@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acervo.llm.arrays import hash_spans, mix, offsets_of, owners, ranges
-from acervo.llm.corpus import map_texts, settle, text_slices, texts_of, without
+from acervo.llm.arrays import offsets_of, ranges
+from acervo.llm.corpus import map_texts, settle, texts_of, without
+from acervo.llm.markers import FEATURE_BITS, find_markers, word_features
 from acervo.llm.training import (
     DEFAULT_THRESHOLD,
     Adam,
@@ -29,21 +30,20 @@ from acervo.llm.words import plain_words
 from acervo.operators.relational import lookup
 
 FILTER_WIDTHS = (1, 2, 3)
-_BUCKET_BITS = 19
-_WORD_HASHES = 3
-_STEM_BYTES = (5, 7)
+_BUCKET_BITS = FEATURE_BITS // 2
 # The blank positions between texts, which no filter reaches across. Their bucket is 0.
 _MARGIN = max(FILTER_WIDTHS) - 1
+_BATCH_TEXTS = 32
+_MARKER_VALUE = 2.0
 _THRESHOLD_STEPS = 100
-_EXPECTED_MARKERS = 8
 
 
 @dataclass(frozen=True)
 class HashedTexts:
     """A column of embedding `buckets` per position; text `i` has `sizes[i]`, margin included.
 
-    A word's embedding is the sum over several hashes of it, so sharing one bucket with an insult
-    does little harm, and over hashes of its first bytes, which carry over to unseen endings.
+    A word's embedding is the sum over the whole word and its beginnings, which carry over to unseen
+    endings. Each of these has two buckets, so sharing one with an insult does little harm.
     """
 
     buckets: np.ndarray
@@ -52,23 +52,11 @@ class HashedTexts:
     @staticmethod
     def of(texts: pa.Array) -> "HashedTexts":
         words = plain_words(texts)
-        hashes = [words.hashes >> np.uint64(n * _BUCKET_BITS) for n in range(_WORD_HASHES)]
-        for size in _STEM_BYTES:
-            stems = hash_spans(words.data, words.starts, np.minimum(words.sizes, size))
-            hashes.append(mix(stems + np.uint64(size)))
-        sizes = words.counts + _MARGIN
-        buckets = np.zeros((len(hashes), sizes.sum()), np.int32)
-        positions = ranges(offsets_of(sizes)[:-1], words.counts)
-        for row, values in zip(buckets, hashes):
-            row[positions] = np.maximum(values.astype(np.int32) & ((1 << _BUCKET_BITS) - 1), 1)
+        of_words, sizes = _buckets_of(word_features(words)), words.counts + _MARGIN
+        buckets = np.zeros((len(of_words), sizes.sum()), np.int32)
+        buckets[:, ranges(offsets_of(sizes)[:-1], words.counts)] = of_words
         return HashedTexts(buckets, sizes)
 
-    def document_frequencies(self) -> np.ndarray:
-        """For each bucket, the number of texts that use it."""
-        pairs = np.sort(((owners(self.sizes) << _BUCKET_BITS) | self.buckets).ravel())
-        used = pairs[np.diff(pairs, prepend=-1) > 0] & ((1 << _BUCKET_BITS) - 1)
-        return np.bincount(used, minlength=1 << _BUCKET_BITS)
-
 
 class ConvolutionPass:
     """The network's values for some texts, ending in one of `logits` per text."""
@@ -114,34 +102,40 @@ class ToxicityModel:
         sample: LabelledSample,
         dim: int = 8,
         filters_per_width: int = 6,
-        steps: int = 500,
-        embedding_rate: float = 0.2,
+        steps: int = 300,
+        embedding_rate: float = 0.15,
         seed: int = 0,
     ) -> "ToxicityModel":
         """Fit all weights by backpropagation.
 
         Max pooling passes a gradient to one place per filter, so from a random start a few insults
         among thousands of words are found slowly. The first embedding coordinate therefore starts
-        as each bucket's evidence for label 1, and the filters start by reading it.
+        high for the markers of label 1. Every other filter starts by reading it, with a bias that
+        ignores a word which has only one of a marker's two buckets.
+
+        `embedding_rate` is shared out over the passes through the sample. A small sample is read
+        many times, and its texts would otherwise be learnt by heart through their rare words.
         """
         rng = np.random.default_rng(seed)
-        evidence = _evidence(sample)
-        embeddings = rng.standard_normal((len(evidence), dim), np.float32)
-        embeddings *= 0.01
-        embeddings[:, 0] = 3 * evidence / (_WORD_HASHES + len(_STEM_BYTES))
+        embeddings = rng.standard_normal((1 << _BUCKET_BITS, dim), np.float32)
+        embeddings *= 0.001
+        embeddings[_buckets_of(find_markers(sample)), 0] = _MARKER_VALUE
         n_filters = filters_per_width * len(FILTER_WIDTHS)
         filters = rng.normal(0, 0.1, (n_filters, (_MARGIN + 1) * dim))
-        filters[:, 0] += 1
+        reads_markers = np.arange(n_filters) % 2 == 0
+        filters[:, ::dim] = 0
+        filters[:, 0] = reads_markers
         weights = {
             "filters": filters * _reach(filters),
-            "filter_bias": np.zeros(n_filters),
-            "output": np.full(n_filters, 0.2 * sample.labels.any()),
+            "filter_bias": -_MARKER_VALUE * reads_markers,
+            "output": np.where(reads_markers, 0.4, 0.1) * sample.labels.any(),
             "output_bias": np.array([-3.0]),
         }
         weights = {name: values.astype(np.float32) for name, values in weights.items()}
         optimiser = Adam(weights, rate=0.01)
         embeddings[0] = 0
-        for rows in minibatches(rng, len(sample.labels), 32, steps):
+        embedding_rate /= max(steps * _BATCH_TEXTS / max(len(sample.labels), 1), 1)
+        for rows in minibatches(rng, len(sample.labels), _BATCH_TEXTS, steps):
             forward = ConvolutionPass(embeddings, weights, HashedTexts.of(sample.texts.take(rows)))
             errors = (sigmoid(forward.logits) - sample.labels[rows]) / len(rows)
             dense, buckets, d_vectors = forward.gradients(errors.astype(np.float32))
@@ -247,20 +241,7 @@ def _reach(filters: np.ndarray) -> np.ndarray:
     return np.arange(filters.shape[1]) * (_MARGIN + 1) // filters.shape[1] < widths[:, None]
 
 
-def _evidence(sample: LabelledSample) -> np.ndarray:
-    """From 0 to 1, how surely and how strongly each bucket marks label 1.
-
-    The likelihood ratio has to outweigh the number of buckets tried. Otherwise the rare words that
-    happen to occur only in toxic texts would be taken for insults.
-    """
-    frequencies = np.zeros((2, 1 << _BUCKET_BITS), np.float32)
-    for rows in text_slices(sample.texts):
-        for label in (0, 1):
-            texts = sample.texts[rows].filter(sample.labels[rows] == label)
-            frequencies[label] += HashedTexts.of(texts).document_frequencies()
-    n_texts = frequencies.sum(axis=0)
-    expected = np.outer(frequencies.sum(axis=1) / max(n_texts.sum(), 1), n_texts)
-    log_ratio = (frequencies * np.log((frequencies + 1e-9) / (expected + 1e-9))).sum(axis=0)
-    log_prior = np.log(_EXPECTED_MARKERS / (np.count_nonzero(n_texts > 1) + _EXPECTED_MARKERS))
-    precision = frequencies[1] / np.maximum(n_texts, 1) * (frequencies[1] > expected[1])
-    return sigmoid(log_ratio + log_prior) * precision**2
+def _buckets_of(features: np.ndarray) -> np.ndarray:
+    """The upper and then the lower halves of the features' bits, avoiding the margin's bucket."""
+    halves = [features >> _BUCKET_BITS, features & ((1 << _BUCKET_BITS) - 1)]
+    return np.maximum(np.concatenate(halves, dtype=np.int32), 1)

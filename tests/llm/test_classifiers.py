@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from acervo.llm import quality, toxicity
+from acervo.llm.markers import find_markers, word_features
 from acervo.llm.training import LabelledSample, SampleBound, labelled_sample
+from acervo.llm.words import plain_words
 from tests.llm import texts
 from tests.support import assert_same_rows, rows_of
 
@@ -91,6 +93,38 @@ def test_one_insult_at_the_very_end_of_a_long_text_counts(toxicity_model):
     assert (scores >= 0.3).tolist() == [False, True, False, True]
 
 
+def marked(sample: LabelledSample, words: str) -> list[bool]:
+    features = word_features(plain_words(pa.array([words])))
+    return np.isin(features, find_markers(sample)).any(axis=0).tolist()
+
+
+def test_a_rare_word_beside_known_insults_is_no_marker_but_one_on_its_own_is():
+    extras = ["gromble"] * 36 + ["gromble teapot"] * 4 + ["zlotch"] * 4 + [""] * 200
+    made = pa.array([inserted(seed, 100, extra) for seed, extra in enumerate(extras)])
+    sample = LabelledSample(made, np.array([int(bool(extra)) for extra in extras]), 0.0)
+    assert marked(sample, "gromble teapot zlotch") == [True, False, True]
+
+
+def test_a_marker_carries_over_to_new_endings_but_not_to_its_harmless_stem():
+    extras = [f"snarf{ending}" for ending in texts.SYLLABLES] + ["snarf"] * 40
+    made = pa.array([inserted(seed, 50, extra) for seed, extra in enumerate(extras)])
+    sample = LabelledSample(made, np.array([int(extra != "snarf") for extra in extras]), 0.0)
+    assert marked(sample, "snarfwit snarf") == [True, False]
+
+
+@pytest.mark.parametrize("labels", [[], [0, 0, 0], [1, 1, 1]])
+def test_markers_need_both_labels(labels):
+    made = pa.array(["gromble"] * len(labels), pa.string())
+    assert len(find_markers(LabelledSample(made, np.array(labels), 0.0))) == 0
+
+
+def test_a_few_wrong_labels_do_not_make_unseen_clean_texts_toxic():
+    sample = sample_of(texts.INSULTS, 1)
+    sample.labels[:60:20] = 1
+    unseen = pa.array([texts.prose(seed, 300) for seed in range(1000, 1200)])
+    assert (toxicity.ToxicityModel.train(sample).score(unseen) >= 0.3).mean() <= 0.01
+
+
 def test_every_odd_row_is_scored_by_its_text_alone(odd, quality_model, toxicity_model):
     def quality_of(text):
         logits = quality.AttentionPass(quality_model.weights, quality.Bags.of(text)).logits
