@@ -4,7 +4,8 @@ A sample has far more rare words than texts, so many of them occur only under la
 Markers are therefore chosen one at a time, and what a chosen one explains counts for no other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,10 @@ from acervo.llm.words import Words, plain_words
 
 FEATURE_BITS = 38
 STEM_BYTES = (4, 5, 6, 7, 8)
-MIN_PRECISION = 0.9
 _TEXT_BITS = 63 - FEATURE_BITS
 # How many features may pass by chance, on all their texts and on the unexplained ones alone.
 _CHANCE_MARKERS = 0.01
-_CHANCE_EXPLANATIONS = 8
+_CHANCE_REASONS = 8
 
 
 def word_features(words: Words) -> np.ndarray:
@@ -36,11 +36,10 @@ def word_features(words: Words) -> np.ndarray:
     return (np.stack(hashes) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
 
 
-def find_markers(sample: LabelledSample) -> np.ndarray:
-    """The `word_features` that mark label 1, best first; none unless both labels occur.
+def find_markers(sample: LabelledSample, precisions: Sequence[float]) -> list[np.ndarray]:
+    """For each of `precisions`, the `word_features` that mark label 1 at least that surely.
 
-    A feature qualifies if it is too frequent under label 1 for chance, or if it accounts for texts
-    that no earlier marker does. The second way finds the markers of a language with few examples.
+    There are none unless both labels occur.
     """
     positive, negative = (sample.texts.filter(sample.labels == label) for label in (1, 0))
     features, in_positive = _text_frequencies(positive)
@@ -49,28 +48,52 @@ def find_markers(sample: LabelledSample) -> np.ndarray:
     # Long texts hold more features by chance, so the base rate counts features and not texts.
     odds = in_positive.sum() / max(frequencies.sum(), 1)
     n_tried = np.count_nonzero(in_positive > 1) + np.count_nonzero(frequencies > 1)
-    promising = _is_precise(in_positive, in_negative) & (len(others) > 0)
+    promising = _is_precise(in_positive, in_negative, min(precisions)) & (len(others) > 0)
     features, in_negative = features[promising], in_negative[promising]
-
-    uses, text = _uses(positive, features)
-    unexplained, markers = np.ones(len(positive), bool), []
-    while len(text):
-        feature, holder = _distinct_pairs(uses, text)
-        anywhere = np.bincount(feature, minlength=len(features))
-        newly = np.bincount(feature, unexplained[holder], len(features))
-        merit = np.maximum(
-            _surprise(anywhere, in_negative, odds) + np.log(_CHANCE_MARKERS),
-            _surprise(newly, in_negative, odds * unexplained.mean()) + np.log(_CHANCE_EXPLANATIONS),
-        )
-        # Of features in the same texts, the one that covers the most words carries over best.
-        best = np.lexsort((np.bincount(uses[uses >= 0], minlength=len(features)), merit))[-1]
-        if merit[best] <= np.log(n_tried + _CHANCE_EXPLANATIONS):
-            break
-        markers.append(best)
-        covered = (uses == best).any(axis=0)
-        unexplained[text[covered]] = False
-        uses, text = uses[:, ~covered], text[~covered]
-    return features[markers]
+    candidates = _Candidates(*_uses(positive, features), in_negative, len(positive), odds, n_tried)
+    return [features[candidates.choose(precision)] for precision in precisions]
+
+
+@dataclass(frozen=True)
+class _Candidates:
+    """The words of label 1 that have a promising feature, and how often label 0 has each."""
+
+    uses: np.ndarray
+    text: np.ndarray
+    in_negative: np.ndarray
+    n_positive: int
+    odds: float
+    n_tried: int
+
+    def choose(self, precision: float) -> list[int]:
+        """Features that are too frequent for chance, or account for texts that no earlier one does.
+
+        The second way finds the markers of a language with few examples.
+        """
+        uses, text, n = self.uses, self.text, len(self.in_negative)
+        unexplained, chosen = np.ones(self.n_positive, bool), []
+        while len(text):
+            feature, holder = _distinct_pairs(uses, text)
+            anywhere = self._surprise(np.bincount(feature, minlength=n), self.odds, precision)
+            open_texts = np.bincount(feature, unexplained[holder], n)
+            newly = self._surprise(open_texts, self.odds * unexplained.mean(), precision)
+            merit = np.maximum(anywhere + np.log(_CHANCE_MARKERS), newly + np.log(_CHANCE_REASONS))
+            # Of features in the same texts, the one that covers the most words carries over best.
+            best = np.lexsort((np.bincount(uses[uses >= 0], minlength=n), merit))[-1]
+            if merit[best] <= np.log(self.n_tried + _CHANCE_REASONS):
+                break
+            chosen.append(best)
+            covered = (uses == best).any(axis=0)
+            unexplained[text[covered]] = False
+            uses, text = uses[:, ~covered], text[~covered]
+        return chosen
+
+    def _surprise(self, in_positive: np.ndarray, odds: float, precision: float) -> np.ndarray:
+        """The log likelihood ratio of each feature's own rate against `odds`; 0 if imprecise."""
+        counts = np.stack([in_positive, self.in_negative])
+        expected = np.outer([odds, 1], counts.sum(axis=0)) / (odds + 1)
+        ratio = (counts * np.log((counts + 1e-9) / (expected + 1e-9))).sum(axis=0)
+        return ratio * (_is_precise(*counts, precision) & (in_positive > expected[0]))
 
 
 def _features_by_slice(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -103,13 +126,5 @@ def _uses(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.hstack(uses), np.hstack(holders)
 
 
-def _is_precise(positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
-    return (positive > 1) & (positive >= MIN_PRECISION * (positive + negative))
-
-
-def _surprise(positive: np.ndarray, negative: np.ndarray, odds: float) -> np.ndarray:
-    """The log likelihood ratio of the counts at their own rate against `odds`; 0 if imprecise."""
-    counts = np.stack([positive, negative])
-    expected = np.outer([odds, 1], counts.sum(axis=0)) / (odds + 1)
-    ratio = (counts * np.log((counts + 1e-9) / (expected + 1e-9))).sum(axis=0)
-    return ratio * (_is_precise(positive, negative) & (positive > expected[0]))
+def _is_precise(positive: np.ndarray, negative: np.ndarray, precision: float) -> np.ndarray:
+    return (positive > 1) & (positive >= precision * (positive + negative))

@@ -30,6 +30,7 @@ from acervo.llm.words import plain_words
 from acervo.operators.relational import lookup
 
 FILTER_WIDTHS = (1, 2, 3)
+MARKER_PRECISIONS = (0.9, 0.3)
 _BUCKET_BITS = FEATURE_BITS // 2
 # The blank positions between texts, which no filter reaches across. Their bucket is 0.
 _MARGIN = max(FILTER_WIDTHS) - 1
@@ -109,9 +110,9 @@ class ToxicityModel:
         """Fit all weights by backpropagation.
 
         Max pooling passes a gradient to one place per filter, so from a random start a few insults
-        among thousands of words are found slowly. The first embedding coordinate therefore starts
-        high for the markers of label 1. Every other filter starts by reading it, with a bias that
-        ignores a word which has only one of a marker's two buckets.
+        among thousands of words are found slowly. The first embedding coordinates therefore start
+        high for the sure and the likely markers of label 1. Most filters start by reading one of
+        them, with a bias that ignores a word which has only one of a marker's two buckets.
 
         `embedding_rate` is shared out over the passes through the sample. A small sample is read
         many times, and its texts would otherwise be learnt by heart through their rare words.
@@ -119,16 +120,19 @@ class ToxicityModel:
         rng = np.random.default_rng(seed)
         embeddings = rng.standard_normal((1 << _BUCKET_BITS, dim), np.float32)
         embeddings *= 0.001
-        embeddings[_buckets_of(find_markers(sample)), 0] = _MARKER_VALUE
+        for coordinate, markers in enumerate(find_markers(sample, MARKER_PRECISIONS)):
+            embeddings[_buckets_of(markers), coordinate] = _MARKER_VALUE
         n_filters = filters_per_width * len(FILTER_WIDTHS)
-        filters = rng.normal(0, 0.1, (n_filters, (_MARGIN + 1) * dim))
-        reads_markers = np.arange(n_filters) % 2 == 0
-        filters[:, ::dim] = 0
-        filters[:, 0] = reads_markers
+        filters = rng.normal(0, 0.1, (n_filters, _MARGIN + 1, dim))
+        n_grades = len(MARKER_PRECISIONS)
+        reads = np.arange(n_filters)[:, None] % (n_grades + 1) == np.arange(n_grades)
+        filters[:, :, :n_grades] = 0
+        filters[:, 0, :n_grades] = reads
+        filters, reads_markers = filters.reshape(n_filters, -1), reads.any(axis=1)
         weights = {
             "filters": filters * _reach(filters),
             "filter_bias": -_MARKER_VALUE * reads_markers,
-            "output": np.where(reads_markers, 0.4, 0.1) * sample.labels.any(),
+            "output": np.where(reads_markers, 0.2, 0.1) * sample.labels.any(),
             "output_bias": np.array([-3.0]),
         }
         weights = {name: values.astype(np.float32) for name, values in weights.items()}

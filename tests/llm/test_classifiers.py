@@ -95,7 +95,7 @@ def test_one_insult_at_the_very_end_of_a_long_text_counts(toxicity_model):
 
 def marked(sample: LabelledSample, words: str) -> list[bool]:
     features = word_features(plain_words(pa.array([words])))
-    return np.isin(features, find_markers(sample)).any(axis=0).tolist()
+    return np.isin(features, *find_markers(sample, [0.9])).any(axis=0).tolist()
 
 
 def test_a_rare_word_beside_known_insults_is_no_marker_but_one_on_its_own_is():
@@ -115,7 +115,7 @@ def test_a_marker_carries_over_to_new_endings_but_not_to_its_harmless_stem():
 @pytest.mark.parametrize("labels", [[], [0, 0, 0], [1, 1, 1]])
 def test_markers_need_both_labels(labels):
     made = pa.array(["gromble"] * len(labels), pa.string())
-    assert len(find_markers(LabelledSample(made, np.array(labels), 0.0))) == 0
+    assert len(*find_markers(LabelledSample(made, np.array(labels), 0.0), [0.9])) == 0
 
 
 def test_a_few_wrong_labels_do_not_make_unseen_clean_texts_toxic():
