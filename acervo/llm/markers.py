@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from acervo.llm.arrays import find, mix, octets, owners
+from acervo.llm.arrays import find, mix, octets, offsets_of, owners
 from acervo.llm.corpus import text_slices
 from acervo.llm.shards import sum_by_key
 from acervo.llm.training import LabelledSample
@@ -19,6 +19,8 @@ from acervo.llm.words import Words, plain_words
 FEATURE_BITS = 38
 STEM_BYTES = (4, 5, 6, 7, 8)
 _TEXT_BITS = 63 - FEATURE_BITS
+_SLICE_BYTES = 1 << 18
+_MIN_HASHES, _SHINGLE_WORDS = 4, 5
 # How many features may pass by chance, on all their texts and on the unexplained ones alone.
 _CHANCE_MARKERS = 0.01
 _CHANCE_REASONS = 8
@@ -36,22 +38,23 @@ def word_features(words: Words) -> np.ndarray:
     return (np.stack(hashes) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
 
 
-def find_markers(sample: LabelledSample, precisions: Sequence[float]) -> list[np.ndarray]:
-    """For each of `precisions`, the `word_features` that mark label 1 at least that surely.
+def find_markers(sample: LabelledSample, lifts: Sequence[float]) -> list[np.ndarray]:
+    """For each of `lifts`, `word_features` that raise the odds of label 1 at least that many times.
 
-    There are none unless both labels occur.
+    A lift does not depend on the labels' shares of the sample. Without both there are no markers.
     """
-    positive, negative = (sample.texts.filter(sample.labels == label) for label in (1, 0))
+    original = _is_original(sample)
+    positive, negative = (sample.texts.filter(original & (sample.labels == n)) for n in (1, 0))
     features, in_positive = _text_frequencies(positive)
     others, frequencies = _text_frequencies(negative)
     in_negative = np.append(frequencies, 0)[find(others, features)]
     # Long texts hold more features by chance, so the base rate counts features and not texts.
     odds = in_positive.sum() / max(frequencies.sum(), 1)
     n_tried = np.count_nonzero(in_positive > 1) + np.count_nonzero(frequencies > 1)
-    promising = _is_precise(in_positive, in_negative, min(precisions)) & (len(others) > 0)
+    promising = _reaches(in_positive, in_negative, min(lifts) * odds) & (len(others) > 0)
     features, in_negative = features[promising], in_negative[promising]
     candidates = _Candidates(*_uses(positive, features), in_negative, len(positive), odds, n_tried)
-    return [features[candidates.choose(precision)] for precision in precisions]
+    return [features[candidates.choose(lift, max(lifts))] for lift in lifts]
 
 
 @dataclass(frozen=True)
@@ -65,18 +68,19 @@ class _Candidates:
     odds: float
     n_tried: int
 
-    def choose(self, precision: float) -> list[int]:
-        """Features that are too frequent for chance, or account for texts that no earlier one does.
+    def choose(self, lift: float, sure_lift: float) -> list[int]:
+        """Features of that `lift` which account for texts that no earlier one does.
 
-        The second way finds the markers of a language with few examples.
+        That finds even the markers of a language with few examples. A feature that adds no such
+        texts needs `sure_lift`, and must be far too frequent for chance.
         """
         uses, text, n = self.uses, self.text, len(self.in_negative)
         unexplained, chosen = np.ones(self.n_positive, bool), []
         while len(text):
             feature, holder = _distinct_pairs(uses, text)
-            anywhere = self._surprise(np.bincount(feature, minlength=n), self.odds, precision)
+            anywhere = self._surprise(np.bincount(feature, minlength=n), self.odds, sure_lift)
             open_texts = np.bincount(feature, unexplained[holder], n)
-            newly = self._surprise(open_texts, self.odds * unexplained.mean(), precision)
+            newly = self._surprise(open_texts, self.odds * unexplained.mean(), lift)
             merit = np.maximum(anywhere + np.log(_CHANCE_MARKERS), newly + np.log(_CHANCE_REASONS))
             # Of features in the same texts, the one that covers the most words carries over best.
             best = np.lexsort((np.bincount(uses[uses >= 0], minlength=n), merit))[-1]
@@ -88,24 +92,40 @@ class _Candidates:
             uses, text = uses[:, ~covered], text[~covered]
         return chosen
 
-    def _surprise(self, in_positive: np.ndarray, odds: float, precision: float) -> np.ndarray:
-        """The log likelihood ratio of each feature's own rate against `odds`; 0 if imprecise."""
+    def _surprise(self, in_positive: np.ndarray, odds: float, lift: float) -> np.ndarray:
+        """The log likelihood ratio of each feature's own rate against `odds`; 0 below `lift`."""
         counts = np.stack([in_positive, self.in_negative])
         expected = np.outer([odds, 1], counts.sum(axis=0)) / (odds + 1)
         ratio = (counts * np.log((counts + 1e-9) / (expected + 1e-9))).sum(axis=0)
-        return ratio * (_is_precise(*counts, precision) & (in_positive > expected[0]))
+        return ratio * _reaches(*counts, lift * self.odds)
+
+
+def _is_original(sample: LabelledSample) -> np.ndarray:
+    """Whether each text shares no min-hash with an earlier one of its label.
+
+    Every word of a much-copied text would otherwise seem to have been confirmed many times.
+    """
+    min_hashes = np.zeros((_MIN_HASHES, len(sample.texts)), np.uint64)
+    for rows in text_slices(sample.texts, _SLICE_BYTES):
+        shingles, counts = plain_words(sample.texts[rows]).shingles(_SHINGLE_WORDS)
+        starts = offsets_of(counts)[:-1][counts > 0]
+        for seed, least in enumerate(min_hashes[:, rows]):
+            least[counts > 0] = np.minimum.reduceat(mix(shingles + np.uint64(seed)), starts)
+    keys = min_hashes + sample.labels.astype(np.uint64)
+    firsts = np.hstack([np.unique(row, return_index=True)[1] for row in keys])
+    return np.bincount(firsts, minlength=len(sample.texts)) == _MIN_HASHES
 
 
 def _features_by_slice(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The features of every word and the number of its text, for a few texts at a time."""
-    for rows in [slice(0, 0), *text_slices(texts)]:
+    for rows in [slice(0, 0), *text_slices(texts, _SLICE_BYTES)]:
         words = plain_words(texts[rows])
         yield word_features(words), rows.start + owners(words.counts)
 
 
 def _distinct_pairs(features: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each feature and each text that holds it, once. Negative features are left out."""
-    pairs = np.sort((features << _TEXT_BITS | text)[features >= 0])
+    pairs = np.sort((features << np.int64(_TEXT_BITS) | text)[features >= 0])
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << _TEXT_BITS)
 
 
@@ -121,10 +141,10 @@ def _uses(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for features, text in _features_by_slice(texts):
         places = find(wanted, features.ravel()).reshape(features.shape)
         has_any = (places >= 0).any(axis=0)
-        uses.append(places[:, has_any])
+        uses.append(places[:, has_any].astype(np.int32))
         holders.append(text[has_any])
     return np.hstack(uses), np.hstack(holders)
 
 
-def _is_precise(positive: np.ndarray, negative: np.ndarray, precision: float) -> np.ndarray:
-    return (positive > 1) & (positive >= precision * (positive + negative))
+def _reaches(positive: np.ndarray, negative: np.ndarray, odds: float) -> np.ndarray:
+    return (positive > 1) & (positive >= odds * negative)

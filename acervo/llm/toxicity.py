@@ -30,7 +30,8 @@ from acervo.llm.words import plain_words
 from acervo.operators.relational import lookup
 
 FILTER_WIDTHS = (1, 2, 3)
-MARKER_PRECISIONS = (0.9, 0.3)
+# How many times a sure and a likely marker raise the odds that a text is toxic.
+MARKER_LIFTS = (64, 4)
 _BUCKET_BITS = FEATURE_BITS // 2
 # The blank positions between texts, which no filter reaches across. Their bucket is 0.
 _MARGIN = max(FILTER_WIDTHS) - 1
@@ -120,11 +121,11 @@ class ToxicityModel:
         rng = np.random.default_rng(seed)
         embeddings = rng.standard_normal((1 << _BUCKET_BITS, dim), np.float32)
         embeddings *= 0.001
-        for coordinate, markers in enumerate(find_markers(sample, MARKER_PRECISIONS)):
+        for coordinate, markers in enumerate(find_markers(sample, MARKER_LIFTS)):
             embeddings[_buckets_of(markers), coordinate] = _MARKER_VALUE
         n_filters = filters_per_width * len(FILTER_WIDTHS)
         filters = rng.normal(0, 0.1, (n_filters, _MARGIN + 1, dim))
-        n_grades = len(MARKER_PRECISIONS)
+        n_grades = len(MARKER_LIFTS)
         reads = np.arange(n_filters)[:, None] % (n_grades + 1) == np.arange(n_grades)
         filters[:, :, :n_grades] = 0
         filters[:, 0, :n_grades] = reads

@@ -95,7 +95,7 @@ def test_one_insult_at_the_very_end_of_a_long_text_counts(toxicity_model):
 
 def marked(sample: LabelledSample, words: str) -> list[bool]:
     features = word_features(plain_words(pa.array([words])))
-    return np.isin(features, *find_markers(sample, [0.9])).any(axis=0).tolist()
+    return np.isin(features, *find_markers(sample, [64])).any(axis=0).tolist()
 
 
 def test_a_rare_word_beside_known_insults_is_no_marker_but_one_on_its_own_is():
@@ -112,10 +112,18 @@ def test_a_marker_carries_over_to_new_endings_but_not_to_its_harmless_stem():
     assert marked(sample, "snarfwit snarf") == [True, False]
 
 
+def test_near_copies_of_a_toxic_text_do_not_turn_its_words_into_markers():
+    sample, copied = sample_of(texts.INSULTS, 1), texts.prose(700, 200)
+    copies = [f"{texts.edited(copied, seed, 2)} teapot gromble" for seed in range(100)]
+    made = pa.array(sample.texts.to_pylist() + copies)
+    with_copies = LabelledSample(made, np.append(sample.labels, [1] * 100), 0.0)
+    assert marked(with_copies, "gromble teapot") == [True, False]
+
+
 @pytest.mark.parametrize("labels", [[], [0, 0, 0], [1, 1, 1]])
 def test_markers_need_both_labels(labels):
     made = pa.array(["gromble"] * len(labels), pa.string())
-    assert len(*find_markers(LabelledSample(made, np.array(labels), 0.0), [0.9])) == 0
+    assert len(*find_markers(LabelledSample(made, np.array(labels), 0.0), [64])) == 0
 
 
 def test_a_few_wrong_labels_do_not_make_unseen_clean_texts_toxic():
