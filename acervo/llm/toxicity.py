@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acervo.llm.arrays import offsets_of, ranges
+from acervo.llm.arrays import offsets_of, owners, ranges
 from acervo.llm.corpus import map_texts, settle, texts_of, without
 from acervo.llm.markers import FEATURE_BITS, find_markers, word_features
 from acervo.llm.training import (
@@ -36,6 +36,8 @@ _BUCKET_BITS = FEATURE_BITS // 2
 # The blank positions between texts, which no filter reaches across. Their bucket is 0.
 _MARGIN = max(FILTER_WIDTHS) - 1
 _BATCH_TEXTS = 32
+_POSITIONS_AT_ONCE = 1 << 13
+_SLICE_BYTES = 1 << 17
 _MARKER_VALUE = 2.0
 _THRESHOLD_STEPS = 100
 
@@ -54,9 +56,11 @@ class HashedTexts:
     @staticmethod
     def of(texts: pa.Array) -> "HashedTexts":
         words = plain_words(texts)
-        of_words, sizes = _buckets_of(word_features(words)), words.counts + _MARGIN
-        buckets = np.zeros((len(of_words), sizes.sum()), np.int32)
-        buckets[:, ranges(offsets_of(sizes)[:-1], words.counts)] = of_words
+        features, sizes = word_features(words), words.counts + _MARGIN
+        buckets = np.zeros((2 * len(features), sizes.sum()), np.int32)
+        positions = ranges(offsets_of(sizes)[:-1], words.counts)
+        for kind, hashes in enumerate(features):
+            buckets[kind :: len(features), positions] = _buckets_of(hashes[None])
         return HashedTexts(buckets, sizes)
 
 
@@ -73,18 +77,18 @@ class ConvolutionPass:
         self._responses = weights["filters"] @ self._windows.T
         self._bounds = offsets_of(texts.sizes)
         strongest = np.maximum.reduceat(self._responses, self._bounds[:-1], axis=1)
-        self._pooled = np.maximum(strongest.T + weights["filter_bias"], 0)
-        self.logits = self._pooled @ weights["output"] + weights["output_bias"]
+        self.pooled = np.maximum(strongest.T + weights["filter_bias"], 0)
+        self.logits = self.pooled @ weights["output"] + weights["output_bias"]
 
     def gradients(self, d_logits: np.ndarray) -> tuple[Weights, np.ndarray, np.ndarray]:
         """Gradients of the dense weights; then embedding buckets, with a gradient for each use."""
         filters, bounds = self._weights["filters"], self._bounds
         peaks = np.array([a + self._responses[:, a:b].argmax(1) for a, b in pairwise(bounds)])
-        d_pooled = np.outer(d_logits, self._weights["output"]) * (self._pooled > 0)
+        d_pooled = np.outer(d_logits, self._weights["output"]) * (self.pooled > 0)
         dense = {
             "filters": np.einsum("tf,tfw->fw", d_pooled, self._windows[peaks]) * _reach(filters),
             "filter_bias": d_pooled.sum(axis=0),
-            "output": d_logits @ self._pooled,
+            "output": d_logits @ self.pooled,
             "output_bias": d_logits.sum(keepdims=True),
         }
         positions = (peaks[:, :, None] + np.arange(_MARGIN + 1)).ravel()
@@ -118,10 +122,10 @@ class ToxicityModel:
         `embedding_rate` is shared out over the passes through the sample. A small sample is read
         many times, and its texts would otherwise be learnt by heart through their rare words.
         """
-        rng = np.random.default_rng(seed)
+        rng, grades = np.random.default_rng(seed), find_markers(sample, MARKER_LIFTS)
         embeddings = rng.standard_normal((1 << _BUCKET_BITS, dim), np.float32)
         embeddings *= 0.001
-        for coordinate, markers in enumerate(find_markers(sample, MARKER_LIFTS)):
+        for coordinate, markers in enumerate(grades):
             embeddings[_buckets_of(markers), coordinate] = _MARKER_VALUE
         n_filters = filters_per_width * len(FILTER_WIDTHS)
         filters = rng.normal(0, 0.1, (n_filters, _MARGIN + 1, dim))
@@ -152,8 +156,18 @@ class ToxicityModel:
         return ToxicityModel(embeddings, weights)
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        forward = ConvolutionPass(self.embeddings, self.weights, HashedTexts.of(texts))
-        return sigmoid(forward.logits.astype(np.float64))
+        """The filters run over a stretch of positions at a time, however long a text is."""
+        hashed, weights = HashedTexts.of(texts), self.weights
+        text = owners(hashed.sizes)
+        pooled = np.zeros((len(texts), len(weights["output"])))
+        for start in range(0, len(text), _POSITIONS_AT_ONCE):
+            held, sizes = np.unique(text[start : start + _POSITIONS_AT_ONCE], return_counts=True)
+            buckets = hashed.buckets[:, start : start + _POSITIONS_AT_ONCE + _MARGIN]
+            # The positions that the last windows reach into count as one more text, left unread.
+            sizes = np.trim_zeros(np.append(sizes, buckets.shape[1] - sizes.sum()))
+            part = ConvolutionPass(self.embeddings, weights, HashedTexts(buckets, sizes)).pooled
+            pooled[held] = np.maximum(pooled[held], part[: len(held)])
+        return sigmoid(pooled @ weights["output"] + weights["output_bias"])
 
 
 def fit_toxicity_model(
@@ -183,7 +197,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     lang = F.col("lang") if "lang" in documents.columns else F.lit(None)
     texts = texts_of(documents, lang.cast("string").alias("lang"))
-    return map_texts(texts, score, "doc_id long, lang string, score double")
+    return map_texts(texts, score, "doc_id long, lang string, score double", _SLICE_BYTES)
 
 
 def calibrate_thresholds(

@@ -93,6 +93,16 @@ def test_one_insult_at_the_very_end_of_a_long_text_counts(toxicity_model):
     assert (scores >= 0.3).tolist() == [False, True, False, True]
 
 
+@pytest.mark.parametrize("positions", [1, 2, 7, 1000])
+def test_scoring_in_stretches_equals_one_pass(toxicity_model, monkeypatch, positions):
+    monkeypatch.setattr(toxicity, "_POSITIONS_AT_ONCE", positions)
+    table = np.random.default_rng(0).normal(0, 0.3, toxicity_model.embeddings.shape)
+    model = toxicity.ToxicityModel(table, toxicity_model.weights)
+    batch = pa.array([texts.prose(n, n * 7 % 23) for n in range(12)])
+    whole = toxicity.ConvolutionPass(table, model.weights, toxicity.HashedTexts.of(batch))
+    assert model.score(batch) == pytest.approx(toxicity.sigmoid(whole.logits))
+
+
 def marked(sample: LabelledSample, words: str) -> list[bool]:
     features = word_features(plain_words(pa.array([words])))
     return np.isin(features, *find_markers(sample, [64])).any(axis=0).tolist()
