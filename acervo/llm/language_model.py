@@ -1,30 +1,30 @@
 """Scores texts with a hierarchical Pitman-Yor bigram model, learnt from a whole corpus.
 
 A text's tokens are its words, with A to Z in lower case, and one end mark, which is also the
-context of the first word. The count of every word and every bigram is kept, in shards by a hash of
-the bigram, so that even the most frequent context is spread over all of them. Texts go to those
-counts to be scored; only totals of fixed size are collected.
+context of the first word. Every word, known by its 64-bit hash, is a restaurant and a dish of its
+own, and every bigram has its own count. Nothing is collected or broadcast per word.
 
-That size is fixed because restaurants and dishes are hashed classes of words, a million by default:
-P(word | before) = P(class | class before) P(word | class), the latter from the exact word counts.
+Words are dealt into groups, and bigrams into a square of shards: the row is the context's group
+and the column the dish's. A shard is thus joined to the totals of just two groups, and even the
+most frequent context is spread over a whole row. Texts go to the shards to be scored.
 """
 
-import pickle
-from collections import deque
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import groupby
+from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acervo.functions.columns import number_at
 from acervo.llm.arrays import GOLDEN_RATIO, find, offsets_of, owners
 from acervo.llm.corpus import Batches, map_texts, settle, texts_of
-from acervo.llm.seating import Chain, Conditions, Seating
+from acervo.llm.seating import Chain, Conditions, Seating, draw_tables, histogram
 from acervo.llm.shards import (
     BLOCKS,
     Block,
@@ -32,22 +32,26 @@ from acervo.llm.shards import (
     gather,
     map_shards,
     pack,
+    pack_pairs,
     spread_keys,
     sum_by_key,
     unpack,
+    unpack_pairs,
 )
 from acervo.llm.words import lowered_words
+from acervo.storage.scratch import Staged
 
-# Words have negative keys, with their class in the low bits. A bigram's key is its two classes.
-_WORD_FLAG = np.int64(-(1 << 63))
+# A bigram's key within its shard is made of its two words' places in their groups.
+_PLACE_BITS = 32
 _END_MARK = GOLDEN_RATIO.view(np.int64)
 _NO_ID = -(1 << 63)
 # Scores are added as integers in these units, so a sum does not depend on the order of its terms.
 _SCORE_UNITS = 1 << 32
 _SLICE_BYTES = 2 << 20
 _KEYS_PER_BLOCK = 1 << 17
-_CLASSES_PER_BLOCK = 1 << 15
-_COUNTS = "shard long, counts binary, repeated binary, load long"
+_COUNTS = "shard long, single binary, repeated binary, load long"
+_GROUPS = "shard long, block binary, sizes binary, sums array<long>"
+_ROLES = "shard long, contexts binary, dishes binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -59,51 +63,55 @@ class ModelSettings:
     burn_in: int = 5
     samples: int = 3
     seed: int = 0
-    class_bits: int = 20
+    words_per_group: int = 1 << 21
     text_bytes_per_shard: int = 16 << 20
     min_shards: int = 64
     fan_out: int = Route.fan_out
 
-    def class_of(self, keys: np.ndarray) -> np.ndarray:
-        """The class of a word, or that of a bigram's second word."""
-        return keys & ((1 << self.class_bits) - 1)
-
-    def context_of(self, bigrams: np.ndarray) -> np.ndarray:
-        return bigrams >> self.class_bits
-
     def shards_for(self, texts: DataFrame) -> int:
         n_bytes = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
         return max(self.min_shards, n_bytes // self.text_bytes_per_shard)
 
-    def events(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The key of every token and then of every bigram, and the number of the text of each."""
-        words = lowered_words(texts)
-        tokens = np.insert(words.hashes.view(np.int64), words.offsets[1:], _END_MARK) | _WORD_FLAG
-        classes = self.class_of(tokens)
-        bigrams = np.roll(classes, 1) << self.class_bits | classes
-        return np.append(tokens, bigrams), np.tile(owners(words.counts + 1), 2)
-
 
 @dataclass(frozen=True)
 class Totals:
-    """The part of the model that every task needs: 8 bytes per class, and 16 more per sample."""
+    """The part of the model that every task needs: a few numbers per sample."""
 
     settings: ModelSettings
     n_tokens: int
     n_distinct: int
-    class_tokens: np.ndarray
     seatings: list[Seating]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `counts`, which grow with the corpus and stay in the cluster, and their `totals`."""
+    """Tables of packed records, which grow with the corpus and stay in the cluster, and `totals`.
 
-    counts: DataFrame
-    n_shards: int
+    Each record is a key, a count, and then something for each sample. For a group of `words` that
+    is their tables as `contexts`, or their customers and tables in the parent as `dishes`. For a
+    shard's `repeated` bigrams it is their tables. A `single` bigram has one table and needs none.
+    """
+
+    words: DataFrame
+    single: DataFrame
+    repeated: DataFrame
+    n_groups: int
+    copies: np.ndarray
     totals: Totals
 
 
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every token, and the number of its text."""
+    words = lowered_words(texts)
+    tokens = np.insert(words.hashes.view(np.int64), words.offsets[1:], _END_MARK)
+    return tokens, owners(words.counts + 1)
+
+
+def places_of(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each bigram's context and dish in their groups."""
+    return bigrams >> _PLACE_BITS, bigrams & ((1 << _PLACE_BITS) - 1)
+
+
 def fit_language_model(
     documents: DataFrame, settings: ModelSettings = ModelSettings()
 ) -> LanguageModel:
@@ -113,29 +121,40 @@ def fit_language_model(
     one table whatever happens, so a sweep reads only the others. Without any document the model
     knows only the unknown word, and gives every text probability 1.
     """
-    texts = texts_of(documents)
-    n_shards = settings.shards_for(texts)
-    counts = settle(_count(texts, n_shards, settings), "bigrams").rows
-
-    def tally(sums: np.ndarray, keys: np.ndarray, n: np.ndarray) -> None:
-        np.add.at(sums[0], settings.class_of(keys[keys < 0]), n[keys < 0])
-        np.add.at(sums[1], settings.class_of(keys[keys < 0]), 1)
-        _add_tables(sums[2:4], keys[(keys >= 0) & (n == 1)], 1, settings)
-        _add_tables(sums[4:6], keys[(keys >= 0) & (n > 1)], 1, settings)
-
-    sums = _sum_by_class(counts.select("counts"), 6, tally, settings)
-    class_tokens, class_words, fixed_tables, tables = sums[0], sums[1], sums[2:4], sums[4:6]
-    base = np.maximum(class_words, 1) / (class_words.sum() + 1)
-    chain = Chain(class_tokens, base, settings.discount, settings.seed)
-    _, conditions = chain.advance(None, *(fixed_tables + tables))
-    seatings = deque(maxlen=settings.samples)
-    for _ in range(settings.burn_in + settings.samples):
-        tables = _sweep(counts, conditions, settings)
-        seating, conditions = chain.advance(conditions, *(fixed_tables + tables))
-        seatings.append(seating)
-    n_tokens, n_distinct = int(class_tokens.sum()), int(class_words.sum())
-    totals = Totals(settings, n_tokens, n_distinct, class_tokens.copy(), list(seatings))
-    return LanguageModel(counts, n_shards, totals)
+    texts = texts_of(documents).select("text")
+    vocabulary, n_groups = _count_words(texts, settings)
+    sizes, (n_words, n_tokens) = _summary(vocabulary.rows, n_groups)
+    counts = settle(_count_bigrams(texts, vocabulary.rows, n_groups, settings), "bigrams").rows
+    single = counts.selectExpr("shard", "single AS block")
+    repeated = counts.selectExpr("shard", "repeated AS block")
+    fixed = settle(_join([_tally(single, n_groups)], _add_blocks, BLOCKS), "fixed-tables")
+    sampler = Chain(sizes, n_words, settings.discount, settings.seed)
+
+    def follow(seated: DataFrame) -> tuple[Staged, Conditions]:
+        tallies = _tally(seated, n_groups).union(fixed.rows)
+        tables = _reseat_parent(tallies, settings.discount, *sampler.parent_conditions())
+        sizes, sums = _summary(tables.rows, n_groups)
+        return tables, sampler.advance(sizes, *sums)
+
+    tables, conditions = follow(repeated)
+    for _ in range(settings.burn_in):
+        spent = tables
+        tables, conditions = follow(_sweep(repeated, 0, tables.rows, conditions, n_groups))
+        spent.release()
+    spent, samples, seatings = tables, [], []
+    for n_kept in range(settings.samples):
+        seated = _sweep(repeated, n_kept, tables.rows, conditions, n_groups)
+        repeated = settle(seated, "seated-bigrams").rows
+        tables, conditions = follow(repeated)
+        samples.append(tables)
+        seatings.append(conditions.seating)
+
+    parts = [part.rows for part in (*samples, vocabulary)]
+    words = settle(_join(parts, _word_totals, _ROLES), "word-totals").rows
+    for part in (vocabulary, fixed, spent, *samples):
+        part.release()
+    totals = Totals(settings, int(n_tokens.sum()), int(n_words.sum()), seatings)
+    return LanguageModel(words, single, repeated, n_groups, _copies(counts, n_groups**2), totals)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -146,34 +165,26 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     give every unseen word the probability of the one unknown word. A null or empty text is the end
     mark alone. Rows that share an id, or have none, are scored one by one and added up.
     """
-    texts, settings, n_shards = texts_of(documents), model.totals.settings, model.n_shards
-    copies = _copies(model)
+    texts, totals, settings = texts_of(documents), model.totals, model.totals.settings
+    copies, n_groups = model.copies, model.n_groups
     first_copy, n_results = offsets_of(copies), settings.shards_for(texts)
-    shared = _CompressedBroadcast(texts.sparkSession, model.totals)
 
     def copy_of(records: np.ndarray) -> np.ndarray:
-        shard = spread_keys(records[0], n_shards)
-        return first_copy[shard] + spread_keys(records[1], copies[shard])
+        shard = _shard_of(n_groups, records)
+        return first_copy[shard] + spread_keys(records[2], copies[shard])
 
-    asking = Route(int(first_copy[-1]), copy_of, settings.fan_out)
-    answering = Route(n_results, lambda sums: spread_keys(sums[0], n_results), settings.fan_out)
+    asking = Route(int(first_copy[-1]), copy_of, settings.fan_out, pack_pairs, unpack_pairs)
+    answering = _route_by_key(n_results, settings)
 
     def ask(batch: pa.RecordBatch) -> dict:
-        keys, text = settings.events(batch["text"])
-        distinct, which = np.unique(keys, return_inverse=True)
-        uses, n = np.unique(which * len(batch) + text, return_counts=True)
-        ids = np.asarray(batch["doc_id"].fill_null(_NO_ID))
-        return asking.send(np.stack([distinct[uses // len(batch)], ids[uses % len(batch)], n]))
-
-    def answer(_: int, rows: Iterator[tuple]) -> Iterator[dict]:
-        shard = _Shard([], shared.value)
-        for is_question, group in groupby(rows, lambda row: row[0].as_py()):
-            blocks = (block for _, block in group)
-            if is_question:
-                for uses in gather(blocks):
-                    yield answering.send(sum_by_key([shard.score(*uses)]))
-            else:
-                shard = _Shard(blocks, shared.value)
+        uses = _bigrams(*tokens_of(batch["text"]), len(batch))
+        uses[2] = np.asarray(batch["doc_id"].fill_null(_NO_ID))[uses[2]]
+        return asking.send(uses)
+
+    def answer(_: int, questions: Iterator[Block], *known: list[Block]) -> Iterator[dict]:
+        shard = _Shard(*known, totals)
+        for uses in gather(questions, shard.read):
+            yield answering.send(sum_by_key(shard.score(*part) for part in _in_blocks(uses)))
 
     def add_up(_: int, rows: Iterator[tuple]) -> Iterator[dict]:
         ids, n_tokens, n_known, base_score, score = sum_by_key(gather(block for (block,) in rows))
@@ -186,156 +197,275 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         }
 
     start, stop = (number_at(first_copy.tolist(), F.col("shard").cast("int") + n) for n in (0, 1))
-    known = model.counts.select(F.explode(F.sequence(start, stop - 1)), F.lit(False), "counts")
+    known = [
+        part.select(F.explode(F.sequence(start, stop - 1)).alias("shard"), "block")
+        for part in (*_to_shards(model.words, n_groups), model.single, model.repeated)
+    ]
     questions = asking.deliver(map_texts(texts, ask, BLOCKS, _SLICE_BYTES))
-    questions = questions.select("shard", F.lit(True).alias("is_question"), "block")
-    answers = answering.deliver(map_shards(questions.union(known), answer, BLOCKS))
+    answers = answering.deliver(_join([*known, questions], answer, BLOCKS))
     scores = map_shards(answers, add_up, _SCORES)
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-class _CompressedBroadcast:
-    """Spark keeps a Python broadcast as a plain file on each machine, and totals compress well."""
+class _Lookup:
+    """The `width` numbers that some blocks hold for each key. Place -1, of no key, has zeros."""
+
+    def __init__(self, blocks: list[Block], width: int):
+        parts = sorted(map(unpack, blocks), key=lambda records: records[0, :1].tolist())
+        self._keys = np.hstack([*(records[0] for records in parts), np.zeros(0, np.int64)])
+        self._rows = np.vstack([*(records[1:].T for records in parts), np.zeros(width, np.int64)])
 
-    def __init__(self, spark: SparkSession, totals: Totals):
-        content = pa.compress(pickle.dumps(totals), "zstd", asbytes=True)
-        self._content = spark.sparkContext.broadcast(content)
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        return find(self._keys, keys)
 
-    @cached_property
-    def value(self) -> Totals:
-        return pickle.load(pa.input_stream(pa.py_buffer(self._content.value), "zstd"))
+    def at(self, places: np.ndarray) -> np.ndarray:
+        return self._rows[places].T
 
 
 class _Shard:
-    """One shard's counts, with the tables of each sampled seating drawn again."""
-
-    def __init__(self, blocks: Iterator[Block], totals: Totals):
-        self._totals, settings = totals, totals.settings
-        parts = sorted(map(unpack, blocks), key=lambda records: records[0, 0])
-        # The last entry stands for every key that was never seen.
-        parts.append(np.array([[np.iinfo(np.int64).max], [0]]))
-        self._keys, self._counts = np.hstack(parts)
-        self._seated = []
-        for seating in totals.seatings:
-            seated = []
-            for keys, n in parts:
-                tables, repeated = np.minimum(n, 1), _is_repeated(keys, n)
-                tables[repeated] = _draw(seating.conditions, keys[repeated], n[repeated], settings)
-                seated.append(np.float32(n - settings.discount * tables))
-            self._seated.append(np.concatenate(seated))
-
-    def score(self, keys: np.ndarray, ids: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """Records `doc_id, n_tokens, n_known, base_score, score` for keys used `n` times each."""
-        totals, settings = self._totals, self._totals.settings
-        entry, is_word = find(self._keys, keys), keys < 0
-        sums = np.zeros((5, len(keys)), np.int64)
-        sums[0] = ids
-
-        def units(probability: np.ndarray, times: np.ndarray) -> np.ndarray:
-            return np.rint(np.log10(probability) * times * _SCORE_UNITS)
-
-        count, times = self._counts[entry[is_word]], n[is_word]
-        in_class = totals.class_tokens[settings.class_of(keys[is_word])]
-        unseen = settings.discount * (count == 0)
-        sums[1, is_word], sums[2, is_word] = times, times * (count > 0)
-        sums[3, is_word] = units((count + 1) / (totals.n_tokens + totals.n_distinct + 1), times)
-        sums[4, is_word] = units((count + unseen) / (in_class + unseen), times)
-
-        bigrams, entry = keys[~is_word], entry[~is_word]
-        context, dish = settings.context_of(bigrams), settings.class_of(bigrams)
-        in_context = totals.class_tokens[context]
+    """One shard's bigrams, with the totals of their contexts and dishes."""
+
+    def __init__(
+        self,
+        contexts: list[Block],
+        dishes: list[Block],
+        single: list[Block],
+        repeated: list[Block],
+        totals: Totals,
+    ):
+        self._totals, n = totals, len(totals.seatings)
+        self._dishes, self._contexts = _Lookup(dishes, 1 + 2 * n), _Lookup(contexts, 1 + n)
+        self._single, self._repeated = _Lookup(single, 1), _Lookup(repeated, 1 + n)
+
+    def read(self, question: Block) -> np.ndarray:
+        return unpack_pairs(question, self._contexts.places, self._dishes.places)
+
+    def score(
+        self, context: np.ndarray, dish: np.ndarray, ids: np.ndarray, n: np.ndarray
+    ) -> np.ndarray:
+        """Records `doc_id, n_tokens, n_known, base_score, score` for bigrams used `n` times."""
+        totals, keys = self._totals, _key_of(context, dish)
+        bigram = sum(part.at(part.places(keys)) for part in (self._single, self._repeated))
+        context, dish = self._contexts.at(context), self._dishes.at(dish)
+
+        def units(probability: np.ndarray) -> np.ndarray:
+            return np.rint(np.log10(probability) * n * _SCORE_UNITS).astype(np.int64)
+
         predictions = (
-            seating.predict(context, dish, seated[entry], in_context)
-            for seating, seated in zip(totals.seatings, self._seated)
+            seating.predict(bigram[[0, s]], context[[0, s]], dish[2 * s - 1 : 2 * s + 1])
+            for s, seating in enumerate(totals.seatings, 1)
         )
-        sums[4, ~is_word] = units(sum(predictions) / len(totals.seatings), n[~is_word])
-        return sums
+        score = units(sum(predictions) / len(totals.seatings))
+        base_score = units((dish[0] + 1) / (totals.n_tokens + totals.n_distinct + 1))
+        return np.stack([ids, n, n * (dish[0] > 0), base_score, score])
 
 
-def _count(texts: DataFrame, n_shards: int, settings: ModelSettings) -> DataFrame:
-    """Blocks of `counts` by key, the `repeated` bigrams among them, and the sum of the counts."""
-    route = Route(n_shards, lambda records: spread_keys(records[0], n_shards), settings.fan_out)
+def _count_words(texts: DataFrame, settings: ModelSettings) -> tuple[Staged, int]:
+    """Each group's `key, count` in order, and the number of groups, which grows with the words."""
+    n_shards = settings.shards_for(texts)
+    counting = _route_by_key(n_shards, settings)
 
     def count_slice(batch: pa.RecordBatch) -> dict:
-        keys, _ = settings.events(batch["text"])
-        return route.send(np.stack(np.unique(keys, return_counts=True)))
+        return counting.send(histogram(tokens_of(batch["text"])[0]))
+
+    def merge(shard: int, blocks: Iterator[Block]) -> Iterator[dict]:
+        words = sum_by_key(gather(blocks))
+        yield _group_row(shard, words, words.shape[1], words[1].sum())
+
+    blocks = counting.deliver(map_texts(texts, count_slice, BLOCKS, _SLICE_BYTES))
+    counted = settle(_join([blocks], merge, _GROUPS), "words", n=F.sum(F.col("sums")[0]))
+    n_full_groups = (counted.metrics["n"] or 0) / settings.words_per_group
+    n_groups = math.ceil(max(math.sqrt(n_shards), n_full_groups))
+    grouping = _route_by_key(n_groups, settings)
+    blocks = grouping.deliver(_map_blocks(counted.rows, lambda _, words: grouping.send(words)))
+    vocabulary = settle(_join([blocks], merge, _GROUPS), "vocabulary")
+    counted.release()
+    return vocabulary, n_groups
+
+
+def _count_bigrams(
+    texts: DataFrame, vocabulary: DataFrame, n_groups: int, settings: ModelSettings
+) -> DataFrame:
+    """Blocks of the `single` and the `repeated` bigrams, at one table each, and their sum."""
+    shard_of = partial(_shard_of, n_groups)
+    route = Route(n_groups**2, shard_of, settings.fan_out, pack_pairs, unpack_pairs)
 
-    def merge(shard: int, rows: Iterator[tuple]) -> Iterator[dict]:
-        counts = sum_by_key(gather(block for (block,) in rows))
-        for start in range(0, counts.shape[1], _KEYS_PER_BLOCK):
-            part = counts[:, start : start + _KEYS_PER_BLOCK]
+    def count_slice(batch: pa.RecordBatch) -> dict:
+        return route.send(_bigrams(tokens_of(batch["text"])[0], 0, 1)[[0, 1, 3]])
+
+    def merge(shard: int, blocks: Iterator[Block], *groups: list[Block]) -> Iterator[dict]:
+        places = [_Lookup(group, 1).places for group in groups]
+        parts = gather(blocks, lambda block: unpack_pairs(block, *places))
+        counts = sum_by_key(np.stack([_key_of(context, dish), n]) for context, dish, n in parts)
+        for part in _in_blocks(counts):
+            repeated = part[:, part[1] > 1]
             yield {
                 "shard": [shard],
-                "counts": [pack(part)],
-                "repeated": [pack(part[:, _is_repeated(*part)])],
+                "single": [pack(part[:, part[1] == 1])],
+                "repeated": [pack(np.vstack([repeated, np.ones_like(repeated[1])]))],
                 "load": [part[1].sum()],
             }
 
-    blocks = map_texts(texts.select("text"), count_slice, BLOCKS, _SLICE_BYTES)
-    return map_shards(route.deliver(blocks), merge, _COUNTS)
+    words = vocabulary.selectExpr("shard", "block AS contexts", "block AS dishes")
+    blocks = route.deliver(map_texts(texts, count_slice, BLOCKS, _SLICE_BYTES))
+    return _join([*_to_shards(words, n_groups), blocks], merge, _COUNTS)
+
+
+def _sweep(
+    repeated: DataFrame, n_kept: int, tables: DataFrame, conditions: Conditions, n_groups: int
+) -> DataFrame:
+    """Reseat all context restaurants: the bigrams with `n_kept` samples, and their new tables."""
+
+    def offer(group: int, words: np.ndarray) -> dict:
+        places, by_context, by_dish, n_repeated, in_parent = words
+        rates = conditions.of_group(group, by_context, by_dish, in_parent).view(np.int32)
+        contexts, dishes = (pack(np.stack([places, own])[:, n_repeated > 0]) for own in rates)
+        return {"shard": [group], "contexts": [contexts], "dishes": [dishes]}
+
+    def reseat(shard: int, blocks: Iterator[Block], *groups: list[Block]) -> Iterator[dict]:
+        offers = [_Lookup(group, 1) for group in groups]
+        for bigrams in map(unpack, blocks):
+            appetite, parent = (
+                own.at(own.places(words))[0].astype(np.int32).view(np.float32)
+                for own, words in zip(offers, places_of(bigrams[0]))
+            )
+            drawn = conditions.tables([shard, *bigrams[0, :1]], bigrams[1], appetite * parent)
+            yield {"shard": [shard], "block": [pack(np.vstack([bigrams[: 2 + n_kept], drawn]))]}
+
+    offers = _to_shards(_map_blocks(tables, offer, _ROLES), n_groups)
+    return _join([*offers, repeated], reseat, BLOCKS)
+
+
+def _tally(bigrams: DataFrame, n_groups: int) -> DataFrame:
+    """For the groups, blocks of `place, tables as context, tables as dish, repeated bigrams`."""
+
+    def tally(shard: int, records: np.ndarray) -> dict:
+        blocks = []
+        for other_role, places in zip((2, 1), places_of(records[0])):
+            sums = sum_by_key([np.stack([places, records[-1], records[1] > 1])])
+            blocks.append(pack(np.insert(sums, other_role, 0, axis=0)))
+        return {"shard": list(divmod(shard, n_groups)), "block": blocks}
+
+    return _map_blocks(bigrams, tally)
 
 
-def _sweep(counts: DataFrame, conditions: Conditions, settings: ModelSettings) -> np.ndarray:
-    """Reseat all context restaurants; the repeated bigrams' tables by context and by dish."""
-    shared = counts.sparkSession.sparkContext.broadcast(conditions)
+def _reseat_parent(tallies: DataFrame, discount: float, rate: float, seed: int) -> Staged:
+    """Each group's tallies added up, and after them its dishes' new tables in the parent."""
 
-    def reseat(sums: np.ndarray, keys: np.ndarray, n: np.ndarray) -> None:
-        _add_tables(sums, keys, _draw(shared.value, keys, n, settings), settings)
+    def reseat(group: int, blocks: Iterator[Block]) -> Iterator[dict]:
+        sums, rng = _sum_by_place(blocks), np.random.default_rng([seed, group])
+        in_parent = draw_tables(sums[2], np.full(sums.shape[1], rate), discount, rng)
+        yield _group_row(group, np.vstack([sums, in_parent]), sums[2].sum(), in_parent.sum())
 
-    tables = _sum_by_class(counts.select("repeated"), 2, reseat, settings)
-    shared.destroy()
-    return tables
+    return settle(_join([tallies], reseat, _GROUPS), "word-tables")
 
 
-def _sum_by_class(
-    blocks: DataFrame, width: int, add: Callable, settings: ModelSettings
-) -> np.ndarray:
-    """The total of what `add` puts into `width` numbers per class for each block's keys and counts.
+def _add_blocks(group: int, blocks: Iterator[Block]) -> Iterator[dict]:
+    yield {"shard": [group], "block": [pack(_sum_by_place(blocks))]}
 
-    The tasks' sums are added up in the cluster, range by range, and only the total is collected.
+
+def _sum_by_place(tallies: Iterator[Block]) -> np.ndarray:
+    sums = np.zeros((3, 0), np.int64)
+    for places, *numbers in map(unpack, tallies):
+        if (missing := places[-1] + 1 - sums.shape[1]) > 0:
+            sums = np.pad(sums, ((0, 0), (0, missing)))
+        for total, own in zip(sums, numbers):
+            total[places] += own
+    return np.vstack([np.arange(sums.shape[1]), sums])
+
+
+def _word_totals(group: int, vocabulary: Iterator[Block], *samples: list[Block]) -> Iterator[dict]:
+    contexts = dishes = unpack(next(vocabulary))
+    for (block,) in samples:
+        _, by_context, by_dish, _, in_parent = unpack(block)
+        contexts = np.vstack([contexts, by_context])
+        dishes = np.vstack([dishes, by_dish, in_parent])
+    yield {"shard": [group], "contexts": [pack(contexts)], "dishes": [pack(dishes)]}
+
+
+def _group_row(group: int, words: np.ndarray, *sums: int) -> dict:
+    sizes = pack(histogram(words[1]))
+    return {"shard": [group], "block": [pack(words)], "sizes": [sizes], "sums": [list(sums)]}
+
+
+def _summary(groups: DataFrame, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The histogram of the sizes in all groups, and two rows with each group's sums."""
+    rows, sums = groups.drop("block").toArrow(), np.zeros((n_groups, 2), np.int64)
+    sums[rows["shard"].to_numpy()] = np.reshape(rows["sums"].to_pylist(), (-1, 2))
+    sizes = sum_by_key(gather(rows["sizes"])) if len(rows) else np.zeros((2, 0), np.int64)
+    return sizes, sums.T
+
+
+def _to_shards(words: DataFrame, n_groups: int) -> list[DataFrame]:
+    """Each group's `contexts` for the shards of its row, and its `dishes` for its column."""
+    group, last = F.col("shard"), n_groups - 1
+    row = F.sequence(group * n_groups, group * n_groups + last)
+    column = F.sequence(group, group + last * n_groups, F.lit(n_groups))
+    return [
+        words.select(F.explode(shards).alias("shard"), F.col(role).alias("block"))
+        for shards, role in ((row, "contexts"), (column, "dishes"))
+    ]
+
+
+def _join(tables: list[DataFrame], work: Callable, schema: str) -> DataFrame:
+    """The rows that `work` makes for each shard of the last table.
+
+    It gets the shard, a stream of that table's blocks, and a list of each other table's blocks.
     """
-    shape = width, 1 << settings.class_bits
-
-    def sum_task(batches: Batches) -> Batches:
-        sums = np.zeros(shape, np.int64)
-        for batch in batches:
-            for block in batch[0]:
-                add(sums, *unpack(block))
-        used = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch(route.send(np.vstack([used, sums[:, used]])))
-
-    def merge(shard: int, rows: Iterator[tuple]) -> Iterator[dict]:
-        yield {"shard": [shard], "block": [pack(sum_by_key(gather(block for (block,) in rows)))]}
-
-    n_ranges = -(-shape[1] // _CLASSES_PER_BLOCK)
-    route = Route(n_ranges, lambda sums: sums[0] // _CLASSES_PER_BLOCK)
-    merged = map_shards(route.deliver(blocks.mapInArrow(sum_task, BLOCKS)), merge, BLOCKS)
-    total = np.zeros(shape, np.int64)
-    for sums in map(unpack, merged.toArrow()["block"]):
-        total[:, sums[0]] = sums[1:]
-    return total
-
-
-def _copies(model: LanguageModel) -> np.ndarray:
-    """How many tasks share each shard's questions: several where a very frequent word lies."""
-    loads = np.zeros(model.n_shards)
-    measured = model.counts.groupBy("shard").agg(F.sum("load").alias("load")).toArrow()
+    last = len(tables) - 1
+
+    def meet(shard: int, rows: Iterator[tuple]) -> Iterator[dict]:
+        held = defaultdict(list)
+        for table, block in rows:
+            if table.as_py() == last:
+                stream = chain([block], (block for _, block in rows))
+                yield from work(shard, stream, *(held[n] for n in range(last)))
+            else:
+                held[table.as_py()].append(block)
+
+    tagged = (own.select("shard", F.lit(n).alias("table"), "block") for n, own in enumerate(tables))
+    return map_shards(reduce(DataFrame.union, tagged), meet, schema)
+
+
+def _map_blocks(blocks: DataFrame, work: Callable, schema: str = BLOCKS) -> DataFrame:
+    """The rows that `work` makes of the shard and the records of each block that has any."""
+
+    def task(batches: Batches) -> Batches:
+        for shard, block in (row for batch in batches for row in zip(*batch.columns)):
+            if (records := unpack(block)).size:
+                yield pa.record_batch(work(shard.as_py(), records))
+
+    return blocks.select("shard", "block").mapInArrow(task, schema)
+
+
+def _in_blocks(records: np.ndarray) -> list[np.ndarray]:
+    return np.split(records, range(_KEYS_PER_BLOCK, records.shape[1], _KEYS_PER_BLOCK), axis=1)
+
+
+def _bigrams(tokens: np.ndarray, text: np.ndarray | int, n_texts: int) -> np.ndarray:
+    """Records `context, dish, text, n` in order, each word under its whole key."""
+    words, dish = np.unique(tokens, return_inverse=True)
+    uses, n = histogram((np.roll(dish, 1) * len(words) + dish) * n_texts + text)
+    pair, text = np.divmod(uses, n_texts)
+    return np.stack([*(words[half] for half in np.divmod(pair, len(words))), text, n])
+
+
+def _copies(counts: DataFrame, n_shards: int) -> np.ndarray:
+    """How many tasks share each shard's questions: several where a very frequent bigram lies."""
+    loads = np.zeros(n_shards)
+    measured = counts.groupBy("shard").agg(F.sum("load").alias("load")).toArrow()
     loads[measured["shard"].to_numpy()] = measured["load"].to_numpy()
     return np.maximum(np.rint(loads / max(loads.mean(), 1)), 1).astype(np.int64)
 
 
-def _is_repeated(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-    return (keys >= 0) & (n > 1)
+def _route_by_key(n_shards: int, settings: ModelSettings) -> Route:
+    return Route(n_shards, lambda records: spread_keys(records[0], n_shards), settings.fan_out)
 
 
-def _draw(
-    conditions: Conditions, bigrams: np.ndarray, n: np.ndarray, settings: ModelSettings
-) -> np.ndarray:
-    return conditions.tables(settings.context_of(bigrams), settings.class_of(bigrams), n)
+def _shard_of(n_groups: int, bigrams: np.ndarray) -> np.ndarray:
+    return spread_keys(bigrams[0], n_groups) * n_groups + spread_keys(bigrams[1], n_groups)
 
 
-def _add_tables(
-    sums: np.ndarray, bigrams: np.ndarray, tables: np.ndarray | int, settings: ModelSettings
-) -> None:
-    np.add.at(sums[0], settings.context_of(bigrams), tables)
-    np.add.at(sums[1], settings.class_of(bigrams), tables)
+def _key_of(context: np.ndarray, dish: np.ndarray) -> np.ndarray:
+    """Negative, and so the key of no bigram, if either word is unknown."""
+    return context << _PLACE_BITS | dish

@@ -8,6 +8,7 @@ independent of each other, so any number of tasks can draw them at once.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -52,95 +53,112 @@ def draw_tables(
     return drawn
 
 
+def histogram(values: np.ndarray) -> np.ndarray:
+    """Two rows: each distinct value, and how often it occurs."""
+    return np.stack(np.unique(values, return_counts=True))
+
+
 def draw_concentration(
     customers: np.ndarray, tables: np.ndarray, discount: float, rng: np.random.Generator
 ) -> float:
     """The concentration that some restaurants share, under a log-uniform prior on a grid."""
+    return _concentration_from_histograms(histogram(customers), histogram(tables), discount, rng)
 
-    def log_rising(base: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        distinct, n = np.unique(lengths[lengths > 1], return_counts=True)
-        return (_log_gamma(base[:, None] + distinct) - _log_gamma(base[:, None] + 1)) @ n
 
-    fit = log_rising(_CONCENTRATIONS / discount, tables) - log_rising(_CONCENTRATIONS, customers)
-    return float(_CONCENTRATIONS[np.argmax(fit + rng.gumbel(size=len(fit)))])
+@dataclass(frozen=True)
+class Seating:
+    """What all words share in one sample. `unseen_weight` is that of a dish without customers."""
+
+    discount: float
+    concentration: float
+    unseen_weight: float
+    total_weight: float
+
+    def new_table_weight(self, by_context: np.ndarray) -> np.ndarray:
+        return self.concentration + self.discount * by_context
+
+    def dish_weight(self, by_dish: np.ndarray, in_parent: np.ndarray) -> np.ndarray:
+        return by_dish - self.discount * in_parent + self.unseen_weight
+
+    def predict(self, bigram: np.ndarray, context: np.ndarray, dish: np.ndarray) -> np.ndarray:
+        """P(dish | context), from the customers and tables of each; the dish's in the parent."""
+        fresh = self.new_table_weight(context[1]) * self.dish_weight(*dish) / self.total_weight
+        return (bigram[0] - self.discount * bigram[1] + fresh) / (self.concentration + context[0])
 
 
 @dataclass(frozen=True)
 class Conditions:
-    """All that the context restaurants' tables depend on in one sweep, random seed included.
+    """What the groups of words share in one sweep. With its seed, a retried task repeats its draw.
 
-    The same conditions give the same tables, so a retried task repeats its draw, and a seating
-    need not be stored to be used again.
+    The parent's dish probabilities are one Dirichlet draw, made in two steps: each group's share
+    of the whole, and then each word's share of its group.
     """
 
-    discount: float
-    appetite: np.ndarray
-    parent: np.ndarray
+    seating: Seating
+    group_shares: np.ndarray
     seed: int
 
-    def tables(self, context: np.ndarray, dish: np.ndarray, customers: np.ndarray) -> np.ndarray:
-        rng = np.random.default_rng([self.seed, *context[:1], *dish[:1]])
-        rate = self.appetite[context] * self.parent[dish]
-        return draw_tables(customers, rate, self.discount, rng)
+    def of_group(
+        self, group: int, by_context: np.ndarray, by_dish: np.ndarray, in_parent: np.ndarray
+    ) -> np.ndarray:
+        """Two rows: each word's appetite for tables as a context, and its probability as a dish."""
+        rng, seating = np.random.default_rng([self.seed, 0, group]), self.seating
+        appetite = rng.standard_gamma(seating.new_table_weight(by_context) / seating.discount)
+        shares = rng.standard_gamma(seating.dish_weight(by_dish, in_parent))
+        parent = self.group_shares[group] * shares / shares.sum()
+        return np.array([seating.discount * appetite, parent], np.float32)
 
+    def tables(self, place: Sequence[int], customers: np.ndarray, rate: np.ndarray) -> np.ndarray:
+        """The tables of some bigrams. No other bigrams may be drawn with the same `place`."""
+        rng = np.random.default_rng([self.seed, 1, *place])
+        return draw_tables(customers, rate, self.seating.discount, rng)
 
-@dataclass(frozen=True)
-class Seating:
-    """One sample: the conditions that reproduce its tables, and the totals that followed."""
 
-    conditions: Conditions
-    concentration: float
-    new_table_weight: np.ndarray
-    parent: np.ndarray
+class Chain:
+    """The part of the sampler that works on sums over groups of words, and holds nothing per word.
 
-    def predict(
-        self, context: np.ndarray, dish: np.ndarray, seated: np.ndarray, in_context: np.ndarray
-    ) -> np.ndarray:
-        """P(dish | context). `seated` is the dish's customers less the discount for each table."""
-        fresh = self.new_table_weight[context] * self.parent[dish]
-        return (seated + fresh) / (self.concentration + in_context)
+    `customers` is the `histogram` of the restaurants' sizes, and `n_words` each group's words.
+    """
 
+    def __init__(self, customers: np.ndarray, n_words: np.ndarray, discount: float, seed: int):
+        self._customers, self._n_words, self._discount = customers, n_words, discount
+        self._base = 1 / (n_words.sum() + 1)
+        self._rng = np.random.default_rng(seed)
+        self._new_parent_table = 1 + discount * n_words.sum()
 
-class Chain:
-    """The part of the sampler that works on totals: one number per restaurant or dish."""
+    def parent_conditions(self) -> tuple[float, int]:
+        """The rate and the seed with which the groups draw their dishes' tables in the parent."""
+        appetite = self._discount * self._rng.gamma(self._new_parent_table / self._discount)
+        return appetite * self._base, int(self._rng.integers(1 << 62))
 
-    def __init__(self, customers: np.ndarray, base: np.ndarray, discount: float, seed: int):
-        self._customers, self._base, self._discount = customers, base, discount
-        self._rng = np.random.default_rng(seed)
-        self._parent_tables, self._parent_concentration = np.count_nonzero(customers), 1.0
+    def advance(self, tables: np.ndarray, by_dish: np.ndarray, in_parent: np.ndarray) -> Conditions:
+        """Draw the concentrations, and set the next sweep.
 
-    def advance(
-        self, conditions: Conditions | None, by_context: np.ndarray, by_dish: np.ndarray
-    ) -> tuple[Seating, Conditions]:
-        """Reseat the parent, given the tables drawn under `conditions`; and set the next sweep."""
+        `tables` is the `histogram` of the restaurants' tables. `by_dish` and `in_parent` are each
+        group's customers and tables in the parent.
+        """
         rng, discount = self._rng, self._discount
-        weights = self._reseat_parent(by_dish)
-        total = self._parent_concentration + by_dish.sum()
-        concentration = draw_concentration(self._customers, by_context, discount, rng)
-        new_table = concentration + discount * by_context
-        predictions = np.float32(weights / total)
-        seating = Seating(conditions, concentration, np.float32(new_table), predictions)
-
-        used = np.flatnonzero(self._customers)
-        appetite, parent = np.zeros((2, len(weights)), np.float32)
-        appetite[used] = discount * rng.standard_gamma(new_table[used] / discount)
-        shares = rng.standard_gamma(np.append(weights[used], max(total - weights[used].sum(), 0)))
-        parent[used] = shares[:-1] / shares.sum()
-        return seating, Conditions(discount, appetite, parent, int(rng.integers(1 << 62)))
-
-    def _reseat_parent(self, customers: np.ndarray) -> np.ndarray:
-        """Draw the parent's tables and concentration; return its unnormalised predictions."""
-        rng, discount = self._rng, self._discount
-        appetite = discount * rng.gamma(self._parent_concentration / discount + self._parent_tables)
-        served, tables = np.flatnonzero(customers), np.zeros_like(customers)
-        rate = appetite * self._base[served]
-        tables[served] = draw_tables(customers[served], rate, discount, rng)
-        self._parent_tables = tables.sum()
-        self._parent_concentration = draw_concentration(
-            customers.sum(keepdims=True), tables.sum(keepdims=True), discount, rng
+        parent_concentration = draw_concentration(
+            by_dish.sum(keepdims=True), in_parent.sum(keepdims=True), discount, rng
         )
-        new_table = self._parent_concentration + discount * self._parent_tables
-        return customers - discount * tables + new_table * self._base
+        self._new_parent_table = parent_concentration + discount * in_parent.sum()
+        concentration = _concentration_from_histograms(self._customers, tables, discount, rng)
+        unseen = self._new_parent_table * self._base
+        seating = Seating(discount, concentration, unseen, parent_concentration + by_dish.sum())
+        weights = by_dish - discount * in_parent + unseen * self._n_words
+        shares = rng.dirichlet(np.append(weights, unseen))[:-1]
+        return Conditions(seating, shares, int(rng.integers(1 << 62)))
+
+
+def _concentration_from_histograms(
+    customers: np.ndarray, tables: np.ndarray, discount: float, rng: np.random.Generator
+) -> float:
+    def log_rising(base: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        distinct, n = lengths[:, lengths[0] > 1]
+        return (_log_gamma(base[:, None] + distinct) - _log_gamma(base[:, None] + 1)) @ n
+
+    fit = log_rising(_CONCENTRATIONS / discount, tables) - log_rising(_CONCENTRATIONS, customers)
+    return float(_CONCENTRATIONS[np.argmax(fit + rng.gumbel(size=len(fit)))])
 
 
 def _one_more_table(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:

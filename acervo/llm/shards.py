@@ -39,15 +39,35 @@ def unpack(block: Block) -> np.ndarray:
     return records
 
 
+def pack_pairs(records: np.ndarray) -> bytes:
+    """For records whose key is their first two rows: each distinct half is written only once."""
+    (firsts, row), (seconds, column) = (np.unique(own, return_inverse=True) for own in records[:2])
+    numbered = np.vstack([row * len(seconds) + column, records[2:]])
+    parts = [pack(firsts[None]), pack(seconds[None]), pack(numbered)]
+    return np.array([len(parts[0]), len(parts[1])], "<i8").tobytes() + b"".join(parts)
+
+
+def unpack_pairs(
+    block: Block, first_of: Callable = np.asarray, second_of: Callable = np.asarray
+) -> np.ndarray:
+    """The records of `pack_pairs`, with the halves of their keys translated on the way."""
+    content = block.as_py()
+    middle, end = _HEADER_BYTES + np.cumsum(np.frombuffer(content, "<i8", 2))
+    parts = content[_HEADER_BYTES:middle], content[middle:end], content[end:]
+    (firsts,), (seconds,), numbered = (unpack(pa.scalar(part, pa.binary())) for part in parts)
+    row, column = np.divmod(numbered[0], len(seconds))
+    return np.vstack([first_of(firsts)[row], second_of(seconds)[column], numbered[1:]])
+
+
 def spread_keys(keys: np.ndarray, n: int | np.ndarray) -> np.ndarray:
     """A number below `n` for each key, evenly and the same everywhere."""
     return (mix(keys.view(np.uint64)) >> np.uint64(32)).view(np.int64) * n >> 32
 
 
-def gather(blocks: Iterable[Block]) -> Iterator[np.ndarray]:
+def gather(blocks: Iterable[Block], read: Callable = unpack) -> Iterator[np.ndarray]:
     """The blocks' records in matrices of about `RECORDS_AT_ONCE`."""
     held, n = [], 0
-    for records in map(unpack, blocks):
+    for records in map(read, blocks):
         held.append(records)
         if (n := n + records.shape[1]) >= RECORDS_AT_ONCE:
             yield np.hstack(held)
@@ -96,6 +116,8 @@ class Route:
     n_shards: int
     shard_of: Callable[[np.ndarray], np.ndarray]
     fan_out: int = 4096
+    write: Callable[[np.ndarray], bytes] = pack
+    read: Callable[[Block], np.ndarray] = unpack
 
     def send(self, records: np.ndarray) -> dict:
         """Rows of `BLOCKS` for the first hop."""
@@ -109,7 +131,7 @@ class Route:
 
     def _relay(self, blocks: DataFrame, stride: int) -> DataFrame:
         def split_again(_: int, rows: Iterator[tuple]) -> Iterator[dict]:
-            for records in gather(block for (block,) in rows):
+            for records in gather((block for (block,) in rows), self.read):
                 yield self._split(records[:, np.argsort(records[0])], stride)
 
         return map_shards(blocks, split_again, BLOCKS)
@@ -124,5 +146,5 @@ class Route:
         shard = self.shard_of(records) // stride
         order = np.argsort((shard % self.fan_out).astype(np.uint16), kind="stable")
         starts = run_starts(shard[order])
-        blocks = [pack(records.take(part, axis=1)) for part in np.split(order, starts)[1:]]
+        blocks = [self.write(records.take(part, axis=1)) for part in np.split(order, starts)[1:]]
         return {"shard": shard[order[starts]], "block": pa.array(blocks, pa.binary())}

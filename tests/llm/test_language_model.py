@@ -1,6 +1,7 @@
 """The seating sampler, the packed shuffle and the language model on top of them."""
 
 import math
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -11,12 +12,19 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from acervo.llm import shards
-from acervo.llm.language_model import ModelSettings, fit_language_model, score_texts
+from acervo.llm.language_model import (
+    ModelSettings,
+    fit_language_model,
+    places_of,
+    score_texts,
+    tokens_of,
+)
 from acervo.llm.seating import draw_concentration, draw_tables
+from acervo.llm.words import lowered_words
 from tests.llm import by_hand, texts
 from tests.support import assert_same_rows, rows_of
 
-SMALL = ModelSettings(burn_in=1, samples=2, class_bits=12, min_shards=5)
+SMALL = ModelSettings(burn_in=1, samples=2, min_shards=5)
 VOCABULARY = ["red", "green", "apple", "leaf", "the"]
 
 
@@ -57,29 +65,49 @@ def test_packed_records_come_back(records):
     assert np.array_equal(shards.unpack(pa.scalar(shards.pack(records))), records)
 
 
+@given(arrays(np.int64, st.tuples(st.integers(2, 4), st.integers(0, 20))))
+def test_packed_pairs_come_back(records):
+    assert np.array_equal(shards.unpack_pairs(pa.scalar(shards.pack_pairs(records))), records)
+
+
+def test_words_with_similar_hashes_share_no_evidence(spark):
+    names = np.array([f"w{n}" for n in range(30_000)])
+    low_bits = lowered_words(pa.array(names)).hashes % (1 << 24)
+    one, twin = names[low_bits == Counter(low_bits).most_common(1)[0][0]][:2]
+    training = texts.frame(spark, list(enumerate([f"red {one} apple", f"green {twin} leaf"] * 50)))
+    asked = [f"red {one} apple", f"red {one} leaf", f"red {twin} leaf"]
+    model = fit_language_model(training, SMALL)
+    scored = score_texts(texts.frame(spark, list(enumerate(asked))), model)
+    seen, *unseen = (score for _, score in rows_of(scored, "doc_id", "score"))
+    assert seen > max(unseen) + 1
+
+
 def test_scores_are_the_averaged_predictions_of_a_proper_distribution(spark, model):
-    totals, counts = model.totals, {}
-    seated = [{} for _ in totals.seatings]
-    for keys, n in map(shards.unpack, model.counts.toArrow()["counts"]):
-        counts |= dict(zip(keys, n))
-        keys, n = keys[keys >= 0], n[keys >= 0]
-        for own, seating in zip(seated, totals.seatings):
-            tables = seating.conditions.tables(SMALL.context_of(keys), SMALL.class_of(keys), n)
-            own |= dict(zip(keys, n - SMALL.discount * tables))
-    tokens = SMALL.events(pa.array([" ".join(VOCABULARY)]))[0][: len(VOCABULARY) + 1]
-    classes = dict(zip([*VOCABULARY, ""], SMALL.class_of(tokens)))
-    unknown = np.flatnonzero(totals.class_tokens == 0)[0]
-
-    def predicted(context: int, dish: int) -> float:
-        key, customers = context << SMALL.class_bits | dish, totals.class_tokens[context]
-        each = zip(totals.seatings, seated)
-        return np.mean([s.predict(context, dish, own.get(key, 0), customers) for s, own in each])
-
-    for context in classes.values():
-        total = sum(predicted(context, dish) for dish in [*classes.values(), unknown])
+    seatings, groups, contexts, dishes, bigrams = model.totals.seatings, {}, {}, {}, {}
+    for group, *roles in zip(*model.words.toArrow().columns):
+        for own, records in zip((contexts, dishes), map(shards.unpack, roles)):
+            own |= dict(zip(records[0], records[1:].T))
+            groups[group.as_py()] = records[0]
+    for shard, block in zip(*model.single.union(model.repeated).toArrow().columns):
+        records, sides = shards.unpack(block), divmod(shard.as_py(), model.n_groups)
+        pairs = zip(*(groups[side][own] for side, own in zip(sides, places_of(records[0]))))
+        bigrams |= dict(zip(pairs, records[1:].T * np.ones(1 + len(seatings))))
+    words = [*VOCABULARY, "unknown", ""]
+    keys = dict(zip(words, tokens_of(pa.array([" ".join(words)]))[0]))
+    assert bigrams[keys["the"], keys["the"]][0] == 195
+    assert bigrams[keys["the"], keys["red"]][0] == 10
+
+    def predicted(before: int, word: int) -> float:
+        nothing = np.zeros(1 + 2 * len(seatings))
+        bigram, context = bigrams.get((before, word), nothing), contexts.get(before, nothing)
+        each = enumerate(zip(seatings, dishes.get(word, nothing)[1:].reshape(-1, 2)), 1)
+        return np.mean([s.predict(bigram[[0, n]], context[[0, n]], dish) for n, (s, dish) in each])
+
+    for context in keys.values():
+        total = sum(predicted(context, dish) for dish in keys.values())
         assert total == pytest.approx(1, abs=1e-5)
-    asked = ["the green apple", "apple green the"]
-    paths = [[classes[word] for word in ["", *text.split(), ""]] for text in asked]
+    asked = ["the green apple", "apple green the", "the unknown leaf"]
+    paths = [[keys[word] for word in ["", *text.split(), ""]] for text in asked]
     expected = [sum(map(math.log10, map(predicted, path, path[1:]))) for path in paths]
     scored = score_texts(texts.frame(spark, list(enumerate(asked))), model)
     assert_same_rows(rows_of(scored, "doc_id", "score"), enumerate(expected))
