@@ -34,10 +34,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and the terms that disclose it, and bring `n_chars` up to date.
 
-    A term must meet its entity in two different texts, so that training keeps its rare words.
+    Only documents that hold an entity change, even if no other text holds that entity.
     """
     prepare(spark)
-    masked = pii.sanitise(docs, pii.DisclosureRule(min_texts=2))
+    masked = pii.sanitise(docs)
     if "n_chars" not in docs.columns:
         return masked
     return masked.withColumn("n_chars", F.length("text").cast("long"))

@@ -35,7 +35,17 @@ def test_planted_cases_go_and_clean_documents_are_packed(spark, tmp_path, monkey
     packed = corpus_pipeline.run(spark, write_tables(tmp_path, tables, CORPUS_TABLES))
 
     assert schemas == [schemas[0]] * 5
-    kept = clean | {400: f"{texts.prose(400, 50)} [EMAIL]"}
+    elsewhere = {word for text in clean.values() for word in (text or "").split()}
+    masked = [w if w in elsewhere else f"{w[:3]}*" for w in texts.prose(400, 50).split()]
+    kept = clean | {400: f"{' '.join(masked)} [EMAIL]"}
     pieces = rows_of(packed, "doc_id", "piece", "start", "length", "ids_crc32")
     assert_same_rows(pieces, by_hand.pieces(list(kept.items()), 4096))
     assert_gapless(rows_of(packed, "sequence_id", "offset", "length"), 4096)
+
+
+def test_terms_beside_an_address_in_a_single_text_are_masked(spark, tmp_path):
+    rows = [(n, f"write to the harbour {texts.prose(n, 5)}") for n in range(20)]
+    # The name and the address are made up for the test.
+    documents = texts.frame(spark, [*rows, (20, "write to Harpsichord Zyx9 ann@mail.example")])
+    masked = corpus_pipeline.mask_personal_data(spark, documents, str(tmp_path))
+    assert rows_of(masked) == [*rows, (20, "write to har* [TERM] [EMAIL]")]
