@@ -1,8 +1,8 @@
 """Finds benchmark items inside documents, so that a model is not trained on its own exams.
 
-Windows of about an item's size slide over every document, a word at a time. One whose SimHash is
-close to that of a window of an item is a candidate, and the item is then laid over the document at
-that place and compared exactly. Case, punctuation and spacing make no difference.
+An item is indexed by its leads: its rarest shingles, so many that a window without any cannot be a
+leak. Wherever a document holds a lead, every window of the item's length around it is compared
+exactly, so no leak is missed. Case, punctuation and spacing make no difference.
 """
 
 from dataclasses import dataclass
@@ -16,14 +16,11 @@ from pyspark.sql import functions as F
 
 from acervo.llm.arrays import GOLDEN_RATIO, bounded_slices, find, offsets_of, owners, ranges
 from acervo.llm.corpus import map_texts, settle, texts_of, to_lists, without
-from acervo.llm.simhash import HammingIndex, WindowHashes
-from acervo.llm.words import Words, plain_words
+from acervo.llm.words import plain_words
 from acervo.matrices import run_starts
 from acervo.operators.relational import lookup
 
-# An item is sought through the largest of these that it fills, so documents are hashed once per
-# size in use, not once per item length. They are odd, so that no bit's vote is tied.
-WINDOW_SIZES = np.array([1, 3, 5, 7, 11, 15, 23, 33, 49, 73, 109, 163, 245])
+_FILTER_MASK = (1 << 22) - 1
 _SHINGLES_AT_ONCE = 1 << 20
 _LEAKS = "doc_id long, item_id long, similarity double, first_word long, n_words long"
 
@@ -33,14 +30,11 @@ class LeakRule:
     """What counts as a leak, and how much of the benchmark one pass over the corpus broadcasts.
 
     `similarity` is the weighted share of an item's shingles that lie in a window of its length. A
-    shingle weighs less the more items have it, so a common instruction alone is no leak. A word
-    for word copy has SimHash distance 0 and is always found; an edited one is found if one of its
-    windows stays within `radius` bits.
+    shingle weighs less the more items have it, so a common instruction alone is no leak.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    radius: int = 7
     words_per_pass: int = 1_000_000
 
 
@@ -50,30 +44,34 @@ class BenchmarkIndex:
     def __init__(self, items: pa.Table, rule: LeakRule):
         self._rule, self._item_ids = rule, items["item_id"].combine_chunks()
         self._lengths = np.asarray(pc.list_value_length(items["words"]), np.int64)
-        hashes = WindowHashes(np.asarray(pc.list_flatten(items["words"])))
-        sizes = WINDOW_SIZES[np.searchsorted(WINDOW_SIZES, self._lengths, "right") - 1]
-        self._windows = {}
-        for size in np.unique(sizes).tolist():
-            members, stride = np.flatnonzero(sizes == size), max(size // 8, 1)
-            slack = self._lengths[members] - size
-            counts = -(-slack // stride) + 1
-            item = np.repeat(members, counts)
-            skip = np.minimum(ranges(0, counts) * stride, np.repeat(slack, counts))
-            fingerprints = hashes.of_size(size)[offsets_of(self._lengths)[item] + skip]
-            self._windows[size] = HammingIndex(fingerprints, rule.radius), item, skip
-
-        item = owners(np.asarray(pc.list_value_length(items["shingles"])))
-        keys = _item_shingle(item, np.asarray(pc.list_flatten(items["shingles"])))
+        self._spans = self._lengths - rule.shingle_words + 1
+        counts = np.asarray(pc.list_value_length(items["shingles"]))
+        item, shingles = owners(counts), np.asarray(pc.list_flatten(items["shingles"]))
+        keys = _item_shingle(item, shingles)
         weights, order = np.asarray(pc.list_flatten(items["weights"])), np.argsort(keys)
         self._keys, self._weights = keys[order], weights[order]
         self._totals = np.bincount(item, weights)
 
+        commonest_first = np.lexsort((shingles, weights, item))
+        running = offsets_of(weights[commonest_first])
+        reached = running[1:] - running[offsets_of(counts)[item]]
+        leads = commonest_first[reached / self._totals[item] >= rule.similarity]
+        leads = leads[np.argsort(shingles[leads])]
+        self._leads, self._lead_items = shingles[leads], item[leads]
+        self._may_lead = np.zeros(_FILTER_MASK + 1, bool)
+        self._may_lead[self._leads & _FILTER_MASK] = True
+
     def leaks(self, batch: pa.RecordBatch) -> dict:
         """The best window of each text for each item that it holds; of equals the first."""
         words = plain_words(batch["text"])
-        text, item, start = self._candidates(words)
-        length = np.minimum(self._lengths[item], words.counts[text])
-        similarity = self._similarities(words, text, item, start, length)
+        shingles, counts = words.shingles(self._rule.shingle_words)
+        offsets = offsets_of(counts)
+        text, item, first, size = self._stretches(shingles.view(np.int64), offsets)
+        held, skip = np.zeros((2, len(text)), np.int64)
+        for part in bounded_slices(size, _SHINGLES_AT_ONCE):
+            inside = shingles[ranges(first[part], size[part])]
+            held[part], skip[part] = self._best_windows(inside, item[part], size[part])
+        similarity, start = held / self._totals[item], first + skip - offsets[text]
         order = np.lexsort((start, -similarity, item, text))
         best = order[run_starts((text * len(self._lengths) + item)[order])]
         best = best[similarity[best] >= self._rule.similarity]
@@ -82,43 +80,45 @@ class BenchmarkIndex:
             "item_id": self._item_ids.take(item[best]),
             "similarity": similarity[best],
             "first_word": start[best],
-            "n_words": length[best],
+            "n_words": np.minimum(self._lengths[item], words.counts[text])[best],
         }
 
-    def _candidates(self, words: Words) -> np.ndarray:
-        """Three rows: a text, an item, and the word of the text at which the item would begin."""
-        hashes, found = WindowHashes(words.hashes), [np.zeros((3, 0), np.int64)]
-        for size, (index, items, skips) in self._windows.items():
-            position, window = index.search(hashes.of_size(size))
-            text, item = np.searchsorted(words.offsets, position, "right") - 1, items[window]
-            latest = np.maximum(words.counts[text] - self._lengths[item], 0)
-            start = np.clip(position - words.offsets[text] - skips[window], 0, latest)
-            within_text = position + size <= words.offsets[text + 1]
-            found.append(np.stack([text, item, start])[:, within_text])
-        return np.unique(np.hstack(found), axis=1)
-
-    def _similarities(
-        self,
-        words: Words,
-        text: np.ndarray,
-        item: np.ndarray,
-        start: np.ndarray,
-        length: np.ndarray,
-    ) -> np.ndarray:
-        held = np.zeros(len(text))
-        if not len(text):
-            return held
-        shingles, counts = words.shingles(self._rule.shingle_words)
-        firsts = offsets_of(counts)[text] + start
-        sizes = np.maximum(length - self._rule.shingle_words + 1, 0)
-        for part in bounded_slices(sizes, _SHINGLES_AT_ONCE):
-            window = owners(sizes[part])
-            inside = shingles[ranges(firsts[part], sizes[part])]
-            entry = find(self._keys, _item_shingle(item[part][window], inside))
-            distinct = np.unique((window * len(self._keys) + entry)[entry >= 0])
-            window, entry = np.divmod(distinct, len(self._keys))
-            held[part] = np.bincount(window, self._weights[entry], len(held[part]))
-        return held / self._totals[item]
+    def _stretches(self, shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """`text, item, first, size` of each run of shingles within a window of an item's leads."""
+        position = np.flatnonzero(self._may_lead[shingles & _FILTER_MASK])
+        lead = np.searchsorted(self._leads, shingles[position])
+        n = np.searchsorted(self._leads, shingles[position], "right") - lead
+        position, item = np.repeat(position, n), self._lead_items[ranges(lead, n)]
+        order = np.argsort(item, kind="stable")
+        position, item = position[order], item[order]
+        text = np.searchsorted(offsets, position, "right") - 1
+        first = np.maximum(position - self._spans[item] + 1, offsets[text])
+        end = np.minimum(position + self._spans[item], offsets[text + 1])
+        is_apart = np.ones(len(item), bool)
+        is_apart[1:] = (item[1:] != item[:-1]) | (first[1:] >= end[:-1])
+        runs = np.flatnonzero(is_apart)
+        return text[runs], item[runs], first[runs], np.maximum.reduceat(end, runs) - first[runs]
+
+    def _best_windows(
+        self, shingles: np.ndarray, item: np.ndarray, size: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The most weight of its item that a window of each stretch holds, and where it begins."""
+        stretch, firsts = owners(size), offsets_of(size)[:-1]
+        entry = find(self._keys, _item_shingle(item[stretch], shingles))
+        hits = np.flatnonzero(entry >= 0)
+        hits = hits[np.argsort(entry[hits], kind="stable")]
+        entry, own = entry[hits], stretch[hits]
+        # A shingle counts in the windows that hold it, except those that hold it earlier too.
+        earliest = np.maximum(hits - self._spans[item[own]] + 1, firsts[own])
+        again = np.flatnonzero(entry[1:] == entry[:-1])
+        earliest[again + 1] = np.maximum(earliest[again + 1], hits[again] + 1)
+        changes = np.zeros(len(shingles) + 1, np.int64)
+        np.add.at(changes, earliest, self._weights[entry])
+        np.subtract.at(changes, hits + 1, self._weights[entry])
+        held = np.cumsum(changes[:-1])
+        most = np.maximum.reduceat(held, firsts)
+        best = np.flatnonzero(held == most[stretch])
+        return most, best[run_starts(stretch[best])] - firsts
 
 
 def find_leaks(

@@ -60,6 +60,26 @@ def test_leaks_match_a_search_of_all_windows(spark, words_per_pass):
     assert leaks[:6] == [(n, n, 1.0, 17, length) for n, length in enumerate(LENGTHS)]
 
 
+def test_every_trimmed_or_edited_item_above_the_bar_is_found(spark):
+    # The items and their damaged copies are made up for the test.
+    items = [(n, texts.prose(5000 + n, n)) for n in range(15, 60)]
+    items += [(60, f"{texts.prose(5060, 9)} " * 4)]
+    documents = []
+    for _, text in items:
+        words = text.split()
+        spare, middle = (len(words) - 4) // 5, len(words) // 2
+        copies = [words[:-spare], words[spare:], words[: -spare - 1]]
+        copies += [words[:middle] + ["other"] + words[middle + gone :] for gone in (0, 1, 2)]
+        for passage in map(" ".join, copies):
+            documents += [passage, around(len(documents), passage)]
+    documents = list(enumerate(documents))
+    found = find_leaks(texts.frame(spark, documents), texts.frame(spark, items, "item_id"))
+    leaks = rows_of(found, "doc_id", "item_id", "similarity")
+    expected = [(*pair, s) for pair, s in by_hand.leaks(documents, items).items() if s >= 0.8]
+    assert len(leaks) == len(expected) > 4 * len(items)
+    assert_same_rows(leaks, expected)
+
+
 def test_an_instruction_that_all_items_share_is_no_leak(spark):
     instruction = texts.prose(1, 45)
     items = [(n, f"{instruction} {texts.prose(n + 2, 6)}") for n in range(40)]
