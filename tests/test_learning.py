@@ -100,3 +100,11 @@ def test_rare_gaps_are_found_behind_hundreds_of_frequent_covered_themes(spark):
         (1, "boleto vencido", None),
         (2, "perdida senha", None),
     ]
+
+
+def test_closest_article_may_hold_only_the_commoner_keywords(spark):
+    themes = ["senha portal perdida", "senha portal trocada", *(f"tema{n}" for n in range(4))]
+    backlog = backlog_of(spark, [(t, "pendente", 3) for t in themes], ["senha portal", "perdida"])
+    share = round(2 * np.log(3) / (2 * np.log(3) + np.log(6)), 4)
+    partly_covered = rows_of(backlog.where("coverage > 0"), "closest_article", "coverage")
+    assert partly_covered == [("0.txt", share)] * 2
