@@ -24,7 +24,6 @@ from acervo.llm.tokenizer import Tokenizer
 SEQUENCE_TOKENS = 4096
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _CLAIMS = "rank long, sequence_id long, offset long, gap long"
-_ENCODE_BYTES = 2 << 20
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
@@ -53,7 +52,7 @@ def cut_into_pieces(
             "ids": to_binary(ids, 4 * length),
         }
 
-    return map_texts(texts_of(documents), cut, _PIECES, _ENCODE_BYTES)
+    return map_texts(texts_of(documents), cut, _PIECES, uses=tokenizer.digest)
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -88,4 +88,4 @@ def _encode(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def count(batch: pa.RecordBatch) -> dict:
         return {"digest": batch["digest"], "n_tokens": tokenizer.encode(batch["text"])[1]}
 
-    return map_texts(texts, count, _COUNTS).distinct()
+    return map_texts(texts, count, _COUNTS, uses=tokenizer.digest).distinct()

@@ -1,9 +1,10 @@
-"""Public tokenizers, sent to the executors once and loaded once per Python worker."""
+"""Public tokenizers, sent to the executors once and kept by a Python worker while it uses them."""
 
 import hashlib
 import json
 import os
 import re
+from array import array
 from dataclasses import dataclass
 from importlib.metadata import version
 from itertools import chain
@@ -20,6 +21,7 @@ from pyspark.sql import SparkSession
 from acervo.llm.arrays import offsets_of, ranges
 from acervo.llm.corpus import text_slices, to_binary
 from acervo.llm.words import Words, written_words
+from acervo.llm.workers import LOADED
 
 _CALL_BYTES = 1 << 16
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
@@ -49,7 +51,7 @@ class Encoder(Protocol):
         """The ids of all texts one after the other, and the number of ids of each text."""
 
 
-_loaded: dict[str, Encoder] = {}
+_loaded: dict[str, Encoder] = LOADED
 
 
 @dataclass(frozen=True)
@@ -138,39 +140,44 @@ class _SingleWords(_JsonTokenizer):
 
 
 class _WordMemo:
-    """Encodes word by word, through a direct-mapped cache of fixed size."""
+    """Encodes word by word, through a direct-mapped cache of bounded size.
+
+    A slot holds only the number of an entry. Entries are appended as words are learnt, and their
+    ids take two bytes each until one needs more, so the memo is no larger than what it knows.
+    """
 
     def __init__(self, single_words: Encoder):
         self._single_words = single_words
         self._clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._n_ids > _MEMO_IDS:
+        if len(self._ids) + len(self._hashes) > _MEMO_IDS:
             self._clear()
         words = written_words(texts)
         slots = (words.hashes % np.uint64(_MEMO_SLOTS)).view(np.int64)
-        entries = self._entries.take(slots)
-        missed = np.flatnonzero(entries["hash"] != words.hashes)
+        entries = self._slots.take(slots).astype(np.int64)
+        missed = np.flatnonzero(np.asarray(self._hashes).take(entries) != words.hashes)
         _, first, which = np.unique(words.hashes[missed], return_index=True, return_inverse=True)
         learnt = self._learn(words, missed[first])
-        entries[missed], self._entries[slots[missed[first]]] = learnt[which], learnt
-        counts = entries["count"].astype(np.int64)
-        ids = self._ids.take(ranges(entries["start"], counts))
-        return ids, np.diff(offsets_of(counts)[words.offsets])
+        entries[missed], self._slots[slots[missed[first]]] = learnt[which], learnt
+        starts, ends = np.asarray(self._bounds).take([entries, entries + 1]).astype(np.int64)
+        ids = np.asarray(self._ids).take(ranges(starts, ends - starts)).astype(np.uint32)
+        return ids, np.diff(offsets_of(ends - starts)[words.offsets])
 
     def _learn(self, words: Words, new: np.ndarray) -> np.ndarray:
         sizes = words.sizes[new]
         spelt = to_binary(words.data[ranges(words.starts[new], sizes)], sizes)
         ids, counts = self._single_words.encode(spelt.cast(pa.string()))
-        starts = self._n_ids + offsets_of(counts)
-        if starts[-1] > len(self._ids):
-            self._ids = np.resize(self._ids, 2 * starts[-1])
-        self._ids[self._n_ids : starts[-1]], self._n_ids = ids, starts[-1]
-        return np.rec.fromarrays([words.hashes[new], starts[:-1], counts], self._entries.dtype)
+        if ids.max(initial=0) > np.iinfo(self._ids.typecode).max:
+            self._ids = array("I", self._ids)
+        first, ends = len(self._hashes), len(self._ids) + np.cumsum(counts)
+        for held, more in (self._hashes, words.hashes[new]), (self._bounds, ends), (self._ids, ids):
+            held.frombytes(more.astype(held.typecode).tobytes())
+        return np.arange(first, len(self._hashes))
 
     def _clear(self) -> None:
-        self._entries = np.zeros(_MEMO_SLOTS, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
-        self._ids, self._n_ids = np.zeros(0, np.uint32), 0
+        self._slots = np.zeros(_MEMO_SLOTS, np.int32)
+        self._hashes, self._bounds, self._ids = array("Q", [0]), array("I", [0, 0]), array("H")
 
 
 def _json_encoder(content: bytes) -> Encoder:

@@ -1,6 +1,7 @@
 """Tokenizers, the cache of token counts, and best-fit packing."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from acervo.llm import tokenizer
+from acervo.llm.corpus import map_texts
 from acervo.llm.packing import Sweep, assemble_sequences, cut_into_pieces, pack
 from acervo.llm.token_counts import CountCache, count_tokens
 from acervo.llm.tokenizer import Tokenizer
@@ -56,6 +58,29 @@ def test_crowded_memo_changes_no_id(loaded, monkeypatch):
         assert ids.tolist() == by_hand.token_ids(text, WORD_BPE)
 
 
+def test_memo_of_few_words_is_small_and_keeps_ids_of_any_size():
+    class Numbers:
+        def encode(self, words):
+            return np.array(words.to_pylist(), np.uint32), np.ones(len(words), np.int64)
+
+    tracemalloc.start()
+    memo = tokenizer._WordMemo(Numbers())
+    encoded = [memo.encode(pa.array([text]))[0].tolist() for text in ("7 65535", "65536 7 65535")]
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert encoded == [[7, 65535], [65536, 7, 65535]]
+    assert held < 20 << 20
+
+
+def test_workers_drop_the_tokenizer_when_another_step_begins(spark, loaded):
+    def count_loaded(_):
+        return {"n": [len(tokenizer._loaded)]}
+
+    documents = spark.range(32, numPartitions=32).selectExpr("id AS doc_id", "'some words' AS text")
+    assert len(cut_into_pieces(documents, loaded[WORD_BPE], 1).collect()) == 32
+    assert set(rows_of(map_texts(documents, count_loaded, "n long"))) == {(0,)}
+
+
 def test_cache_encodes_each_distinct_text_once_per_tokenizer(spark, odd, loaded, tmp_path):
     cache, rows = CountCache(spark, tmp_path), texts.odd_documents()
     n_distinct = len({text or "" for _, text in rows})
