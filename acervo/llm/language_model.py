@@ -2,7 +2,8 @@
 
 A text's tokens are its words, with A to Z in lower case, and one end mark, which is also the
 context of the first word. Every word, known by its 64-bit hash, is a restaurant and a dish of its
-own, and every bigram has its own count. Nothing is collected or broadcast per word.
+own, and every bigram has its own count. No count is collected or broadcast, only a codebook of
+bounded size, by which the most frequent words travel as small numbers instead of hashes.
 
 Words are dealt into groups, and bigrams into a square of shards: the row is the context's group
 and the column the dish's. A shard is thus joined to the totals of just two groups, and even the
@@ -18,11 +19,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acervo.functions.columns import number_at
 from acervo.llm.arrays import GOLDEN_RATIO, find, offsets_of, owners
+from acervo.llm.codebook import Codebook
 from acervo.llm.corpus import Batches, map_texts, settle, texts_of
 from acervo.llm.seating import Chain, Conditions, Seating, draw_tables, histogram
 from acervo.llm.shards import (
@@ -49,6 +52,7 @@ _NO_ID = -(1 << 63)
 _SCORE_UNITS = 1 << 32
 _SLICE_BYTES = 2 << 20
 _KEYS_PER_BLOCK = 1 << 17
+_SCORES_AT_ONCE = 1 << 13
 _COUNTS = "shard long, single binary, repeated binary, load long"
 _GROUPS = "shard long, block binary, sizes binary, sums array<long>"
 _ROLES = "shard long, contexts binary, dishes binary"
@@ -67,6 +71,7 @@ class ModelSettings:
     text_bytes_per_shard: int = 16 << 20
     min_shards: int = 64
     fan_out: int = Route.fan_out
+    coded_words: int = 1 << 18
 
     def shards_for(self, texts: DataFrame) -> int:
         n_bytes = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
@@ -98,6 +103,7 @@ class LanguageModel:
     n_groups: int
     copies: np.ndarray
     totals: Totals
+    codebook: Broadcast
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +130,9 @@ def fit_language_model(
     texts = texts_of(documents).select("text")
     vocabulary, n_groups = _count_words(texts, settings)
     sizes, (n_words, n_tokens) = _summary(vocabulary.rows, n_groups)
-    counts = settle(_count_bigrams(texts, vocabulary.rows, n_groups, settings), "bigrams").rows
+    codebook = _codebook(vocabulary.rows, sizes, settings.coded_words)
+    counted = _count_bigrams(texts, vocabulary.rows, n_groups, codebook, settings)
+    counts = settle(counted, "bigrams").rows
     single = counts.selectExpr("shard", "single AS block")
     repeated = counts.selectExpr("shard", "repeated AS block")
     fixed = settle(_join([_tally(single, n_groups)], _add_blocks, BLOCKS), "fixed-tables")
@@ -141,10 +149,13 @@ def fit_language_model(
         spent = tables
         tables, conditions = follow(_sweep(repeated, 0, tables.rows, conditions, n_groups))
         spent.release()
-    spent, samples, seatings = tables, [], []
+    spent, samples, seatings, stored = tables, [], [], None
     for n_kept in range(settings.samples):
         seated = _sweep(repeated, n_kept, tables.rows, conditions, n_groups)
-        repeated = settle(seated, "seated-bigrams").rows
+        superseded, stored = stored, settle(seated, "seated-bigrams")
+        if superseded:
+            superseded.release()
+        repeated = stored.rows
         tables, conditions = follow(repeated)
         samples.append(tables)
         seatings.append(conditions.seating)
@@ -154,7 +165,8 @@ def fit_language_model(
     for part in (vocabulary, fixed, spent, *samples):
         part.release()
     totals = Totals(settings, int(n_tokens.sum()), int(n_words.sum()), seatings)
-    return LanguageModel(words, single, repeated, n_groups, _copies(counts, n_groups**2), totals)
+    copies = _copies(counts, n_groups**2)
+    return LanguageModel(words, single, repeated, n_groups, copies, totals, codebook)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -166,25 +178,25 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     mark alone. Rows that share an id, or have none, are scored one by one and added up.
     """
     texts, totals, settings = texts_of(documents), model.totals, model.totals.settings
-    copies, n_groups = model.copies, model.n_groups
+    copies, n_groups, codebook = model.copies, model.n_groups, model.codebook
     first_copy, n_results = offsets_of(copies), settings.shards_for(texts)
 
     def copy_of(records: np.ndarray) -> np.ndarray:
-        shard = _shard_of(n_groups, records)
+        shard = _shard_of(n_groups, codebook, records)
         return first_copy[shard] + spread_keys(records[2], copies[shard])
 
     asking = Route(int(first_copy[-1]), copy_of, settings.fan_out, pack_pairs, unpack_pairs)
     answering = _route_by_key(n_results, settings)
 
     def ask(batch: pa.RecordBatch) -> dict:
-        uses = _bigrams(*tokens_of(batch["text"]), len(batch))
+        uses = _bigrams(*tokens_of(batch["text"]), len(batch), codebook.value)
         uses[2] = np.asarray(batch["doc_id"].fill_null(_NO_ID))[uses[2]]
         return asking.send(uses)
 
     def answer(_: int, questions: Iterator[Block], *known: list[Block]) -> Iterator[dict]:
         shard = _Shard(*known, totals)
-        for uses in gather(questions, shard.read):
-            yield answering.send(sum_by_key(shard.score(*part) for part in _in_blocks(uses)))
+        for uses in gather(questions, partial(shard.read, codebook.value)):
+            yield answering.send(shard.score(*uses))
 
     def add_up(_: int, rows: Iterator[tuple]) -> Iterator[dict]:
         ids, n_tokens, n_known, base_score, score = sum_by_key(gather(block for (block,) in rows))
@@ -213,13 +225,15 @@ class _Lookup:
     def __init__(self, blocks: list[Block], width: int):
         parts = sorted(map(unpack, blocks), key=lambda records: records[0, :1].tolist())
         self._keys = np.hstack([*(records[0] for records in parts), np.zeros(0, np.int64)])
-        self._rows = np.vstack([*(records[1:].T for records in parts), np.zeros(width, np.int64)])
+        self._rows = np.zeros((len(self._keys) + 1, width), np.int64)
+        if parts:
+            np.concatenate([records[1:].T for records in parts], out=self._rows[:-1])
 
     def places(self, keys: np.ndarray) -> np.ndarray:
         return find(self._keys, keys)
 
     def at(self, places: np.ndarray) -> np.ndarray:
-        return self._rows[places].T
+        return self._rows.take(places, axis=0).T
 
 
 class _Shard:
@@ -237,27 +251,38 @@ class _Shard:
         self._dishes, self._contexts = _Lookup(dishes, 1 + 2 * n), _Lookup(contexts, 1 + n)
         self._single, self._repeated = _Lookup(single, 1), _Lookup(repeated, 1 + n)
 
-    def read(self, question: Block) -> np.ndarray:
-        return unpack_pairs(question, self._contexts.places, self._dishes.places)
+    def read(self, codebook: Codebook, question: Block) -> np.ndarray:
+        return _read_bigrams(codebook, self._contexts, self._dishes, question)
 
     def score(
         self, context: np.ndarray, dish: np.ndarray, ids: np.ndarray, n: np.ndarray
     ) -> np.ndarray:
-        """Records `doc_id, n_tokens, n_known, base_score, score` for bigrams used `n` times."""
+        """A record `doc_id, n_tokens, n_known, base_score, score` for each id, in order.
+
+        An id uses its bigram `n` times. Each distinct bigram is looked up and predicted only once.
+        """
+        pairs, pair = np.unique(_key_of(context + 1, dish + 1), return_inverse=True)
+        parts = _in_blocks(np.stack(places_of(pairs)) - 1, _SCORES_AT_ONCE)
+        known, *logs = np.hstack([self._predict(*part) for part in parts])
+        units = (np.rint(own.take(pair) * n * _SCORE_UNITS).astype(np.int64) for own in logs)
+        texts = pa.array(ids).dictionary_encode()
+        sums, text = np.zeros((4, len(texts.dictionary)), np.int64), np.asarray(texts.indices, int)
+        for total, terms in zip(sums, chain([n, n * (known > 0).take(pair)], units)):
+            np.add.at(total, text, terms)
+        return sum_by_key([np.vstack([texts.dictionary, sums])])
+
+    def _predict(self, context: np.ndarray, dish: np.ndarray) -> np.ndarray:
+        """Whether each dish is known, and its log10 probability alone and after its context."""
         totals, keys = self._totals, _key_of(context, dish)
         bigram = sum(part.at(part.places(keys)) for part in (self._single, self._repeated))
         context, dish = self._contexts.at(context), self._dishes.at(dish)
-
-        def units(probability: np.ndarray) -> np.ndarray:
-            return np.rint(np.log10(probability) * n * _SCORE_UNITS).astype(np.int64)
-
         predictions = (
             seating.predict(bigram[[0, s]], context[[0, s]], dish[2 * s - 1 : 2 * s + 1])
             for s, seating in enumerate(totals.seatings, 1)
         )
-        score = units(sum(predictions) / len(totals.seatings))
-        base_score = units((dish[0] + 1) / (totals.n_tokens + totals.n_distinct + 1))
-        return np.stack([ids, n, n * (dish[0] > 0), base_score, score])
+        score = np.log10(sum(predictions) / len(totals.seatings))
+        base_score = np.log10((dish[0] + 1) / (totals.n_tokens + totals.n_distinct + 1))
+        return np.stack([dish[0] > 0, base_score, score])
 
 
 def _count_words(texts: DataFrame, settings: ModelSettings) -> tuple[Staged, int]:
@@ -283,19 +308,35 @@ def _count_words(texts: DataFrame, settings: ModelSettings) -> tuple[Staged, int
     return vocabulary, n_groups
 
 
+def _codebook(vocabulary: DataFrame, sizes: np.ndarray, max_words: int) -> Broadcast:
+    """A `Codebook` of at most `max_words`, those above a count chosen from the histogram."""
+    counts, n_words = sizes[:, ::-1]
+    too_rare = counts[np.cumsum(n_words) > max_words].max(initial=0)
+
+    def frequent(_: int, words: np.ndarray) -> dict:
+        return {"key": words[0, words[1] > too_rare]}
+
+    keys = _map_blocks(vocabulary, frequent, "key long").toArrow()["key"].to_numpy()
+    return vocabulary.sparkSession.sparkContext.broadcast(Codebook(keys))
+
+
 def _count_bigrams(
-    texts: DataFrame, vocabulary: DataFrame, n_groups: int, settings: ModelSettings
+    texts: DataFrame,
+    vocabulary: DataFrame,
+    n_groups: int,
+    codebook: Broadcast,
+    settings: ModelSettings,
 ) -> DataFrame:
     """Blocks of the `single` and the `repeated` bigrams, at one table each, and their sum."""
-    shard_of = partial(_shard_of, n_groups)
+    shard_of = partial(_shard_of, n_groups, codebook)
     route = Route(n_groups**2, shard_of, settings.fan_out, pack_pairs, unpack_pairs)
 
     def count_slice(batch: pa.RecordBatch) -> dict:
-        return route.send(_bigrams(tokens_of(batch["text"])[0], 0, 1)[[0, 1, 3]])
+        return route.send(_bigrams(tokens_of(batch["text"])[0], 0, 1, codebook.value)[[0, 1, 3]])
 
     def merge(shard: int, blocks: Iterator[Block], *groups: list[Block]) -> Iterator[dict]:
-        places = [_Lookup(group, 1).places for group in groups]
-        parts = gather(blocks, lambda block: unpack_pairs(block, *places))
+        sides = [_Lookup(group, 1) for group in groups]
+        parts = gather(blocks, partial(_read_bigrams, codebook.value, *sides))
         counts = sum_by_key(np.stack([_key_of(context, dish), n]) for context, dish, n in parts)
         for part in _in_blocks(counts):
             repeated = part[:, part[1] > 1]
@@ -438,18 +479,33 @@ def _map_blocks(blocks: DataFrame, work: Callable, schema: str = BLOCKS) -> Data
     return blocks.select("shard", "block").mapInArrow(task, schema)
 
 
-def _in_blocks(records: np.ndarray) -> list[np.ndarray]:
-    return np.split(records, range(_KEYS_PER_BLOCK, records.shape[1], _KEYS_PER_BLOCK), axis=1)
+def _in_blocks(records: np.ndarray, size: int = _KEYS_PER_BLOCK) -> list[np.ndarray]:
+    return np.split(records, range(size, records.shape[1], size), axis=1)
 
 
-def _bigrams(tokens: np.ndarray, text: np.ndarray | int, n_texts: int) -> np.ndarray:
-    """Records `context, dish, text, n` in order, each word under its whole key."""
-    words, dish = np.unique(tokens, return_inverse=True)
+def _bigrams(
+    tokens: np.ndarray, text: np.ndarray | int, n_texts: int, codebook: Codebook
+) -> np.ndarray:
+    """Records `context, dish, text, n` in order, each word under its code."""
+    keys, key = np.unique(tokens, return_inverse=True)
+    words, word = np.unique(codebook.codes_of(keys), return_inverse=True)
+    dish = word.take(key)
     uses, n = histogram((np.roll(dish, 1) * len(words) + dish) * n_texts + text)
     pair, text = np.divmod(uses, n_texts)
     return np.stack([*(words[half] for half in np.divmod(pair, len(words))), text, n])
 
 
+def _read_bigrams(
+    codebook: Codebook, contexts: _Lookup, dishes: _Lookup, block: Block
+) -> np.ndarray:
+    """A block of `_bigrams`, with each word's place in its group instead of its code."""
+    return unpack_pairs(
+        block,
+        lambda codes: contexts.places(codebook.keys_of(codes)),
+        lambda codes: dishes.places(codebook.keys_of(codes)),
+    )
+
+
 def _copies(counts: DataFrame, n_shards: int) -> np.ndarray:
     """How many tasks share each shard's questions: several where a very frequent bigram lies."""
     loads = np.zeros(n_shards)
@@ -462,8 +518,9 @@ def _route_by_key(n_shards: int, settings: ModelSettings) -> Route:
     return Route(n_shards, lambda records: spread_keys(records[0], n_shards), settings.fan_out)
 
 
-def _shard_of(n_groups: int, bigrams: np.ndarray) -> np.ndarray:
-    return spread_keys(bigrams[0], n_groups) * n_groups + spread_keys(bigrams[1], n_groups)
+def _shard_of(n_groups: int, codebook: Broadcast, bigrams: np.ndarray) -> np.ndarray:
+    row, column = (spread_keys(codebook.value.keys_of(codes), n_groups) for codes in bigrams[:2])
+    return row * n_groups + column
 
 
 def _key_of(context: np.ndarray, dish: np.ndarray) -> np.ndarray:

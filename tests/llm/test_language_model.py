@@ -121,6 +121,30 @@ def test_relays_and_partitions_change_no_score(spark, model):
     assert rows_of(score_texts(documents.coalesce(1), relayed)) == expected
 
 
+def test_frequent_words_are_not_shuffled_as_whole_hashes(spark, monkeypatch):
+    documents = texts.frame(spark, [(n, texts.prose(n, 2000)) for n in range(60)])
+    fitted, sent, deliver = fit_language_model(documents, SMALL), [], shards.Route.deliver
+
+    def weigh_and_deliver(route, blocks):
+        sent.append(blocks.selectExpr("sum(length(block))"))
+        return deliver(route, blocks)
+
+    monkeypatch.setattr(shards.Route, "deliver", weigh_and_deliver)
+    score_texts(documents, fitted)
+    assert sent[0].first()[0] < 6 * 60 * 2000
+
+
+def test_codebook_changes_no_score(spark):
+    documents = texts.frame(spark, [(n, f"the red the {texts.prose(n, n)}") for n in range(30)])
+
+    def scores(coded_words: int) -> list[tuple]:
+        settings = replace(SMALL, coded_words=coded_words)
+        fitted = fit_language_model(documents.where("doc_id < 20"), settings)
+        return rows_of(score_texts(documents, fitted))
+
+    assert scores(0) == scores(20)
+
+
 def test_odd_rows_are_learnt_and_scored(odd):
     rows, expected = texts.odd_documents(), {}
     for doc_id, *numbers in by_hand.unigram_scores([text for _, text in rows], rows):
