@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from acervo.matrices import to_matrix, to_vectors
 from acervo.operators.array_sums import sum_arrays
-from acervo.search.blocks import scan_tiles
+from acervo.search.blocks import scan_all, scan_tiles
 from acervo.search.counting import count_better_points, count_close_matches
 from acervo.search.grouping import group_under_representatives
 from acervo.search.index import VectorIndex, approximate_top_k, nearest_neighbours
@@ -83,6 +83,28 @@ def test_crowded_cell_is_split_without_losing_pairs(queries, points, scores):
     assert rows_of(hits, "query_id", "rank", "id") == expected
 
 
+def test_wide_vectors_and_long_texts_are_held_a_few_megabytes_at_a_time(spark):
+    class Bounded(Ranking):
+        def match(self, queries, points):
+            if points.get_total_buffer_size() > 8 << 20:
+                raise MemoryError("too many points at once")
+            return super().match(queries, points)
+
+        def combine(self, results):
+            if results.nbytes > 8 << 20:
+                raise MemoryError("too many results at once")
+            return super().combine(results)
+
+    vector = "concat(array(double(id)), array_repeat(100d, 767)) AS vector"
+    text = "rpad(string(id), 8000, '.') AS text"
+    many = spark.range(3000, numPartitions=1).selectExpr(text, vector)
+    asking = spark.range(0, 3000, 20).selectExpr("id AS query_id", vector)
+    ranking = Bounded(2, ["text"], keys_repeat=True)
+    hits = ranking.finish(scan_all(asking, many, ranking, 768))
+    expected = [(n, rank, 1.0) for n in range(0, 3000, 20) for rank in (1, 2)]
+    assert rows_of(hits, "query_id", "rank", "score") == expected
+
+
 def test_counting_without_a_broadcast(queries, points, scores):
     close = count_close_matches(queries, points, "ticket", 0.75, WIDTH, broadcast_bytes=0)
     matches = [np.flatnonzero(line >= 0.75) for line in scores]
