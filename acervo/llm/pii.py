personal_data: drop common words before they are shuffled

Symptom: Finding personal data shuffled 1.32 times its input: 672 MB written and 673 MB read for 0.51 GB of documents.
Evidence: Three shuffles of the 7.3 million words in texts with an entity took 334 MB, though only 108,000 of them get masked; moving the whole vocabulary to its join took 92 MB more.
Fix: Work out for each text how common a word can be and still disclose one of its entities, and drop the other words first. Only counts of common words are broadcast (under 524,288 short rows at any corpus size); the rest use the shuffled join, without counts of one.
Effect: at 0.6 GB of input CPU 972 -> 954 s, shuffle 0.47 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.91 GB, longest task 24 -> 38 s, peak JVM execution memory of a task 94 -> 72 MB; at 6 GB of input CPU 5389 -> 4825 s, shuffle 3.73 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 19.50 -> 18.79 GB, longest task 71 -> 70 s, peak JVM execution memory of a task 503 -> 134 MB; with hot keys, at 0.6 GB of input CPU 622 -> 578 s, shuffle 0.21 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.58 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 81 -> 84 MB.

@@ -22,6 +22,9 @@ from acervo.operators.relational import lookup, spread, with_computed
 
 TERM = "term"
 REMOVED_TERM = "[TERM]"
+_CUT = "*"
+_MAX_COMMON_FORMS = 1 << 19
+_MAX_COMMON_BYTES = 32
 _SALTS = 256
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 
@@ -80,8 +83,13 @@ class DisclosureRule:
             & (surprise >= F.log(F.lit(n_documents)))
         )
 
+    def max_form_documents(self, n_documents: int) -> Column:
+        """A form in more documents than this cannot reach the threshold, rounding included."""
+        excess = F.pow(n_documents / F.col("entity_documents"), 1 - self.threshold)
+        return F.floor(F.col("entity_documents") * excess * (1 + 1e-9))
+
     def generalise(self, term: Column) -> Column:
-        return F.concat(F.left(term, F.lit(self.kept_letters)), F.lit("*"))
+        return F.concat(F.left(term, F.lit(self.kept_letters)), F.lit(_CUT))
 
 
 def entity_spans(text: Column) -> Column:
@@ -143,20 +151,31 @@ def _with_spans(documents: DataFrame, rule: DisclosureRule) -> DataFrame:
 
 def _disclosing_terms(exposed: DataFrame, documents: DataFrame, rule: DisclosureRule) -> DataFrame:
     """`text_key, terms`: the spans of the words that disclose one of the text's own entities."""
+    n_documents = documents.count()
     mentions = settle(_mentions(exposed, rule), "mentions").rows
+    limit = F.max(rule.max_form_documents(n_documents)).alias("limit")
+    limits = settle(mentions.groupBy("text_key").agg(limit), "limits").rows
     texts = exposed.select("text_key", "text", "entities").distinct()
-    suspects = texts.join(mentions, "text_key", "left_semi")
+    suspects = texts.join(limits, "text_key")
     blanked = _splice(F.col("text"), F.col("entities"), lambda _, size: F.repeat(F.lit(" "), size))
     suspects = with_computed(suspects, blanked=blanked)
-    words = suspects.select("text_key", F.inline(matches(F.col("blanked"), _WORD)))
-    words = settle(words.withColumn("value", F.lower("value")), "words").rows
+    words = suspects.select("text_key", "limit", F.inline(matches(F.col("blanked"), _WORD)))
+    words = words.withColumn("form", F.lower("value")).drop("value")
+
+    # Most words are too common to disclose anything. Only the others are paired with entities.
+    counted = settle(_form_counts(documents, rule), "counts", total=F.sum("form_documents"))
+    counts, total = counted.rows, counted.metrics["total"] or 0
+    is_stem = F.col("form").endswith(_CUT)
+    words = _rare_enough(words, counts.where(~is_stem), total)
+    # A generalisation is at least as common as its term, so dropped words add no rare one.
+    stems = words.select("text_key", "limit", rule.generalise(F.col("form")).alias("form"))
+    stems = _rare_enough(stems, counts.where(is_stem), total)
+    forms = words.drop("start", "end").unionByName(stems).drop("limit").distinct()
+    risky = settle(_risky_forms(forms, mentions, n_documents, rule), "risky").rows
 
     term, general = F.col("value"), rule.generalise(F.col("value"))
-    forms = words.select("text_key", F.explode(F.array(term, general)).alias("form")).distinct()
-    risky = settle(_risky_forms(forms, mentions, documents, rule), "risky").rows
-
-    marked = words.withColumn("form", term).join(risky, ["text_key", "form"], "left_semi")
-    still_risky = risky.withColumn("removed", F.lit(REMOVED_TERM))
+    marked = words.join(risky, ["text_key", "form"], "left_semi").withColumnRenamed("form", "value")
+    still_risky = risky.where(is_stem).withColumn("removed", F.lit(REMOVED_TERM))
     marked = marked.withColumn("form", general).join(still_risky, ["text_key", "form"], "left")
     hides_nothing = F.length(term) <= rule.kept_letters
     replacement = F.when(hides_nothing, REMOVED_TERM).otherwise(F.coalesce("removed", "form"))
@@ -182,19 +201,43 @@ def _mentions(exposed: DataFrame, rule: DisclosureRule) -> DataFrame:
     return lookup(held, frequent_enough, "value", "inner").drop("value").distinct()
 
 
-def _risky_forms(
-    forms: DataFrame, mentions: DataFrame, documents: DataFrame, rule: DisclosureRule
-) -> DataFrame:
-    """Those `text_key, form` (a term or its generalisation) that disclose an entity of the text."""
-    n_documents = documents.count()
+def _form_counts(documents: DataFrame, rule: DisclosureRule) -> DataFrame:
+    """`form, form_documents` for the terms and generalisations that several documents hold.
+
+    The rule reads a missing count like a count of one, so the many other forms need no row.
+    """
     terms = F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0))
     own_forms = let(terms, lambda own: F.array_union(own, F.transform(own, rule.generalise)))
     everywhere = spread(documents).select(F.explode(own_forms).alias("form"))
     counts = everywhere.groupBy("form").agg(F.count("*").alias("form_documents"))
+    return counts.where(F.col("form_documents") > 1)
 
-    # Most forms are too common to disclose anything, even if all the entity's texts held them.
+
+def _rare_enough(rows: DataFrame, counts: DataFrame, total: int) -> DataFrame:
+    """The `rows` whose `form` is in at most `limit` documents, with its `form_documents`.
+
+    Most rows hold a common form. Those counts are broadcast, so only the other rows are shuffled.
+    As the counts sum to at most `total`, fewer than `_MAX_COMMON_FORMS` are common in any corpus.
+    """
+    is_short = F.octet_length("form") <= _MAX_COMMON_BYTES
+    is_common = is_short & (F.col("form_documents") > total // _MAX_COMMON_FORMS)
+    within_limit = F.coalesce("form_documents", F.lit(1)) <= F.col("limit")
+    rows = rows.join(F.broadcast(counts.where(is_common)), "form", "left")
+    rows = settle(rows.where(within_limit), "sifted").rows
+
+    is_counted = F.isnotnull("form_documents")
+    others = rows.where(~is_counted).drop("form_documents")
+    others = lookup(others, counts.where(~is_common), "form").where(within_limit)
+    return rows.where(is_counted).unionByName(settle(others, "rare").rows)
+
+
+def _risky_forms(
+    forms: DataFrame, mentions: DataFrame, n_documents: int, rule: DisclosureRule
+) -> DataFrame:
+    """Those `text_key, form` (a term or its generalisation) that disclose an entity of the text."""
+    # A form may be too common to disclose an entity, even if all the entity's texts held it.
     possible = rule.is_broken(F.col("entity_documents"), F.col("entity_texts"), n_documents)
-    meetings = lookup(forms, counts, "form").join(mentions, "text_key").where(possible)
+    meetings = forms.join(mentions, "text_key").where(possible)
     meetings = settle(meetings, "meetings").rows
     pairs = meetings.groupBy(meetings.drop("text_key", "copies").columns)
     pairs = pairs.agg(rule.is_broken(F.sum("copies"), F.count("*"), n_documents).alias("discloses"))

@@ -88,6 +88,43 @@ def entity_summary(text: str | None) -> tuple:
     return *(counts[kind] for kind in ENTITY_PATTERNS), hashlib.sha256(listed.encode()).hexdigest()
 
 
+def disclosing_terms(corpus: list[str | None], threshold: float) -> dict[str | None, list[tuple]]:
+    """`start, end, replacement` of the words in each text that disclose one of its entities."""
+    word, n = re.compile(r"[^\W_]+"), len(corpus)
+    form_documents, holders, places = Counter(), {}, {}
+
+    def forms(terms: list[str]) -> set[str]:
+        return {form for term in terms for form in (term, f"{term[:3]}*")}
+
+    for text in corpus:
+        blanked, spans = text or "", entity_spans(text)
+        form_documents.update(forms(word.findall(blanked.lower())))
+        for entity in {text[start:end] for _, start, end in spans}:
+            holders.setdefault(entity, []).append(text)
+        for _, start, end in spans:
+            blanked = blanked[:start] + " " * (end - start) + blanked[end:]
+        places[text] = {match.span(): match[0].lower() for match in word.finditer(blanked)}
+
+    def discloses(form: str, held: list[str]) -> bool:
+        both = [text for text in held if form in forms(list(places[text].values()))]
+        log_precision = math.log(len(both) / max(form_documents[form], len(both)))
+        information = math.log(n / len(held))
+        surprise = len(set(both)) * (math.log(n / len(set(held))) + log_precision)
+        is_telling = information + log_precision >= threshold * information > 0
+        return is_telling and surprise >= math.log(n)
+
+    def is_risky(form: str, text: str | None) -> bool:
+        return any(discloses(form, held) for held in holders.values() if text in held)
+
+    def replacement(term: str, text: str) -> str:
+        return "[TERM]" if len(term) <= 3 or is_risky(f"{term[:3]}*", text) else f"{term[:3]}*"
+
+    return {
+        text: [(*at, replacement(term, text)) for at, term in own.items() if is_risky(term, text)]
+        for text, own in places.items()
+    }
+
+
 def unigram_scores(training: list[str | None], documents: list[tuple]) -> list[tuple]:
     """`doc_id, n_tokens, n_known, base_score`. The end mark is a space, which no word can be."""
     counts = Counter(token for text in training for token in [*words(text), b" "])
